@@ -1,0 +1,30 @@
+"""Finding a batch's comments in a table that is far larger than the batch."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_IDS = 5_000_000
+
+
+@dataclass(frozen=True)
+class CommentIds:
+    """The ``comment_id`` values of a batch, with their range."""
+
+    ids: DataFrame
+    lowest: int | None
+    highest: int | None
+
+    @classmethod
+    def of(cls, batch: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> CommentIds:
+        """Measure a stored or cached batch. Its ids are broadcast if they are few enough, else shuffled."""
+        ids = batch.select("comment_id")
+        n, lowest, highest = ids.agg(F.count("*"), F.min("comment_id"), F.max("comment_id")).first()
+        return cls(F.broadcast(ids) if n <= max_broadcast_ids else ids, lowest, highest)
+
+    def rows_in(self, table: DataFrame) -> DataFrame:
+        """The rows of ``table`` with these ids. The range lets the scan skip files of other ids."""
+        return table.where(F.col("comment_id").between(self.lowest, self.highest)).join(self.ids, "comment_id", "left_semi")
