@@ -23,7 +23,7 @@ def constant(value: Any, data_type: str) -> Column:
 
 def record(fields: Mapping[str, Any]) -> Column:
     """A struct from a mapping of field names to columns or plain values."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+    return F.named_struct(*(F.lit(part) for field in fields.items() for part in field))
 
 
 def stack(rows: Iterable[Mapping[str, Any]]) -> Column:

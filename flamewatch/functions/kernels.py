@@ -1,9 +1,9 @@
-"""The two inner loops that run on Arrow batches inside Spark tasks: cleaning and scoring.
+"""Inner loops that run on Arrow batches inside Spark tasks: cleaning texts and applying models.
 
-Spark has no constant-time dictionary lookup inside an array, so lemmas alone would cost a shuffle
-of every token. A batch is instead reduced to its distinct words, each of which is cleaned and
-hashed once. That is about four times faster than the built-in stages, which remain the way for word
-lists that are too large to broadcast; the tests hold both to the same results.
+Spark has no constant-time dictionary lookup inside an array, so lemmas alone would cost a shuffle of
+every token. A batch is instead reduced to its distinct words, each of which is cleaned and hashed once.
+That is about four times faster than the built-in stages, which remain the way for word lists that are
+too large to broadcast. The tests hold both ways to the same results.
 """
 
 from __future__ import annotations
@@ -62,12 +62,29 @@ def select_features(vectors: pa.StructArray, kept: np.ndarray) -> pa.StructArray
     return _sparse_vectors(rows[found], places[found], values[found], len(vectors), len(kept))
 
 
-def dot_products(vectors: pa.StructArray, weights: np.ndarray) -> pa.ListArray:
-    """Each vector's dot product with every row of ``weights``."""
+def margins(vectors: pa.StructArray, weights: np.ndarray, intercepts: np.ndarray) -> pa.ListArray:
+    """Each vector's dot product with every row of ``weights``, plus that row's intercept."""
     rows, features, values = _entries(vectors)
     products = [np.bincount(rows, values * model[features], len(vectors)) for model in weights]
-    offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(weights)
-    return pa.ListArray.from_arrays(offsets, np.stack(products, axis=1, dtype=np.float64).ravel())
+    return _one_list_per_row(np.column_stack(products) + intercepts)
+
+
+def find_leaves(vectors: pa.StructArray, nodes: np.ndarray, roots: list[int]) -> pa.ListArray:
+    """The leaf that each vector reaches from each of ``roots``, as a position in ``nodes``.
+
+    A node has a ``feature`` and a ``threshold``, and its children at ``left`` and after it; 0 marks a leaf.
+    """
+    rows, features, values = _entries(vectors)
+    tested = np.isin(features, nodes["feature"])
+    rows, features, values = rows[tested], features[tested], values[tested]
+    leaves = []
+    for root in roots:
+        at = np.full(len(vectors), root, np.int32)
+        while (inner := nodes["left"][at] > 0).any():
+            value = np.bincount(rows, np.where(features == nodes["feature"][at][rows], values, 0), len(vectors))
+            at[inner] = (nodes["left"][at] + (value > nodes["threshold"][at]))[inner]
+        leaves.append(at)
+    return _one_list_per_row(np.column_stack(leaves))
 
 
 def murmur3(words: pa.Array) -> np.ndarray:
@@ -140,12 +157,12 @@ def _lower_non_ascii(words: pa.Array) -> pa.Array:
 
 def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, feature and value of every stored entry in a batch of sparse or dense vectors."""
-    kinds, _, indices, values = vectors.flatten()
+    indices, values = pc.struct_field(vectors, "indices"), pc.struct_field(vectors, "values")
     rows = pc.list_parent_indices(values).to_numpy()
     features = indices.flatten().to_numpy().astype(np.intp)
     if len(features) < len(rows):
         positions = np.arange(len(rows)) - _offsets(rows, len(vectors))[rows]
-        positions[kinds.to_numpy()[rows] == 0] = features
+        positions[indices.is_valid().to_numpy(zero_copy_only=False)[rows]] = features
         features = positions
     return rows, features, values.flatten().to_numpy()
 
@@ -161,5 +178,9 @@ def _sparse_vectors(rows: np.ndarray, features: np.ndarray, values: np.ndarray,
     return pa.StructArray.from_arrays(columns, fields=_VECTOR_FIELDS)
 
 
+def _one_list_per_row(table: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32), table.ravel())
+
+
 def _offsets(sorted_rows: np.ndarray, n_rows: int) -> np.ndarray:
     return np.searchsorted(sorted_rows, np.arange(n_rows + 1)).astype(np.int32)

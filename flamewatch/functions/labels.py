@@ -5,9 +5,7 @@ A label is 1 for yes and 0 for no. Null, -1 and every other value mean that nobo
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,22 +16,22 @@ LABELS = ("identity_hate", "insult", "obscene", "severe_toxic", "threat", "toxic
 
 def is_rated(label: str) -> Column:
     """A filter condition that holds where ``label`` is 0 or 1."""
-    return F.col(label).isin(0, 1)
-
-
-def rated_value(label: str) -> Column:
-    """The label where it is 0 or 1, and null otherwise."""
-    return F.when(is_rated(label), F.col(label))
+    return fully_rated([label])
 
 
 def fully_rated(labels: Sequence[str] = LABELS) -> Column:
     """A filter condition that holds where every label is 0 or 1."""
-    return reduce(operator.and_, map(is_rated, labels))
+    return F.expr(" AND ".join(f"`{label}` IN (0, 1)" for label in labels))
+
+
+def rated_value(label: str) -> Column:
+    """The label where it is 0 or 1, and null otherwise."""
+    return label_total([label])
 
 
 def label_total(labels: Sequence[str] = LABELS) -> Column:
     """How many labels a comment carries; null unless all of them are rated."""
-    return reduce(operator.add, map(rated_value, labels))
+    return F.when(fully_rated(labels), F.expr(" + ".join(f"`{label}`" for label in labels)))
 
 
 def other_labels(target: str, labels: Sequence[str] = LABELS) -> tuple[str, ...]:

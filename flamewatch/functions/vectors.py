@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from flamewatch.functions import kernels
 from flamewatch.functions.columns import ColumnOrName
@@ -29,18 +30,11 @@ class Entries:
         values = parts["values"]
         return cls(F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(values) - 1)), values)
 
-    def extended(self, first_index: int, values: list[Column]) -> Entries:
-        """These entries followed by ``values``, which are numbered from ``first_index``."""
-        if not values:
-            return self
-        indices = F.lit(list(range(first_index, first_index + len(values))))
+    def followed_by(self, first_index: int, values: Sequence[ColumnOrName]) -> Entries:
+        """These entries and then ``values``, which are numbered from ``first_index``."""
+        indices = F.sequence(F.lit(first_index), F.lit(first_index + len(values) - 1))
         return Entries(F.concat(self.indices, indices), F.concat(self.values, F.array(*values)))
 
-    def value_at(self, index: Column) -> Column:
-        """The value at ``index``; 0 where nothing is stored."""
-        position = F.array_position(self.indices, index).cast("int")
-        return F.coalesce(F.get(self.values, position - 1), F.lit(0.0))
-
     def explode(self, index: str = "bucket", value: str = "value") -> Column:
         """A generator of one row per stored entry, stored zeros included."""
         return F.inline(F.arrays_zip(self.indices, self.values)).alias(index, value)
@@ -71,6 +65,11 @@ def select_features(vector: ColumnOrName, kept: np.ndarray) -> Column:
     return F.arrow_udf(lambda batch: kernels.select_features(batch, kept), VectorUDT())(vector)
 
 
-def dot_products(vector: ColumnOrName, weights: np.ndarray) -> Column:
-    """An array of the vector's dot products with each row of ``weights``."""
-    return F.arrow_udf(lambda batch: kernels.dot_products(batch, weights), ArrayType(DoubleType()))(vector)
+def margins(vector: ColumnOrName, weights: np.ndarray, intercepts: np.ndarray) -> Column:
+    """An array of the vector's margin under each linear model: a row of ``weights`` and its intercept."""
+    return F.arrow_udf(lambda batch: kernels.margins(batch, weights, intercepts), ArrayType(DoubleType()))(vector)
+
+
+def find_leaves(vector: ColumnOrName, nodes: np.ndarray, roots: list[int]) -> Column:
+    """An array of the vector's leaf in each tree. As nested ``CASE`` expressions, trees outgrow the JIT compiler."""
+    return F.arrow_udf(lambda batch: kernels.find_leaves(batch, nodes, roots), ArrayType(IntegerType()))(vector)

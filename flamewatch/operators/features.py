@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,14 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flamewatch.functions.columns import stack
+from flamewatch.functions.columns import record, stack
 from flamewatch.functions.labels import LABELS, fully_rated, other_labels
 from flamewatch.functions.vectors import Entries
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.sources.storage import Folder, materialize
 
 _EVERY_COMMENT = -1
+_Index = TypeVar("_Index", int, np.ndarray)
 
 
 @dataclass(frozen=True, eq=False)
@@ -114,24 +116,45 @@ class Design:
         """The target's label, or null on rows that its model can neither learn from nor be judged on."""
         return F.when(fully_rated(LABELS if self.co_labels else [target]), F.col(target))
 
-    def appended(self, target: str) -> list[Column]:
-        """The features that follow the shared vector."""
-        return [F.col(label).cast("double") for label in other_labels(target)] if self.co_labels else []
-
-    def entries(self, target: str) -> Entries:
-        """All features of the target's model."""
-        return Entries.of(self.column).extended(self.num_features, self.appended(target))
-
-    def labelled_sets(self, rows: DataFrame, keys: Sequence[str] = (), targets: Sequence[str] | None = None) -> DataFrame:
-        """``keys``, ``target``, ``label`` and the ``features`` vector, per usable row and target."""
-        extras = [f"extra_{position}" for position in range(self.width - self.num_features)]
-        per_target = stack(
-            {"target": target, "label": self.label(target), **dict(zip(extras, self.appended(target), strict=True))}
-            for target in targets or self.targets
-        )
-        sets = rows.select(*keys, F.col(self.column).alias("shared"), per_target).where(F.isnotnull("label"))
-        if extras:
-            sized = VectorSizeHint(inputCol="shared", size=self.num_features, handleInvalid="optimistic").transform(sets)
-            sets = VectorAssembler(inputCols=["shared", *extras], outputCol="features").transform(sized)
-        vector = F.col("features" if extras else "shared").alias("features", metadata={})
-        return sets.select(*keys, "target", "label", vector)
+    def class_sizes(self, rows: DataFrame) -> dict[str, tuple[int, int]]:
+        """Each target's numbers of negative and positive rows."""
+        labels = rows.select(*(self.label(target).alias(target) for target in self.targets))
+        sizes = labels.agg(*(F.array(F.count(target), F.sum(target)) for target in self.targets)).first()
+        return {target: (n - (ones or 0), ones or 0) for target, (n, ones) in zip(self.targets, sizes, strict=True)}
+
+    def labelled_sets(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """``keys``, ``target``, ``label`` and the model's own ``features`` vector, per usable row and target."""
+
+        def example(target: str) -> dict:
+            others = other_labels(target) if self.co_labels else ()
+            return {"target": target, "label": self.label(target)} | {f"_{i}": F.col(name) for i, name in enumerate(others)}
+
+        sets = rows.select(*keys, F.col(self.column).alias("shared"), stack(map(example, self.targets))).dropna(subset="label")
+        if not self.co_labels:
+            return sets.select(*keys, "target", "label", F.col("shared").alias("features"))
+        sized = VectorSizeHint(inputCol="shared", size=self.num_features, handleInvalid="optimistic").transform(sets)
+        parts = ["shared", *(f"_{i}" for i in range(self.width - self.num_features))]
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(sized)
+        return assembled.select(*keys, "target", "label", F.col("features").alias("features", metadata={}))
+
+    def pooled_entries(self) -> Entries:
+        """The features of all models together, for work that serves every target in one pass."""
+        entries = Entries.of(self.column)
+        return entries.followed_by(self.num_features, list(map(F.zeroifnull, LABELS))) if self.co_labels else entries
+
+    def pooled_vector(self) -> Column:
+        """``pooled_entries`` as one column."""
+        return record(vars(self.pooled_entries())) if self.co_labels else F.col(self.column)
+
+    def pooled_index(self, target: str, feature: _Index) -> _Index:
+        """Where a feature of the target's model stands in the pool, which also has the target's own label."""
+        return feature + (feature >= self._own_label(target)) if self.co_labels else feature
+
+    def own_index(self, target: str, pooled: Column) -> Column:
+        """The inverse of ``pooled_index``; null for the target's own label."""
+        if not self.co_labels:
+            return pooled
+        return F.when(pooled < self._own_label(target), pooled).when(pooled > self._own_label(target), pooled - 1)
+
+    def _own_label(self, target: str) -> int:
+        return self.num_features + LABELS.index(target)

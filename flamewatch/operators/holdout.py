@@ -30,7 +30,7 @@ def assess_logistic(rows: DataFrame, design: Design, folder: Folder, keys: Seque
     ``folder`` gets the ``models``, their ``coefficients`` and the test side's ``predictions``.
     """
     spark = folder.spark
-    folder.claim(f"{design}, {params}")
+    folder.claim(design=design, params=params)
     stored = (folder / "models").store(lambda: LogisticModels.fit(rows.where(on_side(TRAIN)), design, **params).to_table(spark))
     models = LogisticModels.from_table(stored, design)
     (folder / "coefficients").write(models.coefficients(spark))
@@ -43,7 +43,7 @@ def assess_trees(rows: DataFrame, design: Design, folder: Folder, keys: Sequence
     ``folder`` gets the trees' ``nodes``, their ``shapes`` and the test side's ``predictions``.
     """
     spark = folder.spark
-    folder.claim(f"{design}, depth {max_depth}")
+    folder.claim(design=design, depth=max_depth)
     stored = (folder / "nodes").store(lambda: TreeModels.fit(rows.where(on_side(TRAIN)), design, max_depth).to_table(spark))
     models = TreeModels.from_table(stored, design)
     shapes = (folder / "shapes").store(models.shapes(spark))

@@ -12,19 +12,18 @@ import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flamewatch.functions.columns import record
+from flamewatch.functions.labels import LABELS
 from flamewatch.functions.numeric import sigmoid
-from flamewatch.functions.vectors import Entries, dot_products
+from flamewatch.functions.vectors import margins
 from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.features import Design, IdfWeights
-from flamewatch.operators.verdicts import MAX_MODELS, verdict
+from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
 from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
 
 INTERCEPT = -1
 
-_ENTRIES_PER_TASK = 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
 _Item, _Result = TypeVar("_Item"), TypeVar("_Result")
 
 
@@ -59,23 +58,18 @@ class LogisticModels:
 
         ``params`` go to MLlib's ``LogisticRegression``, which by default has no penalty.
         """
-        labels = {target: design.label(target) for target in design.targets}
-        census = rows.agg(
-            F.coalesce(F.sum(F.size(Entries.of(design.column).values)), F.lit(0)).alias("n_entries"),
-            record({target: F.collect_set(label) for target, label in labels.items()}).alias("classes"),
-        ).first()
-        # Every step of the optimiser is a Spark job, so tiny partitions would cost more than they hold.
-        packed = rows.coalesce(census.n_entries // _ENTRIES_PER_TASK + 1)
+        spark, sizes = rows.sparkSession, design.class_sizes(rows)
+        packed = rows.coalesce(_tasks_per_fit(spark, max(map(sum, sizes.values())), len(sizes)))
 
         def fit_target(target: str) -> LogisticModel:
-            classes = census.classes[target]
-            if len(classes) < 2:
-                return LogisticModel.always(max(classes, default=0), design.width)
-            fitted = LogisticRegression(family="binomial", **params).fit(design.labelled_sets(packed, targets=[target]))
+            negatives, positives = sizes[target]
+            if not (negatives and positives):
+                return LogisticModel.always(int(positives > 0), design.width)
+            examples = replace(design, targets=(target,)).labelled_sets(packed)
+            fitted = LogisticRegression(family="binomial", **params).fit(examples)
             return LogisticModel(fitted.intercept, fitted.coefficients.toArray())
 
-        models = side_by_side(rows.sparkSession, fit_target, design.targets)
-        return cls(design, dict(zip(design.targets, models, strict=True)))
+        return cls(design, dict(zip(design.targets, side_by_side(spark, fit_target, design.targets), strict=True)))
 
     @classmethod
     def from_table(cls, table: DataFrame, design: Design = Design()) -> LogisticModels:
@@ -89,7 +83,7 @@ class LogisticModels:
     def to_table(self, spark: SparkSession) -> DataFrame:
         """``(target, intercept, weights)``, the layout in which models are stored and deployed."""
         rows = [(target, model.intercept, model.weights) for target, model in self.models.items()]
-        return small_table(spark, rows, SCHEMAS["deployed_logistic"]).coalesce(1)
+        return small_table(spark, rows, SCHEMAS["deployed_logistic"])
 
     def coefficients(self, spark: SparkSession, skip_zeros: bool = False) -> DataFrame:
         """``(target, feature, weight)`` of the models that saw both classes; feature -1 is the intercept."""
@@ -99,7 +93,7 @@ class LogisticModels:
                 features = np.flatnonzero(model.weights).tolist() if skip_zeros else range(self.design.width)
                 rows.append((target, INTERCEPT, model.intercept))
                 rows.extend((target, feature, model.weights[feature]) for feature in features)
-        return small_table(spark, rows, "target string, feature int, weight double").coalesce(1)
+        return small_table(spark, rows, "target string, feature int, weight double")
 
     def on_counts(self, idf: IdfWeights) -> LogisticModels:
         """The same models for plain ``counts``, with the IDF folded into their weights."""
@@ -109,22 +103,24 @@ class LogisticModels:
 
     def score(self, rows: DataFrame, output: str = "verdicts") -> DataFrame:
         """Add ``output``, an array with each model's verdict on the row, its ``margin`` included."""
-        shared = self.design.num_features
-        weights = np.stack([model.weights[:shared] for model in self.models.values()])
-        verdicts = []
-        for position, (target, model) in enumerate(self.models.items()):
-            margin = F.col("_products")[position] + model.intercept
-            for weight, feature in zip(model.weights[shared:].tolist(), self.design.appended(target), strict=True):
-                margin += weight * feature
-            verdicts.append(verdict(rows, self.design, target, sigmoid(margin), margin=margin))
-        products = rows.withColumn("_products", dot_products(self.design.column, weights))
-        return products.withColumn(output, F.array(*verdicts)).drop("_products")
+        weights = np.zeros((len(self.models), self.design.num_features + len(LABELS)))
+        for pooled, (target, model) in zip(weights, self.models.items(), strict=True):
+            pooled[self.design.pooled_index(target, np.arange(self.design.width))] = model.weights
+        intercepts = np.array([model.intercept for model in self.models.values()])
+        measured = rows.withColumn(output, margins(self.design.pooled_vector(), weights, intercepts))
+        return with_verdicts(measured, self.design, output, lambda margin: {"score": sigmoid(margin), "margin": margin})
 
     def score_text(self, comments: DataFrame, cleaner: TextCleaner) -> DataFrame:
         """Add ``verdicts`` straight from ``comment_text``, for models that work on ``counts``."""
         return self.score(cleaner.with_counts(comments, num_features=self.design.num_features)).drop("counts")
 
 
+def _tasks_per_fit(spark: SparkSession, n_rows: int, n_fits: int) -> int:
+    """Each step of a fit is a Spark job, so a fit takes its share of the cores but no tiny tasks."""
+    share = math.ceil(2 * spark.sparkContext.defaultParallelism / n_fits)
+    return max(min(share, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), n_rows // _MAX_ROWS_PER_TASK + 1)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
     """Run independent fits at once, so the cluster is busy while one of them waits between steps."""
     with ThreadPoolExecutor() as pool:

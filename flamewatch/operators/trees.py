@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import constant, stack
-from flamewatch.functions.vectors import Entries
+from flamewatch.functions.vectors import find_leaves
 from flamewatch.operators.features import Design
-from flamewatch.operators.verdicts import MAX_MODELS, verdict
+from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
 from flamewatch.sources.tables import collect_at_most, small_table
 
 ROOT = 1
@@ -84,7 +85,7 @@ class TreeModels:
 
         Features must not be negative. ``rows`` is read once per level.
         """
-        trees = _roots(rows, design)
+        trees = {target: {ROOT: Node.counted(*sizes)} for target, sizes in design.class_sizes(rows).items()}
         frontier = [(target, ROOT) for target in trees]
         for _ in range(max_depth):
             if not any(0 < trees[target][number].score < 1 for target, number in frontier):
@@ -134,75 +135,62 @@ class TreeModels:
             (target, number, node.feature, node.threshold, node.n_negative, node.n_positive, node.prediction)
             for target, number, node in self._nodes()
         ]
-        return small_table(spark, rows, _NODES_SCHEMA).coalesce(1)
+        return small_table(spark, rows, _NODES_SCHEMA)
 
     def shapes(self, spark: SparkSession) -> DataFrame:
         """``(target, num_nodes, depth)``; leaves count as nodes."""
         rows = [(target, len(tree), depth_of(tree)) for target, tree in self.trees.items()]
-        return small_table(spark, rows, "target string, num_nodes int, depth int").coalesce(1)
+        return small_table(spark, rows, "target string, num_nodes int, depth int")
 
     def score(self, rows: DataFrame, output: str = "verdicts") -> DataFrame:
         """Add ``output``, an array with each tree's verdict on the row, its ``leaf`` included."""
-        scores = self._lookup([node.score for _, _, node in self._nodes()], "double")
-        numbers = self._lookup([number for _, number, _ in self._nodes()], "int")
-        verdicts = [
-            verdict(rows, self.design, target, scores[_slot(target)], leaf=numbers[_slot(target)]) for target in self.trees
-        ]
-        return self._route(rows).select(*rows.columns, F.array(*verdicts).alias(output))
+        nodes = constant(
+            [{"number": number, "score": node.score} for _, number, node in self._nodes()],
+            "array<struct<number: int, score: double>>",
+        )
+        scores, numbers = nodes["score"], nodes["number"]
+        routed = rows.withColumn(output, self._leaves())
+        return with_verdicts(routed, self.design, output, lambda slot: {"score": scores[slot], "leaf": numbers[slot]})
 
     def _nodes(self) -> list[tuple[str, int, Node]]:
         """The nodes of all trees in one list. A node's place in it is its slot."""
         return [(target, number, node) for target, tree in self.trees.items() for number, node in sorted(tree.items())]
 
-    @staticmethod
-    def _lookup(by_slot: list, data_type: str) -> Column:
-        return constant(by_slot, f"array<{data_type}>")
-
-    def _route(self, rows: DataFrame) -> DataFrame:
-        """Add a column per target with the slot of the row's leaf.
-
-        Each level is one lookup in a table of the splits, so the plan does not grow with the trees' size.
-        """
+    def _leaves(self) -> Column:
+        """An array with the slot of the row's leaf in each tree."""
         slots = {(target, number): slot for slot, (target, number, _) in enumerate(self._nodes())}
-        splits = self._lookup(
-            [
-                {"feature": node.feature, "threshold": node.threshold, "left": slots.get((target, 2 * number))}
-                for target, number, node in self._nodes()
-            ],
-            "struct<feature:int,threshold:double,left:int>",
-        )
-
-        def descend(target: str) -> Column:
-            split = splits[_slot(target)]
-            goes_right = self.design.entries(target).value_at(split["feature"]) > split["threshold"]
-            return F.coalesce(split["left"] + goes_right.cast("int"), _slot(target))
-
-        steps = {_slot_name(target): descend(target) for target in self.trees}
-        rows = rows.withColumns({_slot_name(target): F.lit(slots[target, ROOT]) for target in self.trees})
-        for _ in range(max(map(depth_of, self.trees.values()))):
-            rows = rows.withColumns(steps)
-        return rows
+        roots = [slots[target, ROOT] for target in self.trees]
+        if len(slots) == len(roots):
+            return F.lit(roots)
+        tests = np.zeros(len(slots), [("feature", np.int64), ("threshold", np.float64), ("left", np.int32)])
+        for slot, (target, number, node) in enumerate(self._nodes()):
+            if not node.is_leaf:
+                tests[slot] = self.design.pooled_index(target, node.feature), node.threshold, slots[target, 2 * number]
+        return find_leaves(self.design.pooled_vector(), tests, roots)
 
     def _histogram(self, rows: DataFrame) -> DataFrame:
-        """The ``negatives`` and ``positives`` in each leaf's ``slot``, per ``feature`` and non-zero ``value``."""
-        design = self.design
-        examples = stack(
-            {
-                "slot": _slot(target),
-                "label": design.label(target),
-                "indices": design.entries(target).indices,
-                "values": design.entries(target).values,
-            }
-            for target in self.trees
+        """The ``negatives`` and ``positives`` in each leaf's ``slot``, per ``feature`` and non-zero ``value``.
+
+        Most comments agree in all of their leaves and labels. Entries are counted by that combination first,
+        and only those counts are repeated for each target.
+        """
+        design, cell = self.design, F.col("cell")
+        cells = {f"cell_{i}": 2 * F.get("leaves", i) + design.label(target) for i, target in enumerate(self.trees)}
+        by_target = stack(
+            {"cell": F.col(name), "feature": design.own_index(target, F.col("pooled"))}
+            for name, target in zip(cells, self.trees, strict=True)
         )
         return (
-            self._route(rows)
-            .select(examples)
-            .where(F.isnotnull("label"))
-            .select("slot", "label", Entries(F.col("indices"), F.col("values")).explode("feature", "value"))
+            rows.withColumn("leaves", self._leaves())
+            .withColumns(cells)
+            .select(*cells, design.pooled_entries().explode("pooled", "value"))
             .where(F.col("value") > 0)
-            .groupBy("slot", "feature", "value")
-            .agg(F.count_if(F.col("label") == 0).alias("negatives"), F.count_if(F.col("label") == 1).alias("positives"))
+            .groupBy(*cells, "pooled", "value")
+            .count()
+            .select(by_target, "value", "count")
+            .dropna()
+            .groupBy(F.shiftright(cell, 1).alias("slot"), "feature", "value")
+            .agg(F.sum((1 - cell % 2) * F.col("count")).alias("negatives"), F.sum(cell % 2 * F.col("count")).alias("positives"))
         )
 
     def _best_splits(self, rows: DataFrame) -> list[Row]:
@@ -218,12 +206,12 @@ class TreeModels:
             F.sum("negatives").over(downwards).alias("negatives"),
             F.sum("positives").over(downwards).alias("positives"),
         )
-        leaf = self._lookup(
+        leaf = constant(
             [
                 {"target": target, "node": number, "n": node.n_negative + node.n_positive, "positives": node.n_positive}
                 for target, number, node in self._nodes()
             ],
-            "struct<target:string,node:int,n:double,positives:double>",
+            "array<struct<target: string, node: int, n: double, positives: double>>",
         )[F.col("slot")]
 
         # Within one leaf this is proportional to the fall in Gini impurity, and exactly 0 without one.
@@ -233,17 +221,3 @@ class TreeModels:
         best = F.min(F.struct(-gain, "feature", "threshold", "negatives", "positives")).alias("best")
         winners = candidates.where(gain > 0).groupBy("slot").agg(best)
         return winners.select(leaf["target"].alias("target"), leaf["node"].alias("node"), "best.*").collect()
-
-
-def _roots(rows: DataFrame, design: Design) -> dict[str, Tree]:
-    labels = [design.label(target) for target in design.targets]
-    counts = rows.agg(*(F.array(F.count_if(label == 0), F.count_if(label == 1)) for label in labels)).first()
-    return {target: {ROOT: Node.counted(*classes)} for target, classes in zip(design.targets, counts, strict=True)}
-
-
-def _slot_name(target: str) -> str:
-    return f"_slot_{target}"
-
-
-def _slot(target: str) -> Column:
-    return F.col(_slot_name(target))

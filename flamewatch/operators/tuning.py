@@ -21,12 +21,12 @@ from flamewatch.sources.storage import materialize
 from flamewatch.sources.tables import small_table
 
 
-def cross_validate(rows: DataFrame, target: str, strengths: Sequence[float], n_folds: int = 3) -> DataFrame:
-    """Held-out ``auc`` per L2 ``strength`` and ``fold``, for rows with ``features`` and a ``fold`` number.
+def cross_validate(rows: DataFrame, design: Design, strengths: Sequence[float], n_folds: int = 3) -> DataFrame:
+    """Held-out ``auc`` per L2 ``strength`` and ``fold``, for one target and rows with a ``fold`` number.
 
     ``is_best`` marks the strength with the highest mean; a tie goes to the stronger penalty.
     """
-    spark, design = rows.sparkSession, Design(targets=(target,))
+    spark, (target,) = rows.sparkSession, design.targets
     rated = rows.where(F.isnotnull(design.label(target)))
     trials = list(itertools.product(strengths, range(n_folds)))
 

@@ -6,6 +6,9 @@ whole, such as whether any model flags it, can then be answered without regroupi
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +18,19 @@ from flamewatch.operators.features import Design
 MAX_MODELS = 100
 
 
-def verdict(rows: DataFrame, design: Design, target: str, score: Column, **details: Column) -> Column:
-    """``(target, label, score, prediction, *details)``. The label is null on unrated rows."""
-    label = design.label(target) if target in rows.columns else F.lit(None).cast("int")
-    return record({"target": target, "label": label, "score": score, "prediction": (score > 0.5).cast("int"), **details})
+def with_verdicts(rows: DataFrame, design: Design, column: str, describe: Callable[[Column], dict]) -> DataFrame:
+    """Turn an array of one raw result per target into verdicts: ``(target, label, prediction, score, ...)``.
+
+    ``describe`` gives the ``score`` and any further fields for a raw result. Unrated rows have a null label.
+    """
+    has_label = set(rows.columns)
+
+    def verdict(position: int, target: str) -> Column:
+        fields = describe(F.get(column, position))
+        label = design.label(target) if target in has_label else F.lit(None).cast("int")
+        return record({"target": target, "label": label, "prediction": (fields["score"] > 0.5).cast("int"), **fields})
+
+    return rows.withColumn(column, F.array(*itertools.starmap(verdict, enumerate(design.targets))))
 
 
 def per_target(scored: DataFrame, *keys: str | Column) -> DataFrame:

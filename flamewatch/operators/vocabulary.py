@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flamewatch.functions import text
 from flamewatch.functions.columns import stack
 from flamewatch.functions.labels import LABELS
 from flamewatch.functions.vectors import Entries
-from flamewatch.operators.cleaning import NUM_FEATURES, STAGES, hash_terms
+from flamewatch.operators.cleaning import NUM_FEATURES, STAGES, TextCleaner, hash_terms
+from flamewatch.operators.evaluation import with_groups
 from flamewatch.operators.statistics import class_sizes, with_all_buckets
 
 _SKETCH_MERGE_GROUPS = 100
@@ -27,9 +29,16 @@ def term_rows(rows: DataFrame, terms: str | Column = "terms", keep: Sequence[str
     return rows.select(*keep, F.explode_outer(terms).alias("term")).where(F.isnotnull("term"))
 
 
-def count_terms(rows: DataFrame, terms: str = "terms") -> DataFrame:
+def count_terms(rows: DataFrame) -> DataFrame:
     """``(term, n_tokens)``: the vocabulary with each word's occurrences."""
-    return term_rows(rows, terms).groupBy("term").agg(F.count("*").alias("n_tokens"))
+    return term_rows(rows).groupBy("term").agg(F.count("*").alias("n_tokens"))
+
+
+def count_forms(rows: DataFrame, cleaner: TextCleaner, column: str = "comment_text") -> DataFrame:
+    """``(form, n_tokens)`` just before lemmatization. Tokens are counted first, so each is cleaned once."""
+    tokens = count_terms(rows.select(text.tokens(column).alias("terms")))
+    forms = term_rows(cleaner.with_stages(tokens, "term", until="punctuation"), "punctuation", ["n_tokens"])
+    return forms.groupBy(F.col("term").alias("form")).agg(F.sum("n_tokens").alias("n_tokens"))
 
 
 def stage_counts(staged: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
@@ -123,16 +132,18 @@ def approx_frequent_terms(rows: DataFrame, min_share: float = 0.001, max_error:
     ``min_share`` may be listed as well. Sketches are merged in two levels, so no task receives them all.
     """
     tracked, cutoff = math.ceil(3.5 / max_error), min_share - max_error
+    tokens = term_rows(rows, keep=[(F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("group")])
+    # Spark cannot combine no sketches at all, so one group is always there.
     sketches = (
-        term_rows(rows, keep=[(F.spark_partition_id() % _SKETCH_MERGE_GROUPS).alias("group")])
+        with_groups(tokens, group=[0])
         .groupBy("group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
+        .agg(F.count("term").alias("n"), F.expr(f"approx_top_k_accumulate(term, {tracked})").alias("sketch"))
     )
     merged = sketches.agg(
         F.sum("n").alias("total_tokens"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
     top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (cutoff - max_error))})")).alias("term", "n_tokens")
-    return merged.select(top, "total_tokens").where(F.col("n_tokens") >= cutoff * F.col("total_tokens"))
+    return merged.select(top, "total_tokens").dropna().where(F.col("n_tokens") >= cutoff * F.col("total_tokens"))
 
 
 def _sum_where(condition: Column, column: str) -> Column:

@@ -107,12 +107,10 @@ counts AS (SELECT id, bucket, count(*)::INT AS tf FROM terms JOIN hashed USING (
 def weighted(texts: str = CORPUS, fitted_on: str = "true") -> str:
     """All of ``counted``, with ``idf`` over the ids that meet a condition, and ``weights(id, bucket, tf, tfidf)``."""
     return f"""{counted(texts)}, {BUCKETS},
-idf AS (
-    SELECT bucket,
-        (SELECT count(*) FROM docs WHERE {fitted_on}) AS n_comments,
-        count(tf) FILTER ({fitted_on}) AS doc_freq,
-        ln((n_comments + 1) / (doc_freq + 1)) AS idf
+frequencies AS (
+    SELECT bucket, (SELECT count(*) FROM docs WHERE {fitted_on}) AS n_comments, count(tf) FILTER ({fitted_on}) AS doc_freq
     FROM buckets LEFT JOIN counts USING (bucket) GROUP BY bucket),
+idf AS (SELECT *, ln((n_comments + 1) / (doc_freq + 1)) AS idf FROM frequencies),
 weights AS (SELECT id, bucket, tf, tf * idf AS tfidf FROM counts JOIN idf USING (bucket))"""
 
 

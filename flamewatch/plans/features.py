@@ -11,7 +11,6 @@ from flamewatch.operators import ratings, statistics, vocabulary
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.features import Design, IdfWeights, bucket_rows, with_tfidf
 from flamewatch.plans.inputs import Inputs
-from flamewatch.sources.storage import Folder
 
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,20 +20,23 @@ def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compute and store each bucket's document frequency and IDF weight over the corpus."""
-    weights = Folder.for_job(spark, "fit_idf", output) / "idf"
-    return weights.store(lambda: IdfWeights.fit(Inputs(spark, data_dir).counts()).to_table(spark))
+    inputs = Inputs(spark, data_dir)
+    weights = inputs.output("fit_idf", output) / "idf"
+    return weights.store(lambda: IdfWeights.fit(inputs.counts()).to_table(spark))
 
 
 def tfidf_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each comment's TF-IDF vector, and return the vectors by comment and bucket."""
-    table = Folder.for_job(spark, "tfidf_features", output) / "features"
-    vectors = table.store(lambda: Inputs(spark, data_dir).features().drop("counts"))
+    inputs = Inputs(spark, data_dir)
+    table = inputs.output("tfidf_features", output) / "features"
+    vectors = table.store(lambda: inputs.features().drop("counts"))
     return vectors.select("comment_id", Entries.of("features").explode("bucket", "tfidf"))
 
 
 def tfidf_new_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give new comments their features with the corpus's stored IDF weights, without refitting."""
-    folder, inputs = Folder.for_job(spark, "tfidf_new_comments", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("tfidf_new_comments", output)
     (folder / "idf").store(lambda: IdfWeights.fit(inputs.counts()).to_table(spark))
     features = IdfWeights.load(folder / "idf").weigh(inputs.cleaner.with_counts(inputs.new_comments()))
     return bucket_rows(features, ["comment_id"])
@@ -42,9 +44,10 @@ def tfidf_new_comments(spark: SparkSession, data_dir: str, output: str | None =
 
 def serialize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the features as text files, each line a comment's id, a tab and its comma-joined vector."""
-    files = Folder.for_job(spark, "serialize_features", output) / "files"
+    inputs = Inputs(spark, data_dir)
+    files = inputs.output("serialize_features", output) / "files"
     line = F.concat_ws("\t", "comment_id", Entries.of("features").as_csv(NUM_FEATURES))
-    files.write(Inputs(spark, data_dir).features().select(line), "text")
+    files.write(inputs.features().select(line), "text")
     return spark.read.text(files.path).select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("comment_id"),
         F.substring_index("value", "\t", -1).alias("features_csv"),
@@ -67,11 +70,12 @@ def join_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_target_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store six labelled sets, each with one label as target and the other five after the text features."""
+    inputs = Inputs(spark, data_dir)
 
     def assemble() -> DataFrame:
-        return Design(co_labels=True).labelled_sets(Inputs(spark, data_dir).features(*LABELS), ["comment_id"])
+        return Design(co_labels=True).labelled_sets(inputs.features(*LABELS), ["comment_id"])
 
-    sets = (Folder.for_job(spark, "assemble_target_features", output) / "sets").store(assemble, partition_by=["target"])
+    sets = (inputs.output("assemble_target_features", output) / "sets").store(assemble, partition_by=["target"])
     return sets.select("comment_id", "target", "label", Entries.of("features").as_pairs().alias("features"))
 
 

@@ -23,7 +23,8 @@ _LINE_KEY = ("file_name", "line_no")
 
 def scan_comment_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the raw files line by line, empty and repeated lines included."""
-    return comment_files.scan_lines(_land(data_dir, Folder.for_job(spark, "scan_comment_lines", output)))
+    inputs = Inputs(spark, data_dir)
+    return comment_files.scan_lines(_land(inputs, inputs.output("scan_comment_lines", output)))
 
 
 def ingest_comment_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -31,21 +32,24 @@ def ingest_comment_records(spark: SparkSession, data_dir: str, output: str | Non
 
     The result accounts for every line: a record has its text and labels, and any other its ``bad_line``.
     """
-    folder = Folder.for_job(spark, "ingest_comment_records", output)
-    records = workflow.ingest_files(_land(data_dir, folder), folder)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("ingest_comment_records", output)
+    records = workflow.ingest_files(_land(inputs, folder), folder)
     valid = records.select("file_name", F.lit(comment_files.VALID).alias("status"), "source_id", "comment_text", *LABELS)
     return valid.unionByName((folder / "quarantine").read(), allowMissingColumns=True)
 
 
 def ingest_quoted_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read the raw files as quoted CSV, so that texts with commas, quotes and line breaks survive."""
-    folder = Folder.for_job(spark, "ingest_quoted_records", output)
-    return workflow.ingest_files(_land(data_dir, folder, quoted=True), folder, quoted=True)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("ingest_quoted_records", output)
+    return workflow.ingest_files(_land(inputs, folder, quoted=True), folder, quoted=True)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Account for the lines of each raw file: usable, rejected and why, or with a wrong label total."""
-    return ingest.audit_files(comment_files.read_records(_land(data_dir, Folder.for_job(spark, "ingest_audit", output))))
+    inputs = Inputs(spark, data_dir)
+    return ingest.audit_files(comment_files.read_records(_land(inputs, inputs.output("ingest_audit", output))))
 
 
 def project_comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +64,8 @@ def project_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number the valid records, store their texts and labels apart, and match the two again by number."""
-    folder = Folder.for_job(spark, "assign_row_ids", output)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("assign_row_ids", output)
     numbered = ingest.assign_row_ids(ingest.drop_unused_columns(_archived_records(spark, data_dir)), folder / "numbered")
     texts = (folder / "texts").store(ingest.project_comments(numbered, [*_LINE_KEY, "row_id"]))
     labels = (folder / "labels").store(ingest.project_labels(numbered, ["row_id"]))
@@ -69,7 +74,8 @@ def assign_row_ids(spark: SparkSession, data_dir: str, output: str | None = None
 
 def export_comment_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fully rated comments as raw files, with a report of how many were left out."""
-    folder, inputs = Folder.for_job(spark, "export_comment_files", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("export_comment_files", output)
     (folder / "files").write(comment_files.format_lines(inputs.texts()).select("raw_line"), "text")
     exported = F.count_if(fully_rated())
     (folder / "report").write(inputs.table().agg(exported.alias("n_exported"), (F.count("*") - exported).alias("n_unrated")))
@@ -79,25 +85,28 @@ def export_comment_files(spark: SparkSession, data_dir: str, output: str | None
 
 def files_to_label_correlations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the raw files, report how strongly each label goes with ``toxic``."""
-    folder = Folder.for_job(spark, "files_to_label_correlations", output)
-    return workflow.correlations_with_toxic(workflow.read_valid_records(_land(data_dir, folder), folder))
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("files_to_label_correlations", output)
+    return workflow.correlations_with_toxic(workflow.read_valid_records(_land(inputs, folder), folder))
 
 
 def files_to_tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn the raw files into a table of TF-IDF vectors, and return it by record and bucket."""
-    folder = Folder.for_job(spark, "files_to_tfidf", output)
-    features = workflow.featurize_files(_land(data_dir, folder), folder, Inputs(spark, data_dir).cleaner)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("files_to_tfidf", output)
+    features = workflow.featurize_files(_land(inputs, folder), folder, inputs.cleaner)
     return bucket_rows(features, ["source_id"])
 
 
 def classify_comment_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the raw files to twelve evaluated classifiers, each of which also sees the other five labels."""
-    folder = Folder.for_job(spark, "classify_comment_files", output)
-    return workflow.classify_files(_land(data_dir, folder), folder, Inputs(spark, data_dir).cleaner, co_labels=True)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("classify_comment_files", output)
+    return workflow.classify_files(_land(inputs, folder), folder, inputs.cleaner, co_labels=True)
 
 
-def _land(data_dir: str, folder: Folder, quoted: bool = False) -> Folder:
-    return land_files(Inputs(folder.spark, data_dir).table("comment_lines"), folder / "files", quoted)
+def _land(inputs: Inputs, folder: Folder, quoted: bool = False) -> Folder:
+    return land_files(inputs.table("comment_lines"), folder / "files", quoted)
 
 
 def _archived_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from flamewatch.operators.features import Design, with_tfidf
 from flamewatch.operators.lexicon import build_lexicon
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.trees import TreeModels
+from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import read_spread, read_table
 
 # The deployed models work on plain bucket counts, without IDF.
@@ -33,6 +34,12 @@ class Inputs:
         """A table in enough partitions for work on its texts."""
         return read_spread(self.spark, self.data_dir, name)
 
+    def output(self, job: str, path: str | None) -> Folder:
+        """Where a job stores its tables: a fresh folder, or ``path`` unless another job's results are there."""
+        if path is None:
+            return Folder.fresh(self.spark, job)
+        return Folder(self.spark, path).claim(job=job, data=self.data_dir)
+
     def terms(self) -> DataFrame:
         """The rated corpus with its cleaned ``terms``."""
         return self.cleaner.with_terms(self.texts())

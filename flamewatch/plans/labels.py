@@ -8,12 +8,12 @@ from flamewatch.functions import labels
 from flamewatch.operators import ingest, statistics
 from flamewatch.operators.sampling import sample_rows, with_split
 from flamewatch.plans.inputs import Inputs
-from flamewatch.sources.storage import Folder
 
 
 def sample_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Draw 10,000 comments for exploration, and store them with a report of their missing values."""
-    folder = Folder.for_job(spark, "sample_comments", output)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("sample_comments", output)
     sample = (folder / "sample").store(lambda: sample_rows(drop_unused_columns(spark, data_dir)))
     (folder / "missing_values").write(statistics.profile_columns(sample).select("column_name", "n_rows", "n_missing"))
     return sample

@@ -10,7 +10,6 @@ from flamewatch.operators import evaluation
 from flamewatch.operators.evaluation import with_groups
 from flamewatch.operators.verdicts import per_target, summarize_pages
 from flamewatch.plans.inputs import Inputs
-from flamewatch.sources.storage import Folder
 
 FAMILIES = ("logistic", "tree")
 
@@ -20,8 +19,9 @@ _LEAF_NAMES = [None, None, "low_low", "high_low", "low_low", "low_high", "high_l
 
 def score_deployed_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the whole corpus with the deployed logistic models, and store the predictions."""
-    predictions = _logistic_predictions(Inputs(spark, data_dir), "comment_id")
-    table = Folder.for_job(spark, "score_deployed_logistic", output) / "predictions"
+    inputs = Inputs(spark, data_dir)
+    predictions = _logistic_predictions(inputs, "comment_id")
+    table = inputs.output("score_deployed_logistic", output) / "predictions"
     return table.store(predictions.select("comment_id", "target", "margin", "score", "prediction"))
 
 
@@ -30,7 +30,7 @@ def score_deployed_trees(spark: SparkSession, data_dir: str, output: str | None
     inputs = Inputs(spark, data_dir)
     predictions = per_target(inputs.deployed_trees.score(inputs.counts()), "comment_id")
     leaf = constant(_LEAF_NAMES, "array<string>")[F.col("leaf")].alias("leaf")
-    table = Folder.for_job(spark, "score_deployed_trees", output) / "predictions"
+    table = inputs.output("score_deployed_trees", output) / "predictions"
     return table.store(predictions.select("comment_id", "target", leaf, "score", "prediction"))
 
 

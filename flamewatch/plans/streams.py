@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flamewatch.functions.labels import LABELS, label_total
@@ -17,45 +15,51 @@ from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
 from flamewatch.streaming.feed import CommentTagger, HourlyFlags, IdfUpdater
 from flamewatch.streaming.ingest import FileIngest
 from flamewatch.streaming.monitoring import ConfusionMonitor
-from flamewatch.streaming.replay import BATCHES, replay
+from flamewatch.streaming.replay import files_per_batch, replay
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate and clean raw comment files as they land, adding each file's records exactly once."""
-    folder, inputs = Folder.for_job(spark, "stream_ingest_files", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("stream_ingest_files", output)
     files = land_files(inputs.table("comment_lines"), folder / "files")
-    lines = stream_lines(files, files_per_batch=max(1, math.ceil(files.count_data_files() / BATCHES)))
+    lines = stream_lines(files, files_per_batch(files.count_data_files()))
     return FileIngest(folder, inputs.cleaner).catch_up(lines)
 
 
 def stream_categorize_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tag each arriving comment with the kinds of abuse that the deployed logistic models find in it."""
-    folder, inputs = Folder.for_job(spark, "stream_categorize_comments", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("stream_categorize_comments", output)
     return CommentTagger(folder, inputs.cleaner, inputs.deployed_logistic).catch_up(_replay(inputs, "comment_feed", folder))
 
 
 def stream_hourly_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track, hour by hour, how many arriving comments each deployed logistic model flags."""
-    folder, inputs = Folder.for_job(spark, "stream_hourly_flags", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("stream_hourly_flags", output)
     return HourlyFlags(folder, inputs.cleaner, inputs.deployed_logistic).catch_up(_replay(inputs, "comment_feed", folder))
 
 
 def stream_update_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep document frequencies and IDF weights current as new comments join the corpus."""
-    folder, inputs = Folder.for_job(spark, "stream_update_idf", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("stream_update_idf", output)
     return IdfUpdater(folder, inputs.cleaner, inputs.table()).catch_up(_replay(inputs, "comment_feed", folder))
 
 
 def stream_confusion_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the deployed logistic models live, by matching comments with the ratings that follow."""
-    folder, inputs = Folder.for_job(spark, "stream_confusion_matrix", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("stream_confusion_matrix", output)
     monitor = ConfusionMonitor(folder, inputs.cleaner, inputs.deployed_logistic)
     return monitor.catch_up(monitor.events(_replay(inputs, "comment_feed", folder), _replay(inputs, "comment_ratings", folder)))
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Upsert raters' verdicts into the corpus: correct stored labels and add newly rated comments."""
-    folder, inputs = Folder.for_job(spark, "merge_new_ratings", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("merge_new_ratings", output)
     corpus = RatedCorpus(folder, drop_unused_columns(inputs.table()), inputs.table("comment_feed"))
     merged = corpus.catch_up(_replay(inputs, "comment_ratings", folder))
     return merged.select("comment_id", "page_id", "comment_text", *LABELS, label_total().alias("label_total"), "action")
@@ -63,7 +67,8 @@ def merge_new_ratings(spark: SparkSession, data_dir: str, output: str | None = N
 
 def stream_retrain_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the six logistic models as ratings arrive, and tabulate the last ones published."""
-    folder, inputs = Folder.for_job(spark, "stream_retrain_logistic", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("stream_retrain_logistic", output)
     refresher = ModelRefresher(folder, inputs.cleaner, inputs.texts(), inputs.table("comment_feed"))
     published = refresher.catch_up(_replay(inputs, "comment_ratings", folder))
     return LogisticModels.from_table(published).coefficients(spark).join(published.select("target", "n_train"), "target")

@@ -13,7 +13,7 @@ from flamewatch.operators.cleaning import STAGES
 from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.sentences import SentenceSplitter
 from flamewatch.plans.inputs import Inputs
-from flamewatch.sources.storage import Folder
+from flamewatch.sources.tables import small_table
 
 
 def lowercase_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sentences_learned(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn abbreviations and sentence openers from the corpus, then cut comments where sentences do end."""
-    comments = Inputs(spark, data_dir).texts()
-    return SentenceSplitter.fit(comments, Folder.for_job(spark, "split_sentences_learned", output)).split(comments)
+    inputs = Inputs(spark, data_dir)
+    comments = inputs.texts()
+    return SentenceSplitter.fit(comments, inputs.output("split_sentences_learned", output)).split(comments)
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,9 +68,9 @@ def drop_empty_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_lemma_lexicon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tabulate the corpus's word forms that have another lemma, with how often each occurs."""
-    forms = vocabulary.count_terms(_stages(spark, data_dir, until="punctuation"), "punctuation")
-    lexicon = Inputs(spark, data_dir).lexicon().join(forms.withColumnRenamed("term", "form"), "form")
-    return (Folder.for_job(spark, "build_lemma_lexicon", output) / "lexicon").store(lexicon)
+    inputs = Inputs(spark, data_dir)
+    lexicon = inputs.lexicon().join(vocabulary.count_forms(inputs.texts(), inputs.cleaner), "form")
+    return (inputs.output("build_lemma_lexicon", output) / "lexicon").store(lexicon)
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,17 +87,19 @@ def join_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Take every comment through all cleaning stages, and store the result."""
+    inputs = Inputs(spark, data_dir)
     columns = text.join_tokens("terms").alias("clean_text"), F.size("terms").alias("n_tokens")
-    cleaned = Inputs(spark, data_dir).terms().select("comment_id", *columns)
-    return (Folder.for_job(spark, "clean_comments", output) / "cleaned").store(cleaned)
+    cleaned = inputs.terms().select("comment_id", *columns)
+    return (inputs.output("clean_comments", output) / "cleaned").store(cleaned)
 
 
 def preview_stages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the first comments after each stage, from lower-casing to features, as one table."""
     inputs = Inputs(spark, data_dir)
     idf = IdfWeights.fit(inputs.counts())
-    first = inputs.table().select("comment_id", "comment_text").orderBy("comment_id").limit(n)
-    staged = idf.weigh(inputs.cleaner.with_counts(inputs.cleaner.with_stages(first)))
+    first = inputs.table().select("comment_id", "comment_text").orderBy("comment_id").take(n)
+    shown = small_table(spark, first, "comment_id bigint, comment_text string")
+    staged = idf.weigh(inputs.cleaner.with_counts(inputs.cleaner.with_stages(shown)))
     lower = text.lowercase("comment_text")
     values = {
         "lower": lower,

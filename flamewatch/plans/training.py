@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from flamewatch.functions.columns import stack
 from flamewatch.functions.labels import LABELS, fully_rated
 from flamewatch.operators import holdout, tuning
-from flamewatch.operators.classifier import CommentClassifier
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.co_labels import predict_from_other_labels
 from flamewatch.operators.evaluation import confusion_matrix, holdout_report, with_groups
@@ -19,8 +18,8 @@ from flamewatch.operators.logistic import LogisticModels, side_by_side
 from flamewatch.operators.sampling import TEST, TRAIN, on_side, with_split
 from flamewatch.operators.trees import TreeModels
 from flamewatch.operators.verdicts import per_target
+from flamewatch.plans.deployment import score_new_comments, train_classifier
 from flamewatch.plans.inputs import Inputs
-from flamewatch.sources.storage import Folder
 
 WIDE_FEATURES = 2**18
 SPARSE_STRENGTH = 0.01
@@ -40,7 +39,8 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store an unpenalised logistic regression per label, and tabulate its intercept and weights."""
-    table = Folder.for_job(spark, "logistic_coefficients", output) / "models"
+    inputs = Inputs(spark, data_dir)
+    table = inputs.output("logistic_coefficients", output) / "models"
     stored = table.store(lambda: LogisticModels.fit(_training_rows(spark, data_dir)).to_table(spark))
     return LogisticModels.from_table(stored).coefficients(spark)
 
@@ -54,7 +54,8 @@ def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multilabel_logistic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and evaluate one logistic regression per label, on text features alone."""
-    folder = Folder.for_job(spark, "multilabel_logistic", output)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("multilabel_logistic", output)
 
     def assess() -> DataFrame:
         report = holdout.assess_logistic(_split_features(spark, data_dir), Design(), folder, ["comment_id"])
@@ -65,7 +66,8 @@ def multilabel_logistic(spark: SparkSession, data_dir: str, output: str | None =
 
 def fit_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store a depth-2 decision tree per label, as a table of its splits and class counts."""
-    table = Folder.for_job(spark, "fit_tree", output) / "nodes"
+    inputs = Inputs(spark, data_dir)
+    table = inputs.output("fit_tree", output) / "nodes"
     return table.store(lambda: TreeModels.fit(_training_rows(spark, data_dir)).to_table(spark))
 
 
@@ -83,7 +85,8 @@ def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multilabel_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and evaluate one depth-2 decision tree per label, on text features alone."""
-    folder = Folder.for_job(spark, "multilabel_tree", output)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("multilabel_tree", output)
 
     def assess() -> DataFrame:
         report = holdout.assess_trees(_split_features(spark, data_dir), Design(), folder, ["comment_id"])
@@ -145,39 +148,27 @@ def co_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sparse_logistic_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store L1-penalised regressions on 262,144 buckets, where few words collide."""
+    inputs = Inputs(spark, data_dir)
     design = Design(num_features=WIDE_FEATURES)
 
     def fit() -> DataFrame:
         return tuning.fit_sparse_logistic(_training_rows(spark, data_dir, WIDE_FEATURES), design, SPARSE_STRENGTH).to_table(spark)
 
-    stored = (Folder.for_job(spark, "sparse_logistic_wide", output) / "models").store(fit)
+    stored = (inputs.output("sparse_logistic_wide", output) / "models").store(fit)
     return LogisticModels.from_table(stored, design).coefficients(spark, skip_zeros=True)
 
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the L2 penalty of the ``toxic`` model by three-fold cross-validation on the training side."""
     rows = _training_rows(spark, data_dir).withColumn("fold", F.col("draw") % TUNING_FOLDS)
-    report = tuning.cross_validate(rows, "toxic", TUNING_STRENGTHS, TUNING_FOLDS)
+    report = tuning.cross_validate(rows, _TOXIC, TUNING_STRENGTHS, TUNING_FOLDS)
     return report.withColumn("strength", F.col("strength").cast("string"))
 
 
-def train_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> None:
-    """Train on the whole rated corpus and save the classifier, unless ``model_dir`` holds one."""
-    folder, inputs = Folder(spark, model_dir), Inputs(spark, data_dir)
-    if not CommentClassifier.is_saved(folder):
-        CommentClassifier.fit(inputs.texts().select("comment_text", *LABELS), inputs.cleaner).save(folder)
-
-
-def score_new_comments(spark: SparkSession, data_dir: str, model_dir: str, output: str) -> DataFrame:
-    """Score the feed with a saved classifier, and store the result as ``predictions`` in ``output``."""
-    scored = CommentClassifier.load(Folder(spark, model_dir)).score(Inputs(spark, data_dir).new_comments())
-    predictions = per_target(scored, "comment_id").select("comment_id", "target", "score", "prediction")
-    return (Folder(spark, output) / "predictions").store(predictions)
-
-
 def categorize_new_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train on the rated corpus, then say which kinds of abuse each new, unrated comment shows."""
-    folder = Folder.for_job(spark, "categorize_new_comments", output)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("categorize_new_comments", output)
     model_dir = (folder / "classifier").path
     train_classifier(spark, data_dir, model_dir)
     return score_new_comments(spark, data_dir, model_dir, folder.path)
@@ -185,7 +176,8 @@ def categorize_new_comments(spark: SparkSession, data_dir: str, output: str | No
 
 def classify_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the ``toxic`` model on partly labelled ``documents``, score them all, and store its test errors."""
-    folder, inputs = Folder.for_job(spark, "classify_documents", output), Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("classify_documents", output)
 
     def predict() -> DataFrame:
         counted = inputs.cleaner.with_counts(inputs.texts("documents"), "text").drop("text")

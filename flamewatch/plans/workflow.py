@@ -28,7 +28,7 @@ from flamewatch.sources.storage import Folder
 
 def read_valid_records(files: Folder, output: Folder, quoted: bool = False) -> DataFrame:
     """The files' valid records; the others go to ``quarantine``. Fails if ``output`` belongs to other files."""
-    output.claim(f"{files.path}, {files.size()} bytes, quoted={quoted}")
+    output.claim(input=(files.path, files.size()), quoting=quoted)
     records = ingest.quarantine(read_records(files, quoted), output / "quarantine")
     return records.select("file_name", "source_id", "comment_text", *LABELS)
 

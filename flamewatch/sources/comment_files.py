@@ -34,8 +34,14 @@ VALID, FIELD_COUNT, BAD_LABEL = "valid", "field_count", "bad_label"
 PART_FIELDS = [StructField("file_name", StringType()), StructField("part", LongType())]
 
 _RAW_LINE = StructField("raw_line", StringType())
-# The column limit only has to be beyond any run of unquoted commas, at which the parser would fail.
-_QUOTED_CSV = {"multiLine": True, "quote": '"', "escape": '"', "maxColumns": 1_000_000}
+_QUOTED_CSV = {
+    "multiLine": True,
+    # Only the quote is special. By default the parser would also swallow backslashes and NUL.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    # A record with more commas than this fails the job, where a shorter one is merely invalid.
+    "maxColumns": 1_000_000,
+}
 
 
 def scan_lines(folder: Folder) -> DataFrame:
@@ -51,11 +57,10 @@ def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split ``raw_line`` at every comma into the record's fields. Quotes mean nothing here."""
-    fields = F.col("fields")
-    records = lines.withColumn("fields", F.split("raw_line", ",")).withColumns(
-        {field.name: F.get(fields, position) for position, field in enumerate(RECORD_SCHEMA)}
-    )
-    return _validate(records, has_all_fields=F.size(fields) == len(RECORD_SCHEMA)).drop("fields")
+    # A generator's output is computed once. A plain column would be inlined into every test of a filter.
+    split = lines.withColumn("fields", F.explode(F.array(F.split("raw_line", ","))))
+    records = split.withColumns({field.name: F.get("fields", position) for position, field in enumerate(RECORD_SCHEMA)})
+    return _validate(records, has_all_fields=F.size("fields") == len(RECORD_SCHEMA)).drop("fields")
 
 
 def read_records(folder: Folder, quoted: bool = False) -> DataFrame:
@@ -111,6 +116,8 @@ def _schema(folder: Folder, fields: list[StructField]) -> StructType:
 
 def _with_file_name(rows: DataFrame) -> DataFrame:
     """Name each row's file, and mend bytes that are not UTF-8 so that no later stage trips on them."""
-    name = F.col("file_name" if "file_name" in rows.columns else "_metadata.file_name")
+    # Spark reports a plain file's name percent-encoded, though with any plus sign as it is.
+    decoded = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = F.col("file_name") if "file_name" in rows.columns else decoded
     content = [column for column in rows.columns if column not in StructType(PART_FIELDS).names]
     return rows.select(name.alias("file_name"), *(F.make_valid_utf8(column).alias(column) for column in content))

@@ -47,11 +47,6 @@ class Folder:
         """A folder under the shared root that no other run uses."""
         return cls(spark, shared_root(spark)) / "flamewatch" / f"{name}-{uuid.uuid4().hex}"
 
-    @classmethod
-    def for_job(cls, spark: SparkSession, name: str, output: str | None) -> Folder:
-        """The caller's ``output`` folder, or a fresh one named after the job."""
-        return cls(spark, output) if output else cls.fresh(spark, name)
-
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -102,15 +97,21 @@ class Folder:
             self._set_aside()
         rows.write.format(file_format).options(**_ALWAYS_MARK).partitionBy(*partition_by).save(self.path)
 
-    def claim(self, inputs: str) -> None:
-        """Tie this folder to one description of a job's inputs, so no other job resumes from it."""
-        marker = f"_inputs-{uuid.uuid5(uuid.NAMESPACE_URL, inputs).hex}"
-        claims = [name for name in self.names() if name.startswith("_inputs-")]
-        if not claims:
-            file_system, path = (self / marker)._locate()
-            file_system.create(path).close()
-        elif claims != [marker]:
-            raise ValueError(f"{self.path} holds results for other inputs; choose a new output folder")
+    def claim(self, **settings: object) -> Folder:
+        """Record what this folder's tables are made from, and fail if an earlier run recorded otherwise.
+
+        A rerun takes stored tables as they are, so one with other settings would return stale results.
+        """
+        names = self.names()
+        for setting, value in settings.items():
+            prefix = f"_made_from_{setting}-"
+            marker = prefix + uuid.uuid5(uuid.NAMESPACE_URL, repr(value)).hex
+            if any(name.startswith(prefix) and name != marker for name in names):
+                raise ValueError(f"{self.path} holds results for another {setting!r}; choose a new output folder")
+            if marker not in names:
+                file_system, path = (self / marker)._locate()
+                file_system.create(path).close()
+        return self
 
     def _set_aside(self) -> None:
         file_system, path = self._locate()

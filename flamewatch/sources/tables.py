@@ -65,7 +65,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     """A DataFrame of a few Python rows, such as model parameters, that needs no Python worker."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields).coalesce(1)
 
 
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:

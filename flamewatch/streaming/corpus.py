@@ -43,6 +43,10 @@ class RatedCorpus(StreamJob):
         unknown = updates.join(in_corpus.union(inserts.select("comment_id")), "comment_id", "left_anti")
         self.unknown.at(batch_id).write(CommentIds.of(unknown).rows_in(batch).distinct())
 
+    def unknown_ratings(self) -> DataFrame:
+        """The ratings that were set aside, because neither the corpus nor the feed has their comment."""
+        return self.unknown.read_all().distinct()
+
     def result(self) -> DataFrame:
         """The merged corpus, with an ``action`` per comment: ``kept``, ``updated`` or ``inserted``."""
         batches = range(self.unknown.last_id() + 1)

@@ -44,9 +44,9 @@ class FeedJob(StreamJob):
     def describe(self, feed: DataFrame) -> DataFrame:
         """``comment_id`` and what the job needs to know about the comment."""
 
-    @abstractmethod
     def add(self, comments: DataFrame, batch_id: int) -> None:
-        """Write the log's entry for a batch of new comments."""
+        """Write the log's entry for a batch of new comments, reading them once."""
+        self.log.at(batch_id).write(comments)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(self.describe(stream))
@@ -70,9 +70,6 @@ class CommentTagger(FeedJob):
     def describe(self, feed: DataFrame) -> DataFrame:
         return categorize(self.models.score_text(feed, self.cleaner), "comment_id", "page_id")
 
-    def add(self, comments: DataFrame, batch_id: int) -> None:
-        self.log.at(batch_id).write(comments)
-
     def result(self) -> DataFrame:
         return self.log.read_all()
 
@@ -103,28 +100,27 @@ class IdfUpdater(FeedJob):
     """Keeps IDF weights current: they start from ``corpus``, and take in each comment that it lacks."""
 
     def __init__(self, folder: Folder, cleaner: TextCleaner, corpus: DataFrame, num_features: int = NUM_FEATURES):
-        super().__init__(folder, BatchLog(folder / "idf", "bucket int, n_comments bigint, doc_freq bigint, idf double"))
         self.cleaner, self.corpus, self.num_features = cleaner, corpus, num_features
+        super().__init__(folder, BatchLog(folder / "comments", self.describe(corpus).schema))
+        self.weights = BatchLog(folder / "idf", "bucket int, n_comments bigint, doc_freq bigint, idf double")
 
     def describe(self, feed: DataFrame) -> DataFrame:
         return self.cleaner.with_counts(feed, num_features=self.num_features).select("comment_id", "counts")
 
-    def add(self, comments: DataFrame, batch_id: int) -> None:
-        comments.persist()
-        try:
-            known = CommentIds.of(comments).rows_in(self.corpus.select("comment_id"))
-            added = IdfWeights.fit(comments.join(known, "comment_id", "left_anti"), self.num_features)
-        finally:
-            comments.unpersist()
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(batch, batch_id)
+        comments = self.log.read([batch_id])
+        known = CommentIds.of(comments).rows_in(self.corpus.select("comment_id"))
+        added = IdfWeights.fit(comments.join(known, "comment_id", "left_anti"), self.num_features)
         updated = IdfWeights.load(self._weights_after(batch_id - 1)) + added
-        self.log.at(batch_id).write(updated.to_table(self.folder.spark))
+        self.weights.at(batch_id).write(updated.to_table(self.folder.spark))
 
     def result(self) -> DataFrame:
-        return self._weights_after(self.log.last_id()).read(self.log.schema)
+        return self._weights_after(self.weights.last_id()).read(self.weights.schema)
 
     def _weights_after(self, batch_id: int) -> Folder:
         if batch_id >= 0:
-            return self.log.at(batch_id)
+            return self.weights.at(batch_id)
         initial = self.folder / "corpus_idf"
         initial.store(lambda: IdfWeights.fit(self.describe(self.corpus), self.num_features).to_table(initial.spark))
         return initial

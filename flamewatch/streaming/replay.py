@@ -28,5 +28,11 @@ def replay(table: DataFrame, folder: Folder, batches: int = BATCHES) -> DataFram
         arrivals = folder / f"period-{number}"
         arrivals.write(table.where(period == number))
         n_files += sum(name.startswith("part-") for name in arrivals.names())
-    reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", math.ceil(n_files / batches))
+    reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(n_files, batches))
     return reader.parquet((folder / "period-*").path)
+
+
+def files_per_batch(n_files: int, batches: int = BATCHES) -> int:
+    """The batch size that gives at least ``batches`` batches, if there are that many files, and few more."""
+    size = math.ceil(n_files / batches)
+    return max(1, size if size * (batches - 1) < n_files else size - 1)
