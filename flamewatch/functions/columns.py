@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 ColumnOrName = Column | str
 
@@ -29,3 +32,18 @@ def record(fields: Mapping[str, Any]) -> Column:
 def stack(rows: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that turns each input row into one output row per mapping."""
     return F.inline(F.array(*map(record, rows)))
+
+
+def computed_once(column: ColumnOrName) -> Column:
+    """The same value behind a generator, which keeps Catalyst from repeating its work at every use."""
+    return F.explode(F.array(column))
+
+
+def in_batches(kernel: Callable[..., pa.Array], result_type: DataType, column: ColumnOrName, *settings: Any) -> Column:
+    """Apply ``kernel(batch, *settings)`` to a column, one Arrow batch at a time. Broadcasts are unwrapped."""
+
+    def apply(batch):
+        return kernel(batch, *(one.value if isinstance(one, Broadcast) else one for one in settings))
+
+    apply.__name__ = kernel.__name__
+    return F.arrow_udf(apply, result_type)(column)

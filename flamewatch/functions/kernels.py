@@ -167,7 +167,9 @@ def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return rows, features, values.flatten().to_numpy()
 
 
-def _sparse_vectors(rows: np.ndarray, features: np.ndarray, values: np.ndarray, n_rows: int, size: int) -> pa.StructArray:
+def _sparse_vectors(
+    rows: np.ndarray, features: np.ndarray, values: np.ndarray, n_rows: int, size: int
+) -> pa.StructArray:
     offsets = _offsets(rows, n_rows)
     columns = [
         np.zeros(n_rows, np.int8),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # The label columns, in the order they have in files, tables and feature vectors.
 LABELS = ("identity_hate", "insult", "obscene", "severe_toxic", "threat", "toxic")
+LABELS_SCHEMA = ", ".join(f"{label} int" for label in LABELS)
 
 
 def is_rated(label: str) -> Column:

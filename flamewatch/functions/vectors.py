@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from flamewatch.functions import kernels
-from flamewatch.functions.columns import ColumnOrName
+from flamewatch.functions.columns import ColumnOrName, in_batches
 from flamewatch.functions.numeric import six_decimals
 
 
@@ -62,14 +62,14 @@ class Entries:
 
 def select_features(vector: ColumnOrName, kept: np.ndarray) -> Column:
     """The vector cut down to the sorted features ``kept``. ``VectorSlicer`` would walk all of them per row."""
-    return F.arrow_udf(lambda batch: kernels.select_features(batch, kept), VectorUDT())(vector)
+    return in_batches(kernels.select_features, VectorUDT(), vector, kept)
 
 
 def margins(vector: ColumnOrName, weights: np.ndarray, intercepts: np.ndarray) -> Column:
     """An array of the vector's margin under each linear model: a row of ``weights`` and its intercept."""
-    return F.arrow_udf(lambda batch: kernels.margins(batch, weights, intercepts), ArrayType(DoubleType()))(vector)
+    return in_batches(kernels.margins, ArrayType(DoubleType()), vector, weights, intercepts)
 
 
 def find_leaves(vector: ColumnOrName, nodes: np.ndarray, roots: list[int]) -> Column:
-    """An array of the vector's leaf in each tree. As nested ``CASE`` expressions, trees outgrow the JIT compiler."""
-    return F.arrow_udf(lambda batch: kernels.find_leaves(batch, nodes, roots), ArrayType(IntegerType()))(vector)
+    """An array of the vector's leaf in each tree. As generated code, a few trees outgrow the JIT compiler."""
+    return in_batches(kernels.find_leaves, ArrayType(IntegerType()), vector, nodes, roots)

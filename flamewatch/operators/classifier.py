@@ -34,7 +34,8 @@ class CommentClassifier:
         """The classifier that ``save`` stored."""
         idf = IdfWeights.load(folder / "idf")
         table = (folder / "models").read(SCHEMAS["deployed_logistic"])
-        return cls(TextCleaner.load(folder), idf, LogisticModels.from_table(table, Design(num_features=idf.num_features)))
+        models = LogisticModels.from_table(table, Design(num_features=idf.num_features))
+        return cls(TextCleaner.load(folder), idf, models)
 
     @staticmethod
     def is_saved(folder: Folder) -> bool:

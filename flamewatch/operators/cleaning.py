@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from flamewatch.functions import kernels, text
+from flamewatch.functions.columns import in_batches
 from flamewatch.sources.storage import Folder, materialize
 from flamewatch.sources.tables import small_table
 
@@ -25,6 +26,7 @@ MAX_BROADCAST_WORDS = 500_000
 
 STAGES = ("tokens", "stop_words", "punctuation", "lemmas")
 
+_WORDS = ArrayType(StringType())
 _STOP_WORDS_SCHEMA = "word string"
 _LEXICON_SCHEMA = "form string, lemma string"
 
@@ -62,23 +64,22 @@ class TextCleaner:
         lists = self._broadcast_lists
         if lists is None:
             return self.with_stages(rows, column).withColumnRenamed("lemmas", "terms").drop(*STAGES)
-        clean = F.arrow_udf(lambda texts: kernels.clean_terms(texts, lists.value), ArrayType(StringType()))
-        return rows.withColumn("terms", clean(column))
+        return rows.withColumn("terms", in_batches(kernels.clean_terms, _WORDS, column, lists))
 
     def with_counts(self, rows: DataFrame, column: str = "comment_text", num_features: int = NUM_FEATURES) -> DataFrame:
         """Add ``counts``, a sparse vector of how many of the cleaned terms fall in each hash bucket."""
         lists = self._broadcast_lists
         if lists is None:
             return hash_terms(self.with_terms(rows, column), num_features).drop("terms")
-        count = F.arrow_udf(lambda texts: kernels.count_terms(texts, lists.value, num_features), VectorUDT())
-        return rows.withColumn("counts", count(column))
+        return rows.withColumn("counts", in_batches(kernels.count_terms, VectorUDT(), column, lists, num_features))
 
     def with_stages(self, rows: DataFrame, column: str = "comment_text", until: str = "lemmas") -> DataFrame:
         """Add the tokens after each of the ``STAGES`` up to ``until``, in columns of those names."""
+        bare = text.drop_empty(text.strip_punctuation("stop_words"))
         steps = {
             "tokens": lambda df: df.withColumn("tokens", text.tokens(text.lowercase(column))),
             "stop_words": lambda df: self.remove_stop_words(df, "tokens", "stop_words"),
-            "punctuation": lambda df: df.withColumn("punctuation", text.drop_empty(text.strip_punctuation("stop_words"))),
+            "punctuation": lambda df: df.withColumn("punctuation", bare),
             "lemmas": lambda df: self.lemmatize(df, "punctuation", "lemmas"),
         }
         for stage in STAGES[: STAGES.index(until) + 1]:
@@ -98,8 +99,7 @@ class TextCleaner:
         lists = self._broadcast_lists
         if lists is None:
             return _replace_by_join(rows, column, output, self.lexicon.toDF("word", "replacement"))
-        look_up = F.arrow_udf(lambda tokens: kernels.lemmatize(tokens, lists.value), ArrayType(StringType()))
-        return rows.withColumn(output, look_up(column))
+        return rows.withColumn(output, in_batches(kernels.lemmatize, _WORDS, column, lists))
 
     @cached_property
     def _small_stop_words(self) -> pa.Table | None:

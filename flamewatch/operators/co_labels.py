@@ -1,14 +1,20 @@
-"""How much the labels give away about each other, with the text left out."""
+"""How much the labels give away about each other."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from flamewatch.functions.labels import LABELS, fully_rated, other_labels
+from flamewatch.operators import holdout
+from flamewatch.operators.concurrency import side_by_side
+from flamewatch.operators.features import Design
+from flamewatch.operators.logistic import LogisticModels
+from flamewatch.operators.sampling import TRAIN, on_side
 from flamewatch.sources.tables import small_table
 
 _NEWTON_STEPS = 200
@@ -31,8 +37,32 @@ def predict_from_other_labels(comments: DataFrame, labels: Sequence[str] = LABEL
             positives[pattern] += row["count"] * row[target]
         if n:
             scores = _fit_scores(np.array(list(n)), np.array(list(n.values())), np.array(list(positives.values())))
-            report += [(target, "".join(map(str, p)), n[p], positives[p], score) for p, score in zip(n, scores, strict=True)]
-    return small_table(comments.sparkSession, report, "target string, pattern string, n bigint, n_positive bigint, score double")
+            for pattern, score in zip(n, scores, strict=True):
+                report.append((target, "".join(map(str, pattern)), n[pattern], positives[pattern], score))
+    schema = "target string, pattern string, n bigint, n_positive bigint, score double"
+    return small_table(comments.sparkSession, report, schema)
+
+
+def measure_leakage(rows: DataFrame, design: Design = Design()) -> DataFrame:
+    """Per target: training loss and test AUC with and without the other labels, and the AUC's ``inflation``."""
+    rated = rows.where(fully_rated())
+
+    def measure(co_labels: bool) -> DataFrame:
+        models = LogisticModels.fit(rated.where(on_side(TRAIN)), replace(design, co_labels=co_labels))
+        return holdout.logistic_report(holdout.predict(models, rated), design)
+
+    reports = side_by_side(rows.sparkSession, measure, (False, True))
+    both = reports[False].alias("text").join(reports[True].alias("co_labels"), "target")
+    return both.selectExpr(
+        "target",
+        "text.n_train",
+        "text.n_test",
+        "text.train_log_loss AS loss_text",
+        "co_labels.train_log_loss AS loss_co_labels",
+        "text.auc_score AS auc_text",
+        "co_labels.auc_score AS auc_co_labels",
+        "co_labels.auc_score - text.auc_score AS inflation",
+    )
 
 
 def _fit_scores(patterns: np.ndarray, n: np.ndarray, positives: np.ndarray) -> list[float]:

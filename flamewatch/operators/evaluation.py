@@ -25,7 +25,8 @@ _BANDS_PER_OCTAVE = 4096
 def with_groups(predictions: DataFrame, **values: Iterable) -> DataFrame:
     """Add an unrated row per combination of key ``values``, so that a group without comments is reported too."""
     groups = stack(dict(zip(values, group, strict=True)) for group in itertools.product(*values.values()))
-    return predictions.unionByName(predictions.sparkSession.range(1, numPartitions=1).select(groups), allowMissingColumns=True)
+    placeholders = predictions.sparkSession.range(1, numPartitions=1).select(groups)
+    return predictions.unionByName(placeholders, allowMissingColumns=True)
 
 
 def confusion_matrix(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -84,8 +85,9 @@ def area_under_roc(predictions: DataFrame, keys: Sequence[str], rank_by: str = "
         F.count_if(_is("tp")).alias("tp"),
         F.count_if(_is("tn")).alias("tn"),
     )
-    # Doubles span 1,075 octaves below 1. The offset keeps all magnitudes positive, so bands keep order.
-    band = F.when(value == 0, 0.0).otherwise(F.signum(value) * F.rint((F.log2(F.abs(value)) + 1100) * _BANDS_PER_OCTAVE))
+    # Doubles span 1,074 octaves below 1. The offset keeps all magnitudes positive, so bands keep order.
+    magnitude = F.rint((F.log2(F.abs(value)) + 1100) * _BANDS_PER_OCTAVE)
+    band = F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
     ties = tallies.withColumns({"band": band, "wins": F.col("n_positive") * (F.col("n_negative") / 2)})
     totals = _merge_in_order(_merge_in_order(ties, [*keys, "band"], "value"), keys, "band")
 
@@ -115,9 +117,13 @@ def approx_area_under_roc(
         {"label": value, "quantiles": F.percentile_approx(F.when(label == value, F.col(rank_by)), ranks, 2 * k)}
         for value in (0, 1)
     )
-    points = predictions.groupBy(*keys).agg(sizes.alias("sizes"), classes).withColumn("point", F.explode_outer("quantiles"))
-    stand_ins = points.withColumns({"label": F.when(F.isnotnull("point"), label), "prediction": F.lit(None)})
-    return area_under_roc(stand_ins, [*keys, "sizes"], "point").select(*keys, "sizes.*", F.col("auc_score").alias("auc"))
+    stand_ins = (
+        predictions.groupBy(*keys)
+        .agg(sizes.alias("sizes"), classes)
+        .withColumn("score", F.explode_outer("quantiles"))
+        .withColumns({"label": F.when(F.isnotnull("score"), label), "prediction": F.lit(None)})
+    )
+    return area_under_roc(stand_ins, [*keys, "sizes"]).select(*keys, "sizes.*", F.col("auc_score").alias("auc"))
 
 
 def approx_cutoffs(
@@ -167,7 +173,8 @@ def multilabel_metrics(scored: DataFrame, keys: Sequence[str], n_targets: int) -
 
     Comments are first counted by their labels and predictions, which have few combinations.
     """
-    patterns = scored.groupBy(*keys, F.col("verdicts.label").alias("labels"), F.col("verdicts.prediction").alias("predictions")).count()
+    outcomes = scored.selectExpr(*keys, "verdicts.label AS labels", "verdicts.prediction AS predictions")
+    patterns = outcomes.groupBy(*outcomes.columns).count()
     labels, predictions = F.col("labels"), F.col("predictions")
     weight = F.when(F.size(F.array_compact(labels)) == n_targets, F.col("count")).otherwise(0)
 
@@ -226,4 +233,5 @@ def _merge_in_order(tallies: DataFrame, keys: Sequence[str], order: str) -> Data
     """Sum the tallies of each group, crediting positives with a win over each negative ranked lower."""
     lower = F.sum("n_negative").over(Window.partitionBy(*keys).orderBy(order)) - F.col("n_negative")
     credited = tallies.withColumn("wins", F.col("wins") + F.col("n_positive").cast("double") * lower)
-    return credited.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("n_positive", "n_negative", "tp", "tn", "wins")))
+    sums = (F.sum(name).alias(name) for name in ("n_positive", "n_negative", "tp", "tn", "wins"))
+    return credited.groupBy(*keys).agg(*sums)

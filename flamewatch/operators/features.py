@@ -124,17 +124,19 @@ class Design:
 
     def labelled_sets(self, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """``keys``, ``target``, ``label`` and the model's own ``features`` vector, per usable row and target."""
+        extras = [f"extra_{position}" for position in range(self.width - self.num_features)]
 
         def example(target: str) -> dict:
-            others = other_labels(target) if self.co_labels else ()
-            return {"target": target, "label": self.label(target)} | {f"_{i}": F.col(name) for i, name in enumerate(others)}
-
-        sets = rows.select(*keys, F.col(self.column).alias("shared"), stack(map(example, self.targets))).dropna(subset="label")
-        if not self.co_labels:
-            return sets.select(*keys, "target", "label", F.col("shared").alias("features"))
-        sized = VectorSizeHint(inputCol="shared", size=self.num_features, handleInvalid="optimistic").transform(sets)
-        parts = ["shared", *(f"_{i}" for i in range(self.width - self.num_features))]
-        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(sized)
+            others = zip(extras, map(F.col, other_labels(target)), strict=False)
+            return {"target": target, "label": self.label(target), **dict(others)}
+
+        sets = rows.select(*keys, F.col(self.column).alias("shared"), stack(map(example, self.targets)))
+        rated = sets.where(F.isnotnull("label"))
+        if not extras:
+            return rated.select(*keys, "target", "label", F.col("shared").alias("features"))
+        sized = VectorSizeHint(inputCol="shared", size=self.num_features, handleInvalid="optimistic").transform(rated)
+        assembled = VectorAssembler(inputCols=["shared", *extras], outputCol="features").transform(sized)
+        # The assembler names every feature in the column's metadata, which each stored file would repeat.
         return assembled.select(*keys, "target", "label", F.col("features").alias("features", metadata={}))
 
     def pooled_entries(self) -> Entries:

@@ -1,10 +1,10 @@
-"""Fit models on the training side of a split, judge them on the test side, and keep the evidence."""
+"""Fit models on the training side of a split, evaluate them on the test side, and keep the evidence."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions.numeric import log_loss
@@ -18,52 +18,54 @@ from flamewatch.sources.storage import Folder
 
 TEST_COLUMNS = ("n_train", "n_test", "test_positives", *OUTCOMES, "accuracy")
 
+Models = LogisticModels | TreeModels
 
-def predict(models: LogisticModels | TreeModels, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+
+def predict(models: Models, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One verdict per target and row on which that target is rated, with ``keys`` and ``split``."""
     return per_target(models.score(rows), *keys, "split").where(F.isnotnull("label"))
 
 
 def assess_logistic(rows: DataFrame, design: Design, folder: Folder, keys: Sequence[str], **params) -> DataFrame:
-    """The ``holdout_report`` of logistic regressions, with ``auc_score`` and ``train_log_loss``.
+    """The ``logistic_report`` of freshly fitted regressions. ``params`` go to MLlib.
 
     ``folder`` gets the ``models``, their ``coefficients`` and the test side's ``predictions``.
     """
-    spark = folder.spark
+
+    def fit() -> DataFrame:
+        return LogisticModels.fit(rows.where(on_side(TRAIN)), design, **params).to_table(folder.spark)
+
     folder.claim(design=design, params=params)
-    stored = (folder / "models").store(lambda: LogisticModels.fit(rows.where(on_side(TRAIN)), design, **params).to_table(spark))
-    models = LogisticModels.from_table(stored, design)
-    (folder / "coefficients").write(models.coefficients(spark))
-    return logistic_report(_predict_and_keep_test(models, rows, folder, keys), design).withColumn("model", F.lit("logistic"))
+    models = LogisticModels.from_table((folder / "models").store(fit), design)
+    (folder / "coefficients").write(models.coefficients(folder.spark))
+    return logistic_report(_predict_and_store_test(models, rows, folder, keys), design)
 
 
 def assess_trees(rows: DataFrame, design: Design, folder: Folder, keys: Sequence[str], max_depth: int = 2) -> DataFrame:
-    """The ``holdout_report`` of decision trees, with ``num_nodes`` and ``depth``.
+    """The ``holdout_report`` of freshly fitted trees, with their ``num_nodes`` and ``depth``.
 
     ``folder`` gets the trees' ``nodes``, their ``shapes`` and the test side's ``predictions``.
     """
-    spark = folder.spark
-    folder.claim(design=design, depth=max_depth)
-    stored = (folder / "nodes").store(lambda: TreeModels.fit(rows.where(on_side(TRAIN)), design, max_depth).to_table(spark))
-    models = TreeModels.from_table(stored, design)
-    shapes = (folder / "shapes").store(models.shapes(spark))
-    predictions = with_groups(_predict_and_keep_test(models, rows, folder, keys), target=design.targets)
-    return holdout_report(predictions, ["target"]).join(shapes, "target").withColumn("model", F.lit("tree"))
 
+    def fit() -> DataFrame:
+        return TreeModels.fit(rows.where(on_side(TRAIN)), design, max_depth).to_table(folder.spark)
 
-def logistic_report(predictions: DataFrame, design: Design) -> DataFrame:
-    """The ``holdout_report`` per target, with the test side's ``auc_score`` and the ``train_log_loss``."""
-    areas = area_under_roc(predictions.where(on_side(TEST)), ["target"], rank_by="margin").select("target", "auc_score")
-    report = holdout_report(with_groups(predictions, target=design.targets), ["target"], _train_log_loss())
-    return report.join(areas, "target", "left")
+    folder.claim(design=design, depth=max_depth)
+    models = TreeModels.from_table((folder / "nodes").store(fit), design)
+    shapes = (folder / "shapes").store(models.shapes(folder.spark))
+    predictions = with_groups(_predict_and_store_test(models, rows, folder, keys), target=design.targets)
+    return holdout_report(predictions, ["target"]).join(shapes, "target")
 
 
-def _train_log_loss() -> Column:
-    return F.avg(F.when(on_side(TRAIN), log_loss(F.col("label"), F.col("margin")))).alias("train_log_loss")
+def logistic_report(predictions: DataFrame, design: Design) -> DataFrame:
+    """The ``holdout_report`` per target, with the ``train_log_loss`` and the test side's ``auc_score``."""
+    loss = F.avg(F.when(on_side(TRAIN), log_loss(F.col("label"), F.col("margin")))).alias("train_log_loss")
+    report = holdout_report(with_groups(predictions, target=design.targets), ["target"], loss)
+    areas = area_under_roc(predictions.where(on_side(TEST)), ["target"], rank_by="margin")
+    return report.join(areas.select("target", "auc_score"), "target", "left")
 
 
-def _predict_and_keep_test(
-    models: LogisticModels | TreeModels, rows: DataFrame, folder: Folder, keys: Sequence[str]
-) -> DataFrame:
+def _predict_and_store_test(models: Models, rows: DataFrame, folder: Folder, keys: Sequence[str]) -> DataFrame:
     tested = (folder / "predictions").store(predict(models, rows.where(on_side(TEST)), keys))
+    # With its side as a literal, the training branch is dropped from any plan that asks for the test side.
     return predict(models, rows.where(on_side(TRAIN)), keys).withColumn("split", F.lit(TRAIN)).union(tested)

@@ -3,13 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from typing import TypeVar
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +13,7 @@ from flamewatch.functions.labels import LABELS
 from flamewatch.functions.numeric import sigmoid
 from flamewatch.functions.vectors import margins
 from flamewatch.operators.cleaning import TextCleaner
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.features import Design, IdfWeights
 from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
 from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
@@ -24,7 +21,6 @@ from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
 INTERCEPT = -1
 
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
-_Item, _Result = TypeVar("_Item"), TypeVar("_Result")
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,7 +65,7 @@ class LogisticModels:
             fitted = LogisticRegression(family="binomial", **params).fit(examples)
             return LogisticModel(fitted.intercept, fitted.coefficients.toArray())
 
-        return cls(design, dict(zip(design.targets, side_by_side(spark, fit_target, design.targets), strict=True)))
+        return cls(design, side_by_side(spark, fit_target, design.targets))
 
     @classmethod
     def from_table(cls, table: DataFrame, design: Design = Design()) -> LogisticModels:
@@ -119,10 +115,3 @@ def _tasks_per_fit(spark: SparkSession, n_rows: int, n_fits: int) -> int:
     """Each step of a fit is a Spark job, so a fit takes its share of the cores but no tiny tasks."""
     share = math.ceil(2 * spark.sparkContext.defaultParallelism / n_fits)
     return max(min(share, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), n_rows // _MAX_ROWS_PER_TASK + 1)
-
-
-def side_by_side(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> list[_Result]:
-    """Run independent fits at once, so the cluster is busy while one of them waits between steps."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in futures]

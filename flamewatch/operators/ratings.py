@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flamewatch.functions.labels import LABELS
+from flamewatch.functions.labels import LABELS, LABELS_SCHEMA
 
-RATING_TYPE = f"struct<rated_at: timestamp_ntz, rating_id: bigint, {', '.join(f'{label}: int' for label in LABELS)}>"
+RATING_TYPE = f"struct<rated_at timestamp_ntz, rating_id bigint, {LABELS_SCHEMA}>"
 
 
 def rating() -> Column:
@@ -25,5 +25,5 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 def join_features_labels(features: DataFrame, labels: DataFrame, key: str = "comment_id") -> DataFrame:
     """Match two tables of unique keys, keeping unmatched rows. ``has_features`` and ``has_labels`` say which."""
-    joined = features.withColumn("has_features", F.lit(True)).join(labels.withColumn("has_labels", F.lit(True)), key, "full")
-    return joined.fillna(False, ["has_features", "has_labels"])
+    left, right = features.withColumn("has_features", F.lit(True)), labels.withColumn("has_labels", F.lit(True))
+    return left.join(right, key, "full").fillna(False, ["has_features", "has_labels"])

@@ -8,6 +8,7 @@ capitalised word that the corpus writes in lower case within sentences.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +21,9 @@ from flamewatch.sources.storage import Folder
 # The share of an abbreviation's uses that are expected to have the period.
 _ABBREVIATION_RATE = 0.95
 
-_CLOSING_MARKS = r"""["')\]}»”’]{0,3}"""
-_STOP = rf"[.!?…]{_CLOSING_MARKS}"
+_STOP_MARKS = ".!?…"
+_CLOSING_MARKS = "\"')]}»”’"
+_STOP = f"[{_STOP_MARKS}][{re.escape(_CLOSING_MARKS)}]{{0,3}}"
 # A token's letters and digits, with whatever stands between them: ``e.g`` in ``(e.g.,``.
 _CORE = r"[\p{L}\p{N}](?:.*[\p{L}\p{N}\p{M}])?"
 _INITIAL_OR_NUMBER = r"^(\p{L}|\p{N}[\p{N}.,]*)$"
@@ -83,21 +85,17 @@ class SentenceSplitter:
 def _count_usage(rows: DataFrame, column: str) -> DataFrame:
     """Per word: how it is written before other words, and how it is capitalised within sentences.
 
-    ``with_period`` and ``without_period`` count the different words that follow, and not occurrences.
-    A notice that is pasted a million times then weighs as much as one that was written once.
+    ``with_period`` and ``without_period`` estimate how many different words follow. They do not count
+    occurrences, so a notice that is pasted a million times weighs as much as one that was written once.
     """
-    tokens, position = F.col("tokens"), F.col("position")
     token, core = F.col("token"), F.col("core")
-    within_sentence = ~F.get(tokens, position - 1).rlike(rf"{_STOP}$")
+    neighbours = F.arrays_zip(F.array_prepend("tokens", "."), "tokens", F.slice("tokens", 2, F.size("tokens")))
+    ends_sentence = F.right(F.rtrim("previous", F.lit(_CLOSING_MARKS)), F.lit(1)).isin(*_STOP_MARKS)
     contexts = (
         rows.select(text.tokens(column).alias("tokens"))
-        .select(tokens, F.posexplode_outer(tokens).alias("position", "token"))
-        .select(token, F.hash(F.get(tokens, position + 1)).alias("next"), within_sentence.alias("within_sentence"),
-                (position + 1 < F.size(tokens)).alias("has_next"))
-        .groupBy("token", "next", "has_next")
-        .agg(F.bool_or("within_sentence").alias("within_sentence"))
+        .select(F.inline(neighbours).alias("previous", "token", "next"))
         .groupBy("token")
-        .agg(F.count_if("has_next").alias("n_followed"), F.count_if("within_sentence").alias("n_within"))
+        .agg(F.approx_count_distinct("next", 0.15).alias("n_followed"), F.count_if(~ends_sentence).alias("n_within"))
     )
     has_period = token.contains(F.concat(core, F.lit(".")))
 

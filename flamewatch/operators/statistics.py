@@ -14,6 +14,7 @@ from flamewatch.functions.numeric import pearson
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.features import bucket_rows
 from flamewatch.operators.sampling import TEST, TRAIN, on_side
+from flamewatch.sources.tables import small_table
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -46,9 +47,10 @@ def label_correlations(comments: DataFrame, labels: Sequence[str] = LABELS) -> D
 
     Comments are counted by their combination of labels first, and only those counts are paired up.
     """
-    # The row of nulls keeps every pair in the result when there are no comments.
-    blank = comments.sparkSession.range(1).select(*(F.lit(None).cast("int").alias(label) for label in labels))
-    patterns = comments.select(*(rated_value(label).alias(label) for label in labels)).union(blank).groupBy(*labels).count()
+    rated = comments.select(*(rated_value(label).alias(label) for label in labels))
+    # An unrated row keeps every pair in the result when there are no comments.
+    blank = small_table(comments.sparkSession, [[None] * len(labels)], rated.schema)
+    patterns = rated.union(blank).groupBy(*labels).count()
     pairs = patterns.select("*", stack({"label_a": label, "a": F.col(label)} for label in labels)).select(
         "*", stack({"label_b": label, "b": F.col(label)} for label in labels)
     )

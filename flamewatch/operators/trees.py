@@ -121,7 +121,8 @@ class TreeModels:
                 if bucket is None or limit is None:
                     tree[number] = low
                 else:
-                    tree |= {number: replace(low, feature=bucket, threshold=limit), 2 * number: low, 2 * number + 1: high}
+                    tree[number] = replace(low, feature=bucket, threshold=limit)
+                    tree[2 * number], tree[2 * number + 1] = low, high
             trees[row.target] = tree
         return cls(replace(design, targets=tuple(trees)), trees)
 
@@ -174,23 +175,27 @@ class TreeModels:
         Most comments agree in all of their leaves and labels. Entries are counted by that combination first,
         and only those counts are repeated for each target.
         """
-        design, cell = self.design, F.col("cell")
+        design, n = self.design, F.col("count")
+        # A cell packs a row's slot and label for one target into one number; it is null without a label.
         cells = {f"cell_{i}": 2 * F.get("leaves", i) + design.label(target) for i, target in enumerate(self.trees)}
-        by_target = stack(
-            {"cell": F.col(name), "feature": design.own_index(target, F.col("pooled"))}
-            for name, target in zip(cells, self.trees, strict=True)
-        )
-        return (
+        combinations = (
             rows.withColumn("leaves", self._leaves())
             .withColumns(cells)
             .select(*cells, design.pooled_entries().explode("pooled", "value"))
-            .where(F.col("value") > 0)
+            .where("value > 0")
             .groupBy(*cells, "pooled", "value")
             .count()
-            .select(by_target, "value", "count")
+        )
+        by_target = stack(
+            {"cell": F.col(name), "feature": design.own_index(target, F.col("pooled"))}
+            for name, target in zip(cells, self.trees, strict=True)
+        )
+        positives = F.sum(F.col("cell") % 2 * n)
+        return (
+            combinations.select(by_target, "value", n)
             .dropna()
-            .groupBy(F.shiftright(cell, 1).alias("slot"), "feature", "value")
-            .agg(F.sum((1 - cell % 2) * F.col("count")).alias("negatives"), F.sum(cell % 2 * F.col("count")).alias("positives"))
+            .groupBy(F.shiftright("cell", 1).alias("slot"), "feature", "value")
+            .agg((F.sum(n) - positives).alias("negatives"), positives.alias("positives"))
         )
 
     def _best_splits(self, rows: DataFrame) -> list[Row]:

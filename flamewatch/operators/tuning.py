@@ -1,9 +1,9 @@
-"""Penalised logistic regressions: choosing the strength, and fitting very wide, sparse models."""
+"""Beyond the default models: penalties and their strength, very wide features, and deeper trees."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import stack
 from flamewatch.functions.vectors import Entries, select_features
-from flamewatch.operators.evaluation import area_under_roc
+from flamewatch.operators.concurrency import side_by_side
+from flamewatch.operators.evaluation import area_under_roc, holdout_report, with_groups
 from flamewatch.operators.features import Design
-from flamewatch.operators.logistic import LogisticModel, LogisticModels, side_by_side
+from flamewatch.operators.holdout import Models
+from flamewatch.operators.logistic import LogisticModel, LogisticModels
+from flamewatch.operators.sampling import TRAIN, on_side
+from flamewatch.operators.trees import TreeModels, depth_of
 from flamewatch.operators.verdicts import per_target
 from flamewatch.sources.storage import materialize
 from flamewatch.sources.tables import small_table
@@ -26,41 +30,45 @@ def cross_validate(rows: DataFrame, design: Design, strengths: Sequence[float],
 
     ``is_best`` marks the strength with the highest mean; a tie goes to the stronger penalty.
     """
-    spark, (target,) = rows.sparkSession, design.targets
-    rated = rows.where(F.isnotnull(design.label(target)))
-    trials = list(itertools.product(strengths, range(n_folds)))
+    spark, (target,), folds = rows.sparkSession, design.targets, range(n_folds)
 
     def fit(trial: tuple[float, int]) -> LogisticModels:
         strength, fold = trial
-        return LogisticModels.fit(rated.where(F.col("fold") != fold), design, regParam=strength)
-
-    fitted = dict(zip(trials, side_by_side(spark, fit, trials), strict=True))
-
-    def predict(fold: int) -> DataFrame:
-        held = rated.where(F.col("fold") == fold)
-        for position, strength in enumerate(strengths):
-            held = fitted[strength, fold].score(held, f"verdicts_{position}")
-        by_strength = stack({"strength": strength, "verdicts": F.col(f"verdicts_{position}")} for position, strength in enumerate(strengths))
-        return per_target(held.select("fold", by_strength), "strength", "fold")
-
-    predictions = reduce(DataFrame.unionByName, map(predict, range(n_folds)))
-    measured = area_under_roc(predictions, ["strength", "fold"], rank_by="margin").collect()
-    sizes = {row.fold: row.n_positive + row.n_negative for row in measured}
-    areas = {
-        (row.strength, row.fold): row.auc_score
-        for row in measured
-        if row.auc_score is not None and fitted[row.strength, row.fold].models[target].saw_both_classes
-    }
-
-    def merit(strength: float) -> tuple[float, float]:
-        return np.mean([areas[strength, fold] for fold in range(n_folds) if (strength, fold) in areas]), strength
-
-    best = max({strength for strength, _ in areas}, key=merit, default=None)
+        return LogisticModels.fit(rows.where(F.col("fold") != fold), design, regParam=strength)
+
+    fitted = side_by_side(spark, fit, itertools.product(strengths, folds))
+
+    def predict_held_out(fold: int) -> DataFrame:
+        candidates = {strength: fitted[strength, fold] for strength in strengths}
+        return _score_with_each(rows.where(F.col("fold") == fold), "strength", candidates, "fold")
+
+    predictions = with_groups(reduce(DataFrame.union, map(predict_held_out, folds)), strength=strengths, fold=folds)
+    trials = sorted(area_under_roc(predictions, ["strength", "fold"], rank_by="margin").collect())
+    n_held = {trial.fold: trial.n_positive + trial.n_negative for trial in trials}
+    areas: dict[float, dict[int, float]] = {}
+    for trial in trials:
+        if trial.auc_score is not None and fitted[trial.strength, trial.fold].models[target].saw_both_classes:
+            areas.setdefault(trial.strength, {})[trial.fold] = trial.auc_score
+
+    best = max(areas, key=lambda strength: (np.mean(list(areas[strength].values())), strength), default=None)
+    n_rated = sum(n_held.values())
     report = [
-        (strength, fold, sum(sizes.values()) - sizes.get(fold, 0), sizes.get(fold, 0), areas.get((strength, fold)), strength == best)
-        for strength, fold in trials
+        (strength, fold, n_rated - n_held[fold], n_held[fold], areas.get(strength, {}).get(fold), strength == best)
+        for strength, fold in fitted
     ]
-    return small_table(spark, report, "strength double, fold int, n_fit bigint, n_held bigint, auc double, is_best boolean")
+    schema = "strength double, fold int, n_fit bigint, n_held bigint, auc double, is_best boolean"
+    return small_table(spark, report, schema)
+
+
+def sweep_depths(rows: DataFrame, design: Design, depths: Sequence[int]) -> DataFrame:
+    """The ``holdout_report`` of one target's tree per ``max_depth``. All are cut from a single deep tree."""
+    (target,) = design.targets
+    deepest = TreeModels.fit(rows.where(on_side(TRAIN)), design, max(depths))
+    cuts = {limit: deepest.pruned(limit) for limit in depths}
+    predictions = with_groups(_score_with_each(rows, "max_depth", cuts, "split"), max_depth=depths)
+    sizes = [(limit, depth_of(cut.trees[target]), len(cut.trees[target])) for limit, cut in cuts.items()]
+    shapes = small_table(rows.sparkSession, sizes, "max_depth int, depth int, num_nodes int")
+    return holdout_report(predictions, ["max_depth"]).join(shapes, "max_depth")
 
 
 def fit_sparse_logistic(rows: DataFrame, design: Design, strength: float, **params) -> LogisticModels:
@@ -71,8 +79,9 @@ def fit_sparse_logistic(rows: DataFrame, design: Design, strength: float, **para
     those features out changes nothing about the optimum, and it removes almost all of a wide vector.
     """
     kept = _features_that_can_matter(rows, design, strength)
-    narrow = materialize(rows.select(*design.targets, select_features(design.column, kept).alias(design.column)), "narrow")
-    fitted = LogisticModels.fit(narrow, replace(design, num_features=len(kept)), regParam=strength, elasticNetParam=1.0, **params)
+    narrow = rows.select(*design.targets, select_features(design.column, kept).alias(design.column))
+    params = {"regParam": strength, "elasticNetParam": 1.0, **params}
+    fitted = LogisticModels.fit(materialize(narrow, "narrow"), replace(design, num_features=len(kept)), **params)
 
     def widen(model: LogisticModel) -> LogisticModel:
         weights = np.zeros(design.num_features)
@@ -82,16 +91,23 @@ def fit_sparse_logistic(rows: DataFrame, design: Design, strength: float, **para
     return LogisticModels(design, {target: widen(model) for target, model in fitted.models.items()})
 
 
+def _score_with_each(rows: DataFrame, setting: str, candidates: Mapping[float, Models], *keys: str) -> DataFrame:
+    """The verdicts of several models from one pass over the rows, told apart by the column ``setting``."""
+    choices = []
+    for number, (value, models) in enumerate(candidates.items()):
+        rows = models.score(rows, f"verdicts_{number}")
+        choices.append({setting: value, "verdicts": F.col(f"verdicts_{number}")})
+    return per_target(rows.select(*keys, stack(choices)), setting, *keys)
+
+
 def _features_that_can_matter(rows: DataFrame, design: Design, strength: float) -> np.ndarray:
     """The rising indices of the features that some target could give a weight. Never empty."""
-    rated = [F.isnotnull(design.label(target)) for target in design.targets]
-    sizes = rows.agg(*map(F.count_if, rated)).first()
-
-    value = F.col("value")
+    sizes = {target: sum(classes) for target, classes in design.class_sizes(rows).items()}
     can_matter = F.lit(False)
-    for is_rated, n in zip(rated, sizes, strict=True):
-        total, squares = F.sum(F.when(is_rated, value)), F.sum(F.when(is_rated, value * value))
+    for target, n in sizes.items():
+        value = F.when(F.isnotnull(design.label(target)), F.col("value"))
+        total, squares = F.sum(value), F.sum(value * value)
         can_matter |= total * total >= strength**2 * (n * squares - total * total)
     entries = rows.select(*design.targets, Entries.of(design.column).explode())
-    found = entries.groupBy("bucket").agg(can_matter.alias("can_matter")).where("can_matter").select("bucket").toArrow()
+    found = entries.groupBy("bucket").agg(can_matter.alias("can_matter")).where("can_matter").toArrow()
     return np.union1d(found["bucket"].to_numpy(), [0])

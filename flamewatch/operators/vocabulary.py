@@ -77,18 +77,15 @@ def bucket_terms(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame
 
 def top_terms(rows: DataFrame, labels: Sequence[str] = LABELS, n: int = 20, min_positive: int = 5) -> DataFrame:
     """Per label, the ``n`` words whose presence most raises the odds of it, with their smoothed ``lift``."""
-    holders = (
-        term_rows(rows, F.array_distinct("terms"), labels)
-        .groupBy("term")
-        .agg(
-            stack(
-                {"target": label, "n_positive": F.count_if(F.col(label) == 1), "n_negative": F.count_if(F.col(label) == 0)}
-                for label in labels
-            )
-        )
-    )
+
+    def count_holders(label: str) -> dict:
+        rating = F.col(label)
+        return {"target": label, "n_positive": F.count_if(rating == 1), "n_negative": F.count_if(rating == 0)}
+
+    holders = term_rows(rows, F.array_distinct("terms"), labels).groupBy("term").agg(stack(map(count_holders, labels)))
     with_positive, with_negative = F.col("n_positive") + 1, F.col("n_negative") + 1
-    best_first = Window.partitionBy("target").orderBy((with_positive / with_negative).desc(), F.desc("n_positive"), "term")
+    odds = with_positive / with_negative
+    best_first = Window.partitionBy("target").orderBy(odds.desc(), F.desc("n_positive"), "term")
     lift = (with_positive / (F.col("positives") + 2)) / (with_negative / (F.col("negatives") + 2))
     return (
         holders.where(F.col("n_positive") >= min_positive)
@@ -105,11 +102,12 @@ def approx_vocabulary_size(rows: DataFrame, labels: Sequence[str] = LABELS) -> D
     Each token updates one sketch, that of its comment's combination of labels. A scope is the union of
     the combinations in it.
     """
-    tokens = rows.select(*((F.col(label) == 1).eqNullSafe(True).alias(label) for label in labels), F.posexplode_outer("terms"))
+    flags = (F.equal_null(label, F.lit(1)).alias(label) for label in labels)
+    tokens = rows.select(*flags, F.posexplode_outer("terms").alias("position", "term"))
     combinations = tokens.groupBy(*labels).agg(
-        F.count_if(F.zeroifnull("pos") == 0).alias("n_comments"),
-        F.count("col").alias("n_tokens"),
-        F.hll_sketch_agg("col", lgConfigK=14).alias("sketch"),
+        F.count_if(F.zeroifnull("position") == 0).alias("n_comments"),
+        F.count("term").alias("n_tokens"),
+        F.hll_sketch_agg("term", lgConfigK=14).alias("sketch"),
     )
     scopes = {"all": F.lit(True)} | {label: F.col(label) for label in labels}
     return combinations.select(
@@ -142,7 +140,8 @@ def approx_frequent_terms(rows: DataFrame, min_share: float = 0.001, max_error:
     merged = sketches.agg(
         F.sum("n").alias("total_tokens"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
     )
-    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (cutoff - max_error))})")).alias("term", "n_tokens")
+    most_listed = math.ceil(1 / (cutoff - max_error))
+    top = F.inline(F.expr(f"approx_top_k_estimate(sketch, {most_listed})")).alias("term", "n_tokens")
     return merged.select(top, "total_tokens").dropna().where(F.col("n_tokens") >= cutoff * F.col("total_tokens"))
 
 

@@ -65,7 +65,8 @@ rewrites AS (
         regexp_replace(token, 'ies$', 'y')]) AS noun
     FROM words),
 regular AS (
-    SELECT token, first(noun ORDER BY length(noun), noun) AS lemma FROM rewrites JOIN base_nouns USING (noun) GROUP BY 1),
+    SELECT token, first(noun ORDER BY length(noun), noun) AS lemma
+    FROM rewrites JOIN base_nouns USING (noun) GROUP BY 1),
 irregular AS (
     SELECT form AS token, first(lemma ORDER BY length(lemma), lemma) AS lemma
     FROM irregular_nouns WHERE lemma IS NOT NULL GROUP BY 1),
@@ -108,7 +109,9 @@ def weighted(texts: str = CORPUS, fitted_on: str = "true") -> str:
     """All of ``counted``, with ``idf`` over the ids that meet a condition, and ``weights(id, bucket, tf, tfidf)``."""
     return f"""{counted(texts)}, {BUCKETS},
 frequencies AS (
-    SELECT bucket, (SELECT count(*) FROM docs WHERE {fitted_on}) AS n_comments, count(tf) FILTER ({fitted_on}) AS doc_freq
+    SELECT bucket,
+        (SELECT count(*) FROM docs WHERE {fitted_on}) AS n_comments,
+        count(tf) FILTER ({fitted_on}) AS doc_freq
     FROM buckets LEFT JOIN counts USING (bucket) GROUP BY bucket),
 idf AS (SELECT *, ln((n_comments + 1) / (doc_freq + 1)) AS idf FROM frequencies),
 weights AS (SELECT id, bucket, tf, tf * idf AS tfidf FROM counts JOIN idf USING (bucket))"""

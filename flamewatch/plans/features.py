@@ -80,7 +80,7 @@ def assemble_target_features(spark: SparkSession, data_dir: str, output: str | N
 
 
 def bucket_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which words share each hash bucket, to judge collisions and to read model weights."""
+    """Show which words share each hash bucket, to assess collisions and to read model weights."""
     return vocabulary.bucket_terms(Inputs(spark, data_dir).terms())
 
 

@@ -55,7 +55,8 @@ text_pairs AS (
     FROM weights WHERE tfidf <> 0 GROUP BY id)
 SELECT id AS comment_id, target, labels[own] AS label,
     coalesce(array_to_string(list_concat(
-        pairs, [(999 + i) || ':1.000000' FOR i IN range(1, 6) IF labels[if(i < own, i, i + 1)] = 1]), ' '), '') AS features
+        pairs, [(999 + i) || ':1.000000' FOR i IN range(1, 6) IF labels[if(i < own, i, i + 1)] = 1]
+    ), ' '), '') AS features
 FROM sets LEFT JOIN text_pairs USING (id)"""
 
 BUCKET_TERMS = f"""

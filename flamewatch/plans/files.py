@@ -35,7 +35,8 @@ def ingest_comment_records(spark: SparkSession, data_dir: str, output: str | Non
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("ingest_comment_records", output)
     records = workflow.ingest_files(_land(inputs, folder), folder)
-    valid = records.select("file_name", F.lit(comment_files.VALID).alias("status"), "source_id", "comment_text", *LABELS)
+    status = F.lit(comment_files.VALID).alias("status")
+    valid = records.select("file_name", status, "source_id", "comment_text", *LABELS)
     return valid.unionByName((folder / "quarantine").read(), allowMissingColumns=True)
 
 
@@ -54,19 +55,19 @@ def ingest_audit(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def project_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the text of each valid archived line."""
-    return ingest.project_comments(_archived_records(spark, data_dir), _LINE_KEY)
+    return ingest.project_comments(_archived_records(Inputs(spark, data_dir)), _LINE_KEY)
 
 
 def project_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the six labels of each valid archived line, as integers."""
-    return ingest.project_labels(_archived_records(spark, data_dir), _LINE_KEY)
+    return ingest.project_labels(_archived_records(Inputs(spark, data_dir)), _LINE_KEY)
 
 
 def assign_row_ids(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number the valid records, store their texts and labels apart, and match the two again by number."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("assign_row_ids", output)
-    numbered = ingest.assign_row_ids(ingest.drop_unused_columns(_archived_records(spark, data_dir)), folder / "numbered")
+    numbered = ingest.assign_row_ids(ingest.drop_unused_columns(_archived_records(inputs)), folder / "numbered")
     texts = (folder / "texts").store(ingest.project_comments(numbered, [*_LINE_KEY, "row_id"]))
     labels = (folder / "labels").store(ingest.project_labels(numbered, ["row_id"]))
     return texts.join(labels, "row_id").select(*texts.columns, *LABELS)
@@ -78,8 +79,9 @@ def export_comment_files(spark: SparkSession, data_dir: str, output: str | None
     folder = inputs.output("export_comment_files", output)
     (folder / "files").write(comment_files.format_lines(inputs.texts()).select("raw_line"), "text")
     exported = F.count_if(fully_rated())
-    (folder / "report").write(inputs.table().agg(exported.alias("n_exported"), (F.count("*") - exported).alias("n_unrated")))
-    source_id = F.split_part("raw_line", F.lit(","), F.lit(comment_files.RECORD_FIELDS.index("source_id") + 1))
+    report = inputs.table().agg(exported.alias("n_exported"), (F.count("*") - exported).alias("n_unrated"))
+    (folder / "report").write(report)
+    source_id = F.split("raw_line", ",")[comment_files.RECORD_FIELDS.index("source_id")]
     return comment_files.scan_lines(folder / "files").select(source_id.cast("bigint").alias("comment_id"), "raw_line")
 
 
@@ -109,5 +111,5 @@ def _land(inputs: Inputs, folder: Folder, quoted: bool = False) -> Folder:
     return land_files(inputs.table("comment_lines"), folder / "files", quoted)
 
 
-def _archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.accepted(comment_files.parse_lines(Inputs(spark, data_dir).table("comment_lines")))
+def _archived_records(inputs: Inputs) -> DataFrame:
+    return ingest.accepted(comment_files.parse_lines(inputs.table("comment_lines")))

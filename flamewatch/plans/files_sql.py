@@ -3,12 +3,15 @@
 from flamewatch.functions.labels import LABELS
 from flamewatch.plans.common_sql import ALL_RATED, LABEL_COLUMNS, LABEL_TOTAL, weighted
 
-_LABEL_FIELDS = dict(zip(LABELS, (3, 4, 5, 7, 8, 9), strict=True))
+_LABEL_FIELDS = ", ".join(
+    f"list_position(['0', '1'], trim(fields[{number}], ' ')) - 1 AS {label}"
+    for label, number in zip(LABELS, (3, 4, 5, 7, 8, 9), strict=True)
+)
 
 _RECORDS = f"""
 records AS (
     SELECT *, fields[1] AS comment_text, fields[2] AS source_id,
-        {", ".join(f"list_position(['0', '1'], trim(fields[{n}], ' ')) - 1 AS {label}" for label, n in _LABEL_FIELDS.items())},
+        {_LABEL_FIELDS},
         CASE WHEN len(fields) <> 10 THEN 'field_count' WHEN {ALL_RATED} THEN 'valid' ELSE 'bad_label' END AS status
     FROM split),
 valid AS (SELECT * FROM records WHERE status = 'valid')"""
@@ -26,7 +29,8 @@ UNION ALL BY NAME
 SELECT file_name, status, raw_line AS bad_line FROM records WHERE status <> 'valid'"""
 
 INGEST_QUOTED_RECORDS = rf"""
-WITH files AS (SELECT file_name, string_agg(raw_line, chr(10) ORDER BY line_no) AS content FROM comment_lines GROUP BY 1),
+WITH files AS (
+    SELECT file_name, string_agg(raw_line, chr(10) ORDER BY line_no) AS content FROM comment_lines GROUP BY 1),
 whole AS (SELECT file_name, unnest(regexp_extract_all(content, '(?:"[^"]*"|[^"\n])+')) AS record FROM files),
 split AS (
     SELECT file_name, [
@@ -60,7 +64,8 @@ SELECT comment_id, concat_ws(',',
 FROM talk_comments WHERE {ALL_RATED}"""
 
 FILES_TO_LABEL_CORRELATIONS = f"WITH {PARSED_LINES} " + " UNION ALL ".join(
-    f"SELECT '{label}' AS label, count(*) AS n, nullif(corr({label}, toxic), 'nan') AS corr FROM valid" for label in LABELS
+    f"SELECT '{label}' AS label, count(*) AS n, nullif(corr({label}, toxic), 'nan') AS corr FROM valid"
+    for label in LABELS
 )
 
 FILES_TO_TFIDF = f"""

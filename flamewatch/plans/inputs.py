@@ -13,7 +13,7 @@ from flamewatch.operators.lexicon import build_lexicon
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.trees import TreeModels
 from flamewatch.sources.storage import Folder
-from flamewatch.sources.tables import read_spread, read_table
+from flamewatch.sources.tables import read_table, spread, table_path
 
 # The deployed models work on plain bucket counts, without IDF.
 _DEPLOYED = Design(column="counts")
@@ -32,7 +32,7 @@ class Inputs:
 
     def texts(self, name: str = "talk_comments") -> DataFrame:
         """A table in enough partitions for work on its texts."""
-        return read_spread(self.spark, self.data_dir, name)
+        return spread(self.table(name), Folder(self.spark, table_path(self.data_dir, name)))
 
     def output(self, job: str, path: str | None) -> Folder:
         """Where a job stores its tables: a fresh folder, or ``path`` unless another job's results are there."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flamewatch.functions.columns import constant, stack
+from flamewatch.functions.columns import computed_once, constant, stack
 from flamewatch.operators import evaluation
 from flamewatch.operators.evaluation import with_groups
 from flamewatch.operators.verdicts import per_target, summarize_pages
@@ -65,23 +65,25 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each deployed model family on all six labels together."""
+    """Evaluate each deployed model family on all six labels together."""
     inputs = Inputs(spark, data_dir)
     scored = with_groups(_score_by_family(inputs), model=FAMILIES)
-    return evaluation.multilabel_metrics(scored, ["model"], n_targets=len(inputs.deployed_logistic.models))
+    return evaluation.multilabel_metrics(scored, ["model"], n_targets=len(_targets(inputs)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the deployed logistic model and tree comment by comment, to choose one per label."""
     inputs = Inputs(spark, data_dir)
-    pairs = _score_side_by_side(inputs).select(F.inline(F.arrays_zip(*FAMILIES)))
-    predictions = pairs.select("tree.target", "tree.label", *(F.col(family)["prediction"].alias(family) for family in FAMILIES))
-    return evaluation.compare_models(with_groups(predictions, target=inputs.deployed_trees.design.targets), ["target"], *FAMILIES)
+    pairs = _score_with_both(inputs).select(F.inline(F.arrays_zip(*FAMILIES)))
+    predictions = (F.col(family)["prediction"].alias(family) for family in FAMILIES)
+    rows = with_groups(pairs.select("tree.target", "tree.label", *predictions), target=_targets(inputs))
+    return evaluation.compare_models(rows, ["target"], *FAMILIES)
 
 
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each deployed logistic model's twenty most confident mistakes of either kind."""
-    errors = evaluation.worst_errors(_logistic_predictions(Inputs(spark, data_dir), "comment_id", "comment_text"), ["target"])
+    predictions = _logistic_predictions(Inputs(spark, data_dir), "comment_id", "comment_text")
+    errors = evaluation.worst_errors(predictions, ["target"])
     return errors.select("target", "kind", "rank", "comment_id", "margin", "comment_text")
 
 
@@ -94,40 +96,41 @@ def page_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the margins that would send the most suspect 1%, 5% and 10% of new comments to raters."""
     inputs = Inputs(spark, data_dir)
-    models = inputs.deployed_logistic
-    predictions = with_groups(per_target(models.score_text(inputs.new_comments(), inputs.cleaner)), target=models.design.targets)
+    scored = inputs.deployed_logistic.score_text(inputs.new_comments(), inputs.cleaner)
+    predictions = with_groups(per_target(scored), target=_targets(inputs))
     return evaluation.approx_cutoffs(predictions, ["target"], review_pcts=(1, 5, 10), rank_by="margin")
 
 
+def _targets(inputs: Inputs) -> tuple[str, ...]:
+    return inputs.deployed_logistic.design.targets
+
+
 def _logistic_predictions(inputs: Inputs, *keys: str) -> DataFrame:
     return per_target(inputs.deployed_logistic.score(inputs.counts()), *keys)
 
 
 def _logistic_by_target(inputs: Inputs) -> DataFrame:
-    return with_groups(_logistic_predictions(inputs), target=inputs.deployed_logistic.design.targets)
+    return with_groups(_logistic_predictions(inputs), target=_targets(inputs))
 
 
-def _score_side_by_side(inputs: Inputs) -> DataFrame:
+def _score_with_both(inputs: Inputs) -> DataFrame:
     """The corpus with both families' verdicts, in columns named after them, from one pass of cleaning."""
-    logistic, trees = inputs.deployed_logistic, inputs.deployed_trees
-    if logistic.design.targets != trees.design.targets:
+    if inputs.deployed_trees.design.targets != _targets(inputs):
         raise ValueError("the deployed logistic models and trees must have the same targets")
-    return trees.score(logistic.score(inputs.counts(), "logistic"), "tree")
+    counted = inputs.counts().withColumn("counts", computed_once("counts"))
+    return inputs.deployed_trees.score(inputs.deployed_logistic.score(counted, "logistic"), "tree")
 
 
 def _score_by_family(inputs: Inputs) -> DataFrame:
-    """``(model, verdicts)`` per comment and family. Logistic scores saturate, so those ``rank`` by margin."""
-
-    def verdicts(family: str, rank: str):
-        return F.arrays_zip(*(F.col(family)[field].alias(name) for name, field in fields(rank).items()))
+    """``(model, verdicts)`` per comment and family, with the fields that both have and their ``rank``."""
 
-    def fields(rank: str) -> dict[str, str]:
-        return {"target": "target", "label": "label", "prediction": "prediction", "rank": rank}
+    def common_fields(family: str, rank: str) -> dict:
+        fields = (F.col(f"{family}.{field}") for field in ("target", "label", "prediction"))
+        return {"model": family, "verdicts": F.arrays_zip(*fields, F.col(f"{family}.{rank}").alias("rank"))}
 
-    ranks = zip(FAMILIES, ("margin", "score"), strict=True)
-    return _score_side_by_side(inputs).select(stack({"model": family, "verdicts": verdicts(family, rank)} for family, rank in ranks))
+    # Logistic scores saturate at 0 and 1, where only the margins still tell comments apart.
+    return _score_with_both(inputs).select(stack([common_fields("logistic", "margin"), common_fields("tree", "score")]))
 
 
 def _all_predictions(inputs: Inputs) -> DataFrame:
-    predictions = per_target(_score_by_family(inputs), "model")
-    return with_groups(predictions, model=FAMILIES, target=inputs.deployed_logistic.design.targets)
+    return with_groups(per_target(_score_by_family(inputs), "model"), model=FAMILIES, target=_targets(inputs))

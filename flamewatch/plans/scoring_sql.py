@@ -19,7 +19,8 @@ tree AS (
     FROM second_tests),
 models AS (SELECT unnest(['logistic', 'tree']) AS model, target FROM deployed_logistic),
 judged AS (
-    SELECT 'logistic' AS model, target, id, label, prediction, margin AS value FROM logistic JOIN rated USING (id, target)
+    SELECT 'logistic' AS model, target, id, label, prediction, margin AS value
+    FROM logistic JOIN rated USING (id, target)
     UNION ALL
     SELECT 'tree', target, id, label, prediction, score FROM tree JOIN rated USING (id, target))"""
 
@@ -61,7 +62,8 @@ sweep AS (
         count(*) FILTER (label = 1) - tp AS fn,
         count(*) FILTER (label = 0) - fp AS tn,
         2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
-    FROM thresholds LEFT JOIN (FROM logistic JOIN rated USING (id, target)) USING (target) GROUP BY target, threshold_pct)
+    FROM thresholds LEFT JOIN (FROM logistic JOIN rated USING (id, target)) USING (target)
+    GROUP BY target, threshold_pct)
 SELECT *, row_number() OVER (PARTITION BY target ORDER BY f1 DESC, threshold_pct) = 1 AS is_best FROM sweep"""
 
 MULTILABEL_METRICS = f"""
@@ -72,7 +74,9 @@ by_comment AS (
     FROM (SELECT model, id, count(*) FILTER (label <> prediction) AS wrong FROM whole GROUP BY ALL) GROUP BY 1),
 by_target AS (
     SELECT model, sum(hits) / greatest(sum(size), 1) AS micro_f1, avg(hits / greatest(size, 1)) AS macro_f1
-    FROM (SELECT model, target, 2 * sum(label * prediction) AS hits, sum(label + prediction) AS size FROM whole GROUP BY ALL)
+    FROM (
+        SELECT model, target, 2 * sum(label * prediction) AS hits, sum(label + prediction) AS size
+        FROM whole GROUP BY ALL)
     GROUP BY 1)
 SELECT model, coalesce(n, 0) AS n, exact_match, hamming_loss, micro_f1, macro_f1
 FROM (SELECT DISTINCT model FROM models) LEFT JOIN by_comment USING (model) LEFT JOIN by_target USING (model)"""

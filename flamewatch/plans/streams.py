@@ -31,14 +31,16 @@ def stream_categorize_comments(spark: SparkSession, data_dir: str, output: str |
     """Tag each arriving comment with the kinds of abuse that the deployed logistic models find in it."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("stream_categorize_comments", output)
-    return CommentTagger(folder, inputs.cleaner, inputs.deployed_logistic).catch_up(_replay(inputs, "comment_feed", folder))
+    tagger = CommentTagger(folder, inputs.cleaner, inputs.deployed_logistic)
+    return tagger.catch_up(_replay(inputs, "comment_feed", folder))
 
 
 def stream_hourly_flags(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track, hour by hour, how many arriving comments each deployed logistic model flags."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("stream_hourly_flags", output)
-    return HourlyFlags(folder, inputs.cleaner, inputs.deployed_logistic).catch_up(_replay(inputs, "comment_feed", folder))
+    flags = HourlyFlags(folder, inputs.cleaner, inputs.deployed_logistic)
+    return flags.catch_up(_replay(inputs, "comment_feed", folder))
 
 
 def stream_update_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -53,7 +55,8 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output: str | No
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("stream_confusion_matrix", output)
     monitor = ConfusionMonitor(folder, inputs.cleaner, inputs.deployed_logistic)
-    return monitor.catch_up(monitor.events(_replay(inputs, "comment_feed", folder), _replay(inputs, "comment_ratings", folder)))
+    feed, ratings = _replay(inputs, "comment_feed", folder), _replay(inputs, "comment_ratings", folder)
+    return monitor.catch_up(monitor.events(feed, ratings))
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,7 +74,8 @@ def stream_retrain_logistic(spark: SparkSession, data_dir: str, output: str | No
     folder = inputs.output("stream_retrain_logistic", output)
     refresher = ModelRefresher(folder, inputs.cleaner, inputs.texts(), inputs.table("comment_feed"))
     published = refresher.catch_up(_replay(inputs, "comment_ratings", folder))
-    return LogisticModels.from_table(published).coefficients(spark).join(published.select("target", "n_train"), "target")
+    coefficients = LogisticModels.from_table(published).coefficients(spark)
+    return coefficients.join(published.select("target", "n_train"), "target")
 
 
 def _replay(inputs: Inputs, table: str, folder: Folder) -> DataFrame:

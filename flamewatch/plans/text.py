@@ -77,7 +77,7 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each token's noun lemma beside it, in order."""
     pairs = F.posexplode(F.arrays_zip("punctuation", "lemmas")).alias("position", "pair")
     tokens = _stages(spark, data_dir, until="lemmas").select("comment_id", pairs)
-    return tokens.select("comment_id", "position", F.col("pair.punctuation").alias("token"), F.col("pair.lemmas").alias("lemma"))
+    return tokens.selectExpr("comment_id", "position", "pair.punctuation AS token", "pair.lemmas AS lemma")
 
 
 def join_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that fit logistic regressions and decision trees, apply them and judge them."""
+"""Jobs that fit logistic regressions and decision trees, apply them and evaluate them."""
 
 from __future__ import annotations
 
@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flamewatch.functions.columns import stack
-from flamewatch.functions.labels import LABELS, fully_rated
+from flamewatch.functions.labels import LABELS
 from flamewatch.operators import holdout, tuning
 from flamewatch.operators.cleaning import NUM_FEATURES
-from flamewatch.operators.co_labels import predict_from_other_labels
+from flamewatch.operators.co_labels import measure_leakage, predict_from_other_labels
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.evaluation import confusion_matrix, holdout_report, with_groups
 from flamewatch.operators.features import Design, with_tfidf
-from flamewatch.operators.logistic import LogisticModels, side_by_side
+from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.sampling import TEST, TRAIN, on_side, with_split
 from flamewatch.operators.trees import TreeModels
 from flamewatch.operators.verdicts import per_target
@@ -28,26 +28,28 @@ TUNING_FOLDS = 3
 SWEEP_DEPTHS = (1, 2, 4, 8)
 
 _TOXIC = Design(targets=("toxic",))
+_BOTH_ACCURACIES = ("train_accuracy", "accuracy AS test_accuracy")
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an unpenalised logistic regression per label, and report the log-loss it reaches in training."""
-    train = _training_rows(spark, data_dir)
+    train = _training_rows(Inputs(spark, data_dir))
     models = LogisticModels.fit(train)
-    return holdout.logistic_report(holdout.predict(models, train), models.design).select("target", "n_train", "train_log_loss")
+    report = holdout.logistic_report(holdout.predict(models, train), models.design)
+    return report.select("target", "n_train", "train_log_loss")
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store an unpenalised logistic regression per label, and tabulate its intercept and weights."""
     inputs = Inputs(spark, data_dir)
     table = inputs.output("logistic_coefficients", output) / "models"
-    stored = table.store(lambda: LogisticModels.fit(_training_rows(spark, data_dir)).to_table(spark))
+    stored = table.store(lambda: LogisticModels.fit(_training_rows(inputs)).to_table(spark))
     return LogisticModels.from_table(stored).coefficients(spark)
 
 
 def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the training and test comments with freshly fitted logistic regressions."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(Inputs(spark, data_dir))
     predictions = holdout.predict(LogisticModels.fit(rows.where(on_side(TRAIN))), rows, ["comment_id"])
     return predictions.select("comment_id", "target", "split", "label", "score", "prediction")
 
@@ -58,7 +60,7 @@ def multilabel_logistic(spark: SparkSession, data_dir: str, output: str | None =
     folder = inputs.output("multilabel_logistic", output)
 
     def assess() -> DataFrame:
-        report = holdout.assess_logistic(_split_features(spark, data_dir), Design(), folder, ["comment_id"])
+        report = holdout.assess_logistic(_split_features(inputs), Design(), folder, ["comment_id"])
         return report.select("target", *holdout.TEST_COLUMNS, "auc_hard", "auc_score", "train_log_loss")
 
     return (folder / "report").store(assess)
@@ -68,17 +70,17 @@ def fit_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> D
     """Fit and store a depth-2 decision tree per label, as a table of its splits and class counts."""
     inputs = Inputs(spark, data_dir)
     table = inputs.output("fit_tree", output) / "nodes"
-    return table.store(lambda: TreeModels.fit(_training_rows(spark, data_dir)).to_table(spark))
+    return table.store(lambda: TreeModels.fit(_training_rows(inputs)).to_table(spark))
 
 
 def tree_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a depth-2 decision tree per label, and report its number of nodes and its depth."""
-    return TreeModels.fit(_training_rows(spark, data_dir)).shapes(spark)
+    return TreeModels.fit(_training_rows(Inputs(spark, data_dir))).shapes(spark)
 
 
 def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the training and test comments with freshly fitted depth-2 trees."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(Inputs(spark, data_dir))
     predictions = holdout.predict(TreeModels.fit(rows.where(on_side(TRAIN))), rows, ["comment_id"])
     return predictions.select("comment_id", "target", "split", "label", "leaf", "score", "prediction")
 
@@ -89,7 +91,7 @@ def multilabel_tree(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = inputs.output("multilabel_tree", output)
 
     def assess() -> DataFrame:
-        report = holdout.assess_trees(_split_features(spark, data_dir), Design(), folder, ["comment_id"])
+        report = holdout.assess_trees(_split_features(inputs), Design(), folder, ["comment_id"])
         return report.select("target", *holdout.TEST_COLUMNS, "train_accuracy", "num_nodes", "depth")
 
     return (folder / "report").store(assess)
@@ -97,32 +99,22 @@ def multilabel_tree(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def overfitting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each fitted model's accuracy on its training comments with that on held-out comments."""
-    rows = _split_features(spark, data_dir)
+    rows = _split_features(Inputs(spark, data_dir))
     families = {"logistic": LogisticModels, "tree": TreeModels}
 
     def predict(name: str) -> DataFrame:
         predictions = holdout.predict(families[name].fit(rows.where(on_side(TRAIN))), rows)
         return predictions.select(F.lit(name).alias("model"), "target", "split", "label", "prediction")
 
-    predictions = with_groups(reduce(DataFrame.union, side_by_side(spark, predict, families)), model=families, target=LABELS)
-    report = holdout_report(predictions, ["model", "target"]).withColumnRenamed("accuracy", "test_accuracy")
-    return report.select("model", "target", "n_train", "n_test", "train_accuracy", "test_accuracy", "gap")
+    predictions = reduce(DataFrame.union, side_by_side(spark, predict, families).values())
+    report = holdout_report(with_groups(predictions, model=families, target=LABELS), ["model", "target"])
+    return report.selectExpr("model", "target", "n_train", "n_test", *_BOTH_ACCURACIES, "gap")
 
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what deeper trees gain over depth 2 for ``toxic``. All of them are cut from one deep tree."""
-    rows = _split_features(spark, data_dir)
-    deepest = TreeModels.fit(rows.where(on_side(TRAIN)), _TOXIC, max(SWEEP_DEPTHS))
-    shapes = []
-    for depth in SWEEP_DEPTHS:
-        tree = deepest.pruned(depth)
-        rows = tree.score(rows, f"depth_{depth}")
-        shapes.append(tree.shapes(spark).withColumn("max_depth", F.lit(depth)))
-
-    by_depth = rows.select("split", stack({"max_depth": depth, "verdicts": F.col(f"depth_{depth}")} for depth in SWEEP_DEPTHS))
-    predictions = with_groups(per_target(by_depth, "max_depth", "split"), max_depth=SWEEP_DEPTHS)
-    report = holdout_report(predictions, ["max_depth"]).join(reduce(DataFrame.union, shapes), "max_depth")
-    return report.select("max_depth", "n_train", "n_test", "depth", "num_nodes", "train_accuracy", F.col("accuracy").alias("test_accuracy"))
+    """Show what deeper trees gain over the depth-2 tree for ``toxic``."""
+    report = tuning.sweep_depths(_split_features(Inputs(spark, data_dir)), _TOXIC, SWEEP_DEPTHS)
+    return report.selectExpr("max_depth", "n_train", "n_test", "depth", "num_nodes", *_BOTH_ACCURACIES)
 
 
 def co_label_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,18 +124,7 @@ def co_label_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def co_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much showing a model the other five true labels inflates its test results."""
-    rows = _split_features(spark, data_dir).where(fully_rated())
-    designs = {"text": Design(), "co_labels": Design(co_labels=True)}
-
-    def measure(name: str) -> DataFrame:
-        models = LogisticModels.fit(rows.where(on_side(TRAIN)), designs[name])
-        report = holdout.logistic_report(holdout.predict(models, rows), models.design)
-        return report.select("target", "n_train", "n_test", F.col("train_log_loss").alias(f"loss_{name}"), F.col("auc_score").alias(f"auc_{name}"))
-
-    text, co_labels = side_by_side(spark, measure, designs)
-    keys = ["target", "n_train", "n_test"]
-    inflation = (F.col("auc_co_labels") - F.col("auc_text")).alias("inflation")
-    return text.join(co_labels.drop("n_train", "n_test"), "target").select(*keys, "loss_text", "loss_co_labels", "auc_text", "auc_co_labels", inflation)
+    return measure_leakage(_split_features(Inputs(spark, data_dir)))
 
 
 def sparse_logistic_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,7 +133,8 @@ def sparse_logistic_wide(spark: SparkSession, data_dir: str, output: str | None
     design = Design(num_features=WIDE_FEATURES)
 
     def fit() -> DataFrame:
-        return tuning.fit_sparse_logistic(_training_rows(spark, data_dir, WIDE_FEATURES), design, SPARSE_STRENGTH).to_table(spark)
+        train = _training_rows(inputs, WIDE_FEATURES)
+        return tuning.fit_sparse_logistic(train, design, SPARSE_STRENGTH).to_table(spark)
 
     stored = (inputs.output("sparse_logistic_wide", output) / "models").store(fit)
     return LogisticModels.from_table(stored, design).coefficients(spark, skip_zeros=True)
@@ -160,7 +142,7 @@ def sparse_logistic_wide(spark: SparkSession, data_dir: str, output: str | None
 
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the L2 penalty of the ``toxic`` model by three-fold cross-validation on the training side."""
-    rows = _training_rows(spark, data_dir).withColumn("fold", F.col("draw") % TUNING_FOLDS)
+    rows = _training_rows(Inputs(spark, data_dir)).withColumn("fold", F.col("draw") % TUNING_FOLDS)
     report = tuning.cross_validate(rows, _TOXIC, TUNING_STRENGTHS, TUNING_FOLDS)
     return report.withColumn("strength", F.col("strength").cast("string"))
 
@@ -190,11 +172,11 @@ def classify_documents(spark: SparkSession, data_dir: str, output: str | None =
     return predictions
 
 
-def _split_features(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
+def _split_features(inputs: Inputs, num_features: int = NUM_FEATURES) -> DataFrame:
     """The corpus's labels, split and features. IDF needs no labels, and is taken over both sides."""
-    counted = Inputs(spark, data_dir).counts(num_features).select("comment_id", *LABELS, "counts")
+    counted = inputs.counts(num_features).select("comment_id", *LABELS, "counts")
     return with_tfidf(with_split(counted), num_features)
 
 
-def _training_rows(spark: SparkSession, data_dir: str, num_features: int = NUM_FEATURES) -> DataFrame:
-    return _split_features(spark, data_dir, num_features).where(on_side(TRAIN))
+def _training_rows(inputs: Inputs, num_features: int = NUM_FEATURES) -> DataFrame:
+    return _split_features(inputs, num_features).where(on_side(TRAIN))

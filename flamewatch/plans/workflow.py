@@ -19,11 +19,13 @@ from flamewatch.functions import text
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators import holdout, ingest
 from flamewatch.operators.cleaning import TextCleaner, hash_terms
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.features import Design, IdfWeights
 from flamewatch.operators.sampling import with_split
 from flamewatch.operators.statistics import label_correlations
 from flamewatch.sources.comment_files import read_records
 from flamewatch.sources.storage import Folder
+from flamewatch.sources.tables import spread
 
 
 def read_valid_records(files: Folder, output: Folder, quoted: bool = False) -> DataFrame:
@@ -40,7 +42,8 @@ def ingest_files(files: Folder, output: Folder, quoted: bool = False) -> DataFra
 
 def featurize_files(files: Folder, output: Folder, cleaner: TextCleaner, quoted: bool = False) -> DataFrame:
     """Store and return one TF-IDF vector per valid record. Labels stay in the row, so nothing is joined."""
-    counted = hash_terms(cleaner.with_terms(read_valid_records(files, output, quoted)))
+    records = spread(read_valid_records(files, output, quoted), files, evenly_split=False)
+    counted = hash_terms(cleaner.with_terms(records))
     columns = ["file_name", "source_id", text.join_tokens("terms").alias("clean_text"), *LABELS, "counts"]
     cleaned = ingest.assign_row_ids(counted.select(*columns), output / "cleaned")
     (output / "idf").store(lambda: IdfWeights.fit(cleaned).to_table(output.spark))
@@ -63,8 +66,12 @@ def classify_files(
     features = featurize_files(files, output, cleaner, quoted)
     (output / "label_correlations").write(correlations_with_toxic(features))
 
-    rows, design, keys = with_split(features, key="source_id"), Design(co_labels=co_labels), ["row_id", "source_id"]
-    logistic = holdout.assess_logistic(rows, design, output / "logistic", keys)
-    trees = holdout.assess_trees(rows, design, output / "tree", keys)
-    columns = ["model", "target", *holdout.TEST_COLUMNS, "auc_hard", "train_accuracy"]
-    return (output / "report").store(logistic.select(columns).union(trees.select(columns)))
+    rows, design = with_split(features, key="source_id"), Design(co_labels=co_labels)
+    families = {"logistic": holdout.assess_logistic, "tree": holdout.assess_trees}
+
+    def assess(name: str) -> DataFrame:
+        report = families[name](rows, design, output / name, keys=["row_id", "source_id"])
+        return report.select(F.lit(name).alias("model"), "target", *holdout.TEST_COLUMNS, "auc_hard", "train_accuracy")
+
+    logistic, trees = side_by_side(output.spark, assess, families).values()
+    return (output / "report").store(logistic.union(trees))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from flamewatch.functions import text
+from flamewatch.functions.columns import computed_once
 from flamewatch.functions.labels import LABELS, fully_rated, label_total
 from flamewatch.sources.storage import Folder
 
@@ -57,8 +58,7 @@ def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split ``raw_line`` at every comma into the record's fields. Quotes mean nothing here."""
-    # A generator's output is computed once. A plain column would be inlined into every test of a filter.
-    split = lines.withColumn("fields", F.explode(F.array(F.split("raw_line", ","))))
+    split = lines.withColumn("fields", computed_once(F.split("raw_line", ",")))
     records = split.withColumns({field.name: F.get("fields", position) for position, field in enumerate(RECORD_SCHEMA)})
     return _validate(records, has_all_fields=F.size("fields") == len(RECORD_SCHEMA)).drop("fields")
 

@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from flamewatch.sources.storage import Folder
 
-LINES_PER_PART = 100_000
-
+_MIN_LINES_PER_PART, _MAX_LINES_PER_PART = 2_000, 1_000_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def land_files(lines: DataFrame, folder: Folder, quoted: bool = False, lines_per_part: int = LINES_PER_PART) -> Folder:
-    """Write the archived lines as text files. With ``quoted``, no part ends inside a quoted text."""
+def land_files(lines: DataFrame, folder: Folder, quoted: bool = False, lines_per_part: int | None = None) -> Folder:
+    """Write the archived lines as text files. With ``quoted``, no part ends inside a quoted text.
+
+    By default a part holds half of one core's share of all lines, and about one storage block at most.
+    """
+    if lines_per_part is None:
+        share = lines.count() // (2 * folder.spark.sparkContext.defaultParallelism)
+        lines_per_part = min(max(share, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
     parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     if quoted:
         parts = _keep_records_together(parts)

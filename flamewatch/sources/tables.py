@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -48,17 +47,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for text work, which costs far more per byte than a scan.
+def spread(rows: DataFrame, source: Folder, evenly_split: bool = True) -> DataFrame:
+    """Give all cores a share of a small input, for text work, which costs far more per byte than a scan.
 
-    A table with too few splits to occupy half of the cores is repartitioned. A large one never is.
+    That is needed if the scan occupies half of the cores at most. Files of uneven size need it as long as
+    each core has one task at most, because the largest files are packed together. A large input never does.
     """
-    table = read_table(spark, data_dir, name)
-    splits, cores = table.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    if 2 * splits > cores:
-        return table
-    tasks = min(cores, math.ceil(Folder(spark, table_path(data_dir, name)).size() / _MIN_BYTES_PER_TASK))
-    return table.repartition(tasks) if tasks > splits else table
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    if splits > (cores // 2 if evenly_split else cores):
+        return rows
+    tasks = min(cores, source.size() // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -57,7 +57,8 @@ class RatedCorpus(StreamJob):
         is_rated = F.isnotnull("rating")
         labels = (F.when(is_rated, F.col("rating")[label]).otherwise(F.col(label)).alias(label) for label in LABELS)
         action = F.when(F.col("is_new"), "inserted").when(is_rated, "updated").otherwise("kept")
-        return comments.join(latest, "comment_id", "left").select("comment_id", *self.content, *labels, action.alias("action"))
+        merged = comments.join(latest, "comment_id", "left")
+        return merged.select("comment_id", *self.content, *labels, action.alias("action"))
 
 
 class ModelRefresher(StreamJob):
@@ -67,11 +68,13 @@ class ModelRefresher(StreamJob):
     ratings are new, so one is made when they amount to ``refresh_share`` of it, and on catching up.
     """
 
-    def __init__(self, folder: Folder, cleaner: TextCleaner, corpus: DataFrame, feed: DataFrame, refresh_share: float = 0.1):
+    def __init__(
+        self, folder: Folder, cleaner: TextCleaner, corpus: DataFrame, feed: DataFrame, refresh_share: float = 0.1
+    ):
         super().__init__(folder)
         self.design = Design(column="counts")
-        counted_feed = (folder / "feed").store(cleaner.with_counts(feed).select("comment_id", "counts"))
-        self.corpus = RatedCorpus(folder, cleaner.with_counts(corpus).select("comment_id", "counts", *LABELS), counted_feed)
+        counted = cleaner.with_counts(corpus).select("comment_id", "counts", *LABELS)
+        self.corpus = RatedCorpus(folder, counted, cleaner.with_counts(feed))
         self.ratings_per_refresh = refresh_share * self.corpus.base.count()
         self.models = BatchLog(folder / "models", SCHEMAS["deployed_logistic"])
         self.sizes = BatchLog(folder / "training_sizes", "target string, n_train bigint")

@@ -84,11 +84,13 @@ class HourlyFlags(FeedJob):
 
     def describe(self, feed: DataFrame) -> DataFrame:
         time = F.coalesce("posted_at", "received_at").alias("time")
-        flags = (F.col("verdicts")[i]["prediction"].alias(target) for i, target in enumerate(self.models.design.targets))
+        targets, predictions = self.models.design.targets, F.col("verdicts.prediction")
+        flags = (predictions[position].alias(target) for position, target in enumerate(targets))
         return self.models.score_text(feed, self.cleaner).select("comment_id", time, *flags)
 
     def add(self, comments: DataFrame, batch_id: int) -> None:
-        flags = stack({"target": target, "n_comments": 1, "n_flagged": F.col(target)} for target in self.models.design.targets)
+        targets = self.models.design.targets
+        flags = stack({"target": target, "n_comments": 1, "n_flagged": F.col(target)} for target in targets)
         changes = comments.select(F.to_date("time").alias("day"), F.hour("time").alias("hour"), flags)
         self.log.accumulate(batch_id, changes, ["day", "hour", "target"])
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from flamewatch.functions import text
-from flamewatch.functions.labels import LABELS
+from flamewatch.functions.labels import LABELS, LABELS_SCHEMA
 from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.ingest import quarantine
 from flamewatch.sources.comment_files import parse_lines
 from flamewatch.sources.storage import Folder
 from flamewatch.streaming.job import BatchLog, StreamJob
 
-_RECORD_SCHEMA = "file_name string, source_id string, clean_text string, " + ", ".join(f"{label} int" for label in LABELS)
+_RECORD_SCHEMA = f"file_name string, source_id string, clean_text string, {LABELS_SCHEMA}"
 
 
 class FileIngest(StreamJob):

@@ -27,4 +27,5 @@ class CommentIds:
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` with these ids. The range lets the scan skip files of other ids."""
-        return table.where(F.col("comment_id").between(self.lowest, self.highest)).join(self.ids, "comment_id", "left_semi")
+        in_range = table.where(F.col("comment_id").between(self.lowest, self.highest))
+        return in_range.join(self.ids, "comment_id", "left_semi")

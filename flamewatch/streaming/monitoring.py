@@ -26,7 +26,8 @@ class ConfusionMonitor(StreamJob):
     def __init__(self, folder: Folder, cleaner: TextCleaner, models: LogisticModels):
         super().__init__(folder)
         self.cleaner, self.models = cleaner, models
-        self.arrivals = BatchLog(folder / "arrivals", f"comment_id bigint, predictions array<int>, rating {RATING_TYPE}")
+        arrival = f"comment_id bigint, predictions array<int>, rating {RATING_TYPE}"
+        self.arrivals = BatchLog(folder / "arrivals", arrival)
         self.cells = BatchLog(folder / "confusion", "target string, label int, prediction int, n bigint")
 
     def events(self, feed: DataFrame, ratings: DataFrame) -> DataFrame:

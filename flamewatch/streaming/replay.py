@@ -18,18 +18,17 @@ def replay(table: DataFrame, folder: Folder, batches: int = BATCHES) -> DataFram
     The time span is cut into equal periods, which are written to ``folder`` one after the other and
     without a shuffle. Spark's file source then picks them up in that order.
     """
-    first, last = table.agg(F.min("received_at"), F.max("received_at")).selectExpr("CAST(array(*) AS array<string>)").first()[0]
-    start, end = (F.lit(time).cast("timestamp_ntz") for time in (first, last))
-    elapsed, span = (F.timestamp_diff("second", start, time) for time in (F.col("received_at"), end))
-    period = F.floor(elapsed * batches / (span + 1))
+    second = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', received_at)")
+    first, last = table.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
+    period = F.floor((second - first) * batches / (last - first + 1))
 
     n_files = 0
     for number in range(batches):
         arrivals = folder / f"period-{number}"
         arrivals.write(table.where(period == number))
         n_files += sum(name.startswith("part-") for name in arrivals.names())
-    reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch(n_files, batches))
-    return reader.parquet((folder / "period-*").path)
+    reader = folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch(n_files, batches))
+    return reader.schema(table.schema).parquet((folder / "period-*").path)
 
 
 def files_per_batch(n_files: int, batches: int = BATCHES) -> int:

@@ -23,10 +23,11 @@ def query(data_dir, sql):
 
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows, in any order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    order = [(field.name, "ascending") for field in sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert [column.null_count for column in actual.columns] == [column.null_count for column in expected.columns]
-    pd.testing.assert_frame_equal(actual.sort_by(order).to_pandas(), expected.sort_by(order).to_pandas(), rtol=1e-10, atol=1e-12)
+    exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
+    frames = [table.sort_by([(field.name, "ascending") for field in exact_first]) for table in (actual, expected)]
+    pd.testing.assert_frame_equal(*(frame.to_pandas() for frame in frames), rtol=1e-10, atol=1e-12)
 
 
 def clean(text, stop_words, lemmas):
@@ -81,7 +82,8 @@ def newton(x, y, l2=0.0):
     for _ in range(60):
         p = sigmoid(inputs @ weights)
         scaled = inputs * np.sqrt(p * (1 - p) / len(y))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty + 1e-12), inputs.T @ (p - y) / len(y) + penalty * weights)
+        slope = inputs.T @ (p - y) / len(y) + penalty * weights
+        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty + 1e-12), slope)
         before = objective(weights)
         while objective(weights - step) > before:
             step /= 2
@@ -95,7 +97,8 @@ def auc(scores, y):
     """The share of all pairs of a positive and a negative that are in the right order."""
     scores, y = np.asarray(scores), np.asarray(y)
     positives, negatives = scores[y == 1][:, None], scores[y == 0]
-    return np.mean((positives > negatives) + (positives == negatives) / 2) if positives.size and negatives.size else None
+    wins = (positives > negatives) + (positives == negatives) / 2
+    return wins.mean() if wins.size else None
 
 
 def gini_gain(y, goes_right):
@@ -116,7 +119,8 @@ def grow_tree(x, y, depth, node=1):
                 best, best_gain = (feature, threshold), gain
     if best:
         right = x[:, best[0]] > best[1]
-        below = grow_tree(x[~right], y[~right], depth - 1, 2 * node) | grow_tree(x[right], y[right], depth - 1, 2 * node + 1)
+        below = grow_tree(x[~right], y[~right], depth - 1, 2 * node)
+        below |= grow_tree(x[right], y[right], depth - 1, 2 * node + 1)
         if len(below) > 2 or len({positives > negatives for *_, negatives, positives in below.values()}) == 2:
             return {node: (*best, *counts)} | below
     return {node: (None, None, *counts)}

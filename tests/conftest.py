@@ -4,11 +4,14 @@ from pathlib import Path
 import pytest
 from hypothesis import HealthCheck, settings
 
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.session import build_session
 from flamewatch.sources.storage import Folder
 from tests import tables
 
-settings.register_profile("spark", deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", deadline=None, database=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 settings.load_profile("spark")
 
 
@@ -42,3 +45,13 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture(scope="session")
+def run_jobs(spark):
+    """Runs jobs at the same time, since on small tables they mostly wait, and gives their Arrow results in order."""
+
+    def run(data_dir, *jobs):
+        return list(side_by_side(spark, lambda job: job(spark, data_dir).toArrow(), jobs).values())
+
+    return run

@@ -45,7 +45,8 @@ def _comments():
     for number in range(70):
         text = TEXTS[number % len(TEXTS)]
         labels = VILE if text and "scum" in text else RUDE if number % len(TEXTS) == 0 else CLEAN
-        rows.append(comment(5_000_000_000 + 7 * number, 1 if number % 3 == 0 else number, text, labels, total=sum(labels)))
+        page_id = 1 if number % 3 == 0 else number
+        rows.append(comment(5_000_000_000 + 7 * number, page_id, text, labels, total=sum(labels)))
     return [
         *rows,
         comment(-(2**63), None, "idiot", CLEAN, None, 3),
@@ -144,7 +145,7 @@ ODD = {
         ("cats", None),
     ],
     "documents": [(number, TEXTS[number % len(TEXTS)]) for number in range(60)],
-    "labels": [(number, int(number % len(TEXTS) in (0, 11, 13))) for number in range(45)] + [(50, None), (51, -1), (99, 1)],
+    "labels": [(n, int(n % len(TEXTS) in (0, 11, 13))) for n in range(45)] + [(50, None), (51, -1), (99, 1)],
     **_MODELS,
 }
 

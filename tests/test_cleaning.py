@@ -19,6 +19,7 @@ from tests import brute_force, tables
 STOP_WORDS = ["you", "are", "an", "it", "is", "the", "and", "of", "don't", "a", "Go"]
 LEMMAS = {"cats": "cat", "pages": "page", "geese": "goose", "boxes": "box"}
 WORD_LISTS = (pa.array(STOP_WORDS), pa.array(list(LEMMAS)), pa.array(list(LEMMAS.values())))
+TRICKY_TEXTS = st.lists(st.sampled_from([*STOP_WORDS, *LEMMAS, *" \n\x1c,.'-ΣAé"])).map("".join)
 
 
 @pytest.fixture(params=["broadcast", "join"])
@@ -75,13 +76,14 @@ def test_known_buckets():
     assert (kernels.murmur3(pa.array(["skipped", "cat", "idiot", "été"])[1:]) % 1000).tolist() == [451, 96, 461]
 
 
-@given(st.lists(st.none() | st.lists(st.sampled_from([*STOP_WORDS, *LEMMAS, *" \n\x1c,.'-ΣAé"])).map("".join)), st.integers(0, 3))
+@given(st.lists(st.none() | TRICKY_TEXTS), st.integers(0, 3))
 def test_any_slice_of_a_batch_is_cleaned_as_python_would(texts, start):
     expected = [brute_force.clean(one, STOP_WORDS, LEMMAS) for one in texts[start:]]
     for string_type in (pa.string(), pa.large_string()):
         batch = pa.array(texts, string_type)[start:]
         assert kernels.clean_terms(batch, WORD_LISTS).to_pylist() == expected
-        assert [sum(row["values"]) for row in kernels.count_terms(batch, WORD_LISTS, 7).to_pylist()] == list(map(len, expected))
+        vectors = kernels.count_terms(batch, WORD_LISTS, 7).to_pylist()
+        assert [sum(vector["values"]) for vector in vectors] == list(map(len, expected))
 
 
 def test_english_cleaner_needs_no_word_lists(spark):

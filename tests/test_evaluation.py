@@ -20,6 +20,7 @@ SCORES = {
     "crowded": -3 + 1e-9 * DRAW.normal(Y, 1),
     "extreme": DRAW.choice([-np.inf, -1e308, -1.0, -5e-324, -0.0, 0.0, 5e-324, 1e-300, 1e308, np.inf], 4000),
 }
+AREAS = {kind: brute_force.auc(scores, Y) for kind, scores in SCORES.items()} | {"absent": None}
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +34,7 @@ def predictions(spark):
 
 def test_exact_area_counts_every_pair(predictions):
     areas = {row.kind: row.auc_score for row in evaluation.area_under_roc(predictions, ["kind"]).collect()}
-    assert areas == pytest.approx({kind: brute_force.auc(scores, Y) for kind, scores in SCORES.items()} | {"absent": None}, abs=1e-12)
+    assert areas == pytest.approx(AREAS, abs=1e-12)
 
 
 def test_areas_are_those_of_mllib(predictions):
@@ -46,8 +47,7 @@ def test_areas_are_those_of_mllib(predictions):
 @pytest.mark.parametrize("max_error", [0.002, 0.05])
 def test_approximate_area_keeps_its_bound(predictions, max_error):
     rows = evaluation.approx_area_under_roc(predictions, ["kind"], max_error=max_error).collect()
-    expected = {kind: brute_force.auc(scores, Y) for kind, scores in SCORES.items()} | {"absent": None}
-    assert {row.kind: row.auc for row in rows} == pytest.approx(expected, abs=max_error)
+    assert {row.kind: row.auc for row in rows} == pytest.approx(AREAS, abs=max_error)
 
 
 def test_a_score_on_a_threshold_is_not_above_it(spark):
@@ -60,7 +60,8 @@ def test_a_score_on_a_threshold_is_not_above_it(spark):
 
 def test_sketches_keep_their_bounds_on_a_vocabulary_larger_than_they_are(spark):
     rows = spark.range(400_000, numPartitions=3).selectExpr(
-        "array('hot', concat('rare', id), concat('word', floor(sqrt(id)))) AS terms", *(f"int(id < 1000) AS {label}" for label in LABELS)
+        "array('hot', concat('rare', id), concat('word', floor(sqrt(id)))) AS terms",
+        *(f"int(id < 1000) AS {label}" for label in LABELS),
     )
     exact = Counter(f"word{int(n**0.5)}" for n in range(400_000)) + Counter(hot=400_000)
     check_frequent_terms(vocabulary.approx_frequent_terms(rows).collect(), exact, 1_200_000)
@@ -84,7 +85,8 @@ def data_dir(request):
 def test_vocabulary_jobs(spark, data_dir):
     sql = f"WITH {common_sql.cleaned()} FROM talk_comments LEFT JOIN terms ON id = comment_id"
     tokens = brute_force.query(data_dir, sql).select(["comment_id", "term", *LABELS]).to_pandas()
-    check_frequent_terms(text.approx_frequent_terms(spark, data_dir).collect(), Counter(tokens.term.dropna()), tokens.term.count())
+    frequent = text.approx_frequent_terms(spark, data_dir).collect()
+    check_frequent_terms(frequent, Counter(tokens.term.dropna()), tokens.term.count())
 
     sizes = text.approx_vocabulary_size(spark, data_dir).collect()
     assert [row.scope for row in sizes] == ["all", *LABELS]
@@ -96,13 +98,15 @@ def test_vocabulary_jobs(spark, data_dir):
 
 def test_approximate_area_job(spark, data_dir):
     exact = brute_force.query(data_dir, f"FROM ({scoring_sql.AREA_UNDER_ROC}) WHERE model = 'logistic' ORDER BY target")
-    for row, expected in zip(sorted(scoring.approx_area_under_roc(spark, data_dir).collect()), exact.to_pylist(), strict=True):
+    estimates = sorted(scoring.approx_area_under_roc(spark, data_dir).collect())
+    for row, expected in zip(estimates, exact.to_pylist(), strict=True):
         assert row[:3] == (expected["target"], expected["n_positive"], expected["n_negative"])
         assert row.auc == pytest.approx(expected["auc_score"], abs=0.002)
 
 
 def test_cutoffs_job(spark, data_dir):
-    scored = brute_force.query(data_dir, f"WITH {common_sql.logistic_scores(common_sql.FEED)} FROM logistic").to_pandas()
+    sql = f"WITH {common_sql.logistic_scores(common_sql.FEED)} FROM logistic"
+    scored = brute_force.query(data_dir, sql).to_pandas()
     rows = sorted(scoring.approx_score_cutoffs(spark, data_dir).collect())
     assert [row[:2] for row in rows] == [(label, pct) for label in LABELS for pct in (1, 5, 10)]
     for row in rows:

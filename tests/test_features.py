@@ -43,7 +43,8 @@ def test_text_forms_of_sparse_and_dense_vectors(vectors):
 
 def test_margins_and_selections_of_sparse_and_dense_vectors(vectors):
     weights, intercepts, kept = np.arange(8.0).reshape(2, 4), np.array([1.0, -np.inf]), np.array([1, 3])
-    for vector, found, narrow in vectors.select("v", margins("v", weights, intercepts), select_features("v", kept)).collect():
+    results = vectors.select("v", margins("v", weights, intercepts), select_features("v", kept))
+    for vector, found, narrow in results.collect():
         np.testing.assert_allclose(found, weights @ vector.toArray() + intercepts)
         assert narrow.toArray().tolist() == vector.toArray()[kept].tolist()
 

@@ -41,7 +41,8 @@ def test_quoted_records_come_back_exactly(spark, folder, lines_per_part):
     draw = random.Random(3)
     texts = ["".join(draw.choices('ab ,,""\n\\\t#\0é', k=draw.randint(0, 7))) for _ in range(600)] + ["\n" * 70]
     content = io.StringIO()
-    csv.writer(content, lineterminator="\n").writerows([one, n, 0, 1, 0, "", 0, 0, n % 2, ""] for n, one in enumerate(texts))
+    writer = csv.writer(content, lineterminator="\n")
+    writer.writerows([one, n, 0, 1, 0, "", 0, 0, n % 2, ""] for n, one in enumerate(texts))
     landed = land_files(archive(spark, {"quoted.csv": content.getvalue()}), folder / "files", True, lines_per_part)
     records = read_records(landed, quoted=True).collect()
     assert sorted((int(row.source_id), row.comment_text, row.toxic, row.status) for row in records) == [

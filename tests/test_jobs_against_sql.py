@@ -1,5 +1,7 @@
 """Every job that SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flamewatch.plans import features_sql, files_sql, labels_sql, scoring_sql, streams_sql, text_sql
@@ -14,8 +16,24 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected jobs' results as futures. A few run at a time, since on small tables they mostly wait."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, data_dir):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "empty_dir", "small_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    brute_force.assert_same_rows(JOBS[name](spark, data_dir).toArrow(), brute_force.query(data_dir, STATEMENTS[name]))
+def test_job_matches_sql(results, request, name, tables):
+    expected = brute_force.query(request.getfixturevalue(tables), STATEMENTS[name])
+    brute_force.assert_same_rows(results[name, tables].result(), expected)

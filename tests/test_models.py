@@ -13,7 +13,7 @@ from flamewatch.operators.trees import TreeModels
 from flamewatch.operators.tuning import cross_validate, fit_sparse_logistic
 from flamewatch.operators.verdicts import per_target
 from flamewatch.sources.storage import materialize
-from flamewatch.sources.tables import small_table
+from flamewatch.sources.tables import SCHEMAS, small_table
 from tests import brute_force
 
 WIDTH = 12
@@ -33,7 +33,8 @@ X, Y = make_design()
 
 def as_rows(spark, x, y):
     def vector(number, values):
-        return Vectors.dense(values) if number % 5 == 0 else Vectors.sparse(WIDTH, {i: v for i, v in enumerate(values) if v})
+        stored = {index: value for index, value in enumerate(values) if value}
+        return Vectors.sparse(WIDTH, stored) if number % 5 else Vectors.dense(values)
 
     rows = [(n, n % 3, vector(n, values), *labels) for n, (values, labels) in enumerate(zip(x.tolist(), y.tolist()))]
     return materialize(spark.createDataFrame(rows, ["id", "fold", "features", *LABELS]).coalesce(2), "examples")
@@ -99,14 +100,15 @@ def test_targets_with_one_class_or_none(spark, family):
 
 def test_models_of_another_width_are_refused(spark):
     with pytest.raises(ValueError, match="1000 weights"):
-        LogisticModels.from_table(small_table(spark, [("toxic", 0.0, [1.0])], "target string, intercept double, weights array<double>"))
+        LogisticModels.from_table(small_table(spark, [("toxic", 0.0, [1.0])], SCHEMAS["deployed_logistic"]))
 
 
 def test_leaving_out_rare_features_does_not_change_a_sparse_fit(rows):
     model = fit_sparse_logistic(rows, Design(("toxic",), num_features=WIDTH), 0.05).models["toxic"]
     expected = LogisticRegression(labelCol="toxic", regParam=0.05, elasticNetParam=1.0).fit(rows)
     assert 0 < np.count_nonzero(model.weights) < WIDTH - 3
-    np.testing.assert_allclose([model.intercept, *model.weights], [expected.intercept, *expected.coefficients.toArray()], atol=1e-4)
+    assert model.intercept == pytest.approx(expected.intercept, abs=1e-4)
+    np.testing.assert_allclose(model.weights, expected.coefficients.toArray(), atol=1e-4)
 
 
 def test_cross_validation(rows):

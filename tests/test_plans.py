@@ -18,20 +18,19 @@ SCANS = [
     "hashed_term_frequencies",
 ]
 
-# Jobs that clean the corpus, with how often a batch of rows goes to a Python worker.
-PYTHON_STEPS = {
-    "top_terms_per_label": 1,
-    "approx_frequent_terms": 1,
-    "bucket_terms": 1,
-    "cleaning_stage_counts": 1,
-    "feature_ranges": 1,
-    "feature_label_correlations": 1,
-    "threshold_sweep": 1,
-    "worst_errors": 1,
-    "page_toxicity": 1,
-    "confusion_matrix": 2,
-    "area_under_roc": 2,
-}
+SUMMARIES = [
+    "top_terms_per_label",
+    "approx_frequent_terms",
+    "bucket_terms",
+    "cleaning_stage_counts",
+    "feature_ranges",
+    "feature_label_correlations",
+    "threshold_sweep",
+    "worst_errors",
+    "page_toxicity",
+    "confusion_matrix",
+    "area_under_roc",
+]
 
 
 @pytest.fixture
@@ -48,11 +47,11 @@ def test_row_wise_jobs_do_not_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
-@pytest.mark.parametrize(("name", "steps"), PYTHON_STEPS.items())
-def test_texts_are_read_and_cleaned_once_in_batches(plan_of, name, steps):
+@pytest.mark.parametrize("name", SUMMARIES)
+def test_texts_are_read_and_cleaned_once_in_batches(plan_of, name):
     plan = plan_of(name)
     assert len(re.findall(r"FileScan parquet \[[^]]*comment_text", plan)) == 1
-    assert plan.count("ArrowEvalPython") == steps
+    assert len(re.findall(r"(clean_terms|count_terms|lemmatize)\(", plan)) == 1
     assert not re.search("BatchEvalPython|CartesianProduct|BroadcastNestedLoopJoin", plan)
 
 

@@ -26,7 +26,8 @@ def test_sample_of_a_small_table_is_the_table(spark, odd_dir):
 
 def test_sample_job_draws_ten_thousand_unchanged_rows(spark, medium_dir, folder):
     sample = labels.sample_comments(spark, medium_dir, folder.path).toArrow()
-    corpus = {row["comment_id"]: row for row in brute_force.query(medium_dir, labels_sql.DROP_UNUSED_COLUMNS).to_pylist()}
+    comments = brute_force.query(medium_dir, labels_sql.DROP_UNUSED_COLUMNS)
+    corpus = {row["comment_id"]: row for row in comments.to_pylist()}
     assert len(sample) == len(sample["comment_id"].unique()) == 10_000
     assert all(row == corpus[row["comment_id"]] for row in sample.to_pylist())
     missing = {row.column_name: row.n_missing for row in (folder / "missing_values").read().collect()}

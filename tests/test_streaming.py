@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.ingest import drop_unused_columns
 from flamewatch.plans import streams, streams_sql
 from flamewatch.plans.inputs import Inputs
@@ -17,6 +18,15 @@ from flamewatch.streaming.monitoring import ConfusionMonitor
 from flamewatch.streaming.replay import replay
 from tests import brute_force, tables
 
+EXACT_JOBS = [
+    streams.stream_ingest_files,
+    streams.stream_categorize_comments,
+    streams.stream_hourly_flags,
+    streams.stream_update_idf,
+    streams.stream_confusion_matrix,
+    streams.merge_new_ratings,
+]
+
 
 @pytest.fixture
 def inputs(spark, odd_dir):
@@ -36,32 +46,25 @@ def stop_after_each_write(monkeypatch, batch):
     monkeypatch.setattr(Folder, "write", write_and_fail)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "stream_ingest_files",
-        "stream_categorize_comments",
-        "stream_hourly_flags",
-        "stream_update_idf",
-        "stream_confusion_matrix",
-        "merge_new_ratings",
-    ],
-)
-def test_restarts_lose_and_double_nothing(spark, odd_dir, folder, monkeypatch, name):
+def test_restarts_lose_and_double_nothing(spark, odd_dir, folder, monkeypatch):
+    def run_through_stops(job):
+        output, stops, result = folder / job.__name__, 0, None
+        while result is None:
+            try:
+                result = job(spark, odd_dir, output.path)
+            except StreamingQueryException as error:
+                assert "stopped by the test" in str(error)
+                stops += 1
+        assert stops > 0
+        assert (output / "checkpoint" / "commits" / "2").exists()
+        expected = brute_force.query(odd_dir, getattr(streams_sql, job.__name__.upper()))
+        brute_force.assert_same_rows(result.toArrow(), expected)
+
     stop_after_each_write(monkeypatch, batch=1)
-    stops, result = 0, None
-    while result is None:
-        try:
-            result = getattr(streams, name)(spark, odd_dir, folder.path)
-        except StreamingQueryException as error:
-            assert "stopped by the test" in str(error)
-            stops += 1
-    assert stops > 0
-    assert (folder / "checkpoint" / "commits" / "2").exists()
-    brute_force.assert_same_rows(result.toArrow(), brute_force.query(odd_dir, getattr(streams_sql, name.upper())))
-
-
-def test_rows_that_arrive_in_any_order_over_several_runs(spark, inputs, folder, tmp_path):
+    side_by_side(spark, run_through_stops, EXACT_JOBS)
+
+
+def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs, folder, tmp_path):
     def deliver(table, part):
         rows = random.Random(4).sample(tables.ODD[table], len(tables.ODD[table]))
         tables.write_file(tmp_path / table / f"{part}.parquet", table, rows[part::3])
@@ -75,9 +78,9 @@ def test_rows_that_arrive_in_any_order_over_several_runs(spark, inputs, folder,
         corpus = RatedCorpus(folder / "merge", drop_unused_columns(inputs.table()), inputs.table("comment_feed"))
         merged = corpus.catch_up(ratings)
 
-    brute_force.assert_same_rows(cells.toArrow(), brute_force.query(inputs.data_dir, streams_sql.STREAM_CONFUSION_MATRIX))
-    brute_force.assert_same_rows(hours.toArrow(), brute_force.query(inputs.data_dir, streams_sql.STREAM_HOURLY_FLAGS))
-    expected = brute_force.query(inputs.data_dir, streams_sql.MERGE_NEW_RATINGS).drop_columns("label_total")
+    brute_force.assert_same_rows(cells.toArrow(), brute_force.query(odd_dir, streams_sql.STREAM_CONFUSION_MATRIX))
+    brute_force.assert_same_rows(hours.toArrow(), brute_force.query(odd_dir, streams_sql.STREAM_HOURLY_FLAGS))
+    expected = brute_force.query(odd_dir, streams_sql.MERGE_NEW_RATINGS).drop_columns("label_total")
     brute_force.assert_same_rows(merged.toArrow(), expected)
     assert [row.rating_id for row in corpus.unknown_ratings().collect()] == [13]
 

@@ -1,7 +1,10 @@
 """The jobs that fit models, against exact fits on features that DuckDB computes."""
 
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.plans import common_sql, deployment, features_sql, files, streams, streams_sql, training
@@ -12,6 +15,7 @@ from tests import brute_force
 FIXED_ROW_COUNTS = {
     "fit_logistic": 6,
     "multilabel_logistic": 6,
+    "fit_tree": 6,
     "tree_shapes": 6,
     "multilabel_tree": 6,
     "overfitting_report": 12,
@@ -20,9 +24,10 @@ FIXED_ROW_COUNTS = {
     "tune_logistic": 9,
     "classify_comment_files": 12,
 }
-FITTING_JOBS = [name for name, job in JOBS.items() if job.__module__ == training.__name__] + [
-    files.classify_comment_files.__name__,
-    streams.stream_retrain_logistic.__name__,
+FITTING_JOBS = [
+    *(job for job in JOBS.values() if job.__module__ == training.__name__),
+    files.classify_comment_files,
+    streams.stream_retrain_logistic,
 ]
 
 
@@ -51,9 +56,13 @@ def parameters(coefficients, target):
     return weights.weight.iloc[0], weights.weight.to_numpy()[1:]
 
 
-@pytest.mark.parametrize("name", FITTING_JOBS)
-def test_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (FIXED_ROW_COUNTS | {"fit_tree": 6}).get(name, 0)
+def rows_of(table):
+    return [Row(**row) for row in table.to_pylist()]
+
+
+def test_empty_tables(run_jobs, empty_dir):
+    sizes = {job.__name__: len(result) for job, result in zip(FITTING_JOBS, run_jobs(empty_dir, *FITTING_JOBS))}
+    assert sizes == dict.fromkeys(sizes, 0) | FIXED_ROW_COUNTS
 
 
 def test_coefficients_reach_the_lowest_loss(spark, odd_dir, corpus):
@@ -66,13 +75,16 @@ def test_coefficients_reach_the_lowest_loss(spark, odd_dir, corpus):
         assert not weights[~x.any(axis=0)].any()
 
 
-def test_logistic_predictions_and_reports_agree(spark, odd_dir, corpus, folder):
-    predictions = training.predict_logistic(spark, odd_dir).toPandas()
-    losses = {row.target: row[1:] for row in training.fit_logistic(spark, odd_dir).collect()}
-    accuracies = {row[:2]: row[2:] for row in training.overfitting_report(spark, odd_dir).collect()}
-    for row in training.multilabel_logistic(spark, odd_dir, folder.path).collect():
+def test_logistic_predictions_and_reports_agree(run_jobs, odd_dir, corpus, folder):
+    jobs = training.predict_logistic, training.fit_logistic, training.overfitting_report
+    scored, fits, gaps, report = run_jobs(odd_dir, *jobs, partial(training.multilabel_logistic, output=folder.path))
+    predictions = scored.to_pandas()
+    losses = {row.target: row[1:] for row in rows_of(fits)}
+    accuracies = {row[:2]: row[2:] for row in rows_of(gaps)}
+    for row in rows_of(report):
         x, y = corpus.side(row.target, train=True)
-        train, test = (predictions[(predictions.target == row.target) & (predictions.split == side)] for side in ("train", "test"))
+        own = predictions[predictions.target == row.target]
+        train, test = own[own.split == "train"], own[own.split == "test"]
         np.testing.assert_allclose(np.sort(train.score), np.sort(brute_force.sigmoid(best_margins(x, y))), atol=0.01)
         assert (row.n_train, row.n_test, row.test_positives) == (len(y), len(test), test.label.sum())
         assert (row.tp, row.fp, row.tn, row.fn) == brute_force.confusion(test.prediction, test.label)
@@ -81,7 +93,8 @@ def test_logistic_predictions_and_reports_agree(spark, odd_dir, corpus, folder):
         assert row.train_log_loss == lowest_loss(x, y)
         assert losses[row.target] == (len(y), lowest_loss(x, y))
         right = (train.label == train.prediction).mean()
-        assert accuracies["logistic", row.target] == pytest.approx((len(y), len(test), right, row.accuracy, right - row.accuracy))
+        expected = (len(y), len(test), right, row.accuracy, right - row.accuracy)
+        assert accuracies["logistic", row.target] == pytest.approx(expected)
     assert (folder / "predictions").read().count() == (predictions.split == "test").sum()
 
 
@@ -92,19 +105,20 @@ def test_text_predicts_toxic_on_held_out_comments(spark, medium_dir):
 
 
 @pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
-def test_tree_jobs_match_an_exhaustive_search(spark, request, tables):
+def test_tree_jobs_match_an_exhaustive_search(run_jobs, request, tables):
     data_dir = request.getfixturevalue(tables)
     corpus = brute_force.corpus(data_dir)
-    nodes = training.fit_tree(spark, data_dir).collect()
-    predictions = training.predict_tree(spark, data_dir).collect()
-    shapes = {row.target: row[1:] for row in training.tree_shapes(spark, data_dir).collect()}
+    jobs = training.fit_tree, training.predict_tree, training.tree_shapes, training.multilabel_tree
+    nodes, predictions, sizes, report = map(rows_of, run_jobs(data_dir, *jobs))
+    shapes = {row.target: row[1:] for row in sizes}
     features = dict(zip(corpus.rows.id, corpus.x))
-    for row in training.multilabel_tree(spark, data_dir).collect():
+    for row in report:
         (x, y), (x_test, y_test) = corpus.side(row.target, train=True), corpus.side(row.target, train=False)
         tree = brute_force.grow_tree(x, y, 2)
         assert {node.node: pytest.approx(node[2:6]) for node in nodes if node.target == row.target} == tree
         assert (row.num_nodes, row.depth) == shapes[row.target] == (len(tree), max(tree).bit_length() - 1)
-        assert (row.tp, row.fp, row.tn, row.fn) == brute_force.confusion(brute_force.tree_predictions(tree, x_test), y_test)
+        tested = brute_force.tree_predictions(tree, x_test)
+        assert (row.tp, row.fp, row.tn, row.fn) == brute_force.confusion(tested, y_test)
         assert row.train_accuracy == pytest.approx((brute_force.tree_predictions(tree, x) == y).mean())
 
         scored = [one for one in predictions if one.target == row.target]
@@ -122,7 +136,9 @@ def test_depth_sweep_matches_separate_fits(spark, small_dir):
     for row in rows:
         tree = brute_force.grow_tree(*sides[0], row.max_depth)
         accuracies = [(brute_force.tree_predictions(tree, x) == y).mean() for x, y in sides]
-        assert row[1:] == pytest.approx((*(len(y) for _, y in sides), max(tree).bit_length() - 1, len(tree), *accuracies))
+        assert [row.n_train, row.n_test] == [len(y) for _, y in sides]
+        assert (row.depth, row.num_nodes) == (max(tree).bit_length() - 1, len(tree))
+        assert [row.train_accuracy, row.test_accuracy] == pytest.approx(accuracies)
 
 
 def test_leakage_compares_two_converged_fits(spark, odd_dir, corpus):
@@ -159,7 +175,9 @@ def test_tuning_folds_follow_the_draw(spark, odd_dir, corpus):
     draws = corpus.rows.draw[corpus.rows.toxic.isin([0, 1]) & (corpus.rows.draw < 75)]
     report = training.tune_logistic(spark, odd_dir).collect()
     assert {row[:4] for row in report} == {
-        (strength, fold, (draws % 3 != fold).sum(), (draws % 3 == fold).sum()) for strength in ("0.001", "0.01", "0.1") for fold in range(3)
+        (strength, fold, (draws % 3 != fold).sum(), (draws % 3 == fold).sum())
+        for strength in ("0.001", "0.01", "0.1")
+        for fold in range(3)
     }
     assert sum(row.is_best for row in report) == 3
 
@@ -180,7 +198,8 @@ def test_new_comments_are_scored_by_the_saved_classifier_alone(spark, odd_dir, e
 
 def test_documents_are_all_scored_by_a_fit_on_the_labelled_training_ones(spark, odd_dir, folder):
     scored = training.classify_documents(spark, odd_dir, folder.path).toPandas()
-    entries = brute_force.query(odd_dir, f"WITH {common_sql.weighted('SELECT doc_id AS id, text FROM documents')} FROM weights")
+    texts = "SELECT doc_id AS id, text FROM documents"
+    entries = brute_force.query(odd_dir, f"WITH {common_sql.weighted(texts)} FROM weights")
     assert (len(scored), scored.label.count()) == (60, 45)
     train = scored[scored.label.notna() & (scored.split == "train")]
     expected = best_margins(brute_force.dense(scored.doc_id, entries, "tfidf")[train.index], train.label.to_numpy(int))
@@ -191,7 +210,8 @@ def test_documents_are_all_scored_by_a_fit_on_the_labelled_training_ones(spark,
 def test_retrained_models_fit_the_merged_corpus(spark, odd_dir):
     merged = brute_force.query(odd_dir, streams_sql.MERGE_NEW_RATINGS).to_pandas()
     texts = f"SELECT comment_id AS id, comment_text AS text FROM ({streams_sql.MERGE_NEW_RATINGS})"
-    counts = brute_force.dense(merged.comment_id, brute_force.query(odd_dir, f"WITH {common_sql.counted(texts)} FROM counts"), "tf")
+    entries = brute_force.query(odd_dir, f"WITH {common_sql.counted(texts)} FROM counts")
+    counts = brute_force.dense(merged.comment_id, entries, "tf")
     coefficients = streams.stream_retrain_logistic(spark, odd_dir).toPandas()
     for target in LABELS:
         rated = merged[target].isin([0, 1]).to_numpy()

@@ -43,13 +43,16 @@ def test_a_stopped_run_is_completed_without_redoing_or_doubling(spark, files, fo
     monkeypatch.setattr(LogisticModels, "fit", fail)
     report = {row[:2]: row for row in workflow.classify_files(files, output, cleaner, co_labels=True).collect()}
 
-    n_test = sum(int(hashlib.md5(f"42:c{number}".encode()).hexdigest()[:8], 16) % 100 >= 75 for number in range(N_RECORDS))
+    digests = [hashlib.md5(f"42:c{number}".encode()).hexdigest() for number in range(N_RECORDS)]
+    n_test = sum(int(digest[:8], 16) % 100 >= 75 for digest in digests)
     assert set(report) == {(model, target) for model in ("logistic", "tree") for target in LABELS}
     for (_, target), row in report.items():
-        assert (row.n_train, row.n_test, row.tp + row.tn, row.train_accuracy) == (N_RECORDS - n_test, n_test, n_test, 1.0)
+        assert (row.n_train, row.n_test) == (N_RECORDS - n_test, n_test)
+        assert (row.tp + row.tn, row.train_accuracy) == (n_test, 1.0)
         assert row.auc_hard == (1.0 if target in ("toxic", "insult", "obscene") else None)
     sizes = {"quarantine": 1, "cleaned": N_RECORDS, "features": N_RECORDS, "idf": 1000, "label_correlations": 6}
-    sizes |= {"logistic/coefficients": 3 * 1006, "tree/shapes": 6, "logistic/predictions": 6 * n_test, "tree/predictions": 6 * n_test}
+    sizes |= {"logistic/coefficients": 3 * 1006, "tree/shapes": 6}
+    sizes |= {"logistic/predictions": 6 * n_test, "tree/predictions": 6 * n_test}
     assert {name: (output / name).read().count() for name in sizes} == sizes
 
 
