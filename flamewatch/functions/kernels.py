@@ -9,6 +9,7 @@ too large to broadcast. The tests hold both ways to the same results.
 from __future__ import annotations
 
 import sys
+from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ _VECTOR_FIELDS = [
     pa.field("values", pa.list_(pa.float64())),
 ]
 
+_SIX_DECIMALS = Decimal("0.000001")
+
 _HASH_SEED = 42
 _UINT32 = 0xFFFFFFFF
 _MIN_WORDS_PER_STEP = 32
@@ -87,6 +90,26 @@ def find_leaves(vectors: pa.StructArray, nodes: np.ndarray, roots: list[int]) ->
     return _one_list_per_row(np.column_stack(leaves))
 
 
+def as_csv(vectors: pa.StructArray, width: int) -> pa.Array:
+    """Each vector's values joined by commas. Runs of zeros are repeated, and not visited one by one."""
+    rows, features, values = _formatted_entries(vectors)
+    offsets = _offsets(rows, len(vectors))
+    # A closing entry at ``width`` gives the zeros after a vector's last value a gap of their own.
+    closed = np.insert(features, offsets[1:], width)
+    gaps = (np.diff(closed, prepend=-1) - 1) % (width + 1)
+    zeros = pc.binary_repeat("0,", gaps)
+    stored = pc.binary_join_element_wise(zeros.filter(closed < width), values, ",", "")
+    body = pc.binary_join(pa.ListArray.from_arrays(offsets, stored), "")
+    return pc.ascii_rtrim(pc.binary_join_element_wise(body, zeros.filter(closed == width), ""), ",")
+
+
+def as_pairs(vectors: pa.StructArray) -> pa.Array:
+    """Each vector's non-zero entries as ``index:value``, joined by spaces."""
+    rows, features, values = _formatted_entries(vectors)
+    pairs = pc.binary_join_element_wise(pa.array(features).cast(pa.string()), values, ":")
+    return pc.binary_join(pa.ListArray.from_arrays(_offsets(rows, len(vectors)), pairs), " ")
+
+
 def murmur3(words: pa.Array) -> np.ndarray:
     """Signed 32-bit MurmurHash3 of each word's UTF-8 bytes, the hash behind ``HashingTF``.
 
@@ -167,6 +190,15 @@ def _entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return rows, features, values.flatten().to_numpy()
 
 
+def _formatted_entries(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The non-zero ``_entries``, with each different value written out once to six decimals, halves going up."""
+    rows, features, values = _entries(vectors)
+    kept = values != 0
+    encoded = pa.array(values[kept]).dictionary_encode()
+    texts = [str(Decimal(value).quantize(_SIX_DECIMALS, ROUND_HALF_UP)) for value in encoded.dictionary.to_numpy()]
+    return rows[kept], features[kept], pa.array(texts, pa.string()).take(encoded.indices)
+
+
 def _sparse_vectors(
     rows: np.ndarray, features: np.ndarray, values: np.ndarray, n_rows: int, size: int
 ) -> pa.StructArray:

@@ -31,10 +31,3 @@ def pearson(n: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column)
     covariance = (n * xy - x * y).cast("double")
     variances = (n * xx - x * x).cast("double") * (n * yy - y * y).cast("double")
     return F.try_divide(covariance, F.sqrt(variances))
-
-
-def six_decimals(value: Column) -> Column:
-    """A non-negative number with exactly six decimals, halves going up. A cast to decimal is far slower."""
-    millionths = F.floor(value * 1_000_000 + 0.5)
-    decimals = F.substr((millionths % 1_000_000 + 1_000_000).cast("string"), F.lit(2))
-    return F.concat(F.floor(millionths / 1_000_000).cast("string"), F.lit("."), decimals)

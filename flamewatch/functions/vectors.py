@@ -9,11 +9,10 @@ import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
 from flamewatch.functions import kernels
 from flamewatch.functions.columns import ColumnOrName, in_batches
-from flamewatch.functions.numeric import six_decimals
 
 
 @dataclass(frozen=True)
@@ -39,26 +38,6 @@ class Entries:
         """A generator of one row per stored entry, stored zeros included."""
         return F.inline(F.arrays_zip(self.indices, self.values)).alias(index, value)
 
-    def as_csv(self, width: int) -> Column:
-        """All ``width`` values joined by commas: ``0``, or the value with six decimals."""
-
-        def after_gap(value: Column, position: Column) -> Column:
-            previous = F.coalesce(F.get(self.indices, position - 1), F.lit(-1))
-            zeros = F.repeat(F.lit(",0"), self.indices[position] - previous - 1)
-            return F.concat(zeros, F.lit(","), F.when(value != 0, six_decimals(value)).otherwise("0"))
-
-        last = F.coalesce(F.try_element_at(self.indices, F.lit(-1)), F.lit(-1))
-        stored = F.array_join(F.transform(self.values, after_gap), "")
-        return F.substr(F.concat(stored, F.repeat(F.lit(",0"), width - 1 - last)), F.lit(2))
-
-    def as_pairs(self) -> Column:
-        """The non-zero entries as ``index:value``, joined by spaces."""
-
-        def pair(index: Column, value: Column) -> Column:
-            return F.when(value != 0, F.concat(index.cast("string"), F.lit(":"), six_decimals(value)))
-
-        return F.array_join(F.zip_with(self.indices, self.values, pair), " ")
-
 
 def select_features(vector: ColumnOrName, kept: np.ndarray) -> Column:
     """The vector cut down to the sorted features ``kept``. ``VectorSlicer`` would walk all of them per row."""
@@ -73,3 +52,13 @@ def margins(vector: ColumnOrName, weights: np.ndarray, intercepts: np.ndarray) -
 def find_leaves(vector: ColumnOrName, nodes: np.ndarray, roots: list[int]) -> Column:
     """An array of the vector's leaf in each tree. As generated code, a few trees outgrow the JIT compiler."""
     return in_batches(kernels.find_leaves, ArrayType(IntegerType()), vector, nodes, roots)
+
+
+def as_csv(vector: ColumnOrName, width: int) -> Column:
+    """All ``width`` values joined by commas: ``0``, or the value with exactly six decimals."""
+    return in_batches(kernels.as_csv, StringType(), vector, width)
+
+
+def as_pairs(vector: ColumnOrName) -> Column:
+    """The non-zero entries as ``index:value`` with exactly six decimals, joined by spaces."""
+    return in_batches(kernels.as_pairs, StringType(), vector)

@@ -20,7 +20,7 @@ from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
 
 INTERCEPT = -1
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 1_000_000
 
 
 @dataclass(frozen=True, eq=False)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS
-from flamewatch.functions.vectors import Entries
+from flamewatch.functions.vectors import Entries, as_csv, as_pairs
 from flamewatch.operators import ratings, statistics, vocabulary
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.features import Design, IdfWeights, bucket_rows, with_tfidf
@@ -46,7 +46,7 @@ def serialize_features(spark: SparkSession, data_dir: str, output: str | None =
     """Export the features as text files, each line a comment's id, a tab and its comma-joined vector."""
     inputs = Inputs(spark, data_dir)
     files = inputs.output("serialize_features", output) / "files"
-    line = F.concat_ws("\t", "comment_id", Entries.of("features").as_csv(NUM_FEATURES))
+    line = F.concat_ws("\t", "comment_id", as_csv("features", NUM_FEATURES))
     files.write(inputs.features().select(line), "text")
     return spark.read.text(files.path).select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("comment_id"),
@@ -76,7 +76,7 @@ def assemble_target_features(spark: SparkSession, data_dir: str, output: str | N
         return Design(co_labels=True).labelled_sets(inputs.features(*LABELS), ["comment_id"])
 
     sets = (inputs.output("assemble_target_features", output) / "sets").store(assemble, partition_by=["target"])
-    return sets.select("comment_id", "target", "label", Entries.of("features").as_pairs().alias("features"))
+    return sets.select("comment_id", "target", "label", as_pairs("features").alias("features"))
 
 
 def bucket_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions import text
 from flamewatch.functions.columns import stack
-from flamewatch.functions.vectors import Entries
+from flamewatch.functions.vectors import as_csv
 from flamewatch.operators import vocabulary
 from flamewatch.operators.cleaning import STAGES
 from flamewatch.operators.features import IdfWeights
@@ -105,7 +105,7 @@ def preview_stages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
         "lower": lower,
         "sentences": F.array_join(text.sentences(lower), "|"),
         **{stage: text.join_tokens(stage) for stage in STAGES},
-        "features": Entries.of("features").as_csv(idf.num_features),
+        "features": as_csv("features", idf.num_features),
     }
     return staged.select("comment_id", stack({"stage": stage, "value": value} for stage, value in values.items()))
 

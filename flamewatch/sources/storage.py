@@ -2,7 +2,7 @@
 
 A job stores each stage as a table. A rerun skips the tables that are complete and builds the rest,
 so it neither repeats finished work nor doubles rows. A stored table also cuts Spark's lineage: a
-lost executor costs a re-read and not a recomputation. Nothing here ever deletes a file.
+lost executor costs a re-read and not a recomputation. Nothing in a caller's folder is ever deleted.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ class Folder:
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
-        file_system, path = self._locate()
+        file_system, path = _locate(self)
         return file_system.exists(path)
 
     def is_complete(self) -> bool:
@@ -61,7 +61,7 @@ class Folder:
 
     def size(self) -> int:
         """The bytes of all files in and below this folder."""
-        file_system, path = self._locate()
+        file_system, path = _locate(self)
         return file_system.getContentSummary(path).getLength()
 
     def count_data_files(self) -> int:
@@ -70,7 +70,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside; none if this folder is missing."""
-        file_system, path = self._locate()
+        file_system, path = _locate(self)
         if not file_system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
@@ -109,21 +109,30 @@ class Folder:
             if any(name.startswith(prefix) and name != marker for name in names):
                 raise ValueError(f"{self.path} holds results for another {setting!r}; choose a new output folder")
             if marker not in names:
-                file_system, path = (self / marker)._locate()
+                file_system, path = _locate(self / marker)
                 file_system.create(path).close()
         return self
 
     def _set_aside(self) -> None:
-        file_system, path = self._locate()
+        file_system, path = _locate(self)
         name = f"_unfinished-{uuid.uuid4().hex}"
         if not file_system.rename(path, self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), name)):
             raise OSError(f"cannot set aside the unfinished table at {self.path}")
 
-    def _locate(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, for a job that reads them several times."""
-    return Folder.fresh(rows.sparkSession, name).store(rows)
+    """Compute ``rows`` once into the shared folder, for a job that reads them several times.
+
+    The table is scratch: its folder is made here, and is removed when the application ends.
+    """
+    folder = Folder.fresh(rows.sparkSession, name)
+    stored = folder.store(rows)
+    file_system, path = _locate(folder)
+    file_system.deleteOnExit(path)
+    return stored
+
+
+def _locate(folder: Folder):
+    """The Hadoop ``FileSystem`` and ``Path`` of a folder."""
+    path = folder.spark._jvm.org.apache.hadoop.fs.Path(folder.path)
+    return path.getFileSystem(folder.spark._jsc.hadoopConfiguration()), path

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,17 +48,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(rows: DataFrame, source: Folder, evenly_split: bool = True) -> DataFrame:
+def spread(rows: DataFrame, source: Folder) -> DataFrame:
     """Give all cores a share of a small input, for text work, which costs far more per byte than a scan.
 
-    That is needed if the scan occupies half of the cores at most. Files of uneven size need it as long as
-    each core has one task at most, because the largest files are packed together. A large input never does.
+    A small input may have few splits, one row group, or its largest files packed into one task. An input
+    with more splits than there are cores is left as it is, so large ones are never shuffled.
     """
     splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
-    if splits > (cores // 2 if evenly_split else cores):
+    if splits > cores:
         return rows
     tasks = min(cores, source.size() // _MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    if tasks > 1 and (2 * splits <= tasks or _largest_partition_share(rows) * tasks >= 2):
+        return rows.repartition(tasks)
+    return rows
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -73,3 +76,8 @@ def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"expected at most {limit} {what}")
     return rows
+
+
+def _largest_partition_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes) if sizes else 0.0

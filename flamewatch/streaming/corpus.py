@@ -35,13 +35,10 @@ class RatedCorpus(StreamJob):
         self.unknown = BatchLog(folder / "unknown_ratings", SCHEMAS["comment_ratings"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        updates = self.updates.at(batch_id).store(latest_ratings(batch))
-        rated = CommentIds.of(updates)
-        in_corpus = rated.rows_in(self.base.select("comment_id"))
-        from_feed = rated.rows_in(self.feed).dropDuplicates(["comment_id"]).join(in_corpus, "comment_id", "left_anti")
-        inserts = self.inserts.at(batch_id).store(from_feed)
-        unknown = updates.join(in_corpus.union(inserts.select("comment_id")), "comment_id", "left_anti")
-        self.unknown.at(batch_id).write(CommentIds.of(unknown).rows_in(batch).distinct())
+        rated = CommentIds.of(self.updates.at(batch_id).store(latest_ratings(batch)))
+        outside = rated.without(rated.rows_in(self.base))
+        inserts = self.inserts.at(batch_id).store(outside.rows_in(self.feed).distinct())
+        self.unknown.at(batch_id).write(outside.without(inserts).rows_in(batch).distinct())
 
     def unknown_ratings(self) -> DataFrame:
         """The ratings that were set aside, because neither the corpus nor the feed has their comment."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +12,25 @@ MAX_BROADCAST_IDS = 5_000_000
 
 @dataclass(frozen=True)
 class CommentIds:
-    """The ``comment_id`` values of a batch, with their range."""
+    """The ``comment_id`` values of a batch, with their range. They are broadcast if few, else shuffled."""
 
     ids: DataFrame
     lowest: int | None
     highest: int | None
+    are_few: bool
 
     @classmethod
     def of(cls, batch: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> CommentIds:
-        """Measure a stored or cached batch. Its ids are broadcast if they are few enough, else shuffled."""
+        """Measure a stored batch."""
         ids = batch.select("comment_id")
         n, lowest, highest = ids.agg(F.count("*"), F.min("comment_id"), F.max("comment_id")).first()
-        return cls(F.broadcast(ids) if n <= max_broadcast_ids else ids, lowest, highest)
+        return cls(ids, lowest, highest, n <= max_broadcast_ids)
+
+    def without(self, rows: DataFrame) -> CommentIds:
+        """Those of these ids that ``rows`` lacks."""
+        return replace(self, ids=self.ids.join(rows, "comment_id", "left_anti"))
 
     def rows_in(self, table: DataFrame) -> DataFrame:
         """The rows of ``table`` with these ids. The range lets the scan skip files of other ids."""
         in_range = table.where(F.col("comment_id").between(self.lowest, self.highest))
-        return in_range.join(self.ids, "comment_id", "left_semi")
+        return in_range.join(F.broadcast(self.ids) if self.are_few else self.ids, "comment_id", "left_semi")

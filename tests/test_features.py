@@ -6,7 +6,7 @@ from pyspark.ml.feature import IDF
 from pyspark.ml.linalg import Vectors
 
 from flamewatch.functions.labels import LABELS
-from flamewatch.functions.vectors import Entries, margins, select_features
+from flamewatch.functions.vectors import as_csv, as_pairs, margins, select_features
 from flamewatch.operators.features import Design, IdfWeights
 from flamewatch.plans.inputs import Inputs
 
@@ -33,7 +33,7 @@ def test_idf_is_that_of_mllib_and_adds_up(spark, odd_dir):
 
 
 def test_text_forms_of_sparse_and_dense_vectors(vectors):
-    assert list(map(tuple, vectors.select(Entries.of("v").as_csv(4), Entries.of("v").as_pairs()).collect())) == [
+    assert list(map(tuple, vectors.select(as_csv("v", 4), as_pairs("v")).collect())) == [
         ("0,0.693147,0,0", "1:0.693147"),
         ("1234.500000,0,0.007813,0.000000", "0:1234.500000 2:0.007813 3:0.000000"),
         ("0,0,0,0", ""),
