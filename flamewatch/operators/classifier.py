@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flamewatch.operators.cleaning import TextCleaner
-from flamewatch.operators.features import Design, IdfWeights
+from flamewatch.functions.labels import LABELS
+from flamewatch.operators.cleaning import NUM_FEATURES, TextCleaner
+from flamewatch.operators.design import Design
+from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.sources.storage import Folder, materialize
 from flamewatch.sources.tables import SCHEMAS
@@ -22,10 +25,18 @@ class CommentClassifier:
     models: LogisticModels
 
     @classmethod
-    def fit(cls, comments: DataFrame, cleaner: TextCleaner, design: Design = Design(), **params) -> CommentClassifier:
-        """Train on all rated ``comments``. ``params`` go to MLlib's ``LogisticRegression``."""
-        counted = cleaner.with_counts(comments, num_features=design.num_features).drop("comment_text")
-        stored = materialize(counted, "counts")
+    def fit(
+        cls,
+        comments: DataFrame,
+        cleaner: TextCleaner,
+        targets: Sequence[str] = LABELS,
+        num_features: int = NUM_FEATURES,
+        **params,
+    ) -> CommentClassifier:
+        """Train on the text of all rated ``comments``. ``params`` go to MLlib's ``LogisticRegression``."""
+        design = Design(tuple(targets), num_features=num_features)
+        counted = cleaner.with_counts(comments, num_features=design.num_features)
+        stored = materialize(counted.select(*design.targets, "counts"), "counts")
         idf = IdfWeights.fit(stored, design.num_features)
         return cls(cleaner, idf, LogisticModels.fit(idf.weigh(stored), design, **params))
 
@@ -43,7 +54,10 @@ class CommentClassifier:
         return (folder / "models").is_complete()
 
     def save(self, folder: Folder) -> None:
-        """Store all parts as Parquet tables, the models last."""
+        """Store all parts as Parquet tables, the models last. A saved classifier is never replaced."""
+        if self.is_saved(folder):
+            raise FileExistsError(f"{folder.path} already holds a classifier")
+        folder.claim(idf=self.idf.idf.tobytes())
         self.cleaner.save(folder)
         (folder / "idf").write(self.idf.to_table(folder.spark))
         (folder / "models").write(self.models.to_table(folder.spark))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from flamewatch.functions.labels import LABELS, fully_rated, other_labels
 from flamewatch.operators import holdout
 from flamewatch.operators.concurrency import side_by_side
-from flamewatch.operators.features import Design
+from flamewatch.operators.design import Design
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.sampling import TRAIN, on_side
 from flamewatch.sources.tables import small_table

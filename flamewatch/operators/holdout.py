@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions.numeric import log_loss
+from flamewatch.operators.design import Design
 from flamewatch.operators.evaluation import OUTCOMES, area_under_roc, holdout_report, with_groups
-from flamewatch.operators.features import Design
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.sampling import TEST, TRAIN, on_side
 from flamewatch.operators.trees import TreeModels

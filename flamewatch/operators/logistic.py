@@ -14,7 +14,8 @@ from flamewatch.functions.numeric import sigmoid
 from flamewatch.functions.vectors import margins
 from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.concurrency import side_by_side
-from flamewatch.operators.features import Design, IdfWeights
+from flamewatch.operators.design import Design
+from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
 from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
 

@@ -95,7 +95,11 @@ def _count_usage(rows: DataFrame, column: str) -> DataFrame:
         rows.select(text.tokens(column).alias("tokens"))
         .select(F.inline(neighbours).alias("previous", "token", "next"))
         .groupBy("token")
-        .agg(F.approx_count_distinct("next", 0.15).alias("n_followed"), F.count_if(~ends_sentence).alias("n_within"))
+        .agg(
+            F.approx_count_distinct("next", 0.15).alias("n_followed"),
+            F.count_if(ends_sentence).alias("n_first"),
+            (F.count("*") - F.count_if(ends_sentence)).alias("n_within"),
+        )
     )
     has_period = token.contains(F.concat(core, F.lit(".")))
 
@@ -109,6 +113,7 @@ def _count_usage(rows: DataFrame, column: str) -> DataFrame:
         .agg(
             total(has_period, "n_followed").alias("with_period"),
             total(~has_period, "n_followed").alias("without_period"),
+            total(_is_capitalised(core), "n_first").alias("opening"),
             total(_is_capitalised(core), "n_within").alias("capitalised"),
             total(~_is_capitalised(core), "n_within").alias("lower_case"),
         )
@@ -122,17 +127,16 @@ def _find_abbreviations(usage: DataFrame) -> DataFrame:
     """
     word, rate = F.col("word"), F.col("rate")
     base_rate = (F.sum("with_period") + 1) / (F.sum("with_period") + F.sum("without_period") + 2)
-    evidence = F.col("with_period") * F.log(_ABBREVIATION_RATE / rate) + F.col("without_period") * F.log(
-        (1 - _ABBREVIATION_RATE) / (1 - rate)
-    )
+    in_favour, against = F.log(_ABBREVIATION_RATE / rate), F.log((1 - _ABBREVIATION_RATE) / (1 - rate))
+    evidence = F.col("with_period") * in_favour + F.col("without_period") * against
     letters = F.length(F.replace(word, F.lit(".")))
     scored = usage.withColumn("rate", usage.agg(base_rate).scalar()).select(word, evidence.alias("evidence"))
     return scored.where(F.col("evidence") > 2 * letters + 2)
 
 
 def _find_openers(usage: DataFrame) -> DataFrame:
-    """The words that are mostly lower case within sentences, so that a capital marks a new one."""
-    return usage.where(F.col("lower_case") > F.col("capitalised")).select("word")
+    """The words that open sentences and are mostly lower case within them, so that a capital marks a new one."""
+    return usage.where("opening > 0 AND lower_case > capitalised").select("word")
 
 
 def _core(token: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import constant, stack
 from flamewatch.functions.vectors import find_leaves
-from flamewatch.operators.features import Design
+from flamewatch.operators.design import Design
 from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
 from flamewatch.sources.tables import collect_at_most, small_table
 

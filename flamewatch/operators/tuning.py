@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from flamewatch.functions.columns import stack
 from flamewatch.functions.vectors import Entries, select_features
 from flamewatch.operators.concurrency import side_by_side
+from flamewatch.operators.design import Design
 from flamewatch.operators.evaluation import area_under_roc, holdout_report, with_groups
-from flamewatch.operators.features import Design
 from flamewatch.operators.holdout import Models
 from flamewatch.operators.logistic import LogisticModel, LogisticModels
 from flamewatch.operators.sampling import TRAIN, on_side

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import record
-from flamewatch.operators.features import Design
+from flamewatch.operators.design import Design
 
 MAX_MODELS = 100
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flamewatch.functions.labels import LABELS
 from flamewatch.operators.classifier import CommentClassifier
 from flamewatch.operators.verdicts import per_target
 from flamewatch.plans.inputs import Inputs
@@ -12,14 +11,18 @@ from flamewatch.sources.storage import Folder
 
 
 def train_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> None:
-    """Train on the whole rated corpus and save the classifier, unless ``model_dir`` holds one."""
-    folder, inputs = Folder(spark, model_dir), Inputs(spark, data_dir)
+    """Train on the whole rated corpus and save the classifier, unless an earlier run on this corpus did."""
+    inputs = Inputs(spark, data_dir)
+    sources = inputs.signature("talk_comments", "stop_words", "base_nouns", "irregular_nouns")
+    folder = Folder(spark, model_dir).claim(corpus=sources)
     if not CommentClassifier.is_saved(folder):
-        CommentClassifier.fit(inputs.texts().select("comment_text", *LABELS), inputs.cleaner).save(folder)
+        CommentClassifier.fit(inputs.texts(), inputs.cleaner).save(folder)
 
 
 def score_new_comments(spark: SparkSession, data_dir: str, model_dir: str, output: str) -> DataFrame:
     """Score the feed with a saved classifier, and store the result as ``predictions`` in ``output``."""
-    scored = CommentClassifier.load(Folder(spark, model_dir)).score(Inputs(spark, data_dir).new_comments())
+    inputs = Inputs(spark, data_dir)
+    folder = Folder(spark, output).claim(feed=inputs.signature("comment_feed"), classifier=model_dir)
+    scored = CommentClassifier.load(Folder(spark, model_dir)).score(inputs.new_comments())
     predictions = per_target(scored, "comment_id").select("comment_id", "target", "score", "prediction")
-    return (Folder(spark, output) / "predictions").store(predictions)
+    return (folder / "predictions").store(predictions)

@@ -9,7 +9,8 @@ from flamewatch.functions.labels import LABELS
 from flamewatch.functions.vectors import Entries, as_csv, as_pairs
 from flamewatch.operators import ratings, statistics, vocabulary
 from flamewatch.operators.cleaning import NUM_FEATURES
-from flamewatch.operators.features import Design, IdfWeights, bucket_rows, with_tfidf
+from flamewatch.operators.design import Design
+from flamewatch.operators.features import IdfWeights, bucket_rows, with_tfidf
 from flamewatch.plans.inputs import Inputs
 
 

@@ -8,12 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from flamewatch.operators.cleaning import NUM_FEATURES, TextCleaner
-from flamewatch.operators.features import Design, with_tfidf
+from flamewatch.operators.design import Design
+from flamewatch.operators.features import with_tfidf
 from flamewatch.operators.lexicon import build_lexicon
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.trees import TreeModels
 from flamewatch.sources.storage import Folder
-from flamewatch.sources.tables import read_table, spread, table_path
+from flamewatch.sources.tables import SCHEMAS, read_table, spread, table_path
 
 # The deployed models work on plain bucket counts, without IDF.
 _DEPLOYED = Design(column="counts")
@@ -32,13 +33,17 @@ class Inputs:
 
     def texts(self, name: str = "talk_comments") -> DataFrame:
         """A table in enough partitions for work on its texts."""
-        return spread(self.table(name), Folder(self.spark, table_path(self.data_dir, name)))
+        return spread(self.table(name), self._folder(name))
 
     def output(self, job: str, path: str | None) -> Folder:
-        """Where a job stores its tables: a fresh folder, or ``path`` unless another job's results are there."""
+        """Where a job stores its tables: a fresh folder, or ``path`` unless it holds other results."""
         if path is None:
             return Folder.fresh(self.spark, job)
-        return Folder(self.spark, path).claim(job=job, data=self.data_dir)
+        return Folder(self.spark, path).claim(job=job, data=self.signature(*SCHEMAS))
+
+    def signature(self, *names: str) -> list[tuple[str, int]]:
+        """The paths and sizes of some tables, by which a rerun can tell that they have changed."""
+        return [(folder.path, folder.size()) for folder in map(self._folder, names) if folder.exists()]
 
     def terms(self) -> DataFrame:
         """The rated corpus with its cleaned ``terms``."""
@@ -74,3 +79,6 @@ class Inputs:
     def deployed_trees(self) -> TreeModels:
         """The decision trees that are in service."""
         return TreeModels.from_deployed(self.table("deployed_trees"), _DEPLOYED)
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, table_path(self.data_dir, name))

@@ -12,8 +12,9 @@ from flamewatch.operators import holdout, tuning
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.co_labels import measure_leakage, predict_from_other_labels
 from flamewatch.operators.concurrency import side_by_side
+from flamewatch.operators.design import Design
 from flamewatch.operators.evaluation import confusion_matrix, holdout_report, with_groups
-from flamewatch.operators.features import Design, with_tfidf
+from flamewatch.operators.features import with_tfidf
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.sampling import TEST, TRAIN, on_side, with_split
 from flamewatch.operators.trees import TreeModels

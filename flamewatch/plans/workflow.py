@@ -20,7 +20,8 @@ from flamewatch.functions.labels import LABELS
 from flamewatch.operators import holdout, ingest
 from flamewatch.operators.cleaning import TextCleaner, hash_terms
 from flamewatch.operators.concurrency import side_by_side
-from flamewatch.operators.features import Design, IdfWeights
+from flamewatch.operators.design import Design
+from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.sampling import with_split
 from flamewatch.operators.statistics import label_correlations
 from flamewatch.sources.comment_files import read_records

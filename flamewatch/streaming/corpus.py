@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators.cleaning import TextCleaner
-from flamewatch.operators.features import Design
+from flamewatch.operators.design import Design
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.ratings import RATING_TYPE, latest_ratings
 from flamewatch.operators.statistics import class_sizes
 from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import SCHEMAS
-from flamewatch.streaming.job import BatchLog, StreamJob
+from flamewatch.streaming.batch_log import BatchLog
+from flamewatch.streaming.job import StreamJob
 from flamewatch.streaming.lookup import CommentIds
 
 
@@ -23,22 +26,35 @@ class RatedCorpus(StreamJob):
     ``corpus`` has ``comment_id``, the labels and any content columns, which ``feed`` has as well. It is
     stored once and never rewritten. A batch stores only its changes, and reading applies them. As the
     latest rating wins at that point, one that arrives late cannot replace a newer one.
+
+    ``convert`` may change the content of the comments that are stored, for example from text to features.
     """
 
-    def __init__(self, folder: Folder, corpus: DataFrame, feed: DataFrame):
+    def __init__(
+        self,
+        folder: Folder,
+        corpus: DataFrame,
+        feed: DataFrame,
+        convert: Callable[[DataFrame], DataFrame] = lambda comments: comments,
+    ):
         super().__init__(folder)
-        self.content = [column for column in corpus.columns if column not in ("comment_id", *LABELS)]
-        self.base = (folder / "corpus").store(corpus)
-        self.feed = feed.select("comment_id", F.struct(*self.content).alias("content"))
+        self.feed, self.convert = feed.select(corpus.drop(*LABELS).columns), convert
+        self.base = (folder / "corpus").store(convert(corpus))
         self.updates = BatchLog(folder / "updates", f"comment_id bigint, rating {RATING_TYPE}")
-        self.inserts = BatchLog(folder / "inserts", self.feed.schema)
+        self.inserts = BatchLog(folder / "inserts", self.base.drop(*LABELS).schema)
         self.unknown = BatchLog(folder / "unknown_ratings", SCHEMAS["comment_ratings"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         rated = CommentIds.of(self.updates.at(batch_id).store(latest_ratings(batch)))
         outside = rated.without(rated.rows_in(self.base))
-        inserts = self.inserts.at(batch_id).store(outside.rows_in(self.feed).distinct())
+        inserts = self.inserts.at(batch_id).store(self.convert(outside.rows_in(self.feed).distinct()))
         self.unknown.at(batch_id).write(outside.without(inserts).rows_in(batch).distinct())
+        for log in (self.updates, self.inserts, self.unknown):
+            log.bundle(batch_id)
+
+    def last_batch_id(self) -> int:
+        """The newest batch that is merged in full. Its unknown ratings are the last thing it writes."""
+        return self.unknown.last_id()
 
     def unknown_ratings(self) -> DataFrame:
         """The ratings that were set aside, because neither the corpus nor the feed has their comment."""
@@ -46,16 +62,16 @@ class RatedCorpus(StreamJob):
 
     def result(self) -> DataFrame:
         """The merged corpus, with an ``action`` per comment: ``kept``, ``updated`` or ``inserted``."""
-        batches = range(self.unknown.last_id() + 1)
-        latest = self.updates.read(batches).groupBy("comment_id").agg(F.max("rating").alias("rating"))
-        inserts = self.inserts.read(batches).dropDuplicates(["comment_id"]).select("comment_id", "content.*")
+        batch_id = self.last_batch_id()
+        latest = self.updates.read_until(batch_id).groupBy("comment_id").agg(F.max("rating").alias("rating"))
+        inserts = self.inserts.read_until(batch_id).dropDuplicates(["comment_id"])
         comments = self.base.unionByName(inserts.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
         is_rated = F.isnotnull("rating")
         labels = (F.when(is_rated, F.col("rating")[label]).otherwise(F.col(label)).alias(label) for label in LABELS)
         action = F.when(F.col("is_new"), "inserted").when(is_rated, "updated").otherwise("kept")
         merged = comments.join(latest, "comment_id", "left")
-        return merged.select("comment_id", *self.content, *labels, action.alias("action"))
+        return merged.select(*inserts.columns, *labels, action.alias("action"))
 
 
 class ModelRefresher(StreamJob):
@@ -70,8 +86,8 @@ class ModelRefresher(StreamJob):
     ):
         super().__init__(folder)
         self.design = Design(column="counts")
-        counted = cleaner.with_counts(corpus).select("comment_id", "counts", *LABELS)
-        self.corpus = RatedCorpus(folder, counted, cleaner.with_counts(feed))
+        texts = corpus.select("comment_id", "comment_text", *LABELS)
+        self.corpus = RatedCorpus(folder, texts, feed, lambda rows: cleaner.with_counts(rows).drop("comment_text"))
         self.ratings_per_refresh = refresh_share * self.corpus.base.count()
         self.models = BatchLog(folder / "models", SCHEMAS["deployed_logistic"])
         self.sizes = BatchLog(folder / "training_sizes", "target string, n_train bigint")
@@ -89,7 +105,7 @@ class ModelRefresher(StreamJob):
 
     def publish(self) -> None:
         """Fit and publish models for the last merged batch, unless that has been done."""
-        batch_id = self.corpus.unknown.last_id()
+        batch_id = self.corpus.last_batch_id()
         if batch_id <= self.models.last_id():
             return
         merged = self.corpus.result().drop("comment_id", "action").persist()
@@ -102,5 +118,5 @@ class ModelRefresher(StreamJob):
 
     def result(self) -> DataFrame:
         """The newest models in the ``deployed_logistic`` layout, with ``n_train`` beside each."""
-        batch_id = [self.models.last_id()]
-        return self.models.read(batch_id).join(self.sizes.read(batch_id), "target")
+        newest = [self.models.last_id()]
+        return self.models.read(newest).join(self.sizes.read(newest), "target")

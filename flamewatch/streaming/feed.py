@@ -13,7 +13,8 @@ from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.verdicts import categorize
 from flamewatch.sources.storage import Folder
-from flamewatch.streaming.job import BatchLog, StreamJob
+from flamewatch.streaming.batch_log import BatchLog
+from flamewatch.streaming.job import StreamJob
 from flamewatch.streaming.lookup import CommentIds
 
 

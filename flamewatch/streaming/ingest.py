@@ -10,7 +10,8 @@ from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.ingest import quarantine
 from flamewatch.sources.comment_files import parse_lines
 from flamewatch.sources.storage import Folder
-from flamewatch.streaming.job import BatchLog, StreamJob
+from flamewatch.streaming.batch_log import BatchLog
+from flamewatch.streaming.job import StreamJob
 
 _RECORD_SCHEMA = f"file_name string, source_id string, clean_text string, {LABELS_SCHEMA}"
 

@@ -1,20 +1,16 @@
-"""What the streaming jobs share: starting a query, and output that a repeated batch cannot double."""
+"""What the streaming jobs share: how they start, resume and give their result."""
 
 from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from flamewatch.sources.storage import Folder
-from flamewatch.sources.tables import small_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTINGS_LOCK = threading.Lock()
@@ -57,43 +53,6 @@ class StreamJob(ABC):
         return self.result()
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """A table with one write-once folder per batch, ``batch=<id>``."""
-
-    folder: Folder
-    schema: str | StructType
-
-    def at(self, batch_id: int) -> Folder:
-        """The folder of one batch."""
-        return self.folder / f"batch={batch_id}"
-
-    def last_id(self) -> int:
-        """The newest complete batch; -1 if there is none."""
-        ids = [int(name.removeprefix("batch=")) for name in self.folder.names() if name.startswith("batch=")]
-        return next((batch_id for batch_id in sorted(ids, reverse=True) if self.at(batch_id).is_complete()), -1)
-
-    def read(self, batch_ids: Iterable[int]) -> DataFrame:
-        """The rows of some batches. Negative ids stand for the time before the first, which has none."""
-        paths = [self.at(batch_id).path for batch_id in batch_ids if batch_id >= 0]
-        spark = self.folder.spark
-        return spark.read.schema(self.schema).parquet(*paths) if paths else small_table(spark, [], self.schema)
-
-    def read_all(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self.read(range(self.last_id() + 1))
-
-    def read_last(self) -> DataFrame:
-        """The rows of the newest complete batch."""
-        return self.read([self.last_id()])
-
-    def accumulate(self, batch_id: int, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store running totals: those of the batch before, plus ``changes``."""
-        both = changes.unionByName(self.read([batch_id - 1]))
-        sums = (F.sum(column).alias(column) for column in changes.columns if column not in keys)
-        self.at(batch_id).write(both.groupBy(*keys).agg(*sums).coalesce(1))
-
-
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, for as long as it takes a query to copy them."""

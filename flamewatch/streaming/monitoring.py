@@ -11,7 +11,8 @@ from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.ratings import RATING_TYPE, rating
 from flamewatch.sources.storage import Folder
-from flamewatch.streaming.job import BatchLog, StreamJob
+from flamewatch.streaming.batch_log import BatchLog
+from flamewatch.streaming.job import StreamJob
 from flamewatch.streaming.lookup import CommentIds
 
 
@@ -39,7 +40,7 @@ class ConfusionMonitor(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         latest = (F.max(column).alias(column) for column in ("predictions", "rating"))
         arrived = self.arrivals.at(batch_id).store(batch.groupBy("comment_id").agg(*latest))
-        earlier = CommentIds.of(arrived).rows_in(self.arrivals.read(range(batch_id)))
+        earlier = CommentIds.of(arrived).rows_in(self.arrivals.read_until(batch_id - 1))
         history = earlier.withColumn("is_old", F.lit(True)).unionByName(arrived.withColumn("is_old", F.lit(False)))
 
         def state(among: Column, n: int) -> dict:
@@ -52,6 +53,7 @@ class ConfusionMonitor(StreamJob):
         )
         changes = moves.select(cells, "n").where(is_rated("label") & F.isnotnull("prediction"))
         self.cells.accumulate(batch_id, changes, ["target", "label", "prediction"])
+        self.arrivals.bundle(batch_id)
 
     def result(self) -> DataFrame:
         return self.cells.read_last().where(F.col("n") > 0)

@@ -7,7 +7,8 @@ from pyspark.ml.linalg import Vectors
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.functions.vectors import as_csv, as_pairs, margins, select_features
-from flamewatch.operators.features import Design, IdfWeights
+from flamewatch.operators.design import Design
+from flamewatch.operators.features import IdfWeights
 from flamewatch.plans.inputs import Inputs
 
 VECTORS = [

@@ -7,7 +7,7 @@ from pyspark.ml.linalg import Vectors
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators.co_labels import predict_from_other_labels
-from flamewatch.operators.features import Design
+from flamewatch.operators.design import Design
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.trees import TreeModels
 from flamewatch.operators.tuning import cross_validate, fit_sparse_logistic
@@ -88,6 +88,19 @@ def test_tree_is_that_of_mllib_when_every_threshold_fits_its_bins(rows):
         assert row.verdicts[0].score == pytest.approx(row.probability[1])
 
 
+def test_one_binary_feature_by_hand(spark):
+    x, y = np.zeros((8, WIDTH)), np.zeros((8, 6), int)
+    x[4:, 0], y[:, 5] = 1, [0, 0, 0, 1, 0, 1, 1, 1]
+    rows, design = as_rows(spark, x, y), Design(("toxic",), num_features=WIDTH)
+    model = LogisticModels.fit(rows, design).models["toxic"]
+    assert (model.intercept, model.weights[0]) == pytest.approx((-np.log(3), 2 * np.log(3)), abs=1e-4)
+    assert [tuple(row)[1:] for row in TreeModels.fit(rows, design).to_table(spark).collect()] == [
+        (1, 0, 0.5, 4, 4, 0),
+        (2, None, None, 3, 1, 0),
+        (3, None, None, 1, 3, 1),
+    ]
+
+
 @pytest.mark.parametrize("family", [LogisticModels, TreeModels])
 def test_targets_with_one_class_or_none(spark, family):
     y = Y[:40].copy()

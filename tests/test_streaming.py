@@ -11,6 +11,7 @@ from flamewatch.plans import streams, streams_sql
 from flamewatch.plans.inputs import Inputs
 from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import SCHEMAS
+from flamewatch.streaming import batch_log
 from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
 from flamewatch.streaming.feed import HourlyFlags
 from flamewatch.streaming.lookup import CommentIds
@@ -64,7 +65,9 @@ def test_restarts_lose_and_double_nothing(spark, odd_dir, folder, monkeypatch):
     side_by_side(spark, run_through_stops, EXACT_JOBS)
 
 
-def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs, folder, tmp_path):
+def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "BATCHES_PER_BUNDLE", 2)
+
     def deliver(table, part):
         rows = random.Random(4).sample(tables.ODD[table], len(tables.ODD[table]))
         tables.write_file(tmp_path / table / f"{part}.parquet", table, rows[part::3])
@@ -83,6 +86,7 @@ def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs,
     expected = brute_force.query(odd_dir, streams_sql.MERGE_NEW_RATINGS).drop_columns("label_total")
     brute_force.assert_same_rows(merged.toArrow(), expected)
     assert [row.rating_id for row in corpus.unknown_ratings().collect()] == [13]
+    assert (folder / "monitor" / "arrivals_bundles").names() == ["bundle=0"]
 
 
 @pytest.mark.parametrize(("refresh_share", "published"), [(0.0, [0, 1, 2]), (1.0, [2])])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Row
 
 from flamewatch.functions.labels import LABELS
-from flamewatch.plans import common_sql, deployment, features_sql, files, streams, streams_sql, training
+from flamewatch.plans import common_sql, features_sql, files, streams, streams_sql, training
 from flamewatch.plans.catalog import JOBS
 from flamewatch.plans.inputs import Inputs
 from tests import brute_force
@@ -182,10 +182,9 @@ def test_tuning_folds_follow_the_draw(spark, odd_dir, corpus):
     assert sum(row.is_best for row in report) == 3
 
 
-def test_new_comments_are_scored_by_the_saved_classifier_alone(spark, odd_dir, empty_dir, corpus, folder):
+def test_new_comments_are_scored_by_the_saved_classifier(spark, odd_dir, corpus, folder):
     predictions = training.categorize_new_comments(spark, odd_dir, folder.path).toPandas()
     entries = brute_force.query(odd_dir, f"SELECT comment_id AS id, * FROM ({features_sql.TFIDF_NEW_COMMENTS})")
-    deployment.train_classifier(spark, empty_dir, (folder / "classifier").path)
     for model in (folder / "classifier" / "models").read().collect():
         scored = predictions[predictions.target == model.target]
         assert len(scored) == scored.comment_id.nunique() == 15

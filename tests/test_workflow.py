@@ -7,11 +7,13 @@ import pytest
 
 from flamewatch.cli import main
 from flamewatch.functions.labels import LABELS
+from flamewatch.operators.classifier import CommentClassifier
 from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.trees import TreeModels
 from flamewatch.plans import workflow
 from flamewatch.plans.catalog import JOBS
+from tests import tables
 
 N_RECORDS = 300
 
@@ -80,11 +82,22 @@ def test_watch_files_command_adds_each_file_once(spark, files, folder, odd_dir,
     assert records.where("file_name = 'more.csv'").first().clean_text == "goose"
 
 
-def test_train_and_score_commands(folder, odd_dir):
-    main(["train", odd_dir, (folder / "model").path])
-    main(["score", odd_dir, (folder / "model").path, (folder / "out").path])
+def test_scoring_needs_only_the_saved_classifier_and_the_feed(folder, odd_dir, empty_dir, tmp_path):
+    model_dir, feed_dir = (folder / "model").path, tmp_path / "feed"
+    main(["train", odd_dir, model_dir])
+    score = ["score", str(feed_dir), model_dir, (folder / "out").path]
+    tables.write(feed_dir, {"comment_feed": tables.ODD["comment_feed"]})
+    main(score)
     assert (folder / "out" / "predictions").read().count() == 15 * 6
 
+    tables.write(feed_dir, {"comment_feed": []})
+    with pytest.raises(ValueError, match="another 'feed'"):
+        main(score)
+    with pytest.raises(ValueError, match="another 'corpus'"):
+        main(["train", empty_dir, model_dir])
+    with pytest.raises(FileExistsError):
+        CommentClassifier.load(folder / "model").save(folder / "model")
+
 
 @pytest.mark.parametrize("job", ["label_total", "clean_comments"])
 def test_run_command(folder, odd_dir, capsys, job):
