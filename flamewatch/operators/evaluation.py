@@ -20,6 +20,8 @@ from flamewatch.operators.sampling import TEST, TRAIN, on_side
 OUTCOMES = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
 
 _BANDS_PER_OCTAVE = 4096
+# One task merges all of a group's quantile sketches, so their number must not grow with the data.
+_MAX_SKETCHES = 10_000
 
 
 def with_groups(predictions: DataFrame, **values: Iterable) -> DataFrame:
@@ -118,7 +120,8 @@ def approx_area_under_roc(
         for value in (0, 1)
     )
     stand_ins = (
-        predictions.groupBy(*keys)
+        predictions.coalesce(_MAX_SKETCHES)
+        .groupBy(*keys)
         .agg(sizes.alias("sizes"), classes)
         .withColumn("score", F.explode_outer("quantiles"))
         .withColumns({"label": F.when(F.isnotnull("score"), label), "prediction": F.lit(None)})
@@ -131,9 +134,8 @@ def approx_cutoffs(
 ) -> DataFrame:
     """For each ``review_pct``, the value that about that share of the rows exceeds, to 0.02% in rank."""
     ranks = [1 - pct / 100 for pct in review_pcts]
-    sketches = predictions.groupBy(*keys).agg(
-        F.count(rank_by).alias("n"), F.percentile_approx(rank_by, ranks, accuracy=5000).alias("cutoffs")
-    )
+    cutoffs = F.percentile_approx(rank_by, ranks, accuracy=5000).alias("cutoffs")
+    sketches = predictions.coalesce(_MAX_SKETCHES).groupBy(*keys).agg(F.count(rank_by).alias("n"), cutoffs)
     return sketches.select("*", F.posexplode(F.lit(list(review_pcts))).alias("position", "review_pct")).select(
         *keys, "review_pct", "n", F.get("cutoffs", "position").alias("cutoff")
     )

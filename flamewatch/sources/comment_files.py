@@ -52,7 +52,8 @@ def scan_lines(folder: Folder) -> DataFrame:
 
 def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
     """The stream of ``scan_lines``, which picks up each file once as it lands."""
-    reader = folder.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that is moved in with a modification time over a week old.
+    reader = folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return _with_file_name(reader.schema(_schema(folder, [_RAW_LINE])).text(folder.path))
 
 

@@ -38,13 +38,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep looking for more at an interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
-        # State grows with the comments seen, so it belongs on disk and not on the executors' heap.
-        defaults = {
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-            "spark.sql.shuffle.partitions": str(self.folder.spark.sparkContext.defaultParallelism),
-        }
-        with _unless_set(stream.sparkSession, defaults):
+        with _unless_set(stream.sparkSession, _default_settings(stream.sparkSession)):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -53,6 +47,18 @@ class StreamJob(ABC):
         return self.result()
 
 
+def _default_settings(spark: SparkSession) -> dict[str, str]:
+    # State grows with the comments seen, so it belongs on disk and not on the executors' heap.
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    # Each shuffle partition has a state store of its own, and 200 of them are too many for one machine.
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks, for as long as it takes a query to copy them."""

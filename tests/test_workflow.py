@@ -1,6 +1,7 @@
 """From a plain folder of files to classifiers, in Python and on the command line. The records are made up."""
 
 import hashlib
+import os
 import random
 
 import pytest
@@ -72,10 +73,11 @@ def test_classify_files_command_uses_the_text_alone(files, folder):
     assert max(accuracy["logistic", "insult"], accuracy["tree", "insult"]) < 0.75
 
 
-def test_watch_files_command_adds_each_file_once(spark, files, folder, odd_dir, tmp_path):
+def test_watch_files_command_adds_each_file_once_however_old(spark, files, folder, odd_dir, tmp_path):
     command = ["watch-files", files.path, (folder / "out").path, "--word-lists", odd_dir]
     main(command)
     (tmp_path / "in" / "more.csv").write_text("the geese,c,0,0,0,train,0,0,0,0")
+    os.utime(tmp_path / "in" / "more.csv", (1e9, 1e9))
     main(command)
     records = spark.read.parquet((folder / "out" / "records").path)
     assert records.count() == N_RECORDS + 1
