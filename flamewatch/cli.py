@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,8 @@ from flamewatch.streaming.ingest import FileIngest
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run one command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("flamewatch").setLevel(logging.INFO)
     args.command(args)
 
 

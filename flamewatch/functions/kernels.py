@@ -1,4 +1,4 @@
-"""Inner loops that run on Arrow batches inside Spark tasks: cleaning texts and applying models.
+"""Inner loops that run on Arrow batches inside Spark tasks: cleaning texts, and reading sparse vectors.
 
 Spark has no constant-time dictionary lookup inside an array, so lemmas alone would cost a shuffle of
 every token. A batch is instead reduced to its distinct words, each of which is cleaned and hashed once.

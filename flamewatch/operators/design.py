@@ -39,6 +39,11 @@ class Design:
         """The number of features that each model sees."""
         return self.num_features + (len(LABELS) - 1 if self.co_labels else 0)
 
+    @property
+    def label_columns(self) -> tuple[str, ...]:
+        """The label columns that the models read."""
+        return LABELS if self.co_labels else self.targets
+
     def label(self, target: str) -> Column:
         """The target's label, or null on rows that its model can neither learn from nor be tested on."""
         return F.when(fully_rated(LABELS if self.co_labels else [target]), F.col(target))

@@ -17,6 +17,7 @@ from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.design import Design
 from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
+from flamewatch.sources.storage import cached
 from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
 
 INTERCEPT = -1
@@ -51,22 +52,24 @@ class LogisticModels:
 
     @classmethod
     def fit(cls, rows: DataFrame, design: Design = Design(), **params) -> LogisticModels:
-        """Fit each target on the rows where it is rated. ``rows`` is read more than once.
+        """Fit each target on the rows where it is rated, all at once and from one cached copy of ``rows``.
 
         ``params`` go to MLlib's ``LogisticRegression``, which by default has no penalty.
         """
-        spark, sizes = rows.sparkSession, design.class_sizes(rows)
-        packed = rows.coalesce(_tasks_per_fit(spark, max(map(sum, sizes.values())), len(sizes)))
-
-        def fit_target(target: str) -> LogisticModel:
-            negatives, positives = sizes[target]
-            if not (negatives and positives):
-                return LogisticModel.always(int(positives > 0), design.width)
-            examples = replace(design, targets=(target,)).labelled_sets(packed)
-            fitted = LogisticRegression(family="binomial", **params).fit(examples)
-            return LogisticModel(fitted.intercept, fitted.coefficients.toArray())
-
-        return cls(design, side_by_side(spark, fit_target, design.targets))
+        spark = rows.sparkSession
+        with cached(rows.select(*design.label_columns, design.column)) as shared:
+            sizes = design.class_sizes(shared)
+            packed = shared.coalesce(_tasks_per_fit(spark, max(map(sum, sizes.values())), len(sizes)))
+
+            def fit_target(target: str) -> LogisticModel:
+                negatives, positives = sizes[target]
+                if not (negatives and positives):
+                    return LogisticModel.always(int(positives > 0), design.width)
+                examples = replace(design, targets=(target,)).labelled_sets(packed)
+                fitted = LogisticRegression(family="binomial", **params).fit(examples)
+                return LogisticModel(fitted.intercept, fitted.coefficients.toArray())
+
+            return cls(design, side_by_side(spark, fit_target, design.targets))
 
     @classmethod
     def from_table(cls, table: DataFrame, design: Design = Design()) -> LogisticModels:

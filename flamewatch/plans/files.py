@@ -77,12 +77,12 @@ def export_comment_files(spark: SparkSession, data_dir: str, output: str | None
     """Write the fully rated comments as raw files, with a report of how many were left out."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("export_comment_files", output)
-    (folder / "files").write(comment_files.format_lines(inputs.texts()).select("raw_line"), "text")
+    lines = comment_files.format_lines(inputs.texts())
+    (folder / "files").write(lines.select("raw_line"), "text")
     exported = F.count_if(fully_rated())
     report = inputs.table().agg(exported.alias("n_exported"), (F.count("*") - exported).alias("n_unrated"))
     (folder / "report").write(report)
-    source_id = F.split("raw_line", ",")[comment_files.RECORD_FIELDS.index("source_id")]
-    return comment_files.scan_lines(folder / "files").select(source_id.cast("bigint").alias("comment_id"), "raw_line")
+    return lines
 
 
 def files_to_label_correlations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,9 +7,11 @@ lost executor costs a re-read and not a recomputation. Nothing in a caller's fol
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ Rows = DataFrame | Callable[[], DataFrame]
 COMPLETE_MARKER = "_SUCCESS"
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_log = logging.getLogger(__name__)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach, which the cluster names in ``spark.checkpoint.dir``."""
@@ -92,9 +96,11 @@ class Folder:
     def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` here, unless an earlier run did. What a failed write left is set aside."""
         if self.is_complete():
+            _log.info("keeping %s from an earlier run", self.path)
             return
         if self.exists():
             self._set_aside()
+        _log.info("writing %s", self.path)
         rows.write.format(file_format).options(**_ALWAYS_MARK).partitionBy(*partition_by).save(self.path)
 
     def claim(self, **settings: object) -> Folder:
@@ -116,6 +122,7 @@ class Folder:
     def _set_aside(self) -> None:
         file_system, path = _locate(self)
         name = f"_unfinished-{uuid.uuid4().hex}"
+        _log.warning("setting aside the unfinished table %s as %s", self.path, name)
         if not file_system.rename(path, self.spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), name)):
             raise OSError(f"cannot set aside the unfinished table at {self.path}")
 
@@ -132,6 +139,15 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return stored
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _locate(folder: Folder):
     """The Hadoop ``FileSystem`` and ``Path`` of a folder."""
     path = folder.spark._jvm.org.apache.hadoop.fs.Path(folder.path)

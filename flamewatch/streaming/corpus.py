@@ -108,13 +108,9 @@ class ModelRefresher(StreamJob):
         batch_id = self.corpus.last_batch_id()
         if batch_id <= self.models.last_id():
             return
-        merged = self.corpus.result().drop("comment_id", "action").persist()
-        try:
-            n_train = (F.col("positives") + F.col("negatives")).alias("n_train")
-            self.sizes.at(batch_id).write(class_sizes(merged).select("target", n_train))
-            self.models.at(batch_id).write(LogisticModels.fit(merged, self.design).to_table(self.folder.spark))
-        finally:
-            merged.unpersist()
+        merged = self.corpus.result()
+        self.sizes.at(batch_id).write(class_sizes(merged).selectExpr("target", "positives + negatives AS n_train"))
+        self.models.at(batch_id).write(LogisticModels.fit(merged, self.design).to_table(self.folder.spark))
 
     def result(self) -> DataFrame:
         """The newest models in the ``deployed_logistic`` layout, with ``n_train`` beside each."""

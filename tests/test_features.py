@@ -1,10 +1,14 @@
 """IDF weights, labelled sets and the text forms of vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.ml.feature import IDF
 from pyspark.ml.linalg import Vectors
 
+from flamewatch.functions import kernels
 from flamewatch.functions.labels import LABELS
 from flamewatch.functions.vectors import as_csv, as_pairs, margins, select_features
 from flamewatch.operators.design import Design
@@ -42,6 +46,15 @@ def test_text_forms_of_sparse_and_dense_vectors(vectors):
     ]
 
 
+@given(st.lists(st.lists(st.sampled_from([0.0, 0.0, 0.25, 10.0]), min_size=5, max_size=5)), st.integers(0, 2))
+def test_text_forms_of_any_slice_of_a_batch(rows, start):
+    stored = [{"indices": np.flatnonzero(row), "values": [value for value in row if value]} for row in rows]
+    batch = pa.array(stored, pa.struct({"indices": pa.list_(pa.int64()), "values": pa.list_(pa.float64())}))[start:]
+    csv = [",".join(f"{value:.6f}" if value else "0" for value in row) for row in rows[start:]]
+    pairs = [" ".join(f"{index}:{value:.6f}" for index, value in enumerate(row) if value) for row in rows[start:]]
+    assert (kernels.as_csv(batch, 5).to_pylist(), kernels.as_pairs(batch).to_pylist()) == (csv, pairs)
+
+
 def test_margins_and_selections_of_sparse_and_dense_vectors(vectors):
     weights, intercepts, kept = np.arange(8.0).reshape(2, 4), np.array([1.0, -np.inf]), np.array([1, 3])
     results = vectors.select("v", margins("v", weights, intercepts), select_features("v", kept))
