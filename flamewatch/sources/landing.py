@@ -18,11 +18,13 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def land_files(lines: DataFrame, folder: Folder, quoted: bool = False, lines_per_part: int | None = None) -> Folder:
     """Write the archived lines as text files. With ``quoted``, no part ends inside a quoted text.
 
-    By default a part holds half of one core's share of all lines, and about one storage block at most.
+    By default a part is about as long as the average file. Spark packs the largest files into the same
+    task, so longer parts would bring a long file back together when it is read.
     """
     if lines_per_part is None:
-        share = lines.count() // (2 * folder.spark.sparkContext.defaultParallelism)
-        lines_per_part = min(max(share, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
+        n_lines, n_files = lines.agg(F.count("*"), F.count_distinct("file_name")).first()
+        average = n_lines // max(n_files, folder.spark.sparkContext.defaultParallelism)
+        lines_per_part = min(max(average, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
     parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
     if quoted:
         parts = _keep_records_together(parts)

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators import ingest
@@ -30,6 +31,19 @@ def test_a_long_file_lands_in_ordered_parts(spark, folder, tmp_path):
     assert "".join(part.read_text() for part in parts) == content + "\n"
 
 
+def test_no_task_reads_most_of_a_file_that_holds_half_of_all_lines(spark, folder):
+    lines = spark.range(96_000).selectExpr(
+        "if(id < 48000, 'hot', string(id DIV 1000)) AS file_name",
+        "1 + if(id < 48000, id, id % 1000) AS line_no",
+        "'line' AS raw_line",
+    )
+    landed = scan_lines(land_files(lines, folder / "files"))
+    tasks = landed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("file_name") == "hot")).collect()
+    hot_lines = [n for _, n in tasks]
+    assert sum(hot_lines) == 48_000
+    assert max(hot_lines) <= 2 * 96_000 / len(tasks)
+
+
 def test_byte_order_marks_in_lines_survive_any_cut(spark, folder):
     lines = ["\N{ZERO WIDTH NO-BREAK SPACE}" + letter for letter in "abc"]
     landed = land_files(archive(spark, {"marked": "\n".join(lines)}), folder / "files", lines_per_part=2)
