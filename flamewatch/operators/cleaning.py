@@ -59,6 +59,10 @@ class TextCleaner:
         (folder / "stop_words").write(self.stop_words)
         (folder / "lexicon").write(self.lexicon)
 
+    def source_files(self) -> list[str]:
+        """The files that the word lists come from, by which a rerun can tell that it was given other lists."""
+        return sorted(self.stop_words.inputFiles() + self.lexicon.inputFiles())
+
     def with_terms(self, rows: DataFrame, column: str = "comment_text") -> DataFrame:
         """Add ``terms``, the tokens that are left of ``column`` after all stages."""
         lists = self._broadcast_lists
@@ -130,6 +134,8 @@ def _replace_by_join(rows: DataFrame, column: str, output: str, replacements: Da
     The join is salted, as a few words make up much of any text. A row's other columns travel with its
     first token only. The rows are stored once they are numbered, so a retry sees the same numbers.
     """
+    if rows.isStreaming:
+        raise ValueError("the word lists are too large to broadcast; clean this stream batch by batch")
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     position = F.coalesce("_position", F.lit(0))
     tokens = numbered.select("*", F.posexplode_outer(column).alias("_position", "_token")).select(

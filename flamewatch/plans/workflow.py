@@ -43,6 +43,7 @@ def ingest_files(files: Folder, output: Folder, quoted: bool = False) -> DataFra
 
 def featurize_files(files: Folder, output: Folder, cleaner: TextCleaner, quoted: bool = False) -> DataFrame:
     """Store and return one TF-IDF vector per valid record. Labels stay in the row, so nothing is joined."""
+    output.claim(word_lists=cleaner.source_files())
     records = spread(read_valid_records(files, output, quoted), files)
     counted = hash_terms(cleaner.with_terms(records))
     columns = ["file_name", "source_id", text.join_tokens("terms").alias("clean_text"), *LABELS, "counts"]

@@ -13,10 +13,10 @@ from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import SCHEMAS
 from flamewatch.streaming import batch_log
 from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
-from flamewatch.streaming.feed import HourlyFlags
+from flamewatch.streaming.feed import CommentTagger, HourlyFlags
 from flamewatch.streaming.lookup import CommentIds
 from flamewatch.streaming.monitoring import ConfusionMonitor
-from flamewatch.streaming.replay import replay
+from flamewatch.streaming.replay import files_per_batch, replay
 from tests import brute_force, tables
 
 EXACT_JOBS = [
@@ -89,6 +89,23 @@ def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs,
     assert (folder / "monitor" / "arrivals_bundles").names() == ["bundle=0"]
 
 
+def test_a_running_job_tags_a_redelivered_comment_once(spark, odd_dir, inputs, folder, tmp_path):
+    arrivals = tmp_path / "feed"
+    arrivals.mkdir()
+    tagger = CommentTagger(folder / "tags", inputs.cleaner, inputs.deployed_logistic)
+    query = tagger.start(spark.readStream.schema(SCHEMAS["comment_feed"]).parquet(str(arrivals)), every="1 second")
+    try:
+        for number, rows in enumerate([tables.ODD["comment_feed"][:5] * 1000, tables.ODD["comment_feed"]]):
+            tables.write_file(tmp_path / "next.parquet", "comment_feed", rows)
+            (tmp_path / "next.parquet").rename(arrivals / f"{number}.parquet")
+            query.processAllAvailable()
+            assert tagger.result().count() == len(set(rows))
+    finally:
+        query.stop()
+    expected = brute_force.query(odd_dir, streams_sql.STREAM_CATEGORIZE_COMMENTS)
+    brute_force.assert_same_rows(tagger.result().toArrow(), expected)
+
+
 @pytest.mark.parametrize(("refresh_share", "published"), [(0.0, [0, 1, 2]), (1.0, [2])])
 def test_models_are_published_whole_as_enough_ratings_arrive(inputs, folder, refresh_share, published):
     refresher = ModelRefresher(folder, inputs.cleaner, inputs.table(), inputs.table("comment_feed"), refresh_share)
@@ -110,3 +127,8 @@ def test_a_job_leaves_the_session_as_it_found_it(spark, odd_dir):
 def test_lookup_with_and_without_a_broadcast(spark, max_broadcast_ids):
     batch = CommentIds.of(spark.range(3, 30, 10).toDF("comment_id"), max_broadcast_ids)
     assert sorted(row.comment_id for row in batch.rows_in(spark.range(20).toDF("comment_id")).collect()) == [3, 13]
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3, 4, 7, 30, 31])
+def test_a_replay_has_three_or_four_batches_given_enough_files(n_files):
+    assert min(n_files, 3) <= len(range(0, n_files, files_per_batch(n_files))) <= 4

@@ -14,6 +14,7 @@ from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.trees import TreeModels
 from flamewatch.plans import workflow
 from flamewatch.plans.catalog import JOBS
+from flamewatch.plans.inputs import Inputs
 from tests import tables
 
 N_RECORDS = 300
@@ -66,6 +67,12 @@ def test_results_of_other_files_are_not_resumed(files, folder, tmp_path):
         workflow.ingest_files(files, folder / "out")
 
 
+def test_features_from_other_word_lists_are_not_resumed(spark, files, folder, odd_dir):
+    workflow.featurize_files(files, folder / "out", TextCleaner.english(spark))
+    with pytest.raises(ValueError, match="another 'word_lists'"):
+        workflow.featurize_files(files, folder / "out", Inputs(spark, odd_dir).cleaner)
+
+
 def test_classify_files_command_uses_the_text_alone(files, folder):
     main(["classify-files", files.path, (folder / "out").path])
     accuracy = {row[:2]: row.accuracy for row in (folder / "out" / "report").read().collect()}
