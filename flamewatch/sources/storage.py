@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +25,7 @@ COMPLETE_MARKER = "_SUCCESS"
 _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _log = logging.getLogger(__name__)
+_scratch_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -130,15 +132,23 @@ class Folder:
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a job that reads them several times.
 
-    The table is scratch: its folder is made here, and is removed when the application ends.
+    The table is scratch: its folder is made here, and is removed by ``release`` or when the application ends.
     """
     folder = Folder.fresh(rows.sparkSession, name)
     stored = folder.store(rows)
     file_system, path = _locate(folder)
     file_system.deleteOnExit(path)
+    _scratch_folders[stored] = folder
     return stored
 
 
+def release(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing will read it again."""
+    file_system, path = _locate(_scratch_folders.pop(table))
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""
