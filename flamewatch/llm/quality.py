@@ -22,24 +22,27 @@ from flamewatch.sources.storage import materialize, release
 from flamewatch.sources.tables import small_table
 
 _LEVEL = 3
-_FOLDS = 4
 # A dictionary takes at most this share of the smaller class's text, and so holds only what is typical.
-_DICTIONARY_SHARE = 1 / 8
+_DICTIONARY_SHARE = 1 / 16
 _MIN_DICTIONARY_BYTES = 1024
+# Dictionaries are made of many short segments, so that every kind of text in a class gets its share.
+_SEGMENT_BYTES, _MATCH_BYTES = 50, 6
 # Added to both sides of a compression ratio, so that a very short text looks like ordinary prose.
 _PRIOR_COMPRESSED, _PRIOR_PLAIN = 20, 60
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The dictionaries of bad and of good text, and the curve from compressed sizes to a probability."""
+    """Pairs of a bad and a good dictionary, each with its curve from sizes to a probability. Scores are averaged."""
 
-    dictionaries: tuple[bytes, bytes]
-    calibration: Calibration
+    dictionaries: list[tuple[bytes, bytes]]
+    calibrations: list[Calibration]
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        measures = _measures(texts.cast(pa.large_binary()).to_pylist(), self.dictionaries)
-        return [measures[:, 0], self.calibration(measures)]
+        plain = texts.cast(pa.large_binary()).to_pylist()
+        measures = np.array([_measures(plain, pair) for pair in self.dictionaries])
+        scores = [calibration(own) for calibration, own in zip(self.calibrations, measures)]
+        return [measures[:, :, 0].mean(axis=0), np.mean(scores, axis=0)]
 
 
 def fit_quality(
@@ -53,16 +56,18 @@ def fit_quality(
     """Learn from a sample of the ``(doc_id, text)`` that ``labels`` marks 0 or 1; see ``binary_labels``.
 
     The sample has at most ``sample_rows`` distinct whole texts and ``sample_bytes`` of each class, chosen by
-    a hash. The curve is fitted to sizes from dictionaries that never saw the text in question. Unless both
+    a hash. Each half of it gives a pair of dictionaries, whose curve is fitted on the other half. Unless both
     labels occur, all texts get the same score.
     """
     sample = _sample(docs, binary_labels(labels, label), sample_rows, sample_bytes)
     texts, classes, hashes, weights = (sample[name].to_numpy() for name in ("text", "label", "hash", "weight"))
-    measures = np.empty((len(texts), 2))
-    for fold in range(_FOLDS):
-        held = hashes % _FOLDS == fold
-        measures[held] = _measures(texts[held], _dictionaries(texts[~held], classes[~held], dictionary_bytes))
-    return QualityModel(_dictionaries(texts, classes, dictionary_bytes), fit_calibration(measures, classes, weights))
+    model = QualityModel([], [])
+    for half in np.unique(hashes % 2) if len(hashes) else [0]:
+        held = hashes % 2 == half
+        pair = _dictionaries(texts[~held], classes[~held], dictionary_bytes)
+        model.dictionaries.append(pair)
+        model.calibrations.append(fit_calibration(_measures(texts[held], pair), classes[held], weights[held]))
+    return model
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -106,7 +111,7 @@ def _dictionaries(texts: np.ndarray, classes: np.ndarray, max_bytes: int) -> tup
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, texts, k=200, d=8, level=_LEVEL).as_bytes()
+        return zstandard.train_dictionary(size, texts, k=_SEGMENT_BYTES, d=_MATCH_BYTES, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # There is too little to train on, and the texts themselves serve as the dictionary.
         return b"\n".join(texts)[:size]
