@@ -14,6 +14,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT_CLASS = re.compile(r"(?<![a-z])(ads?|adsbygoogle|advert[a-z]*|sponsored)(?![a-z])", re.IGNORECASE)
 _OVERLONG_NUMBER = re.compile(r"&#\d{100,};?")
 
 # Elements whose content is not markup and is not shown, with the end tag that closes each.
@@ -50,7 +51,7 @@ class Element:
         self.depth = parent.depth + 1 if parent else 0
         self.box = index if tag in _BLOCKS or parent is None else parent.box
         self.link = parent is not None and (parent.link or (tag == "a" and "href" in attributes))
-        self.hidden = parent is not None and (parent.hidden or tag in _UNSEEN or _is_hidden(attributes))
+        self.hidden = parent is not None and (parent.hidden or _is_hidden(tag, attributes))
 
 
 class Block:
@@ -89,7 +90,7 @@ class Page:
         if self._top.hidden:
             return
         if "&" in text:
-            text = html.unescape(_OVERLONG_NUMBER.sub("�", text))
+            text = html.unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text))
         self._parts.append(text)
         self._after_break = self._after_break and text.isspace()
         if self._top.link:
@@ -101,9 +102,12 @@ class Page:
             while (box := self.elements[self._top.box]).tag == "p" or box.tag in _CLOSES.get(tag, ()):
                 self._close(box.tag)
         elif tag == "br":
-            self._end_block() if self._after_break else self._add_text(" ")
+            self._add_text(" ")
+            if self._after_break:
+                self._end_block()
             self._after_break = True
-        if tag in _VOID or (source.endswith(("'/", '"/', " /")) or source == "/") and tag not in _BLOCKS:
+        self_closing = source == "/" or source.endswith(("'/", '"/', " /"))
+        if tag in _VOID or (self_closing and tag not in _BLOCKS):
             return
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)} if source else {}
         self._top = Element(tag, attributes, self._top, len(self.elements))
@@ -138,5 +142,9 @@ class Page:
             self._parts, self._link_length = [], 0
 
 
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE_STYLE.search(attributes["style"])))
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element's text is unseen, or is an advert within a line, which no label of a block could remove."""
+    if tag in _UNSEEN or not attributes:
+        return tag in _UNSEEN
+    advert = tag not in _BLOCKS and _ADVERT_CLASS.search(attributes.get("class", ""))
+    return bool(advert or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")))

@@ -56,8 +56,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 <<
 
 def _cut_repeats(texts: DataFrame, window: int, block_bytes: int, whole_characters: bool) -> DataFrame:
     """``(rest, n_bytes, spans, kept)`` for each row of ``(doc_id, data, rest)``."""
-    if window < 1:
-        raise ValueError("min_bytes must be at least 1")
+    if window < 2:
+        raise ValueError("min_bytes must be at least 2")
     spark = texts.sparkSession
     size = texts.agg(F.sum(F.coalesce(F.octet_length("data"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0] or 1
     n_blocks = max(math.ceil(size / block_bytes), min(spark.sparkContext.defaultParallelism, size // _MIN_BLOCK_BYTES))
