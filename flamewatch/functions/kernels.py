@@ -90,6 +90,11 @@ def find_leaves(vectors: pa.StructArray, nodes: np.ndarray, roots: list[int]) ->
     return _one_list_per_row(np.column_stack(leaves))
 
 
+def margins_and_leaves(vectors: pa.StructArray, linear: tuple, trees: tuple) -> pa.StructArray:
+    """``margins`` and ``find_leaves`` of the same vectors, given the settings of each."""
+    return pa.StructArray.from_arrays([margins(vectors, *linear), find_leaves(vectors, *trees)], ["margins", "leaves"])
+
+
 def as_csv(vectors: pa.StructArray, width: int) -> pa.Array:
     """Each vector's values joined by commas. Runs of zeros are repeated, and not visited one by one."""
     rows, features, values = _formatted_entries(vectors)

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 from flamewatch.functions import kernels
 from flamewatch.functions.columns import ColumnOrName, in_batches
@@ -54,6 +54,12 @@ def find_leaves(vector: ColumnOrName, nodes: np.ndarray, roots: list[int]) -> Co
     return in_batches(kernels.find_leaves, ArrayType(IntegerType()), vector, nodes, roots)
 
 
+def margins_and_leaves(vector: ColumnOrName, linear: tuple, trees: tuple) -> Column:
+    """A struct of ``margins`` and ``leaves``. A vector that Python makes for this alone never leaves Python."""
+    both = StructType().add("margins", ArrayType(DoubleType())).add("leaves", ArrayType(IntegerType()))
+    return in_batches(kernels.margins_and_leaves, both, vector, linear, trees)
+
+
 def as_csv(vector: ColumnOrName, width: int) -> Column:
     """All ``width`` values joined by commas: ``0``, or the value with exactly six decimals."""
     return in_batches(kernels.as_csv, StringType(), vector, width)

@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators.cleaning import NUM_FEATURES, TextCleaner
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.design import Design
-from flamewatch.operators.features import IdfWeights
+from flamewatch.operators.features import IdfWeights, fit_tfidf
 from flamewatch.operators.logistic import LogisticModels
-from flamewatch.sources.storage import Folder, materialize
-from flamewatch.sources.tables import SCHEMAS
+from flamewatch.operators.trees import TreeModels
+from flamewatch.sources.storage import Folder, releasing_scratch
+
+_TABLE_OF_FAMILY = {LogisticModels: "models", TreeModels: "nodes"}
 
 
 @dataclass(frozen=True)
 class CommentClassifier:
-    """Word lists, IDF weights and one logistic regression per label, which belong together."""
+    """Word lists, IDF weights and one logistic regression or tree per label, which belong together."""
 
     cleaner: TextCleaner
     idf: IdfWeights
-    models: LogisticModels
+    models: LogisticModels | TreeModels
 
     @classmethod
     def fit(
@@ -31,37 +34,43 @@ class CommentClassifier:
         cleaner: TextCleaner,
         targets: Sequence[str] = LABELS,
         num_features: int = NUM_FEATURES,
-        **params,
+        l2: float = 0.0,
     ) -> CommentClassifier:
-        """Train on the text of all rated ``comments``. ``params`` go to MLlib's ``LogisticRegression``."""
+        """Train logistic regressions on the text of all rated ``comments``, with a penalty of ``l2``."""
         design = Design(tuple(targets), num_features=num_features)
         counted = cleaner.with_counts(comments, num_features=design.num_features)
-        stored = materialize(counted.select(*design.targets, "counts"), "counts")
-        idf = IdfWeights.fit(stored, design.num_features)
-        return cls(cleaner, idf, LogisticModels.fit(idf.weigh(stored), design, **params))
+        with releasing_scratch():
+            idf, rows = fit_tfidf(counted.select(*design.targets, "counts"), design.num_features)
+            return cls(cleaner, idf, LogisticModels.fit(rows, design, l2))
 
     @classmethod
-    def load(cls, folder: Folder) -> CommentClassifier:
-        """The classifier that ``save`` stored."""
+    def load(cls, folder: Folder, co_labels: bool = False) -> CommentClassifier:
+        """The classifier that ``save`` or a training job stored. Say if it was trained with ``co_labels``."""
         idf = IdfWeights.load(folder / "idf")
-        table = (folder / "models").read(SCHEMAS["deployed_logistic"])
-        models = LogisticModels.from_table(table, Design(num_features=idf.num_features))
-        return cls(TextCleaner.load(folder), idf, models)
+        family = TreeModels if (folder / _TABLE_OF_FAMILY[TreeModels]).exists() else LogisticModels
+        design = Design(num_features=idf.num_features, co_labels=co_labels)
+        return cls(TextCleaner.load(folder), idf, family.from_table((folder / _TABLE_OF_FAMILY[family]).read(), design))
 
     @staticmethod
     def is_saved(folder: Folder) -> bool:
         """Whether ``folder`` holds a whole classifier."""
-        return (folder / "models").is_complete()
+        return any((folder / table).is_complete() for table in _TABLE_OF_FAMILY.values())
 
     def save(self, folder: Folder) -> None:
         """Store all parts as Parquet tables, the models last. A saved classifier is never replaced."""
         if self.is_saved(folder):
             raise FileExistsError(f"{folder.path} already holds a classifier")
-        folder.claim(idf=self.idf.idf.tobytes())
-        self.cleaner.save(folder)
-        (folder / "idf").write(self.idf.to_table(folder.spark))
-        (folder / "models").write(self.models.to_table(folder.spark))
+        save_features(self.cleaner, self.idf, folder)
+        (folder / _TABLE_OF_FAMILY[type(self.models)]).write(self.models.to_table(folder.spark))
 
     def score(self, comments: DataFrame) -> DataFrame:
         """Add ``verdicts`` to a table or a stream of comments, without a shuffle."""
-        return self.models.on_counts(self.idf).score_text(comments, self.cleaner)
+        counted = self.cleaner.with_counts(comments, num_features=self.idf.num_features)
+        return self.models.on_counts(self.idf).score(counted).drop("counts")
+
+
+def save_features(cleaner: TextCleaner, idf: IdfWeights, folder: Folder) -> None:
+    """Store how text becomes features. Models that are then stored in ``folder`` make it a whole classifier."""
+    folder.claim(idf=idf.idf.tobytes())
+    writes = [lambda: cleaner.save(folder), lambda: (folder / "idf").write(idf.to_table(folder.spark))]
+    side_by_side(folder.spark, lambda write: write(), writes)

@@ -7,6 +7,7 @@ A comment that is left without tokens keeps its row.
 from __future__ import annotations
 
 from functools import cached_property
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,7 +19,8 @@ from pyspark.sql.types import ArrayType, StringType
 
 from flamewatch.functions import kernels, text
 from flamewatch.functions.columns import in_batches
-from flamewatch.sources.storage import Folder, materialize
+from flamewatch.operators.lexicon import build_lexicon
+from flamewatch.sources.storage import Folder, materialize, signature
 from flamewatch.sources.tables import small_table
 
 NUM_FEATURES = 1000
@@ -45,23 +47,36 @@ class TextCleaner:
 
     @classmethod
     def english(cls, spark: SparkSession) -> TextCleaner:
-        """A cleaner for use without word lists: Spark's English stop words, and no lemmas."""
+        """A cleaner for use without word lists: Spark's English stop words. ``with_lexicon_of`` adds lemmas."""
         words = [(word,) for word in StopWordsRemover.loadDefaultStopWords("english")]
         return cls(small_table(spark, words, _STOP_WORDS_SCHEMA), small_table(spark, [], _LEXICON_SCHEMA))
 
     @classmethod
-    def load(cls, folder: Folder) -> TextCleaner:
+    def load(cls, folder: Folder, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> TextCleaner:
         """The cleaner that ``save`` stored."""
-        return cls((folder / "stop_words").read(_STOP_WORDS_SCHEMA), (folder / "lexicon").read(_LEXICON_SCHEMA))
+        lists = (folder / "stop_words").read(_STOP_WORDS_SCHEMA), (folder / "lexicon").read(_LEXICON_SCHEMA)
+        return cls(*lists, max_broadcast_words)
 
     def save(self, folder: Folder) -> None:
         """Store the word lists, so that a model's new input is cleaned as its training set was."""
         (folder / "stop_words").write(self.stop_words)
         (folder / "lexicon").write(self.lexicon)
 
-    def source_files(self) -> list[str]:
-        """The files that the word lists come from, by which a rerun can tell that it was given other lists."""
-        return sorted(self.stop_words.inputFiles() + self.lexicon.inputFiles())
+    def signature(self) -> tuple:
+        """A digest of the word lists' files, by which a rerun can tell that it was given other lists."""
+        files = {*self.stop_words.inputFiles(), *self.lexicon.inputFiles()}
+        return signature(self.lexicon.sparkSession, list(map(unquote, files)))
+
+    def with_lexicon_of(self, corpus: DataFrame, folder: Folder, column: str = "comment_text") -> TextCleaner:
+        """A cleaner with the same stop words, whose lemmas need no noun list: any word of ``corpus`` is a base form.
+
+        So ``cats`` becomes ``cat`` if the corpus has ``cat``, noun or not. The new cleaner is saved in ``folder``,
+        and works from there.
+        """
+        bare = self.with_stages(corpus.select(column), column, until="punctuation")
+        words = bare.select(F.explode("punctuation").alias("noun")).distinct()
+        TextCleaner(self.stop_words, build_lexicon(words, small_table(folder.spark, [], _LEXICON_SCHEMA))).save(folder)
+        return TextCleaner.load(folder, self.max_broadcast_words)
 
     def with_terms(self, rows: DataFrame, column: str = "comment_text") -> DataFrame:
         """Add ``terms``, the tokens that are left of ``column`` after all stages."""

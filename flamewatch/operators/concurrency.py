@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,5 +19,5 @@ _MAX_AT_ONCE = 12
 def side_by_side(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> dict[_Item, _Result]:
     """``work`` on each item, in threads. The cluster then stays busy while one fit is between two steps."""
     with ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        futures = {one: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), one) for one in items}
         return {item: future.result() for item, future in futures.items()}

@@ -40,9 +40,9 @@ class Design:
         return self.num_features + (len(LABELS) - 1 if self.co_labels else 0)
 
     @property
-    def label_columns(self) -> tuple[str, ...]:
-        """The label columns that the models read."""
-        return LABELS if self.co_labels else self.targets
+    def pooled_width(self) -> int:
+        """The number of features that all models see together."""
+        return self.num_features + (len(LABELS) if self.co_labels else 0)
 
     def label(self, target: str) -> Column:
         """The target's label, or null on rows that its model can neither learn from nor be tested on."""
@@ -91,3 +91,7 @@ class Design:
 
     def _own_label(self, target: str) -> int:
         return self.num_features + LABELS.index(target)
+
+
+# The models in service work on plain bucket counts, without IDF.
+DEPLOYED = Design(column="counts")

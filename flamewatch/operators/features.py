@@ -75,10 +75,16 @@ class IdfWeights:
         return spark.createDataFrame(pa.table(columns)).coalesce(1)
 
 
-def with_tfidf(counted: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Add ``features`` with weights from these same rows. The text is cleaned once for both passes."""
+def fit_tfidf(counted: DataFrame, num_features: int = NUM_FEATURES) -> tuple[IdfWeights, DataFrame]:
+    """The weights of these rows, and the rows with their ``features``. The text is cleaned once for both."""
     stored = materialize(counted, "counts")
-    return IdfWeights.fit(stored, num_features).weigh(stored)
+    idf = IdfWeights.fit(stored, num_features)
+    return idf, idf.weigh(stored)
+
+
+def with_tfidf(counted: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """Add ``features`` with weights from these same rows."""
+    return fit_tfidf(counted, num_features)[1]
 
 
 def bucket_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

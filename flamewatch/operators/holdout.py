@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions.numeric import log_loss
+from flamewatch.functions.vectors import margins_and_leaves
 from flamewatch.operators.design import Design
 from flamewatch.operators.evaluation import OUTCOMES, area_under_roc, holdout_report, with_groups
 from flamewatch.operators.logistic import LogisticModels
@@ -26,16 +27,25 @@ def predict(models: Models, rows: DataFrame, keys: Sequence[str] = ()) -> DataFr
     return per_target(models.score(rows), *keys, "split").where(F.isnotnull("label"))
 
 
-def assess_logistic(rows: DataFrame, design: Design, folder: Folder, keys: Sequence[str], **params) -> DataFrame:
-    """The ``logistic_report`` of freshly fitted regressions. ``params`` go to MLlib.
+def score_with_both(logistic: LogisticModels, trees: TreeModels, rows: DataFrame) -> DataFrame:
+    """Add the verdicts of two families of one design, as ``logistic`` and ``tree``, in one Python stage."""
+    if logistic.design != trees.design:
+        raise ValueError("the logistic models and the trees must have the same targets and features")
+    both = margins_and_leaves(logistic.design.pooled_vector(), logistic.parameters(), trees.parameters())
+    measured = rows.select("*", F.inline(F.array(both)).alias("logistic", "tree"))
+    return trees.judge(logistic.judge(measured, "logistic"), "tree")
+
+
+def assess_logistic(rows: DataFrame, design: Design, folder: Folder, keys: Sequence[str], l2: float = 0.0) -> DataFrame:
+    """The ``logistic_report`` of freshly fitted regressions, with a penalty of ``l2``.
 
     ``folder`` gets the ``models``, their ``coefficients`` and the test side's ``predictions``.
     """
 
     def fit() -> DataFrame:
-        return LogisticModels.fit(rows.where(on_side(TRAIN)), design, **params).to_table(folder.spark)
+        return LogisticModels.fit(rows.where(on_side(TRAIN)), design, l2).to_table(folder.spark)
 
-    folder.claim(design=design, params=params)
+    folder.claim(design=design, l2=l2)
     models = LogisticModels.from_table((folder / "models").store(fit), design)
     (folder / "coefficients").write(models.coefficients(folder.spark))
     return logistic_report(_predict_and_store_test(models, rows, folder, keys), design)

@@ -1,89 +1,78 @@
-"""One logistic regression per label: fitted by MLlib, held as plain weights, scored in one pass."""
+"""One logistic regression per label: fitted together, held as plain weights, scored in one pass."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from flamewatch.functions.labels import LABELS
 from flamewatch.functions.numeric import sigmoid
 from flamewatch.functions.vectors import margins
 from flamewatch.operators.cleaning import TextCleaner
-from flamewatch.operators.concurrency import side_by_side
-from flamewatch.operators.design import Design
+from flamewatch.operators.design import DEPLOYED, Design
 from flamewatch.operators.features import IdfWeights
+from flamewatch.operators.solver import MAX_PASSES, LogisticModel, Problem, fit_together
 from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
-from flamewatch.sources.storage import cached
-from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
+from flamewatch.sources.tables import collect_at_most, small_table
 
 INTERCEPT = -1
 
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 100_000, 1_000_000
-
-
-@dataclass(frozen=True, eq=False)
-class LogisticModel:
-    """The log-odds of label 1 are ``intercept`` plus the features' dot product with ``weights``."""
-
-    intercept: float
-    weights: np.ndarray
-
-    @classmethod
-    def always(cls, label: int, width: int) -> LogisticModel:
-        """The limit of a fit that sees only one class: it scores every row as ``label``."""
-        return cls(math.inf if label else -math.inf, np.zeros(width))
-
-    @property
-    def saw_both_classes(self) -> bool:
-        """Whether this is a real fit, with finite parameters."""
-        return math.isfinite(self.intercept)
-
 
 @dataclass(frozen=True)
 class LogisticModels:
-    """A logistic regression for each target of a design."""
+    """A logistic regression for each target of a design.
+
+    Fitted models predict 1 where the score exceeds 0.5, and ``deployed`` ones where the margin is above 0.
+    The two differ only for margins so small that their score is 0.5 as a double.
+    """
 
     design: Design
     models: dict[str, LogisticModel]
+    deployed: bool = False
 
     @classmethod
-    def fit(cls, rows: DataFrame, design: Design = Design(), **params) -> LogisticModels:
-        """Fit each target on the rows where it is rated, all at once and from one cached copy of ``rows``.
+    def fit(
+        cls, rows: DataFrame, design: Design = Design(), l2: float = 0.0, max_passes: int = MAX_PASSES
+    ) -> LogisticModels:
+        """Fit each target to convergence on all rows where it is rated, by default without a penalty.
 
-        ``params`` go to MLlib's ``LogisticRegression``, which by default has no penalty.
+        A fit that ``max_passes`` ends first is marked as not ``converged``, with a ``ConvergenceWarning``.
         """
-        spark = rows.sparkSession
-        with cached(rows.select(*design.label_columns, design.column)) as shared:
-            sizes = design.class_sizes(shared)
-            packed = shared.coalesce(_tasks_per_fit(spark, max(map(sum, sizes.values())), len(sizes)))
-
-            def fit_target(target: str) -> LogisticModel:
-                negatives, positives = sizes[target]
-                if not (negatives and positives):
-                    return LogisticModel.always(int(positives > 0), design.width)
-                examples = replace(design, targets=(target,)).labelled_sets(packed)
-                fitted = LogisticRegression(family="binomial", **params).fit(examples)
-                return LogisticModel(fitted.intercept, fitted.coefficients.toArray())
-
-            return cls(design, side_by_side(spark, fit_target, design.targets))
+        features = np.arange(design.width)
+        problems = [Problem(design.label(name), design.pooled_index(name, features), l2) for name in design.targets]
+        fitted = fit_together(rows, design.pooled_entries(), design.pooled_width, problems, max_passes)
+        return cls(design, dict(zip(design.targets, fitted, strict=True)))
 
     @classmethod
     def from_table(cls, table: DataFrame, design: Design = Design()) -> LogisticModels:
         """The models in a table of the ``to_table`` layout. They take their targets from it."""
-        rows = sorted(collect_at_most(table, MAX_MODELS, "models"), key=lambda row: row.target)
-        models = {row.target: LogisticModel(row.intercept, np.array(row.weights, np.float64)) for row in rows}
+        rows, column = sorted(collect_at_most(table, MAX_MODELS, "models"), key=lambda row: row.target), _stored(design)
+        if column not in table.columns or any(row[column] is None for row in rows):
+            raise ValueError(f"these models have no {column!r}, so they were not made for {design.column!r}")
+        models = {row.target: LogisticModel(row.intercept, np.array(row[column], np.float64)) for row in rows}
         if {len(model.weights) for model in models.values()} != {design.width}:
             raise ValueError(f"expected one or more models with {design.width} weights each")
         return cls(replace(design, targets=tuple(models)), models)
 
+    @classmethod
+    def from_deployed(cls, table: DataFrame, design: Design = DEPLOYED) -> LogisticModels:
+        """The models of a ``deployed_logistic`` table."""
+        return replace(cls.from_table(table, design), deployed=True)
+
+    def to_deployed(self, spark: SparkSession) -> DataFrame:
+        """The ``deployed_logistic`` table of models that work on plain ``counts``."""
+        if self.design.column != "counts" or self.design.co_labels:
+            raise ValueError("only models on plain counts can be deployed")
+        return self.to_table(spark)
+
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """``(target, intercept, weights)``, the layout in which models are stored and deployed."""
+        """``(target, intercept, weights)``, the layout in which models on plain ``counts`` are deployed.
+
+        Other models have ``tfidf_weights`` instead, so that they cannot be deployed by mistake.
+        """
         rows = [(target, model.intercept, model.weights) for target, model in self.models.items()]
-        return small_table(spark, rows, SCHEMAS["deployed_logistic"])
+        return small_table(spark, rows, f"target string, intercept double, {_stored(self.design)} array<double>")
 
     def coefficients(self, spark: SparkSession, skip_zeros: bool = False) -> DataFrame:
         """``(target, feature, weight)`` of the models that saw both classes; feature -1 is the intercept."""
@@ -103,19 +92,28 @@ class LogisticModels:
 
     def score(self, rows: DataFrame, output: str = "verdicts") -> DataFrame:
         """Add ``output``, an array with each model's verdict on the row, its ``margin`` included."""
-        weights = np.zeros((len(self.models), self.design.num_features + len(LABELS)))
+        return self.judge(rows.withColumn(output, margins(self.design.pooled_vector(), *self.parameters())), output)
+
+    def parameters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each model's weights over the design's pool of features, and the intercepts."""
+        weights = np.zeros((len(self.models), self.design.pooled_width))
         for pooled, (target, model) in zip(weights, self.models.items(), strict=True):
             pooled[self.design.pooled_index(target, np.arange(self.design.width))] = model.weights
-        intercepts = np.array([model.intercept for model in self.models.values()])
-        measured = rows.withColumn(output, margins(self.design.pooled_vector(), weights, intercepts))
-        return with_verdicts(measured, self.design, output, lambda margin: {"score": sigmoid(margin), "margin": margin})
+        return weights, np.array([model.intercept for model in self.models.values()])
+
+    def judge(self, rows: DataFrame, column: str) -> DataFrame:
+        """Turn a column with each model's margin into verdicts."""
+
+        def describe(margin: Column) -> dict:
+            by_margin = {"prediction": (margin > 0).cast("int")} if self.deployed else {}
+            return {"score": sigmoid(margin), "margin": margin, **by_margin}
+
+        return with_verdicts(rows, self.design, column, describe)
 
     def score_text(self, comments: DataFrame, cleaner: TextCleaner) -> DataFrame:
         """Add ``verdicts`` straight from ``comment_text``, for models that work on ``counts``."""
         return self.score(cleaner.with_counts(comments, num_features=self.design.num_features)).drop("counts")
 
 
-def _tasks_per_fit(spark: SparkSession, n_rows: int, n_fits: int) -> int:
-    """Each step of a fit is a Spark job, so a fit takes its share of the cores but no tiny tasks."""
-    share = math.ceil(2 * spark.sparkContext.defaultParallelism / n_fits)
-    return max(min(share, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), n_rows // _MAX_ROWS_PER_TASK + 1)
+def _stored(design: Design) -> str:
+    return "weights" if design.column == "counts" else "tfidf_weights"

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import constant, stack
 from flamewatch.functions.vectors import find_leaves
-from flamewatch.operators.design import Design
+from flamewatch.operators.design import DEPLOYED, Design
+from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.verdicts import MAX_MODELS, with_verdicts
-from flamewatch.sources.tables import collect_at_most, small_table
+from flamewatch.sources.tables import SCHEMAS, collect_at_most, small_table
 
 ROOT = 1
 
@@ -106,11 +107,13 @@ class TreeModels:
         trees: dict[str, Tree] = {}
         for row in sorted(collect_at_most(table, max_nodes, "tree nodes"), key=lambda row: row.target):
             node = Node.counted(row.n_negative, row.n_positive, feature=row.feature, threshold=row.threshold)
+            if (row.feature or 0) >= design.width:
+                raise ValueError(f"expected trees over {design.width} features")
             trees.setdefault(row.target, {})[row.node] = node
         return cls(replace(design, targets=tuple(trees)), trees)
 
     @classmethod
-    def from_deployed(cls, table: DataFrame, design: Design) -> TreeModels:
+    def from_deployed(cls, table: DataFrame, design: Design = DEPLOYED) -> TreeModels:
         """The depth-2 trees of a ``deployed_trees`` table, which holds a whole tree in each row."""
         trees = {}
         for row in sorted(collect_at_most(table, MAX_MODELS, "trees"), key=lambda row: row.target):
@@ -138,6 +141,36 @@ class TreeModels:
         ]
         return small_table(spark, rows, _NODES_SCHEMA)
 
+    def on_counts(self, idf: IdfWeights) -> TreeModels:
+        """The same trees for plain ``counts``. Each threshold lies halfway between two whole counts."""
+        factors = np.append(idf.idf, np.ones(self.design.width - idf.num_features))
+
+        def restate(node: Node) -> Node:
+            if node.is_leaf:
+                return node
+            # A weighted count may equal the threshold, where dividing could put it on the wrong side.
+            nearest = round(node.threshold / factors[node.feature])
+            goes_left = nearest * factors[node.feature] <= node.threshold
+            return replace(node, threshold=nearest + (0.5 if goes_left else -0.5))
+
+        trees = {target: dict(zip(tree, map(restate, tree.values()))) for target, tree in self.trees.items()}
+        return TreeModels(replace(self.design, column="counts"), trees)
+
+    def to_deployed(self, spark: SparkSession) -> DataFrame:
+        """The ``deployed_trees`` table of trees that work on plain ``counts`` and have depth 2 at most."""
+        if self.design.column != "counts" or self.design.co_labels or any(number > 7 for _, number, _ in self._nodes()):
+            raise ValueError("only trees of depth 2 at most on plain counts can be deployed")
+        rows = []
+        for target, tree in self.trees.items():
+            root = tree[ROOT]
+            low, high = tree.get(2, root), tree.get(3, root)
+            leaves = tree.get(4, low), tree.get(5, low), tree.get(6, high), tree.get(7, high)
+            # The layout needs a first test. A lone leaf gets any, with its own score on both sides.
+            first = (0, 0.0) if root.is_leaf else (root.feature, root.threshold)
+            second = low.feature, low.threshold, high.feature, high.threshold
+            rows.append((target, *first, *second, *(leaf.score for leaf in leaves)))
+        return small_table(spark, rows, SCHEMAS["deployed_trees"])
+
     def shapes(self, spark: SparkSession) -> DataFrame:
         """``(target, num_nodes, depth)``; leaves count as nodes."""
         rows = [(target, len(tree), depth_of(tree)) for target, tree in self.trees.items()]
@@ -145,13 +178,25 @@ class TreeModels:
 
     def score(self, rows: DataFrame, output: str = "verdicts") -> DataFrame:
         """Add ``output``, an array with each tree's verdict on the row, its ``leaf`` included."""
+        return self.judge(rows.withColumn(output, self._leaves()), output)
+
+    def parameters(self) -> tuple[np.ndarray, list[int]]:
+        """The test and the left child of each slot, over the design's pool of features, and the roots' slots."""
+        slots = {(target, number): slot for slot, (target, number, _) in enumerate(self._nodes())}
+        tests = np.zeros(len(slots), [("feature", np.int64), ("threshold", np.float64), ("left", np.int32)])
+        for slot, (target, number, node) in enumerate(self._nodes()):
+            if not node.is_leaf:
+                tests[slot] = self.design.pooled_index(target, node.feature), node.threshold, slots[target, 2 * number]
+        return tests, [slots[target, ROOT] for target in self.trees]
+
+    def judge(self, rows: DataFrame, column: str) -> DataFrame:
+        """Turn a column with the slot of each tree's leaf into verdicts."""
         nodes = constant(
             [{"number": number, "score": node.score} for _, number, node in self._nodes()],
             "array<struct<number: int, score: double>>",
         )
         scores, numbers = nodes["score"], nodes["number"]
-        routed = rows.withColumn(output, self._leaves())
-        return with_verdicts(routed, self.design, output, lambda slot: {"score": scores[slot], "leaf": numbers[slot]})
+        return with_verdicts(rows, self.design, column, lambda slot: {"score": scores[slot], "leaf": numbers[slot]})
 
     def _nodes(self) -> list[tuple[str, int, Node]]:
         """The nodes of all trees in one list. A node's place in it is its slot."""
@@ -159,15 +204,8 @@ class TreeModels:
 
     def _leaves(self) -> Column:
         """An array with the slot of the row's leaf in each tree."""
-        slots = {(target, number): slot for slot, (target, number, _) in enumerate(self._nodes())}
-        roots = [slots[target, ROOT] for target in self.trees]
-        if len(slots) == len(roots):
-            return F.lit(roots)
-        tests = np.zeros(len(slots), [("feature", np.int64), ("threshold", np.float64), ("left", np.int32)])
-        for slot, (target, number, node) in enumerate(self._nodes()):
-            if not node.is_leaf:
-                tests[slot] = self.design.pooled_index(target, node.feature), node.threshold, slots[target, 2 * number]
-        return find_leaves(self.design.pooled_vector(), tests, roots)
+        tests, roots = self.parameters()
+        return F.lit(roots) if len(tests) == len(roots) else find_leaves(self.design.pooled_vector(), tests, roots)
 
     def _histogram(self, rows: DataFrame) -> DataFrame:
         """The ``negatives`` and ``positives`` in each leaf's ``slot``, per ``feature`` and non-zero ``value``.

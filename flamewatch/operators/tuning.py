@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.design import Design
 from flamewatch.operators.evaluation import area_under_roc, holdout_report, with_groups
 from flamewatch.operators.holdout import Models
-from flamewatch.operators.logistic import LogisticModel, LogisticModels
+from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.sampling import TRAIN, on_side
+from flamewatch.operators.solver import LogisticModel, Problem, count_tasks, fit_together, warn_unless_converged
 from flamewatch.operators.trees import TreeModels, depth_of
 from flamewatch.operators.verdicts import per_target
-from flamewatch.sources.storage import materialize
+from flamewatch.sources.storage import materialize, release
 from flamewatch.sources.tables import small_table
 
 
@@ -32,11 +35,10 @@ def cross_validate(rows: DataFrame, design: Design, strengths: Sequence[float],
     """
     spark, (target,), folds = rows.sparkSession, design.targets, range(n_folds)
 
-    def fit(trial: tuple[float, int]) -> LogisticModels:
-        strength, fold = trial
-        return LogisticModels.fit(rows.where(F.col("fold") != fold), design, regParam=strength)
-
-    fitted = side_by_side(spark, fit, itertools.product(strengths, folds))
+    settings, features = list(itertools.product(strengths, folds)), design.pooled_index(target, np.arange(design.width))
+    problems = [Problem(F.when(F.col("fold") != fold, design.label(target)), features, l2) for l2, fold in settings]
+    models = fit_together(rows, design.pooled_entries(), design.pooled_width, problems)
+    fitted = {setting: LogisticModels(design, {target: model}) for setting, model in zip(settings, models, strict=True)}
 
     def predict_held_out(fold: int) -> DataFrame:
         candidates = {strength: fitted[strength, fold] for strength in strengths}
@@ -71,8 +73,8 @@ def sweep_depths(rows: DataFrame, design: Design, depths: Sequence[int]) -> Data
     return holdout_report(predictions, ["max_depth"]).join(shapes, "max_depth")
 
 
-def fit_sparse_logistic(rows: DataFrame, design: Design, strength: float, **params) -> LogisticModels:
-    """L1-penalised fits on non-negative text features, of which there may be very many.
+def fit_sparse_logistic(rows: DataFrame, design: Design, strength: float, max_steps: int = 2000) -> LogisticModels:
+    """L1-penalised fits by MLlib on non-negative text features, of which there may be very many.
 
     A residual is below 1, so the loss's slope along a feature is below the feature's mean. Where the
     mean is under ``strength`` standard deviations, the penalty always wins and the weight is 0. Leaving
@@ -80,15 +82,26 @@ def fit_sparse_logistic(rows: DataFrame, design: Design, strength: float, **para
     """
     kept = _features_that_can_matter(rows, design, strength)
     narrow = rows.select(*design.targets, select_features(design.column, kept).alias(design.column))
-    params = {"regParam": strength, "elasticNetParam": 1.0, **params}
-    fitted = LogisticModels.fit(materialize(narrow, "narrow"), replace(design, num_features=len(kept)), **params)
-
-    def widen(model: LogisticModel) -> LogisticModel:
+    narrow = materialize(narrow, "narrow")
+    sizes = design.class_sizes(narrow)
+    n_entries = narrow.agg(F.sum(F.size(Entries.of(design.column).values) + 1)).first()[0] or 0
+    share = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / len(sizes))
+
+    def fit(target: str) -> LogisticModel:
+        negatives, positives = sizes[target]
+        if not (negatives and positives):
+            return LogisticModel.always(int(positives > 0), design.num_features, negatives + positives)
+        examples = replace(design, targets=(target,)).labelled_sets(narrow.coalesce(count_tasks(n_entries, share)))
+        fitted = LogisticRegression(regParam=strength, elasticNetParam=1.0, maxIter=max_steps).fit(examples)
         weights = np.zeros(design.num_features)
-        weights[kept] = model.weights
-        return LogisticModel(model.intercept, weights)
-
-    return LogisticModels(design, {target: widen(model) for target, model in fitted.models.items()})
+        weights[kept] = fitted.coefficients.toArray()
+        converged = fitted.summary.totalIterations < max_steps
+        return LogisticModel(fitted.intercept, weights, negatives + positives, converged)
+
+    models = side_by_side(rows.sparkSession, fit, design.targets)
+    release(narrow)
+    warn_unless_converged(list(models.values()))
+    return LogisticModels(design, models)
 
 
 def _score_with_each(rows: DataFrame, setting: str, candidates: Mapping[float, Models], *keys: str) -> DataFrame:

@@ -21,7 +21,8 @@ MAX_MODELS = 100
 def with_verdicts(rows: DataFrame, design: Design, column: str, describe: Callable[[Column], dict]) -> DataFrame:
     """Turn an array of one raw result per target into verdicts: ``(target, label, prediction, score, ...)``.
 
-    ``describe`` gives the ``score`` and any further fields for a raw result. Unrated rows have a null label.
+    ``describe`` gives the ``score`` and any further fields for a raw result. Unless it also gives the
+    ``prediction``, that is whether the score exceeds 0.5. Unrated rows have a null label.
     """
     has_label = set(rows.columns)
 

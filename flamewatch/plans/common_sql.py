@@ -44,7 +44,7 @@ def sentences(text: str) -> str:
     return f"regexp_extract_all(regexp_replace({text}, '[{SPACE}]+$', ''), '{pattern}', 1)"
 
 
-def cleaned(texts: str = CORPUS) -> str:
+def cleaned(texts: str = CORPUS, nouns: str = "base_nouns", irregular: str = "irregular_nouns") -> str:
     """``docs(id, text)``, and its tokens after each stage: ``tokens``, ``kept``, ``stripped``, ``terms``."""
     return f"""
 docs AS ({texts}),
@@ -66,10 +66,10 @@ rewrites AS (
     FROM words),
 regular AS (
     SELECT token, first(noun ORDER BY length(noun), noun) AS lemma
-    FROM rewrites JOIN base_nouns USING (noun) GROUP BY 1),
+    FROM rewrites JOIN {nouns} USING (noun) GROUP BY 1),
 irregular AS (
     SELECT form AS token, first(lemma ORDER BY length(lemma), lemma) AS lemma
-    FROM irregular_nouns WHERE lemma IS NOT NULL GROUP BY 1),
+    FROM {irregular} WHERE lemma IS NOT NULL GROUP BY 1),
 terms AS (
     SELECT id, place, token, coalesce(irregular.lemma, regular.lemma, token) AS term
     FROM stripped LEFT JOIN irregular USING (token) LEFT JOIN regular USING (token))"""

@@ -7,22 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from flamewatch.operators.classifier import CommentClassifier
 from flamewatch.operators.verdicts import per_target
 from flamewatch.plans.inputs import Inputs
-from flamewatch.sources.storage import Folder
+from flamewatch.sources.storage import Folder, signature
 
 
 def train_classifier(spark: SparkSession, data_dir: str, model_dir: str) -> None:
-    """Train on the whole rated corpus and save the classifier, unless an earlier run on this corpus did."""
+    """Train on the whole rated corpus and save the classifier, unless an earlier run on this corpus did.
+
+    Without a table ``base_nouns``, the lemmas are derived from the corpus itself.
+    """
     inputs = Inputs(spark, data_dir)
     sources = inputs.signature("talk_comments", "stop_words", "base_nouns", "irregular_nouns")
     folder = Folder(spark, model_dir).claim(corpus=sources)
     if not CommentClassifier.is_saved(folder):
-        CommentClassifier.fit(inputs.texts(), inputs.cleaner).save(folder)
+        cleaner = inputs.cleaner if inputs.has("base_nouns") else inputs.corpus_cleaner(folder)
+        CommentClassifier.fit(inputs.texts(), cleaner).save(folder)
 
 
 def score_new_comments(spark: SparkSession, data_dir: str, model_dir: str, output: str) -> DataFrame:
     """Score the feed with a saved classifier, and store the result as ``predictions`` in ``output``."""
     inputs = Inputs(spark, data_dir)
-    folder = Folder(spark, output).claim(feed=inputs.signature("comment_feed"), classifier=model_dir)
-    scored = CommentClassifier.load(Folder(spark, model_dir)).score(inputs.new_comments())
-    predictions = per_target(scored, "comment_id").select("comment_id", "target", "score", "prediction")
-    return (folder / "predictions").store(predictions)
+    folder = Folder(spark, output)
+    folder.claim(feed=inputs.signature("comment_feed"), classifier=signature(spark, [model_dir]))
+    scored = CommentClassifier.load(Folder(spark, model_dir)).score(inputs.texts("comment_feed"))
+    # Redelivered comments are few, so they are scored again and no text is shuffled to remove them.
+    predictions = per_target(scored.select("comment_id", "verdicts").distinct(), "comment_id")
+    return (folder / "predictions").store(predictions.select("comment_id", "target", "score", "prediction"))

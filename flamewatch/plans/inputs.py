@@ -8,17 +8,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from flamewatch.operators.cleaning import NUM_FEATURES, TextCleaner
-from flamewatch.operators.design import Design
 from flamewatch.operators.features import with_tfidf
 from flamewatch.operators.lexicon import build_lexicon
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.trees import TreeModels
-from flamewatch.sources.storage import Folder
+from flamewatch.sources.storage import Folder, signature
 from flamewatch.sources.tables import SCHEMAS, read_table, spread, table_path
 
-# The deployed models work on plain bucket counts, without IDF.
-_DEPLOYED = Design(column="counts")
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -41,9 +37,13 @@ class Inputs:
             return Folder.fresh(self.spark, job)
         return Folder(self.spark, path).claim(job=job, data=self.signature(*SCHEMAS))
 
-    def signature(self, *names: str) -> list[tuple[str, int]]:
-        """The paths and sizes of some tables, by which a rerun can tell that they have changed."""
-        return [(folder.path, folder.size()) for folder in map(self._folder, names) if folder.exists()]
+    def signature(self, *names: str) -> tuple:
+        """A digest of some tables' files, by which a rerun can tell that they have changed."""
+        return signature(self.spark, [self._folder(name).path for name in names if self.has(name)])
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has this table."""
+        return self._folder(name).exists()
 
     def terms(self) -> DataFrame:
         """The rated corpus with its cleaned ``terms``."""
@@ -70,15 +70,20 @@ class Inputs:
         """The cleaner for this folder's word lists."""
         return TextCleaner(self.table("stop_words"), self.lexicon())
 
+    def corpus_cleaner(self, folder: Folder) -> TextCleaner:
+        """A cleaner that takes its lemmas from the rated corpus and not from noun lists, saved in ``folder``."""
+        plain = TextCleaner(self.table("stop_words"), TextCleaner.english(self.spark).lexicon)
+        return plain.with_lexicon_of(self.texts(), folder)
+
     @cached_property
     def deployed_logistic(self) -> LogisticModels:
         """The logistic regressions that are in service."""
-        return LogisticModels.from_table(self.table("deployed_logistic"), _DEPLOYED)
+        return LogisticModels.from_deployed(self.table("deployed_logistic"))
 
     @cached_property
     def deployed_trees(self) -> TreeModels:
         """The decision trees that are in service."""
-        return TreeModels.from_deployed(self.table("deployed_trees"), _DEPLOYED)
+        return TreeModels.from_deployed(self.table("deployed_trees"))
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, table_path(self.data_dir, name))

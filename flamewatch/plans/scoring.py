@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flamewatch.functions.columns import computed_once, constant, stack
+from flamewatch.functions.columns import constant, stack
 from flamewatch.operators import evaluation
 from flamewatch.operators.evaluation import with_groups
+from flamewatch.operators.explanations import responsible_terms
+from flamewatch.operators.holdout import score_with_both
 from flamewatch.operators.verdicts import per_target, summarize_pages
 from flamewatch.plans.inputs import Inputs
 
@@ -87,6 +89,12 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.select("target", "kind", "rank", "comment_id", "margin", "comment_text")
 
 
+def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each comment that a deployed logistic model flags, name the fewest words whose removal would clear it."""
+    inputs = Inputs(spark, data_dir)
+    return responsible_terms(inputs.terms(), inputs.deployed_logistic, "comment_id")
+
+
 def page_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the predicted abuse per talk page, and name each page's worst comment."""
     inputs = Inputs(spark, data_dir)
@@ -115,10 +123,7 @@ def _logistic_by_target(inputs: Inputs) -> DataFrame:
 
 def _score_with_both(inputs: Inputs) -> DataFrame:
     """The corpus with both families' verdicts, in columns named after them, from one pass of cleaning."""
-    if inputs.deployed_trees.design.targets != _targets(inputs):
-        raise ValueError("the deployed logistic models and trees must have the same targets")
-    counted = inputs.counts().withColumn("counts", computed_once("counts"))
-    return inputs.deployed_trees.score(inputs.deployed_logistic.score(counted, "logistic"), "tree")
+    return score_with_both(inputs.deployed_logistic, inputs.deployed_trees, inputs.counts())
 
 
 def _score_by_family(inputs: Inputs) -> DataFrame:

@@ -110,3 +110,16 @@ SELECT page_id, count(DISTINCT id) AS n_comments,
     avg(score) FILTER (target = 'toxic') AS mean_score,
     first(id ORDER BY margin DESC, id) FILTER (target = 'toxic') AS worst_comment_id
 FROM logistic JOIN talk_comments ON id = comment_id GROUP BY page_id"""
+
+EXPLAIN_FLAGS = f"""
+WITH {logistic_scores()},
+occurrences AS (SELECT id, term, bucket, count(*)::INT AS n FROM terms JOIN hashed USING (term) GROUP BY ALL),
+raising AS (
+    SELECT id, target, term, n, n * weight AS contribution, margin
+    FROM logistic JOIN occurrences USING (id) JOIN coefficients USING (target, bucket)
+    WHERE prediction = 1 AND weight > 0)
+SELECT id AS comment_id, target, (row_number() OVER downwards)::INT AS rank, term, n, contribution,
+    margin - sum(contribution) OVER downwards AS margin_left
+FROM raising
+WINDOW downwards AS (PARTITION BY id, target ORDER BY contribution DESC, term)
+QUALIFY margin_left + contribution > 0"""

@@ -93,6 +93,21 @@ def clean_comments(spark: SparkSession, data_dir: str, output: str | None = None
     return (inputs.output("clean_comments", output) / "cleaned").store(cleaned)
 
 
+def lemmatize_from_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Derive and store a lexicon from the corpus's own words, and clean the corpus and the feed with it."""
+    inputs = Inputs(spark, data_dir)
+    cleaner = inputs.corpus_cleaner(inputs.output("lemmatize_from_corpus", output))
+    corpus = inputs.texts().select(F.lit("corpus").alias("source"), "comment_id", "comment_text")
+    changed = F.filter(F.zip_with("punctuation", "lemmas", lambda token, lemma: token != lemma), lambda is_new: is_new)
+    return cleaner.with_stages(corpus.union(inputs.new_comments().select(F.lit("feed"), "*"))).select(
+        "source",
+        "comment_id",
+        text.join_tokens("lemmas").alias("clean_text"),
+        F.size("lemmas").alias("n_tokens"),
+        F.size(changed).alias("n_changed"),
+    )
+
+
 def preview_stages(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Show the first comments after each stage, from lower-casing to features, as one table."""
     inputs = Inputs(spark, data_dir)

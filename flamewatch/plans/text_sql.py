@@ -84,3 +84,16 @@ SELECT target,
     term, n_positive, n_negative,
     ((n_positive + 1) / (p + 2)) / ((n_negative + 1) / (q + 2)) AS lift
 FROM holders JOIN sizes USING (target) QUALIFY rank <= 20"""
+
+_CORPUS_AND_FEED = """
+SELECT {'source': 'corpus', 'comment_id': comment_id} AS id, comment_text AS text FROM talk_comments
+UNION
+SELECT {'source': 'feed', 'comment_id': comment_id}, comment_text FROM comment_feed"""
+
+_CORPUS_WORDS = "(SELECT DISTINCT token AS noun FROM stripped WHERE id.source = 'corpus')"
+
+LEMMATIZE_FROM_CORPUS = f"""
+WITH {cleaned(_CORPUS_AND_FEED, _CORPUS_WORDS, "(SELECT '' AS form, '' AS lemma WHERE false)")}
+SELECT id.source, id.comment_id, {joined("terms", "term")} AS clean_text, {_size("terms")} AS n_tokens,
+    {_size("(FROM terms WHERE token <> term)")} AS n_changed
+FROM docs"""

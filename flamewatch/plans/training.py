@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS
-from flamewatch.operators import holdout, tuning
+from flamewatch.operators import holdout, promotion, tuning
+from flamewatch.operators.classifier import save_features
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.co_labels import measure_leakage, predict_from_other_labels
 from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.design import Design
 from flamewatch.operators.evaluation import confusion_matrix, holdout_report, with_groups
-from flamewatch.operators.features import with_tfidf
+from flamewatch.operators.features import fit_tfidf, with_tfidf
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.sampling import TEST, TRAIN, on_side, with_split
 from flamewatch.operators.trees import TreeModels
 from flamewatch.operators.verdicts import per_target
 from flamewatch.plans.deployment import score_new_comments, train_classifier
 from flamewatch.plans.inputs import Inputs
+from flamewatch.sources.storage import Folder, materialize
 
 WIDE_FEATURES = 2**18
 SPARSE_STRENGTH = 0.01
@@ -32,22 +35,35 @@ _TOXIC = Design(targets=("toxic",))
 _BOTH_ACCURACIES = ("train_accuracy", "accuracy AS test_accuracy")
 
 
+def _without_scratch(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Store a job's result at once, so that the features behind it need not be kept."""
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return materialize(lambda: job(spark, data_dir), job.__name__, spark)
+
+    return run
+
+
+@_without_scratch
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit an unpenalised logistic regression per label, and report the log-loss it reaches in training."""
+    """Fit an unpenalised logistic regression per label, and report its training log-loss and whether it converged."""
     train = _training_rows(Inputs(spark, data_dir))
     models = LogisticModels.fit(train)
+    converged = F.col("target").isin([target for target, model in models.models.items() if model.converged])
     report = holdout.logistic_report(holdout.predict(models, train), models.design)
-    return report.select("target", "n_train", "train_log_loss")
+    return report.select("target", "n_train", "train_log_loss", converged.alias("converged"))
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store an unpenalised logistic regression per label, and tabulate its intercept and weights."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.output("logistic_coefficients", output) / "models"
-    stored = table.store(lambda: LogisticModels.fit(_training_rows(inputs)).to_table(spark))
+    folder = inputs.output("logistic_coefficients", output)
+    stored = (folder / "models").store(lambda: LogisticModels.fit(_training_rows(inputs, folder)).to_table(spark))
     return LogisticModels.from_table(stored).coefficients(spark)
 
 
+@_without_scratch
 def predict_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the training and test comments with freshly fitted logistic regressions."""
     rows = _split_features(Inputs(spark, data_dir))
@@ -61,7 +77,7 @@ def multilabel_logistic(spark: SparkSession, data_dir: str, output: str | None =
     folder = inputs.output("multilabel_logistic", output)
 
     def assess() -> DataFrame:
-        report = holdout.assess_logistic(_split_features(inputs), Design(), folder, ["comment_id"])
+        report = holdout.assess_logistic(_split_features(inputs, folder), Design(), folder, ["comment_id"])
         return report.select("target", *holdout.TEST_COLUMNS, "auc_hard", "auc_score", "train_log_loss")
 
     return (folder / "report").store(assess)
@@ -70,15 +86,17 @@ def multilabel_logistic(spark: SparkSession, data_dir: str, output: str | None =
 def fit_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store a depth-2 decision tree per label, as a table of its splits and class counts."""
     inputs = Inputs(spark, data_dir)
-    table = inputs.output("fit_tree", output) / "nodes"
-    return table.store(lambda: TreeModels.fit(_training_rows(inputs)).to_table(spark))
+    folder = inputs.output("fit_tree", output)
+    return (folder / "nodes").store(lambda: TreeModels.fit(_training_rows(inputs, folder)).to_table(spark))
 
 
+@_without_scratch
 def tree_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a depth-2 decision tree per label, and report its number of nodes and its depth."""
     return TreeModels.fit(_training_rows(Inputs(spark, data_dir))).shapes(spark)
 
 
+@_without_scratch
 def predict_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the training and test comments with freshly fitted depth-2 trees."""
     rows = _split_features(Inputs(spark, data_dir))
@@ -92,12 +110,25 @@ def multilabel_tree(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = inputs.output("multilabel_tree", output)
 
     def assess() -> DataFrame:
-        report = holdout.assess_trees(_split_features(inputs), Design(), folder, ["comment_id"])
+        report = holdout.assess_trees(_split_features(inputs, folder), Design(), folder, ["comment_id"])
         return report.select("target", *holdout.TEST_COLUMNS, "train_accuracy", "num_nodes", "depth")
 
     return (folder / "report").store(assess)
 
 
+def promote_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train twelve text-only models, and publish each that beats the deployed one on held-out comments."""
+    inputs = Inputs(spark, data_dir)
+    folder = inputs.output("promote_models", output)
+
+    def contest() -> DataFrame:
+        idf, rows = fit_tfidf(_split_counts(inputs, NUM_FEATURES))
+        return promotion.promote(rows, inputs.cleaner, idf, inputs.table, folder)
+
+    return (folder / "report").store(contest)
+
+
+@_without_scratch
 def overfitting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each fitted model's accuracy on its training comments with that on held-out comments."""
     rows = _split_features(Inputs(spark, data_dir))
@@ -112,6 +143,7 @@ def overfitting_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("model", "target", "n_train", "n_test", *_BOTH_ACCURACIES, "gap")
 
 
+@_without_scratch
 def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what deeper trees gain over the depth-2 tree for ``toxic``."""
     report = tuning.sweep_depths(_split_features(Inputs(spark, data_dir)), _TOXIC, SWEEP_DEPTHS)
@@ -123,6 +155,7 @@ def co_label_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_from_other_labels(with_split(Inputs(spark, data_dir).table()).where(on_side(TRAIN)))
 
 
+@_without_scratch
 def co_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much showing a model the other five true labels inflates its test results."""
     return measure_leakage(_split_features(Inputs(spark, data_dir)))
@@ -131,16 +164,17 @@ def co_label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 def sparse_logistic_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store L1-penalised regressions on 262,144 buckets, where few words collide."""
     inputs = Inputs(spark, data_dir)
-    design = Design(num_features=WIDE_FEATURES)
+    folder, design = inputs.output("sparse_logistic_wide", output), Design(num_features=WIDE_FEATURES)
 
     def fit() -> DataFrame:
-        train = _training_rows(inputs, WIDE_FEATURES)
+        train = _training_rows(inputs, folder, WIDE_FEATURES)
         return tuning.fit_sparse_logistic(train, design, SPARSE_STRENGTH).to_table(spark)
 
-    stored = (inputs.output("sparse_logistic_wide", output) / "models").store(fit)
+    stored = (folder / "models").store(fit)
     return LogisticModels.from_table(stored, design).coefficients(spark, skip_zeros=True)
 
 
+@_without_scratch
 def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the L2 penalty of the ``toxic`` model by three-fold cross-validation on the training side."""
     rows = _training_rows(Inputs(spark, data_dir)).withColumn("fold", F.col("draw") % TUNING_FOLDS)
@@ -173,11 +207,20 @@ def classify_documents(spark: SparkSession, data_dir: str, output: str | None =
     return predictions
 
 
-def _split_features(inputs: Inputs, num_features: int = NUM_FEATURES) -> DataFrame:
-    """The corpus's labels, split and features. IDF needs no labels, and is taken over both sides."""
-    counted = inputs.counts(num_features).select("comment_id", *LABELS, "counts")
-    return with_tfidf(with_split(counted), num_features)
+def _split_counts(inputs: Inputs, num_features: int) -> DataFrame:
+    return with_split(inputs.counts(num_features).select("comment_id", *LABELS, "counts"))
+
+
+def _split_features(inputs: Inputs, folder: Folder | None = None, num_features: int = NUM_FEATURES) -> DataFrame:
+    """The corpus's labels, split and features. IDF needs no labels, and is taken over both sides.
+
+    The ``folder`` where a job stores its models gets the word lists and the IDF, to make a whole classifier.
+    """
+    idf, rows = fit_tfidf(_split_counts(inputs, num_features), num_features)
+    if folder:
+        save_features(inputs.cleaner, idf, folder)
+    return rows
 
 
-def _training_rows(inputs: Inputs, num_features: int = NUM_FEATURES) -> DataFrame:
-    return _split_features(inputs, num_features).where(on_side(TRAIN))
+def _training_rows(inputs: Inputs, folder: Folder | None = None, num_features: int = NUM_FEATURES) -> DataFrame:
+    return _split_features(inputs, folder, num_features).where(on_side(TRAIN))

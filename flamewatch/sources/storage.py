@@ -12,10 +12,12 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The rows of a table, or a function that is called for them only if the table is not stored yet.
@@ -26,6 +28,7 @@ _ALWAYS_MARK = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _log = logging.getLogger(__name__)
 _scratch_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_scratch_of_block: ContextVar[list[DataFrame]] = ContextVar("scratch_of_block")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -70,10 +73,6 @@ class Folder:
         file_system, path = _locate(self)
         return file_system.getContentSummary(path).getLength()
 
-    def count_data_files(self) -> int:
-        """How many files in and below this folder a reader would see."""
-        return self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True).count()
-
     def names(self) -> list[str]:
         """The names of the files and folders directly inside; none if this folder is missing."""
         file_system, path = _locate(self)
@@ -88,9 +87,13 @@ class Folder:
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
 
     def store(self, rows: Rows, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``rows`` here as Parquet, unless an earlier run did, and return the stored table."""
+        """Write ``rows`` here as Parquet, unless an earlier run did, and return the stored table.
+
+        If ``rows`` is a function, the scratch tables that it makes are removed once its result is stored.
+        """
         if callable(rows):
-            return self.read() if self.is_complete() else self.store(rows(), partition_by)
+            with releasing_scratch():
+                return self.read() if self.is_complete() else self.store(rows(), partition_by)
         self.write(rows, "parquet", partition_by)
         stored = self.read(rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
@@ -129,16 +132,18 @@ class Folder:
             raise OSError(f"cannot set aside the unfinished table at {self.path}")
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: Rows, name: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for a job that reads them several times.
 
     The table is scratch: its folder is made here, and is removed by ``release`` or when the application ends.
+    If ``rows`` is a function, ``spark`` must be given.
     """
-    folder = Folder.fresh(rows.sparkSession, name)
+    folder = Folder.fresh(spark or rows.sparkSession, name)
     stored = folder.store(rows)
     file_system, path = _locate(folder)
     file_system.deleteOnExit(path)
     _scratch_folders[stored] = folder
+    _scratch_of_block.get([]).append(stored)
     return stored
 
 
@@ -149,6 +154,31 @@ def release(table: DataFrame) -> None:
     file_system.delete(path, True)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """At the end of a block, ``release`` the scratch tables that were made in it."""
+    made: list[DataFrame] = []
+    token = _scratch_of_block.set(made)
+    try:
+        yield
+    finally:
+        _scratch_of_block.reset(token)
+        for table in made:
+            if table in _scratch_folders:
+                release(table)
+
+
+def signature(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """A digest of the path, length and modification time of every data file in or below ``paths``.
+
+    A rerun compares it to tell that its input has changed. Spark lists the files and reads none of them.
+    """
+    if not paths:
+        return ()
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. What a lost executor held is computed again."""

@@ -6,9 +6,10 @@ from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
 from flamewatch.functions.labels import LABELS
-from flamewatch.operators.co_labels import predict_from_other_labels
+from flamewatch.operators.co_labels import measure_leakage, predict_from_other_labels
 from flamewatch.operators.design import Design
 from flamewatch.operators.logistic import LogisticModels
+from flamewatch.operators.solver import ConvergenceWarning, count_tasks
 from flamewatch.operators.trees import TreeModels
 from flamewatch.operators.tuning import cross_validate, fit_sparse_logistic
 from flamewatch.operators.verdicts import per_target
@@ -66,6 +67,26 @@ def test_logistic_fits_reach_the_optimum_and_survive_storage(spark, rows, co_lab
         assert models.models[target].weights[10] == 0
 
 
+def test_a_fit_says_whether_it_converged(rows):
+    design = Design(("toxic",), num_features=WIDTH)
+    assert LogisticModels.fit(rows, design).models["toxic"].converged
+    with pytest.warns(ConvergenceWarning, match="1 of 1"):
+        assert not LogisticModels.fit(rows, design, max_passes=2).models["toxic"].converged
+    with pytest.warns(ConvergenceWarning, match="1 of 1"):
+        assert not fit_sparse_logistic(rows, design, 0.05, max_steps=2).models["toxic"].converged
+
+
+def test_tasks_follow_the_stored_entries():
+    assert [count_tasks(n_entries, cores=8) for n_entries in (0, 300_000, 10**7, 10**10)] == [1, 3, 8, 1001]
+
+
+def test_deployed_models_predict_by_their_margin(spark, rows):
+    table = small_table(spark, [("toxic", 1e-17, [0.0] * WIDTH)], SCHEMAS["deployed_logistic"])
+    models = LogisticModels.from_deployed(table, Design(column="counts", num_features=WIDTH))
+    verdict = models.score(rows.withColumnRenamed("features", "counts")).first().verdicts[0]
+    assert (verdict.score, verdict.prediction) == (0.5, 1)
+
+
 @pytest.mark.parametrize("co_labels", [False, True])
 @pytest.mark.parametrize("depth", [2, 3])
 def test_trees_are_those_of_an_exhaustive_search(spark, rows, co_labels, depth):
@@ -113,7 +134,7 @@ def test_targets_with_one_class_or_none(spark, family):
 
 def test_models_of_another_width_are_refused(spark):
     with pytest.raises(ValueError, match="1000 weights"):
-        LogisticModels.from_table(small_table(spark, [("toxic", 0.0, [1.0])], SCHEMAS["deployed_logistic"]))
+        LogisticModels.from_deployed(small_table(spark, [("toxic", 0.0, [1.0])], SCHEMAS["deployed_logistic"]))
 
 
 def test_leaving_out_rare_features_does_not_change_a_sparse_fit(rows):
@@ -136,6 +157,17 @@ def test_cross_validation(rows):
     assert set(report[report.is_best].strength) == {report.groupby("strength").auc.mean().idxmax()}
 
 
+def test_leakage_areas_are_those_of_converged_fits(rows):
+    split = rows.selectExpr("*", "if(fold = 0, 'test', 'train') AS split")
+    held = np.arange(len(X)) % 3 == 0
+    for row in measure_leakage(split, Design(num_features=WIDTH)).collect():
+        position = LABELS.index(row.target)
+        for co_labels, area in ((False, row.auc_text), (True, row.auc_co_labels)):
+            x, y = inputs_of(position, co_labels), Y[:, position]
+            _, weights = brute_force.newton(x[~held], y[~held])
+            assert area == pytest.approx(brute_force.auc(x[held] @ weights, y[held]), abs=1e-3)
+
+
 def test_labels_predict_each_other_as_a_fit_on_single_rows_would(rows):
     report = predict_from_other_labels(rows).collect()
     for position, target in enumerate(LABELS):

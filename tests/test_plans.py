@@ -67,3 +67,8 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of, name):
 
 def test_a_line_is_split_once(plan_of):
     assert plan_of("project_labels").count("split(") == 1
+
+
+@pytest.mark.parametrize("name", ["confusion_matrix", "area_under_roc", "compare_models"])
+def test_both_deployed_families_are_scored_in_one_python_stage(plan_of, name):
+    assert plan_of(name).count("ArrowEvalPython") == 1

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from flamewatch.sources.storage import Folder, shared_root
+from flamewatch.operators.concurrency import side_by_side
+from flamewatch.sources.storage import Folder, materialize, shared_root
 from flamewatch.sources.tables import collect_at_most
 
 
@@ -31,6 +32,19 @@ def test_a_folder_refuses_a_rerun_with_other_settings(folder):
         folder.claim(data="here", depth=3)
 
 
+def test_scratch_is_released_once_the_result_is_stored(spark, folder):
+    kept, files = materialize(spark.range(2), "kept"), []
+
+    def build():
+        first, second = side_by_side(spark, lambda n: materialize(spark.range(n), "scratch"), (3, 4)).values()
+        files.extend(first.inputFiles() + second.inputFiles())
+        return kept.union(first).union(second)
+
+    assert (folder / "result").store(build).count() == 9
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert kept.count() == 2
+
+
 def test_fresh_folders_lie_under_the_shared_root(spark):
     first, second = Folder.fresh(spark, "job"), Folder.fresh(spark, "job")
     assert first.path != second.path

@@ -1,15 +1,22 @@
 """The jobs that fit models, against exact fits on features that DuckDB computes."""
 
+import shutil
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Row
 
 from flamewatch.functions.labels import LABELS
-from flamewatch.plans import common_sql, features_sql, files, streams, streams_sql, training
+from flamewatch.operators.classifier import CommentClassifier
+from flamewatch.operators.logistic import LogisticModels
+from flamewatch.operators.verdicts import per_target
+from flamewatch.plans import common_sql, features_sql, files, files_sql, scoring_sql, streams, streams_sql, training
 from flamewatch.plans.catalog import JOBS
 from flamewatch.plans.inputs import Inputs
+from flamewatch.sources.storage import Folder, shared_root
+from flamewatch.sources.tables import SCHEMAS
 from tests import brute_force
 
 FIXED_ROW_COUNTS = {
@@ -19,6 +26,7 @@ FIXED_ROW_COUNTS = {
     "tree_shapes": 6,
     "multilabel_tree": 6,
     "overfitting_report": 12,
+    "promote_models": 12,
     "tree_depth_sweep": 4,
     "co_label_leakage": 6,
     "tune_logistic": 9,
@@ -91,7 +99,7 @@ def test_logistic_predictions_and_reports_agree(run_jobs, odd_dir, corpus, folde
         assert row.auc_score == pytest.approx(brute_force.auc(test.score, test.label))
         assert row.auc_hard == pytest.approx(brute_force.auc(test.prediction, test.label))
         assert row.train_log_loss == lowest_loss(x, y)
-        assert losses[row.target] == (len(y), lowest_loss(x, y))
+        assert losses[row.target] == (len(y), lowest_loss(x, y), True)
         right = (train.label == train.prediction).mean()
         expected = (len(y), len(test), right, row.accuracy, right - row.accuracy)
         assert accuracies["logistic", row.target] == pytest.approx(expected)
@@ -109,7 +117,8 @@ def test_tree_jobs_match_an_exhaustive_search(run_jobs, request, tables):
     data_dir = request.getfixturevalue(tables)
     corpus = brute_force.corpus(data_dir)
     jobs = training.fit_tree, training.predict_tree, training.tree_shapes, training.multilabel_tree
-    nodes, predictions, sizes, report = map(rows_of, run_jobs(data_dir, *jobs))
+    nodes, predictions, sizes, report, gaps = map(rows_of, run_jobs(data_dir, *jobs, training.overfitting_report))
+    accuracies = {row[:2]: row[2:] for row in gaps}
     shapes = {row.target: row[1:] for row in sizes}
     features = dict(zip(corpus.rows.id, corpus.x))
     for row in report:
@@ -120,6 +129,8 @@ def test_tree_jobs_match_an_exhaustive_search(run_jobs, request, tables):
         tested = brute_force.tree_predictions(tree, x_test)
         assert (row.tp, row.fp, row.tn, row.fn) == brute_force.confusion(tested, y_test)
         assert row.train_accuracy == pytest.approx((brute_force.tree_predictions(tree, x) == y).mean())
+        right = row.train_accuracy, (tested == y_test).mean()
+        assert accuracies["tree", row.target] == pytest.approx((len(y), len(y_test), *right, right[0] - right[1]))
 
         scored = [one for one in predictions if one.target == row.target]
         assert len(scored) == len(y) + len(y_test)
@@ -189,10 +200,11 @@ def test_new_comments_are_scored_by_the_saved_classifier(spark, odd_dir, corpus,
         scored = predictions[predictions.target == model.target]
         assert len(scored) == scored.comment_id.nunique() == 15
         x = brute_force.dense(scored.comment_id, entries, "tfidf")
-        np.testing.assert_allclose(scored.score, brute_force.sigmoid(x @ model.weights + model.intercept), atol=1e-9)
+        weights = model.tfidf_weights
+        np.testing.assert_allclose(scored.score, brute_force.sigmoid(x @ weights + model.intercept), atol=1e-9)
         rated = corpus.rows[model.target].isin([0, 1]).to_numpy()
         x, y = corpus.x[rated], corpus.rows[model.target][rated].to_numpy(int)
-        assert brute_force.log_loss(x @ model.weights + model.intercept, y) == lowest_loss(x, y)
+        assert brute_force.log_loss(x @ weights + model.intercept, y) == lowest_loss(x, y)
 
 
 def test_documents_are_all_scored_by_a_fit_on_the_labelled_training_ones(spark, odd_dir, folder):
@@ -218,3 +230,73 @@ def test_retrained_models_fit_the_merged_corpus(spark, odd_dir):
         intercept, weights = parameters(coefficients, target)
         assert set(coefficients.n_train[coefficients.target == target]) == {len(y)}
         assert brute_force.log_loss(x @ weights + intercept, y) == lowest_loss(x, y)
+
+
+def test_classifiers_from_raw_files_match_independent_fits(spark, medium_dir):
+    report = {row[:2]: row for row in files.classify_comment_files(spark, medium_dir).collect()}
+    records = f"""
+        SELECT file_name || ':' || line_no AS id, comment_text AS text, split_part(raw_line, ',', 2) AS comment_id, *
+        FROM ({files_sql.PROJECT_COMMENTS}) JOIN ({files_sql.PROJECT_LABELS}) USING (file_name, line_no)
+        JOIN comment_lines USING (file_name, line_no)"""
+    rows = brute_force.query(medium_dir, f"SELECT *, {common_sql.DRAW} AS draw FROM ({records})").to_pandas()
+    weights = brute_force.query(medium_dir, f"WITH {common_sql.weighted(records)} FROM weights")
+    features = brute_force.dense(rows.id, weights, "tfidf")
+    for target in LABELS:
+        examples = brute_force.Matrix(rows, np.column_stack([features, rows[list(LABELS)].drop(columns=target)]))
+        (x, y), (x_test, y_test) = examples.side(target, train=True), examples.side(target, train=False)
+        logistic, tree, exact = report["logistic", target], report["tree", target], brute_force.grow_tree(x, y, 2)
+        assert logistic[2:5] == tree[2:5] == (len(y), len(y_test), y_test.sum())
+        assert logistic.train_accuracy == pytest.approx(((best_margins(x, y) > 0) == y).mean(), abs=0.005)
+        assert tree.train_accuracy == pytest.approx((brute_force.tree_predictions(exact, x) == y).mean())
+        assert tree.accuracy == pytest.approx((brute_force.tree_predictions(exact, x_test) == y_test).mean())
+    assert min(report["logistic", "toxic"].auc_hard, report["tree", "toxic"].auc_hard) > 0.65
+
+
+def test_new_comments_are_ranked_as_raters_later_judge_them(spark, medium_dir):
+    scored = training.categorize_new_comments(spark, medium_dir).where("target = 'toxic'").toPandas()
+    rated = brute_force.query(medium_dir, f"WITH {common_sql.LATEST_RATINGS} FROM latest WHERE toxic IN (0, 1)")
+    both = scored.merge(rated.to_pandas(), on="comment_id")
+    assert brute_force.auc(both.score, both.toxic) > 0.7
+
+
+@pytest.mark.parametrize("job", [training.multilabel_logistic, training.multilabel_tree])
+def test_a_jobs_folder_alone_reproduces_its_scores_and_no_scratch_is_left(spark, odd_dir, folder, job):
+    scratch = Folder(spark, shared_root(spark)) / "flamewatch"
+    before = scratch.names()
+    job(spark, odd_dir, folder.path)
+    assert scratch.names() == before
+
+    again = per_target(CommentClassifier.load(folder).score(Inputs(spark, odd_dir).table()), "comment_id").toPandas()
+    both = (folder / "predictions").read().toPandas().merge(again, on=["comment_id", "target"])
+    assert both.score_x.nunique() > 2
+    np.testing.assert_allclose(both.score_x, both.score_y, atol=1e-9)
+
+
+def test_models_on_tfidf_cannot_be_deployed_as_they_are(spark, odd_dir, folder):
+    training.logistic_coefficients(spark, odd_dir, folder.path)
+    with pytest.raises(ValueError, match="not made for 'counts'"):
+        LogisticModels.from_deployed((folder / "models").read(SCHEMAS["deployed_logistic"]))
+
+
+def test_published_models_are_the_better_ones(spark, small_dir, tmp_path):
+    def measures(data_dir):
+        """The test side's size and the deciding measure of each deployed model, by DuckDB."""
+        areas = brute_force.query(data_dir, scoring_sql.AREA_UNDER_ROC).to_pandas()
+        both = areas.merge(brute_force.query(data_dir, scoring_sql.MODEL_ACCURACY).to_pandas())
+        both["metric"] = both.auc_hard.where(both.model == "logistic", both.accuracy)
+        return both.set_index(["model", "target"]).sort_index()
+
+    report = training.promote_models(spark, small_dir, str(tmp_path / "out")).toPandas()
+    report = report.set_index(["model", "target"]).sort_index()
+    held_out = shutil.copytree(small_dir, tmp_path / "held_out", copy_function=shutil.copyfile)
+    test_side = brute_force.query(small_dir, f"FROM talk_comments WHERE {common_sql.DRAW} >= 75")
+    test_side.to_pandas().to_parquet(held_out / "talk_comments.parquet")
+    before = measures(held_out)
+    for table in ("deployed_logistic.parquet", "deployed_trees.parquet"):
+        pd.read_parquet(tmp_path / "out" / "published" / table).to_parquet(held_out / table)
+
+    assert 0 < report.promoted.sum() < 12
+    assert report.promoted.equals(report.new_metric > report.old_metric)
+    assert report.n_test.tolist() == before.n.tolist()
+    np.testing.assert_allclose(report.old_metric, before.metric)
+    np.testing.assert_allclose(measures(held_out).metric, report[["old_metric", "new_metric"]].max(axis=1))
