@@ -46,7 +46,8 @@ def _classify_files(args: argparse.Namespace) -> None:
     """Train and evaluate twelve classifiers on a folder of raw comment files."""
     spark = build_session(args.master)
     files, output = Folder(spark, args.input), Folder(spark, args.output)
-    report = workflow.classify_files(files, output, _cleaner(spark, args), args.quoted, args.co_labels)
+    cleaner = _cleaner(spark, args) if args.word_lists else workflow.cleaner_from_files(files, output, args.quoted)
+    report = workflow.classify_files(files, output, cleaner, args.quoted, args.co_labels)
     report.orderBy("model", "target").show()
 
 
@@ -94,8 +95,8 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch-files", _watch_files, "input", "output")
     watch.add_argument("--every", help="keep watching at an interval such as '1 minute'; by default catch up and stop")
     watch.add_argument("--files-per-batch", type=int, default=1000)
-    for options in (classify, watch):
-        options.add_argument("--word-lists", help="folder of the three word lists; by default English stop words only")
+    for options, lemmas in ((classify, "lemmas from the files' own words"), (watch, "no lemmas")):
+        options.add_argument("--word-lists", help=f"folder of word lists; by default English stop words, {lemmas}")
 
     add("train", _train, "data_dir", "model_dir")
     add("score", _score, "data_dir", "model_dir", "output")

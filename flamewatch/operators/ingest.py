@@ -25,10 +25,15 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(F.col("status") != VALID).select("file_name", "status", F.col("raw_line").alias("bad_line"))
 
 
-def quarantine(records: DataFrame, folder: Folder) -> DataFrame:
-    """Store the rejected records in ``folder`` and return the accepted ones."""
-    folder.write(rejected(records))
-    return accepted(records)
+def store_by_status(records: DataFrame, columns: Sequence[str], table: Folder, quarantine: Folder) -> DataFrame:
+    """Store ``columns`` of all records, partitioned by ``status``, and return those of the valid ones.
+
+    The records are read once. The rejected ones are then copied from their partitions to ``quarantine``.
+    """
+    raw_line = F.when(F.col("status") != VALID, F.col("raw_line")).alias("raw_line")
+    stored = table.store(records.select("file_name", *columns, raw_line, "status"), partition_by=["status"])
+    quarantine.write(rejected(stored))
+    return accepted(stored)
 
 
 def project_comments(records: DataFrame, keys: Sequence[str]) -> DataFrame:

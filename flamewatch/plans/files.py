@@ -44,7 +44,7 @@ def ingest_quoted_records(spark: SparkSession, data_dir: str, output: str | None
     """Read the raw files as quoted CSV, so that texts with commas, quotes and line breaks survive."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("ingest_quoted_records", output)
-    return workflow.ingest_files(_land(inputs, folder, quoted=True), folder, quoted=True)
+    return workflow.ingest_files(_land(inputs, folder), folder, quoted=True)
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -89,7 +89,7 @@ def files_to_label_correlations(spark: SparkSession, data_dir: str, output: str
     """From the raw files, report how strongly each label goes with ``toxic``."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("files_to_label_correlations", output)
-    return workflow.correlations_with_toxic(workflow.read_valid_records(_land(inputs, folder), folder))
+    return workflow.correlations_with_toxic(workflow.ingest_files(_land(inputs, folder), folder, columns=LABELS))
 
 
 def files_to_tfidf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -107,8 +107,8 @@ def classify_comment_files(spark: SparkSession, data_dir: str, output: str | Non
     return workflow.classify_files(_land(inputs, folder), folder, inputs.cleaner, co_labels=True)
 
 
-def _land(inputs: Inputs, folder: Folder, quoted: bool = False) -> Folder:
-    return land_files(inputs.table("comment_lines"), folder / "files", quoted)
+def _land(inputs: Inputs, folder: Folder) -> Folder:
+    return land_files(inputs.table("comment_lines"), folder / "files")
 
 
 def _archived_records(inputs: Inputs) -> DataFrame:

@@ -3,53 +3,61 @@
 Every stage is a table in the output folder. A rerun after a stop builds only those that are missing:
 
 ``quarantine``              the unusable lines, with the reason
-``cleaned``                 each record's cleaned text and bucket counts, beside its own labels
+``cleaned``                 each record's cleaned text and bucket counts, beside its labels, by status
 ``idf``, ``features``       the IDF weights, and each record's TF-IDF vector
 ``label_correlations``      how each label goes with ``toxic``
-``logistic``, ``tree``      each family's models, their parameters and their test predictions
+``logistic``, ``tree``      each family as a whole classifier, with its parameters and test predictions
 ``report``                  the test results of all models
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions import text
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators import holdout, ingest
+from flamewatch.operators.classifier import save_features
 from flamewatch.operators.cleaning import TextCleaner, hash_terms
 from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.design import Design
 from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.sampling import with_split
 from flamewatch.operators.statistics import label_correlations
-from flamewatch.sources.comment_files import read_records
-from flamewatch.sources.storage import Folder
+from flamewatch.sources.comment_files import VALID, read_records
+from flamewatch.sources.storage import Folder, signature
 from flamewatch.sources.tables import spread
 
-
-def read_valid_records(files: Folder, output: Folder, quoted: bool = False) -> DataFrame:
-    """The files' valid records; the others go to ``quarantine``. Fails if ``output`` belongs to other files."""
-    output.claim(input=(files.path, files.size()), quoting=quoted)
-    records = ingest.quarantine(read_records(files, quoted), output / "quarantine")
-    return records.select("file_name", "source_id", "comment_text", *LABELS)
+_CONTENT = ("source_id", "comment_text", *LABELS)
 
 
-def ingest_files(files: Folder, output: Folder, quoted: bool = False) -> DataFrame:
-    """Store the files' valid records as the table ``records``, and return it."""
-    return (output / "records").store(read_valid_records(files, output, quoted))
+def ingest_files(files: Folder, output: Folder, quoted: bool = False, columns: Sequence[str] = _CONTENT) -> DataFrame:
+    """Store the files' ``records`` and ``quarantine``, and return the valid ones. Fails if the files have changed."""
+    return ingest.store_by_status(_records(files, output, quoted), columns, output / "records", output / "quarantine")
 
 
 def featurize_files(files: Folder, output: Folder, cleaner: TextCleaner, quoted: bool = False) -> DataFrame:
     """Store and return one TF-IDF vector per valid record. Labels stay in the row, so nothing is joined."""
-    output.claim(word_lists=cleaner.source_files())
-    records = spread(read_valid_records(files, output, quoted), files)
+    output.claim(word_lists=cleaner.signature())
+    records = spread(_records(files, output, quoted), files)
+    records = records.withColumn("comment_text", F.when(F.col("status") == VALID, F.col("comment_text")))
     counted = hash_terms(cleaner.with_terms(records))
-    columns = ["file_name", "source_id", text.join_tokens("terms").alias("clean_text"), *LABELS, "counts"]
-    cleaned = ingest.assign_row_ids(counted.select(*columns), output / "cleaned")
+    counted = counted.withColumns({"clean_text": text.join_tokens("terms"), "row_id": F.monotonically_increasing_id()})
+    columns = ["row_id", "source_id", "clean_text", *LABELS, "counts"]
+    cleaned = ingest.store_by_status(counted, columns, output / "cleaned", output / "quarantine")
     (output / "idf").store(lambda: IdfWeights.fit(cleaned).to_table(output.spark))
-    return (output / "features").store(IdfWeights.load(output / "idf").weigh(cleaned).drop("clean_text"))
+    features = IdfWeights.load(output / "idf").weigh(cleaned).drop("clean_text")
+    (output / "features").write(features.drop("counts"))
+    return features
+
+
+def cleaner_from_files(files: Folder, output: Folder, quoted: bool = False) -> TextCleaner:
+    """A cleaner for use without word lists: English stop words, and lemmas derived from the files' own words."""
+    texts = ingest.accepted(_records(files, output, quoted))
+    return TextCleaner.english(output.spark).with_lexicon_of(texts, output / "word_lists")
 
 
 def correlations_with_toxic(records: DataFrame) -> DataFrame:
@@ -72,8 +80,14 @@ def classify_files(
     families = {"logistic": holdout.assess_logistic, "tree": holdout.assess_trees}
 
     def assess(name: str) -> DataFrame:
+        save_features(cleaner, IdfWeights.load(output / "idf"), output / name)
         report = families[name](rows, design, output / name, keys=["row_id", "source_id"])
         return report.select(F.lit(name).alias("model"), "target", *holdout.TEST_COLUMNS, "auc_hard", "train_accuracy")
 
     logistic, trees = side_by_side(output.spark, assess, families).values()
     return (output / "report").store(logistic.union(trees))
+
+
+def _records(files: Folder, output: Folder, quoted: bool) -> DataFrame:
+    output.claim(input=signature(files.spark, [files.path]), quoting=quoted)
+    return read_records(files, quoted)

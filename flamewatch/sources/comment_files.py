@@ -5,6 +5,8 @@ Readers return every record with a ``status``, so that callers can quarantine wh
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -12,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from flamewatch.functions import text
 from flamewatch.functions.columns import computed_once
 from flamewatch.functions.labels import LABELS, fully_rated, label_total
+from flamewatch.sources import quoting
 from flamewatch.sources.storage import Folder
 
 # The fields of a record, in file order. All are read as text, so a bad label is seen and not lost.
@@ -35,49 +38,43 @@ VALID, FIELD_COUNT, BAD_LABEL = "valid", "field_count", "bad_label"
 PART_FIELDS = [StructField("file_name", StringType()), StructField("part", LongType())]
 
 _RAW_LINE = StructField("raw_line", StringType())
-_QUOTED_CSV = {
-    "multiLine": True,
-    # Only the quote is special. By default the parser would also swallow backslashes and NUL.
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    # A record with more commas than this fails the job, where a shorter one is merely invalid.
-    "maxColumns": 1_000_000,
-}
+# By default Spark would skip a file that is moved in with a modification time over a week old.
+ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def scan_lines(folder: Folder) -> DataFrame:
-    """``(file_name, raw_line)`` for every line of the files in a folder. Large files are split."""
-    return _with_file_name(folder.spark.read.schema(_schema(folder, [_RAW_LINE])).text(folder.path))
+def scan_lines(folder: Folder, paths: Sequence[str] | None = None) -> DataFrame:
+    """``(file_name, raw_line)`` for every line of a folder's files, or of those at ``paths``. Large files are split."""
+    reader = folder.spark.read.schema(_line_schema(folder))
+    lines = reader.text(folder.path) if paths is None else reader.option("basePath", folder.path).text(list(paths))
+    return _with_file_name(lines)
 
 
 def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
     """The stream of ``scan_lines``, which picks up each file once as it lands."""
-    # By default Spark would skip a file that is moved in with a modification time over a week old.
-    reader = folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _with_file_name(reader.schema(_schema(folder, [_RAW_LINE])).text(folder.path))
+    reader = folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_AGE)
+    return _with_file_name(reader.schema(_line_schema(folder)).text(folder.path))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split ``raw_line`` at every comma into the record's fields. Quotes mean nothing here."""
-    split = lines.withColumn("fields", computed_once(F.split("raw_line", ",")))
-    records = split.withColumns({field.name: F.get("fields", position) for position, field in enumerate(RECORD_SCHEMA)})
-    return _validate(records, has_all_fields=F.size("fields") == len(RECORD_SCHEMA)).drop("fields")
+    return _parse(lines, F.split("raw_line", ","), F.lit(True))
 
 
-def read_records(folder: Folder, quoted: bool = False) -> DataFrame:
+def read_records(folder: Folder, quoted: bool = False, max_record_bytes: int = quoting.MAX_RECORD_BYTES) -> DataFrame:
     """Every record of a folder's files: ``file_name``, ``raw_line``, the ten fields and ``status``.
 
-    With ``quoted``, a text in double quotes may hold commas, line breaks and doubled quotes. Spark
-    reads each such file in one task, so very large exports should come in parts.
+    With ``quoted``, a text in double quotes may hold commas, line breaks and doubled quotes, and empty lines
+    between records are skipped. The lines of a record longer than ``max_record_bytes`` are each invalid.
     """
     if not quoted:
         return parse_lines(scan_lines(folder))
-    reader = folder.spark.read.schema(_schema(folder, [*RECORD_SCHEMA, _RAW_LINE]))
-    records = _with_file_name(reader.csv(folder.path, columnNameOfCorruptRecord="raw_line", **_QUOTED_CSV))
-    # The parser keeps the original only of records with too few or too many fields.
-    rewritten = F.concat_ws(",", *map(_quote_if_needed, RECORD_FIELDS))
-    records = records.withColumns({"is_whole": F.isnull("raw_line"), "raw_line": F.coalesce("raw_line", rewritten)})
-    return _validate(records, has_all_fields=F.col("is_whole")).drop("is_whole")
+    lines = folder.spark.read.schema(_line_schema(folder)).text(folder.path, lineSep="\n")
+    file, part = (F.col("file_name"), F.col("part")) if "part" in lines.columns else (F.col("_metadata.file_path"), 0)
+    chunk = F.struct(F.lit(part).alias("part"), "_metadata.file_block_start")
+    places = file.alias("file"), chunk.alias("chunk"), F.monotonically_increasing_id().alias("position")
+    records = quoting.join_lines(_with_file_name(lines, *places), max_record_bytes)
+    records = records.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", "")).where("raw_line != ''")
+    return _parse(records, quoting.split_fields(F.col("raw_line")), F.col("is_whole")).drop("is_whole")
 
 
 def format_lines(comments: DataFrame) -> DataFrame:
@@ -96,6 +93,12 @@ def format_lines(comments: DataFrame) -> DataFrame:
     return comments.where(fully_rated()).select("comment_id", line.alias("raw_line"))
 
 
+def _parse(lines: DataFrame, fields: Column, is_whole: Column) -> DataFrame:
+    split = lines.withColumn("fields", computed_once(fields))
+    records = split.withColumns({field.name: F.get("fields", position) for position, field in enumerate(RECORD_SCHEMA)})
+    return _validate(records, has_all_fields=is_whole & (F.size("fields") == len(RECORD_SCHEMA))).drop("fields")
+
+
 def _validate(records: DataFrame, has_all_fields: Column) -> DataFrame:
     """Turn the labels into integers, null unless they are a plain 0 or 1, and add ``status``."""
     labels = {label: F.when(F.trim(label) == "0", 0).when(F.trim(label) == "1", 1) for label in LABELS}
@@ -104,21 +107,14 @@ def _validate(records: DataFrame, has_all_fields: Column) -> DataFrame:
     return records.withColumns(labels | others).withColumn("status", status)
 
 
-def _quote_if_needed(field: str) -> Column:
-    value = text.or_empty(field)
-    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(value.rlike(r'[,"\r\n]'), quoted).otherwise(value)
-
-
-def _schema(folder: Folder, fields: list[StructField]) -> StructType:
+def _line_schema(folder: Folder) -> StructType:
     is_landed = any(name.startswith("file_name=") for name in folder.names())
-    return StructType(fields + PART_FIELDS if is_landed else fields)
+    return StructType([_RAW_LINE, *PART_FIELDS] if is_landed else [_RAW_LINE])
 
 
-def _with_file_name(rows: DataFrame) -> DataFrame:
+def _with_file_name(rows: DataFrame, *extras: Column) -> DataFrame:
     """Name each row's file, and mend bytes that are not UTF-8 so that no later stage trips on them."""
     # Spark reports a plain file's name percent-encoded, though with any plus sign as it is.
     decoded = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     name = F.col("file_name") if "file_name" in rows.columns else decoded
-    content = [column for column in rows.columns if column not in StructType(PART_FIELDS).names]
-    return rows.select(name.alias("file_name"), *(F.make_valid_utf8(column).alias(column) for column in content))
+    return rows.select(name.alias("file_name"), F.make_valid_utf8("raw_line").alias("raw_line"), *extras)

@@ -6,17 +6,18 @@ archive, so a long file is cut into parts, which different tasks write and read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flamewatch.sources.comment_files import ANY_AGE
 from flamewatch.sources.storage import Folder
 
 _MIN_LINES_PER_PART, _MAX_LINES_PER_PART = 2_000, 1_000_000
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def land_files(lines: DataFrame, folder: Folder, quoted: bool = False, lines_per_part: int | None = None) -> Folder:
-    """Write the archived lines as text files. With ``quoted``, no part ends inside a quoted text.
+def land_files(lines: DataFrame, folder: Folder, lines_per_part: int | None = None) -> Folder:
+    """Write the archived lines as text files.
 
     By default a part is about as long as the average file. Spark packs the largest files into the same
     task, so longer parts would bring a long file back together when it is read.
@@ -26,8 +27,6 @@ def land_files(lines: DataFrame, folder: Folder, quoted: bool = False, lines_per
         average = n_lines // max(n_files, folder.spark.sparkContext.defaultParallelism)
         lines_per_part = min(max(average, _MIN_LINES_PER_PART), _MAX_LINES_PER_PART)
     parts = lines.withColumn("part", F.floor((F.col("line_no") - 1) / lines_per_part))
-    if quoted:
-        parts = _keep_records_together(parts)
 
     # Readers drop a mark at the start of a file, so a part that begins with one gets a second.
     line = F.col("raw_line")
@@ -38,34 +37,16 @@ def land_files(lines: DataFrame, folder: Folder, quoted: bool = False, lines_per
     return folder
 
 
-def _keep_records_together(parts: DataFrame) -> DataFrame:
-    """Move the lines that open a part in the middle of a record to the part where it began.
+def write_manifests(files: Folder, folder: Folder) -> int:
+    """Announce each landed file by one small file with the paths of its parts. Gives the number of files."""
+    parts = files.spark.read.format("binaryFile").load(files.path, recursiveFileLookup=True).select("path")
+    named = parts.withColumn("file", F.regexp_extract("path", r"/file_name=([^/]*)/part=\d+/[^/]*$", 1))
+    manifests = named.where("file != ''").withColumn("file", F.md5("file")).repartition("file")
+    folder.write(manifests, partition_by=["file"])
+    return sum(name.startswith("file=") for name in folder.names())
 
-    A line starts a record if an even number of quotes precedes it in its file. That running count is
-    taken in two levels, within parts and then over parts, so no task sees a whole file.
-    """
-
-    def is_odd_before(window: Window) -> Column:
-        return (F.sum("quotes").over(window) - F.col("quotes")) % 2 == 1
-
-    lines_of_part = Window.partitionBy("file_name", "part").orderBy("line_no")
-    parts_of_file = Window.partitionBy("file_name").orderBy("part")
-    quotes = F.octet_length("raw_line") - F.octet_length(F.replace("raw_line", F.lit('"')))
-
-    summaries = (
-        parts.select("file_name", "part", "line_no", quotes.alias("quotes"))
-        .withColumn("odd", is_odd_before(lines_of_part))
-        .groupBy("file_name", "part")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.min(F.when(F.col("odd"), F.col("line_no"))).alias("first_odd"),
-            F.min(F.when(~F.col("odd"), F.col("line_no"))).alias("first_even"),
-        )
-    )
-    first_record = F.when(is_odd_before(parts_of_file), F.col("first_odd")).otherwise(F.col("first_even"))
-    part_if_started = F.when(F.isnotnull("first_record"), F.col("part"))
-    open_part = F.max(part_if_started).over(parts_of_file.rowsBetween(Window.unboundedPreceding, -1))
-    cuts = summaries.withColumn("first_record", first_record).withColumn("open_part", open_part)
 
-    part = F.when(F.col("line_no") >= F.col("first_record"), F.col("part")).otherwise(F.col("open_part"))
-    return parts.join(cuts, ["file_name", "part"]).select("file_name", "line_no", "raw_line", part.alias("part"))
+def stream_manifests(folder: Folder, files_per_batch: int) -> DataFrame:
+    """The stream of the ``path`` of every part, in which all parts of a file come in the same batch."""
+    reader = folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, **ANY_AGE)
+    return reader.schema("path string").parquet(folder.path)

@@ -13,6 +13,7 @@ from flamewatch.operators import ingest
 from flamewatch.plans import files, files_sql
 from flamewatch.sources.comment_files import read_records, scan_lines
 from flamewatch.sources.landing import land_files
+from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import SCHEMAS, small_table
 from tests import brute_force
 
@@ -57,16 +58,48 @@ def test_quoted_records_come_back_exactly(spark, folder, lines_per_part):
     content = io.StringIO()
     writer = csv.writer(content, lineterminator="\n")
     writer.writerows([one, n, 0, 1, 0, "", 0, 0, n % 2, ""] for n, one in enumerate(texts))
-    landed = land_files(archive(spark, {"quoted.csv": content.getvalue()}), folder / "files", True, lines_per_part)
+    landed = land_files(archive(spark, {"quoted.csv": content.getvalue()}), folder / "files", lines_per_part)
     records = read_records(landed, quoted=True).collect()
     assert sorted((int(row.source_id), row.comment_text, row.toxic, row.status) for row in records) == [
         (n, one, n % 2, "valid") for n, one in enumerate(texts)
     ]
 
 
+def test_a_stray_quote_neither_joins_a_files_parts_nor_swallows_its_records(spark, folder, tmp_path):
+    line = """concat(if(id = 4, '5" nail', if(id % 9 = 0, '"a, b"', 'text')), ',', id, ',0,0,0,train,0,0,0,0')"""
+    lines = spark.range(40_000).selectExpr("'one.csv' AS file_name", "id + 1 AS line_no", f"{line} AS raw_line")
+    landed = land_files(lines, folder / "files", lines_per_part=2000)
+    assert len(list(tmp_path.glob("files/*/part=*"))) == 20
+    texts = ingest.accepted(read_records(landed, quoted=True)).groupBy("comment_text").count()
+    assert dict(texts.collect()) == {'5" nail': 1, "a, b": 4445, "text": 35_554}
+
+
+def test_one_large_quoted_file_is_read_by_several_tasks(spark, tmp_path):
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(["word", ",", '"', "\n", "\r\n"], k=draw.randint(0, 9))) for _ in range(1500)]
+    texts[700] = "a long line of it\n" * 1000
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file).writerows([one, n, 0, 1, 0, "", 0, 0, 1, 2] for n, one in enumerate(texts))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    export = Folder(session, str(tmp_path))
+    assert scan_lines(export).rdd.getNumPartitions() > 10
+    records = read_records(export, quoted=True).collect()
+    assert sorted((int(row.source_id), row.comment_text, row.toxicity) for row in records) == [
+        (n, one, "2") for n, one in enumerate(texts)
+    ]
+
+
+def test_the_lines_of_an_overlong_record_are_quarantined(folder, tmp_path):
+    lines = ["fine,c1,0,0,0,,0,0,0,0", '"never closed', *["looks fine,c2,0,0,0,,0,0,0,0"] * 50]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    records = read_records(folder, quoted=True, max_record_bytes=1000).select("raw_line", "status").collect()
+    assert Counter(map(tuple, records)) == Counter(zip(lines, ["valid", *["field_count"] * 51], strict=True))
+
+
 @pytest.mark.parametrize("quoted", [False, True])
 def test_a_plain_folder_with_windows_lines_and_broken_bytes(folder, tmp_path, quoted):
-    commas = "," * 30_000
+    commas = "," * 1_100_000
     (tmp_path / "my export.csv").write_bytes(
         b"caf\xe9,c1,0,0,0,train,0,0,1,1\r\nbad,c2,2,0,0,train,0,0,0,0\r\n" + commas.encode() + b"\r\n"
     )
@@ -82,7 +115,8 @@ def test_a_plain_folder_with_windows_lines_and_broken_bytes(folder, tmp_path, qu
 def test_a_rerun_of_the_ingest_doubles_nothing(spark, odd_dir, folder):
     first = Counter(files.ingest_comment_records(spark, odd_dir, folder.path).collect())
     assert Counter(files.ingest_comment_records(spark, odd_dir, folder.path).collect()) == first
-    assert (folder / "records").read().count() + (folder / "quarantine").read().count() == first.total()
+    assert (folder / "records").read().count() == first.total()
+    assert (folder / "quarantine").read().count() == sum(row.status != "valid" for row in first.elements())
 
 
 def test_exported_files_ingest_as_the_same_labels(spark, odd_dir, folder):

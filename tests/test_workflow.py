@@ -15,6 +15,8 @@ from flamewatch.operators.trees import TreeModels
 from flamewatch.plans import workflow
 from flamewatch.plans.catalog import JOBS
 from flamewatch.plans.inputs import Inputs
+from flamewatch.sources.storage import Folder
+from flamewatch.sources.tables import small_table
 from tests import tables
 
 N_RECORDS = 300
@@ -54,7 +56,7 @@ def test_a_stopped_run_is_completed_without_redoing_or_doubling(spark, files, fo
         assert (row.n_train, row.n_test) == (N_RECORDS - n_test, n_test)
         assert (row.tp + row.tn, row.train_accuracy) == (n_test, 1.0)
         assert row.auc_hard == (1.0 if target in ("toxic", "insult", "obscene") else None)
-    sizes = {"quarantine": 1, "cleaned": N_RECORDS, "features": N_RECORDS, "idf": 1000, "label_correlations": 6}
+    sizes = {"quarantine": 1, "cleaned": N_RECORDS + 1, "features": N_RECORDS, "idf": 1000, "label_correlations": 6}
     sizes |= {"logistic/coefficients": 3 * 1006, "tree/shapes": 6}
     sizes |= {"logistic/predictions": 6 * n_test, "tree/predictions": 6 * n_test}
     assert {name: (output / name).read().count() for name in sizes} == sizes
@@ -67,6 +69,41 @@ def test_results_of_other_files_are_not_resumed(files, folder, tmp_path):
         workflow.ingest_files(files, folder / "out")
 
 
+def edit_in_place(path):
+    """Write a file again with its size unchanged, a second later."""
+    path.write_bytes(path.read_bytes())
+    os.utime(path, (path.stat().st_mtime + 1,) * 2)
+
+
+def test_a_corrected_label_is_not_resumed(files, folder, tmp_path):
+    workflow.ingest_files(files, folder / "out")
+    export = tmp_path / "in" / "comments.csv"
+    export.write_text(export.read_text().replace("train,0,0,0", "train,0,0,1", 1))
+    with pytest.raises(ValueError, match="another 'input'"):
+        workflow.ingest_files(files, folder / "out")
+
+
+def test_an_edited_word_list_of_equal_size_is_not_resumed(spark, files, folder, tmp_path):
+    lists = tables.write(tmp_path / "word lists", tables.ODD)
+    for _ in range(2):
+        workflow.featurize_files(files, folder / "out", Inputs(spark, lists).cleaner)
+    edit_in_place(tmp_path / "word lists" / "base_nouns.parquet")
+    with pytest.raises(ValueError, match="another 'word_lists'"):
+        workflow.featurize_files(files, folder / "out", Inputs(spark, lists).cleaner)
+
+
+def test_the_raw_files_are_parsed_once_and_the_counts_stored_once(spark, files, folder, monkeypatch):
+    write, written = Folder.write, []
+
+    def note_and_write(table, rows, *args, **kwargs):
+        written.append((any(file.endswith(".csv") for file in rows.inputFiles()), "counts" in rows.columns))
+        write(table, rows, *args, **kwargs)
+
+    monkeypatch.setattr(Folder, "write", note_and_write)
+    workflow.featurize_files(files, folder / "out", TextCleaner.english(spark))
+    assert [sum(column) for column in zip(*written)] == [1, 1]
+
+
 def test_features_from_other_word_lists_are_not_resumed(spark, files, folder, odd_dir):
     workflow.featurize_files(files, folder / "out", TextCleaner.english(spark))
     with pytest.raises(ValueError, match="another 'word_lists'"):
@@ -79,6 +116,12 @@ def test_classify_files_command_uses_the_text_alone(files, folder):
     assert accuracy["logistic", "toxic"] == accuracy["tree", "toxic"] == 1.0
     assert max(accuracy["logistic", "insult"], accuracy["tree", "insult"]) < 0.75
 
+    # No word lists were given, and the files have only the singular.
+    saved = CommentClassifier.load(folder / "out" / "tree")
+    unseen = small_table(folder.spark, [("The idiots' pages",)], "comment_text string")
+    assert saved.cleaner.with_terms(unseen).first().terms == ["idiot", "page"]
+    assert saved.score(unseen).first().verdicts[-1].prediction == 1
+
 
 def test_watch_files_command_adds_each_file_once_however_old(spark, files, folder, odd_dir, tmp_path):
     command = ["watch-files", files.path, (folder / "out").path, "--word-lists", odd_dir]
@@ -99,6 +142,9 @@ def test_scoring_needs_only_the_saved_classifier_and_the_feed(folder, odd_dir, e
     main(score)
     assert (folder / "out" / "predictions").read().count() == 15 * 6
 
+    edit_in_place(next((tmp_path / "model" / "models").glob("part-*")))
+    with pytest.raises(ValueError, match="another 'classifier'"):
+        main(score)
     tables.write(feed_dir, {"comment_feed": []})
     with pytest.raises(ValueError, match="another 'feed'"):
         main(score)
