@@ -8,13 +8,12 @@ from flamewatch.functions.labels import LABELS, label_total
 from flamewatch.operators.ingest import drop_unused_columns
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.plans.inputs import Inputs
-from flamewatch.sources.comment_files import stream_lines
-from flamewatch.sources.landing import land_files
+from flamewatch.sources.landing import land_files, stream_manifests, write_manifests
 from flamewatch.sources.storage import Folder
 from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
 from flamewatch.streaming.feed import CommentTagger, HourlyFlags, IdfUpdater
-from flamewatch.streaming.ingest import FileIngest
-from flamewatch.streaming.monitoring import ConfusionMonitor
+from flamewatch.streaming.ingest import LandedFileIngest
+from flamewatch.streaming.monitoring import ConfusionMonitor, PredictionLog
 from flamewatch.streaming.replay import files_per_batch, replay
 
 
@@ -23,8 +22,9 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None =
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("stream_ingest_files", output)
     files = land_files(inputs.table("comment_lines"), folder / "files")
-    lines = stream_lines(files, files_per_batch(files.count_data_files()))
-    return FileIngest(folder, inputs.cleaner).catch_up(lines)
+    n_files = write_manifests(files, folder / "manifests")
+    arrivals = stream_manifests(folder / "manifests", files_per_batch(n_files))
+    return LandedFileIngest(folder, inputs.cleaner, files).catch_up(arrivals)
 
 
 def stream_categorize_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,9 +54,11 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output: str | No
     """Monitor the deployed logistic models live, by matching comments with the ratings that follow."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("stream_confusion_matrix", output)
-    monitor = ConfusionMonitor(folder, inputs.cleaner, inputs.deployed_logistic)
-    feed, ratings = _replay(inputs, "comment_feed", folder), _replay(inputs, "comment_ratings", folder)
-    return monitor.catch_up(monitor.events(feed, ratings))
+    scorer = PredictionLog(folder / "scoring", inputs.cleaner, inputs.deployed_logistic)
+    logged = scorer.catch_up(_replay(inputs, "comment_feed", folder))
+    predictions = scorer.log.stream(files_per_batch(len(logged.inputFiles())))
+    monitor = ConfusionMonitor(folder, inputs.deployed_logistic.design.targets)
+    return monitor.catch_up(monitor.events(predictions, _replay(inputs, "comment_ratings", folder)))
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,7 +76,7 @@ def stream_retrain_logistic(spark: SparkSession, data_dir: str, output: str | No
     folder = inputs.output("stream_retrain_logistic", output)
     refresher = ModelRefresher(folder, inputs.cleaner, inputs.texts(), inputs.table("comment_feed"))
     published = refresher.catch_up(_replay(inputs, "comment_ratings", folder))
-    coefficients = LogisticModels.from_table(published).coefficients(spark)
+    coefficients = LogisticModels.from_deployed(published).coefficients(spark)
     return coefficients.join(published.select("target", "n_train"), "target")
 
 

@@ -50,13 +50,18 @@ class BatchLog:
         """The rows of the newest complete batch."""
         return self.read([self.last_id()])
 
+    def stream(self, files_per_batch: int = 10_000) -> DataFrame:
+        """The rows as a stream, for another job. It sees a batch twice if that had to be written again."""
+        reader = self.folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
+        return reader.schema(self.schema).parquet((self.folder / "batch=*").path)
+
     def bundle(self, batch_id: int) -> None:
         """If this batch ends a full run of them, copy the run into few files that are sorted by ``comment_id``.
 
-        A log that is searched in every batch would otherwise have ever more small files to list and open.
+        A reader of a long log would otherwise have ever more small files to list and open.
         """
         runs, rest = divmod(batch_id + 1, BATCHES_PER_BUNDLE)
-        if rest == 0:
+        if runs and not rest:
             rows = self.read(range(batch_id + 1 - BATCHES_PER_BUNDLE, batch_id + 1))
             self._bundle(runs - 1).write(rows.orderBy("comment_id"))
 

@@ -9,25 +9,23 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators.cleaning import TextCleaner
-from flamewatch.operators.design import Design
+from flamewatch.operators.design import DEPLOYED
 from flamewatch.operators.logistic import LogisticModels
-from flamewatch.operators.ratings import RATING_TYPE, latest_ratings
-from flamewatch.operators.statistics import class_sizes
-from flamewatch.sources.storage import Folder
-from flamewatch.sources.tables import SCHEMAS
+from flamewatch.operators.ratings import latest_ratings
+from flamewatch.sources.storage import Folder, materialize
+from flamewatch.sources.tables import SCHEMAS, small_table
 from flamewatch.streaming.batch_log import BatchLog
 from flamewatch.streaming.job import StreamJob
-from flamewatch.streaming.lookup import CommentIds
 
 
 class RatedCorpus(StreamJob):
     """Upserts ratings: they correct the labels in ``corpus``, and bring in comments from ``feed``.
 
     ``corpus`` has ``comment_id``, the labels and any content columns, which ``feed`` has as well. It is
-    stored once and never rewritten. A batch stores only its changes, and reading applies them. As the
-    latest rating wins at that point, one that arrives late cannot replace a newer one.
+    stored once and never rewritten. A batch stores its ratings and reads nothing else. Reading the table
+    merges them: the latest rating wins, so one that arrives late cannot replace a newer one.
 
-    ``convert`` may change the content of the comments that are stored, for example from text to features.
+    ``convert`` may change the content of the comments, for example from text to features.
     """
 
     def __init__(
@@ -37,82 +35,61 @@ class RatedCorpus(StreamJob):
         feed: DataFrame,
         convert: Callable[[DataFrame], DataFrame] = lambda comments: comments,
     ):
-        super().__init__(folder)
+        super().__init__(folder, BatchLog(folder / "ratings", SCHEMAS["comment_ratings"]))
         self.feed, self.convert = feed.select(corpus.drop(*LABELS).columns), convert
-        self.base = (folder / "corpus").store(convert(corpus))
-        self.updates = BatchLog(folder / "updates", f"comment_id bigint, rating {RATING_TYPE}")
-        self.inserts = BatchLog(folder / "inserts", self.base.drop(*LABELS).schema)
-        self.unknown = BatchLog(folder / "unknown_ratings", SCHEMAS["comment_ratings"])
+        self.base = (folder / "corpus").store(lambda: convert(corpus))
+        self.unknown = BatchLog(folder / "unknown_ratings", self.log.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        rated = CommentIds.of(self.updates.at(batch_id).store(latest_ratings(batch)))
-        outside = rated.without(rated.rows_in(self.base))
-        inserts = self.inserts.at(batch_id).store(self.convert(outside.rows_in(self.feed).distinct()))
-        self.unknown.at(batch_id).write(outside.without(inserts).rows_in(batch).distinct())
-        for log in (self.updates, self.inserts, self.unknown):
-            log.bundle(batch_id)
+        self.log.bundle(batch_id - 1)
+        self.log.at(batch_id).write(batch.distinct())
 
-    def last_batch_id(self) -> int:
-        """The newest batch that is merged in full. Its unknown ratings are the last thing it writes."""
-        return self.unknown.last_id()
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        merged = super().catch_up(stream)
+        self.unknown_ratings()
+        return merged
 
     def unknown_ratings(self) -> DataFrame:
-        """The ratings that were set aside, because neither the corpus nor the feed has their comment."""
-        return self.unknown.read_all().distinct()
+        """Set aside, and return, the ratings so far whose comment is in neither the corpus nor the feed."""
+        batch_id, settled = self.log.last_id(), self.unknown.last_id()
+        if batch_id > settled:
+            pending = self.unknown.read([settled]).union(self.log.read(range(settled + 1, batch_id + 1)))
+            known = self.base.select("comment_id").union(self.feed.select("comment_id")).distinct()
+            self.unknown.at(batch_id).write(pending.join(known, "comment_id", "left_anti"))
+        return self.unknown.read_last()
 
     def result(self) -> DataFrame:
         """The merged corpus, with an ``action`` per comment: ``kept``, ``updated`` or ``inserted``."""
-        batch_id = self.last_batch_id()
-        latest = self.updates.read_until(batch_id).groupBy("comment_id").agg(F.max("rating").alias("rating"))
-        inserts = self.inserts.read_until(batch_id).dropDuplicates(["comment_id"])
-        comments = self.base.unionByName(inserts.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
-
-        is_rated = F.isnotnull("rating")
+        latest, is_rated = latest_ratings(self.log.read_all()), F.isnotnull("rating")
+        outside = latest.join(self.base, "comment_id", "left_anti")
+        inserts = self.convert(self.feed.distinct().join(outside, "comment_id")).withColumn("is_new", F.lit(True))
+        merged = self.base.join(latest, "comment_id", "left").unionByName(inserts, allowMissingColumns=True)
         labels = (F.when(is_rated, F.col("rating")[label]).otherwise(F.col(label)).alias(label) for label in LABELS)
         action = F.when(F.col("is_new"), "inserted").when(is_rated, "updated").otherwise("kept")
-        merged = comments.join(latest, "comment_id", "left")
-        return merged.select(*inserts.columns, *labels, action.alias("action"))
+        return merged.select(*self.base.drop(*LABELS).columns, *labels, action.alias("action"))
 
 
 class ModelRefresher(StreamJob):
-    """Refits the logistic models on the merged corpus, and publishes each set of them as one table.
+    """Refits the logistic models after every batch of ratings, and publishes each set of them as one table.
 
-    Texts are cleaned once, as ratings change only labels. A fit reads the whole corpus however few
-    ratings are new, so one is made when they amount to ``refresh_share`` of it, and on catching up.
+    The corpus's texts are cleaned once, as ratings change only labels. A fit reads the whole corpus however
+    few ratings are new, so the interval between batches sets the cost.
     """
 
-    def __init__(
-        self, folder: Folder, cleaner: TextCleaner, corpus: DataFrame, feed: DataFrame, refresh_share: float = 0.1
-    ):
-        super().__init__(folder)
-        self.design = Design(column="counts")
+    def __init__(self, folder: Folder, cleaner: TextCleaner, corpus: DataFrame, feed: DataFrame):
+        super().__init__(folder, BatchLog(folder / "models", SCHEMAS["deployed_logistic"]))
         texts = corpus.select("comment_id", "comment_text", *LABELS)
         self.corpus = RatedCorpus(folder, texts, feed, lambda rows: cleaner.with_counts(rows).drop("comment_text"))
-        self.ratings_per_refresh = refresh_share * self.corpus.base.count()
-        self.models = BatchLog(folder / "models", SCHEMAS["deployed_logistic"])
-        self.sizes = BatchLog(folder / "training_sizes", "target string, n_train bigint")
+        self.fits = BatchLog(folder / "fits", "target string, n_train bigint, converged boolean")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.corpus.process(batch, batch_id)
-        unused = self.corpus.updates.read(range(self.models.last_id() + 1, batch_id + 1))
-        if unused.count() > self.ratings_per_refresh:
-            self.publish()
-
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        self.start(stream).awaitTermination()
-        self.publish()
-        return self.result()
-
-    def publish(self) -> None:
-        """Fit and publish models for the last merged batch, unless that has been done."""
-        batch_id = self.corpus.last_batch_id()
-        if batch_id <= self.models.last_id():
-            return
-        merged = self.corpus.result()
-        self.sizes.at(batch_id).write(class_sizes(merged).selectExpr("target", "positives + negatives AS n_train"))
-        self.models.at(batch_id).write(LogisticModels.fit(merged, self.design).to_table(self.folder.spark))
+        fitted = LogisticModels.fit(materialize(self.corpus.result().select(*LABELS, "counts"), "merged"), DEPLOYED)
+        fits = [(target, model.n_train, model.converged) for target, model in fitted.models.items()]
+        self.fits.at(batch_id).write(small_table(self.folder.spark, fits, self.fits.schema))
+        self.log.at(batch_id).write(fitted.to_deployed(self.folder.spark))
 
     def result(self) -> DataFrame:
-        """The newest models in the ``deployed_logistic`` layout, with ``n_train`` beside each."""
-        newest = [self.models.last_id()]
-        return self.models.read(newest).join(self.sizes.read(newest), "target")
+        """The newest models in the ``deployed_logistic`` layout, with ``n_train`` and ``converged`` beside each."""
+        newest = [self.log.last_id()]
+        return self.log.read(newest).join(self.fits.read(newest), "target")

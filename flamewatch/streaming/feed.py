@@ -1,66 +1,40 @@
-"""Jobs over the feed of new comments, which delivers each comment at least once."""
+"""Jobs over the feed of new comments, which delivers each comment at least once.
 
-from __future__ import annotations
+Texts are cleaned batch by batch, so the word lists may have any size.
+"""
 
-from abc import abstractmethod
+from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flamewatch.functions.columns import stack
 from flamewatch.operators.cleaning import NUM_FEATURES, TextCleaner
 from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.logistic import LogisticModels
-from flamewatch.operators.verdicts import categorize
+from flamewatch.operators.verdicts import categorize, per_target
 from flamewatch.sources.storage import Folder
 from flamewatch.streaming.batch_log import BatchLog
 from flamewatch.streaming.job import StreamJob
-from flamewatch.streaming.lookup import CommentIds
 
 
 def first_deliveries(stream: DataFrame, key: str = "comment_id") -> DataFrame:
     """Each key's row, in the batch that first delivers it and never again. Rows with one key are copies.
 
-    ``dropDuplicates`` would send every copy of a key to one task. An aggregate combines them before the
-    shuffle. In update mode it emits just the keys of the current batch, and a key is new if that batch
-    is the only one it was seen in. The row stays in the state, so it should be narrow.
-    """
-    batch_time = F.col("batch_time")
-    payload = [F.first(column).alias(column) for column in stream.columns if column != key]
-    seen = stream.withColumn("batch_time", F.current_timestamp()).groupBy(key)
-    return seen.agg(*payload, (F.min(batch_time) == F.max(batch_time)).alias("is_new")).where("is_new").drop("is_new")
-
-
-class FeedJob(StreamJob):
-    """A job that reduces each comment to a few columns and takes them into ``log`` exactly once.
-
-    There is no watermark, because a copy may come any time later. The state has a row per comment.
+    The state holds the keys alone. There is no watermark, because a copy may come any time later. Copies
+    within an Arrow batch go before the shuffle, so that a key which is delivered very often floods no task.
     """
 
-    def __init__(self, folder: Folder, log: BatchLog):
-        super().__init__(folder)
-        self.log = log
+    def is_first_in_batch(keys):
+        first = np.zeros(len(keys), bool)
+        first[np.unique(keys.to_numpy(zero_copy_only=False), return_index=True)[1]] = True
+        return pa.array(first)
 
-    @abstractmethod
-    def describe(self, feed: DataFrame) -> DataFrame:
-        """``comment_id`` and what the job needs to know about the comment."""
-
-    def add(self, comments: DataFrame, batch_id: int) -> None:
-        """Write the log's entry for a batch of new comments, reading them once."""
-        self.log.at(batch_id).write(comments)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(self.describe(stream))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.log.at(batch_id).is_complete():
-            # Spark commits a batch's state only once all of its rows have been read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.add(batch, batch_id)
+    return stream.where(F.arrow_udf(is_first_in_batch, "boolean").asNondeterministic()(key)).dropDuplicates([key])
 
 
-class CommentTagger(FeedJob):
+class CommentTagger(StreamJob):
     """Tags each comment with the kinds of abuse that the models find in it."""
 
     def __init__(self, folder: Folder, cleaner: TextCleaner, models: LogisticModels):
@@ -68,14 +42,17 @@ class CommentTagger(FeedJob):
         super().__init__(folder, BatchLog(folder / "tagged", schema))
         self.cleaner, self.models = cleaner, models
 
-    def describe(self, feed: DataFrame) -> DataFrame:
-        return categorize(self.models.score_text(feed, self.cleaner), "comment_id", "page_id")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(stream.select("comment_id", "page_id", "comment_text"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.at(batch_id).write(categorize(self.models.score_text(batch, self.cleaner), "comment_id", "page_id"))
 
     def result(self) -> DataFrame:
         return self.log.read_all()
 
 
-class HourlyFlags(FeedJob):
+class HourlyFlags(StreamJob):
     """Counts comments and flags per target and hour of posting. A late comment corrects its own hour."""
 
     def __init__(self, folder: Folder, cleaner: TextCleaner, models: LogisticModels):
@@ -83,47 +60,45 @@ class HourlyFlags(FeedJob):
         super().__init__(folder, BatchLog(folder / "hourly", schema))
         self.cleaner, self.models = cleaner, models
 
-    def describe(self, feed: DataFrame) -> DataFrame:
+    def prepare(self, stream: DataFrame) -> DataFrame:
         time = F.coalesce("posted_at", "received_at").alias("time")
-        targets, predictions = self.models.design.targets, F.col("verdicts.prediction")
-        flags = (predictions[position].alias(target) for position, target in enumerate(targets))
-        return self.models.score_text(feed, self.cleaner).select("comment_id", time, *flags)
-
-    def add(self, comments: DataFrame, batch_id: int) -> None:
-        targets = self.models.design.targets
-        flags = stack({"target": target, "n_comments": 1, "n_flagged": F.col(target)} for target in targets)
-        changes = comments.select(F.to_date("time").alias("day"), F.hour("time").alias("hour"), flags)
+        return first_deliveries(stream.select("comment_id", time, "comment_text"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        changes = per_target(self.models.score_text(batch, self.cleaner), "time").selectExpr(
+            "to_date(time) AS day", "hour(time) AS hour", "target", "1 AS n_comments", "prediction AS n_flagged"
+        )
         self.log.accumulate(batch_id, changes, ["day", "hour", "target"])
 
     def result(self) -> DataFrame:
         return self.log.read_last().withColumn("flag_share", F.col("n_flagged") / F.col("n_comments"))
 
 
-class IdfUpdater(FeedJob):
-    """Keeps IDF weights current: they start from ``corpus``, and take in each comment that it lacks."""
+class IdfUpdater(StreamJob):
+    """Keeps IDF weights current: they start from ``corpus``, and take in each comment that it lacks.
+
+    The corpus's ids enter the state with the first batch, and no later batch reads the corpus.
+    """
 
     def __init__(self, folder: Folder, cleaner: TextCleaner, corpus: DataFrame, num_features: int = NUM_FEATURES):
-        self.cleaner, self.corpus, self.num_features = cleaner, corpus, num_features
-        super().__init__(folder, BatchLog(folder / "comments", self.describe(corpus).schema))
-        self.weights = BatchLog(folder / "idf", "bucket int, n_comments bigint, doc_freq bigint, idf double")
+        super().__init__(folder, BatchLog(folder / "idf", "bucket int, n_comments bigint, doc_freq bigint, idf double"))
+        self.cleaner, self.num_features = cleaner, num_features
+        self.corpus, self.corpus_ids = corpus.select("comment_id", "comment_text"), folder / "corpus_ids"
 
-    def describe(self, feed: DataFrame) -> DataFrame:
-        return self.cleaner.with_counts(feed, num_features=self.num_features).select("comment_id", "counts")
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        self.corpus_ids.write(self.corpus.select("comment_id"))
+        seed = self.folder.spark.readStream.schema(self.corpus.schema).parquet(self.corpus_ids.path)
+        return first_deliveries(stream.select(self.corpus.columns).union(seed))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(batch, batch_id)
-        comments = self.log.read([batch_id])
-        known = CommentIds.of(comments).rows_in(self.corpus.select("comment_id"))
-        added = IdfWeights.fit(comments.join(known, "comment_id", "left_anti"), self.num_features)
-        updated = IdfWeights.load(self._weights_after(batch_id - 1)) + added
-        self.weights.at(batch_id).write(updated.to_table(self.folder.spark))
+        if batch_id == 0:
+            before, batch = self._count(self.corpus), batch.join(self.corpus_ids.read(), "comment_id", "left_anti")
+        else:
+            before = IdfWeights.load(self.log.at(batch_id - 1))
+        self.log.at(batch_id).write((before + self._count(batch)).to_table(self.folder.spark))
 
     def result(self) -> DataFrame:
-        return self._weights_after(self.weights.last_id()).read(self.weights.schema)
-
-    def _weights_after(self, batch_id: int) -> Folder:
-        if batch_id >= 0:
-            return self.weights.at(batch_id)
-        initial = self.folder / "corpus_idf"
-        initial.store(lambda: IdfWeights.fit(self.describe(self.corpus), self.num_features).to_table(initial.spark))
-        return initial
+        return self.log.read_last()
+
+    def _count(self, comments: DataFrame) -> IdfWeights:
+        return IdfWeights.fit(self.cleaner.with_counts(comments, num_features=self.num_features), self.num_features)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from flamewatch.functions import text
 from flamewatch.functions.labels import LABELS, LABELS_SCHEMA
 from flamewatch.operators.cleaning import TextCleaner
-from flamewatch.operators.ingest import quarantine
-from flamewatch.sources.comment_files import parse_lines
-from flamewatch.sources.storage import Folder
+from flamewatch.operators.ingest import accepted, rejected
+from flamewatch.sources.comment_files import parse_lines, scan_lines
+from flamewatch.sources.storage import Folder, cached
 from flamewatch.streaming.batch_log import BatchLog
 from flamewatch.streaming.job import StreamJob
 
@@ -20,15 +20,30 @@ class FileIngest(StreamJob):
     """Appends the valid records of ``stream_lines`` to ``records``, cleaned, and the rest to ``quarantine``."""
 
     def __init__(self, folder: Folder, cleaner: TextCleaner):
-        super().__init__(folder)
+        super().__init__(folder, BatchLog(folder / "records", _RECORD_SCHEMA))
         self.cleaner = cleaner
-        self.records = BatchLog(folder / "records", _RECORD_SCHEMA)
         self.quarantine = BatchLog(folder / "quarantine", "file_name string, status string, bad_line string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        cleaned = self.cleaner.with_terms(quarantine(parse_lines(batch), self.quarantine.at(batch_id)))
-        clean_text = text.join_tokens("terms").alias("clean_text")
-        self.records.at(batch_id).write(cleaned.select("file_name", "source_id", clean_text, *LABELS))
+        with cached(parse_lines(batch)) as records:
+            self.quarantine.at(batch_id).write(rejected(records))
+            cleaned = self.cleaner.with_terms(accepted(records))
+            clean_text = text.join_tokens("terms").alias("clean_text")
+            self.log.at(batch_id).write(cleaned.select("file_name", "source_id", clean_text, *LABELS))
 
     def result(self) -> DataFrame:
-        return self.records.read_all()
+        return self.log.read_all()
+
+
+class LandedFileIngest(FileIngest):
+    """The same for files that landed in parts, from ``stream_manifests``.
+
+    A batch takes all the parts of its files, so many tasks read a long file and nobody sees half of it.
+    """
+
+    def __init__(self, folder: Folder, cleaner: TextCleaner, files: Folder):
+        super().__init__(folder, cleaner)
+        self.files = files
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(scan_lines(self.files, [row.path for row in batch.select("path").collect()]), batch_id)

@@ -10,17 +10,21 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from flamewatch.sources.storage import Folder
+from flamewatch.sources.storage import Folder, releasing_scratch
+from flamewatch.streaming.batch_log import BatchLog
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables all lie in ``folder``. Starting it there again resumes it."""
+    """A job whose checkpoint and tables all lie in ``folder``. Starting it there again resumes it.
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+    A batch is finished once its entry in ``log`` is written, which must be the last thing that it does.
+    """
+
+    def __init__(self, folder: Folder, log: BatchLog):
+        self.folder, self.log = folder, log
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that Spark runs as a streaming query."""
@@ -28,7 +32,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch. After a stop, Spark may hand over the last batch a second time."""
+        """Store one batch. After a stop, Spark hands over an unfinished batch again."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -37,7 +41,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking for more at an interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self.process).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._take).trigger(**trigger)
         with _unless_set(stream.sparkSession, _default_settings(stream.sparkSession)):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
@@ -46,6 +50,14 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _take(self, batch: DataFrame, batch_id: int) -> None:
+        if self.log.at(batch_id).is_complete():
+            # Spark commits a batch's state only once all of its rows have been read.
+            batch.write.format("noop").mode("append").save()
+            return
+        with releasing_scratch():
+            self.process(batch, batch_id)
+
 
 def _default_settings(spark: SparkSession) -> dict[str, str]:
     # State grows with the comments seen, so it belongs on disk and not on the executors' heap.

@@ -1,59 +1,99 @@
-"""A live confusion matrix, from the streams of comments and of the ratings that follow them."""
+"""A live confusion matrix, from the streams of comments and of the ratings that follow them.
+
+It takes two jobs. ``PredictionLog`` scores the comments batch by batch, which works for word lists of any
+size. ``ConfusionMonitor`` reads that log and the ratings, and matches them in keyed state.
+"""
 
 from __future__ import annotations
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import stack
-from flamewatch.functions.labels import is_rated
+from flamewatch.functions.labels import rated_value
 from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.logistic import LogisticModels
-from flamewatch.operators.ratings import RATING_TYPE, rating
 from flamewatch.sources.storage import Folder
 from flamewatch.streaming.batch_log import BatchLog
 from flamewatch.streaming.job import StreamJob
-from flamewatch.streaming.lookup import CommentIds
+
+_UNRATED = "-"
+_STATE = "predictions string, rating string"
+
+
+class PredictionLog(StreamJob):
+    """Logs each arriving comment's predictions, one digit per target. A redelivered comment is logged again."""
+
+    def __init__(self, folder: Folder, cleaner: TextCleaner, models: LogisticModels):
+        super().__init__(folder, BatchLog(folder / "predictions", "comment_id bigint, predictions string"))
+        self.cleaner, self.models = cleaner, models
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        digits = F.array_join(F.col("verdicts.prediction").cast("array<string>"), "").alias("predictions")
+        self.log.at(batch_id).write(self.models.score_text(batch, self.cleaner).select("comment_id", digits))
+
+    def result(self) -> DataFrame:
+        return self.log.read_all()
 
 
 class ConfusionMonitor(StreamJob):
     """Counts each comment under its prediction and its latest rating, whichever of the two comes first.
 
-    A stream-stream join could not take back a rating that a later one replaces. So each batch logs what
-    it learned per comment, looks up what was known about those comments before, and moves them from
-    their old cells to their new ones. Only the comments that a batch touches are shuffled.
+    A stream-stream join could not take back a rating that a later one replaces. So the state holds each
+    comment's predictions and latest rating, and a change moves the comment from its old cells to its new
+    ones. A batch touches only the state of its own comments.
     """
 
-    def __init__(self, folder: Folder, cleaner: TextCleaner, models: LogisticModels):
-        super().__init__(folder)
-        self.cleaner, self.models = cleaner, models
-        arrival = f"comment_id bigint, predictions array<int>, rating {RATING_TYPE}"
-        self.arrivals = BatchLog(folder / "arrivals", arrival)
-        self.cells = BatchLog(folder / "confusion", "target string, label int, prediction int, n bigint")
+    def __init__(self, folder: Folder, targets: tuple[str, ...]):
+        super().__init__(folder, BatchLog(folder / "confusion", "target string, label int, prediction int, n bigint"))
+        self.targets = targets
 
-    def events(self, feed: DataFrame, ratings: DataFrame) -> DataFrame:
-        """The one stream to start this job with: each row holds a comment's predictions or a rating."""
-        predictions = F.col("verdicts.prediction").alias("predictions")
-        scored = self.models.score_text(feed, self.cleaner).select("comment_id", predictions)
-        return scored.unionByName(ratings.select("comment_id", rating()), allowMissingColumns=True)
+    def events(self, predictions: DataFrame, ratings: DataFrame) -> DataFrame:
+        """The one stream to start this job with, from that of a ``PredictionLog`` and that of the ratings.
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        latest = (F.max(column).alias(column) for column in ("predictions", "rating"))
-        arrived = self.arrivals.at(batch_id).store(batch.groupBy("comment_id").agg(*latest))
-        earlier = CommentIds.of(arrived).rows_in(self.arrivals.read_until(batch_id - 1))
-        history = earlier.withColumn("is_old", F.lit(True)).unionByName(arrived.withColumn("is_old", F.lit(False)))
+        A rating becomes a string that sorts by age and ends in its labels. What is not known is empty.
+        """
+        microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', rated_at)")
+        labels = (F.coalesce(rated_value(target).cast("string"), F.lit(_UNRATED)) for target in self.targets)
+        rating = F.concat(_sortable(microseconds), _sortable(F.col("rating_id")), *labels).alias("rating")
+        return predictions.unionByName(ratings.select("comment_id", rating), allowMissingColumns=True).fillna("")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        def combine(batches):
+            """One row per comment and Arrow batch, so that a much-rated comment is small before the shuffle."""
+            for events in batches:
+                latest = pa.table(events).group_by("comment_id").aggregate([("predictions", "max"), ("rating", "max")])
+                yield from latest.rename_columns(events.schema.names).to_batches()
 
-        def state(among: Column, n: int) -> dict:
-            return {"n": n, **{column: F.max(F.when(among, F.col(column))) for column in ("predictions", "rating")}}
+        def move(_, batches, state):
+            known = before = tuple(state.get) if state.exists else ("", "")
+            for events in batches:
+                known = max(known[0], *events.predictions.values), max(known[1], *events.rating.values)
+            if known != before:
+                state.update(known)
+                if all(known):
+                    moves = [(*cells, n) for cells, n in ((before, -1), (known, 1)) if all(cells)]
+                    yield pd.DataFrame(moves, columns=["predictions", "rating", "n"])
+
+        by_comment = stream.mapInArrow(combine, f"comment_id bigint, {_STATE}").groupBy("comment_id")
+        return by_comment.applyInPandasWithState(move, f"{_STATE}, n bigint", _STATE, "update", "NoTimeout")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        def digit(column: str, position: int) -> Column:
+            return F.substring(column, position - len(self.targets), 1).try_cast("int")
 
-        moves = history.groupBy("comment_id").agg(stack([state(F.col("is_old"), -1), state(F.lit(True), 1)]))
         cells = stack(
-            {"target": target, "label": F.col("rating")[target], "prediction": F.col("predictions")[position]}
-            for position, target in enumerate(self.models.design.targets)
+            {"target": target, "label": digit("rating", position), "prediction": digit("predictions", position)}
+            for position, target in enumerate(self.targets)
         )
-        changes = moves.select(cells, "n").where(is_rated("label") & F.isnotnull("prediction"))
-        self.cells.accumulate(batch_id, changes, ["target", "label", "prediction"])
-        self.arrivals.bundle(batch_id)
+        self.log.accumulate(batch_id, batch.select(cells, "n").dropna(), ["target", "label", "prediction"])
 
     def result(self) -> DataFrame:
-        return self.cells.read_last().where(F.col("n") > 0)
+        return self.log.read_last().where(F.col("n") > 0)
+
+
+def _sortable(number: Column) -> Column:
+    """A long as sixteen hex digits that sort as it does, with null lowest."""
+    return F.lpad(F.coalesce(F.hex(number.bitwiseXOR(-(2**63))), F.lit("")), 16, "0")

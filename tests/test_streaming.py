@@ -4,7 +4,10 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from flamewatch.functions.labels import LABELS
+from flamewatch.operators.cleaning import NUM_FEATURES, TextCleaner
 from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.ingest import drop_unused_columns
 from flamewatch.plans import streams, streams_sql
@@ -13,20 +16,18 @@ from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import SCHEMAS
 from flamewatch.streaming import batch_log
 from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
-from flamewatch.streaming.feed import CommentTagger, HourlyFlags
-from flamewatch.streaming.lookup import CommentIds
-from flamewatch.streaming.monitoring import ConfusionMonitor
+from flamewatch.streaming.feed import CommentTagger, HourlyFlags, IdfUpdater
+from flamewatch.streaming.monitoring import ConfusionMonitor, PredictionLog
 from flamewatch.streaming.replay import files_per_batch, replay
 from tests import brute_force, tables
 
-EXACT_JOBS = [
-    streams.stream_ingest_files,
+FEED_JOBS = [
     streams.stream_categorize_comments,
     streams.stream_hourly_flags,
     streams.stream_update_idf,
     streams.stream_confusion_matrix,
-    streams.merge_new_ratings,
 ]
+EXACT_JOBS = [streams.stream_ingest_files, *FEED_JOBS, streams.merge_new_ratings]
 
 
 @pytest.fixture
@@ -34,6 +35,10 @@ def inputs(spark, odd_dir):
     return Inputs(spark, odd_dir)
 
 
+def batch_answer(data_dir, job):
+    return brute_force.query(data_dir, getattr(streams_sql, job.__name__.upper()))
+
+
 def stop_after_each_write(monkeypatch, batch):
     """Make the job fail right after each table of one batch is written, before Spark commits the batch."""
     write = Folder.write
@@ -58,11 +63,75 @@ def test_restarts_lose_and_double_nothing(spark, odd_dir, folder, monkeypatch):
                 stops += 1
         assert stops > 0
         assert (output / "checkpoint" / "commits" / "2").exists()
-        expected = brute_force.query(odd_dir, getattr(streams_sql, job.__name__.upper()))
-        brute_force.assert_same_rows(result.toArrow(), expected)
+        return result.toArrow()
 
+    retrain = streams.stream_retrain_logistic
+    unbroken = retrain(spark, odd_dir).toArrow()
     stop_after_each_write(monkeypatch, batch=1)
-    side_by_side(spark, run_through_stops, EXACT_JOBS)
+    for job, result in side_by_side(spark, run_through_stops, [*EXACT_JOBS, retrain]).items():
+        brute_force.assert_same_rows(result, unbroken if job is retrain else batch_answer(odd_dir, job))
+
+
+def test_feed_jobs_take_word_lists_that_are_too_large_to_broadcast(run_jobs, odd_dir, monkeypatch):
+    def joining_cleaner(inputs):
+        return TextCleaner(inputs.table("stop_words"), inputs.lexicon(), max_broadcast_words=2)
+
+    monkeypatch.setattr(Inputs, "cleaner", property(joining_cleaner))
+    for job, result in zip(FEED_JOBS, run_jobs(odd_dir, *FEED_JOBS), strict=True):
+        brute_force.assert_same_rows(result, batch_answer(odd_dir, job))
+
+
+def test_a_file_of_several_parts_is_read_by_several_tasks_in_one_batch(spark, folder, tmp_path, monkeypatch):
+    sizes = {"a.csv": 10, "long [1] 50%.csv": 9000, "c.csv": 10, "d.csv": 5000}
+    lines = [(name, n + 1, f"text,{n},0,0,0,,0,0,0,0") for name, size in sizes.items() for n in range(size)]
+    data_dir = tables.write(tmp_path / "data", tables.ODD | {"comment_lines": lines})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_after_each_write(patch, batch=1)
+        streams.stream_ingest_files(spark, data_dir, (folder / "out").path)
+    streams.stream_ingest_files(spark, data_dir, (folder / "out").path)
+
+    records = spark.read.parquet((folder / "out" / "records").path).withColumn("task", F.input_file_name())
+    files = records.groupBy("file_name").agg(F.count("*"), F.count_distinct("batch"), F.count_distinct("task") > 1)
+    assert {row[0]: row[1:] for row in files.collect()} == {name: (n, 1, n > 10) for name, n in sizes.items()}
+
+
+def test_a_batch_reads_neither_the_history_nor_the_corpus(spark, inputs, folder, tmp_path, monkeypatch):
+    n_batches, comment, rating = 11, tables.ODD["comment_feed"][0], tables.ODD["comment_ratings"][0]
+    for n in range(n_batches):
+        tables.write_file(tmp_path / "comment_feed" / f"{n}.parquet", "comment_feed", [(10**6 + n, *comment[1:])])
+        tables.write_file(tmp_path / "comment_ratings" / f"{n}.parquet", "comment_ratings", [(n, 10**6, *rating[2:])])
+    feed, ratings = (
+        spark.readStream.option("maxFilesPerTrigger", 1).schema(SCHEMAS[table]).parquet(str(tmp_path / table))
+        for table in ("comment_feed", "comment_ratings")
+    )
+    monitor = ConfusionMonitor(folder / "monitor", LABELS)
+    runs = {
+        monitor: monitor.events(feed.selectExpr("comment_id", "'000001' AS predictions"), ratings),
+        IdfUpdater(folder / "idf", inputs.cleaner, inputs.table()): feed,
+        RatedCorpus(folder / "merge", drop_unused_columns(inputs.table()), inputs.table("comment_feed")): ratings,
+    }
+    tracker, stages = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+
+    def rows_read_by_batch(job):
+        process, read, seen = job.process, [], set()
+
+        def process_and_count(batch, batch_id):
+            process(batch, batch_id)
+            spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+            own = tracker.getJobIdsForGroup(spark.sparkContext.getLocalProperty("spark.jobGroup.id"))
+            new = {stage for one in own for stage in tracker.getJobInfo(one).stageIds} - seen
+            seen.update(new)
+            read.append(sum(stages.lastStageAttempt(stage).inputRecords() for stage in new))
+
+        monkeypatch.setattr(job, "process", process_and_count)
+        job.start(runs[job]).awaitTermination()
+        return read
+
+    for read in side_by_side(spark, rows_read_by_batch, runs).values():
+        assert len(read) == n_batches and len(set(read[1:])) == 1
+        assert 0 < read[1] % NUM_FEATURES < 10
+    state = spark.read.format("statestore").load((folder / "idf" / "checkpoint").path)
+    assert "comment_text" not in state.schema.simpleString() and "counts" not in state.schema.simpleString()
 
 
 def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs, folder, tmp_path, monkeypatch):
@@ -75,8 +144,10 @@ def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs,
 
     for part in range(3):
         feed, ratings = deliver("comment_feed", part), deliver("comment_ratings", part)
-        monitor = ConfusionMonitor(folder / "monitor", inputs.cleaner, inputs.deployed_logistic)
-        cells = monitor.catch_up(monitor.events(feed, ratings))
+        scorer = PredictionLog(folder / "scores", inputs.cleaner, inputs.deployed_logistic)
+        scorer.catch_up(feed)
+        monitor = ConfusionMonitor(folder / "monitor", LABELS)
+        cells = monitor.catch_up(monitor.events(scorer.log.stream(), ratings))
         hours = HourlyFlags(folder / "hours", inputs.cleaner, inputs.deployed_logistic).catch_up(feed)
         corpus = RatedCorpus(folder / "merge", drop_unused_columns(inputs.table()), inputs.table("comment_feed"))
         merged = corpus.catch_up(ratings)
@@ -86,7 +157,7 @@ def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs,
     expected = brute_force.query(odd_dir, streams_sql.MERGE_NEW_RATINGS).drop_columns("label_total")
     brute_force.assert_same_rows(merged.toArrow(), expected)
     assert [row.rating_id for row in corpus.unknown_ratings().collect()] == [13]
-    assert (folder / "monitor" / "arrivals_bundles").names() == ["bundle=0"]
+    assert (folder / "merge" / "ratings_bundles").names() == ["bundle=0"]
 
 
 def test_a_running_job_tags_a_redelivered_comment_once(spark, odd_dir, inputs, folder, tmp_path):
@@ -106,16 +177,27 @@ def test_a_running_job_tags_a_redelivered_comment_once(spark, odd_dir, inputs, f
     brute_force.assert_same_rows(tagger.result().toArrow(), expected)
 
 
-@pytest.mark.parametrize(("refresh_share", "published"), [(0.0, [0, 1, 2]), (1.0, [2])])
-def test_models_are_published_whole_as_enough_ratings_arrive(inputs, folder, refresh_share, published):
-    refresher = ModelRefresher(folder, inputs.cleaner, inputs.table(), inputs.table("comment_feed"), refresh_share)
-    refresher.catch_up(replay(inputs.table("comment_ratings"), folder / "ratings"))
-    assert (folder / "models").names() == [f"batch={batch}" for batch in published]
-    for batch in published:
-        models = refresher.models.at(batch).read()
+def test_models_are_published_whole_after_every_batch(inputs, folder):
+    refresher = ModelRefresher(folder, inputs.cleaner, inputs.table(), inputs.table("comment_feed"))
+    refresher.catch_up(replay(inputs.table("comment_ratings"), folder / "arrivals"))
+    assert (folder / "models").names() == [f"batch={batch}" for batch in range(3)]
+    for batch in range(3):
+        models = refresher.log.at(batch).read()
         assert (models.dtypes, models.count()) == (inputs.table("deployed_logistic").dtypes, 6)
 
 
+def test_a_running_refresher_publishes_after_a_single_rating(spark, inputs, folder, tmp_path):
+    tables.write_file(tmp_path / "arrivals" / "one.parquet", "comment_ratings", tables.ODD["comment_ratings"][:1])
+    ratings = spark.readStream.schema(SCHEMAS["comment_ratings"]).parquet(str(tmp_path / "arrivals"))
+    refresher = ModelRefresher(folder / "out", inputs.cleaner, inputs.table(), inputs.table("comment_feed"))
+    query = refresher.start(ratings, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert [row.converged for row in refresher.result().collect()] == [True] * 6
+    finally:
+        query.stop()
+
+
 def test_a_job_leaves_the_session_as_it_found_it(spark, odd_dir):
     before = spark.conf.getAll
     streams.stream_categorize_comments(spark, odd_dir)
@@ -123,12 +205,6 @@ def test_a_job_leaves_the_session_as_it_found_it(spark, odd_dir):
     assert not spark.streams.active
 
 
-@pytest.mark.parametrize("max_broadcast_ids", [0, 100])
-def test_lookup_with_and_without_a_broadcast(spark, max_broadcast_ids):
-    batch = CommentIds.of(spark.range(3, 30, 10).toDF("comment_id"), max_broadcast_ids)
-    assert sorted(row.comment_id for row in batch.rows_in(spark.range(20).toDF("comment_id")).collect()) == [3, 13]
-
-
 @pytest.mark.parametrize("n_files", [1, 2, 3, 4, 7, 30, 31])
 def test_a_replay_has_three_or_four_batches_given_enough_files(n_files):
     assert min(n_files, 3) <= len(range(0, n_files, files_per_batch(n_files))) <= 4
