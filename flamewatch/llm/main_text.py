@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -99,14 +100,15 @@ def _log_odds(page: Page, weights: BlockWeights) -> Iterator[float]:
 
 
 def _ties(page: Page, weights: BlockWeights) -> Iterator[tuple[int, int, float]]:
+    """Ties between neighbours, and between like siblings. A bare ``<div>`` is like nothing, as it may hold anything."""
     last_of_kind = {}
     for at, block in enumerate(page.blocks):
         element = block.element
         if at:
             steps = element.depth + page.blocks[at - 1].element.depth - 2 * block.fork_depth
-            yield at - 1, at, weights.adjacent / max(steps - 1, 1)
+            yield at - 1, at, weights.adjacent / (max(steps - 1, 1) + 2 * (steps > 0 and element.tag == "div"))
         kind = element.parent, element.tag, element.attributes.get("class")
-        if kind in last_of_kind:
+        if kind in last_of_kind and (element.tag != "div" or "class" in element.attributes):
             yield last_of_kind[kind], at, weights.sibling
         last_of_kind[kind] = at
 
@@ -131,20 +133,28 @@ def _roles(page: Page) -> list[int]:
 
     body = _article_body(page, roles, titled)
     for element in elements:
-        alike = element.parent is body.parent and element.tag == body.tag != "article"
-        alike = alike and element.attributes.get("class", element.tag) == body.attributes.get("class", "section")
-        if element is body or alike or (element.parent and roles[element.parent.index] & _BODY):
+        if element is body or _continues(body, element) or (element.parent and roles[element.parent.index] & _BODY):
             roles[element.index] |= _BODY
     return roles
 
 
+def _continues(body: Element, other: Element) -> bool:
+    """Whether an element is a further part of the article's body: a sibling section, or a sibling of its class."""
+    if other.parent is not body.parent or other.tag != body.tag or body.tag == "article":
+        return False
+    name = body.attributes.get("class")
+    return other.attributes.get("class") == name and (name is not None or body.tag == "section")
+
+
 def _article_body(page: Page, roles: list[int], titled: list[bool]) -> Element:
     """The element with the most prose directly under it, or the ``<article>`` around that one."""
-    credit = [0.0] * len(page.elements)
+    credit, own_blocks = [0.0] * len(page.elements), Counter(block.element for block in page.blocks)
     for block in page.blocks:
         if not roles[block.element.index] & (_BOILERPLATE | _HEADER):
             holder, worth = block.element, (len(block.text) + 40) * (1 - block.link_share)
-            if holder.tag not in ("article", "main", "body", "td", ""):
+            # A box that line breaks divide into paragraphs holds them itself.
+            is_divided = holder.tag in ("div", "section") and own_blocks[holder] > 1
+            if not is_divided and holder.tag not in ("article", "main", "body", "td", ""):
                 holder = holder.parent
             credit[holder.index] += worth
             if holder.parent:
