@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flamewatch.functions.columns import constant
 from flamewatch.llm.arrays import changes, edges_of, offsets_of, whole_groups
 from flamewatch.llm.components import component_roots, unite
 from flamewatch.llm.frames import Layout, annotate, row_key, unused_name
 from flamewatch.sources.storage import materialize
-from flamewatch.sources.tables import small_table
 
 _BITS = 64
 _SEED = 42
@@ -104,10 +104,9 @@ def _bounded_groups(prints: DataFrame, n_blocks: int, max_group: int) -> Iterato
     """
     rows, masks = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0]
     while True:
-        steps = [(mask, wider) for mask in masks for wider in _wider_masks(mask, n_blocks)]
-        rows = rows.join(F.broadcast(small_table(prints.sparkSession, steps, "mask long, wider long")), "mask")
-        masked = F.col("fingerprint").bitwiseAND(F.col("wider"))
-        rows = rows.select(F.col("wider").alias("mask"), masked.alias("masked"), "fingerprint")
+        wider = constant({mask: _wider_masks(mask, n_blocks) for mask in masks}, "map<string, array<long>>")
+        rows = rows.select("fingerprint", F.explode(wider[F.col("mask").cast("string")]).alias("mask"))
+        rows = rows.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(rows.groupBy(_GROUP).count().where(F.col("count") > max_group), "crowded-groups")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
         if not masks:

@@ -146,7 +146,8 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
         bigrams, toxic = bigrams[edges[:-1]], np.add.reduceat(trigrams & 1, edges[:-1]).view(np.int64)
         return counts.table([bigrams >> _TOKEN_BITS, bigrams % _N_TOKENS, np.diff(edges) - toxic, toxic])
 
-    return examples.mapInArrow(list_trigrams, packed.fields).groupBy("bucket").applyInArrow(count_bigrams, counts.fields)
+    buckets = examples.mapInArrow(list_trigrams, packed.fields).groupBy("bucket")
+    return buckets.applyInArrow(count_bigrams, counts.fields)
 
 
 def _smoothed_ratio(bigrams: DataFrame, max_bigrams: int) -> LikelihoodRatio:

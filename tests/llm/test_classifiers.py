@@ -119,7 +119,8 @@ def test_a_fuller_filter_does_not_win_by_its_false_positives(spark):
     known = corpus.prose(1, 300)
     fitted = fit_languages(corpus.table(spark, [(known, "real")], "text string, lang string"))
     noise = (np.random.default_rng(0).random(fitted.slices.shape) < 0.9).astype(np.uint8)
-    filters = LanguageFilters(("real", "full"), fitted.slices | noise << 1, np.append(fitted.false_positive_rates, 0.729))
+    rates = np.append(fitted.false_positive_rates, 0.9**3)
+    filters = LanguageFilters(("real", "full"), fitted.slices | noise << 1, rates)
     foreign = "".join(random.Random(0).choices("абвгдежзиклмнопрст ", k=len(known)))
     row = with_language(corpus.table(spark, [(1, known + foreign)]), filters).first()
     assert (row.lang_pred, row.lang_score) == ("real", pytest.approx(0.5, abs=0.05))
