@@ -147,4 +147,5 @@ def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
     if tag in _UNSEEN or not attributes:
         return tag in _UNSEEN
     advert = tag not in _BLOCKS and _ADVERT_CLASS.search(attributes.get("class", ""))
-    return bool(advert or "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style", "")))
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return bool(advert or hidden or _INVISIBLE_STYLE.search(attributes.get("style", "")))

@@ -21,7 +21,7 @@ from flamewatch.llm.frames import annotate
 from flamewatch.llm.html_blocks import Element, Page
 from flamewatch.llm.min_cut import source_side
 
-_BOILERPLATE, _HEADER, _ARTICLE, _CONTENT, _BODY = (1 << bit for bit in range(5))
+_BOILERPLATE, _HEADER, _ARTICLE, _CONTENT, _UNDER_TITLE, _BODY = (1 << bit for bit in range(6))
 
 # What an element's tag says about its text.
 _ROLE_OF_TAG = {
@@ -30,13 +30,16 @@ _ROLE_OF_TAG = {
     "article": _ARTICLE | _CONTENT,
     "main": _CONTENT,
 }
-# The words of a class, id or role that mark boilerplate, and those that mark content.
+# The words of a class, id or role that mark boilerplate, the stems that do so anywhere, and the words for content.
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr
-    legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond search share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar trending widget""".split()
+    """ad ads alert announcement aside complementary contentinfo dialog discussion feedback foot gdpr legal login modal
+    nav navbar navigation notification overlay pager rail replies reply respond responses search share sharing side
+    signup social tags toolbar topbar topnav trending""".split()
+)
+_BOILERPLATE_STEMS = re.compile(
+    """adsense|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disclaimer|disqus|footer|masthead|menu
+    |newsletter|notice|paginat|paywall|popup|promo|recommend|related|sidebar|sponsor|subscri|widget""",
+    re.VERBOSE | re.IGNORECASE,
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A name such as "has-sidebar" or "tag-social" says nothing about its own element.
@@ -131,13 +134,31 @@ def _roles(page: Page) -> list[int]:
             role &= ~(_BOILERPLATE | _HEADER)
         roles[element.index] = role | roles[element.parent.index]
 
-    body = _article_body(page, roles, titled)
-    for element in elements:
-        if element is body or _continues(body, element) or (element.parent and roles[element.parent.index] & _BODY):
-            roles[element.index] |= _BODY
+    _mark(elements, roles, _title_holders(page, roles, prose), _UNDER_TITLE)
+    body = _article_body(page, roles)
+    _mark(elements, roles, {element for element in elements if element is body or _continues(body, element)}, _BODY)
     return roles
 
 
+def _mark(elements: list[Element], roles: list[int], tops: set[Element], role: int) -> None:
+    """Give a role to some elements and to everything inside them."""
+    for element in elements:
+        if element in tops or (element.parent and roles[element.parent.index] & role):
+            roles[element.index] |= role
+
+
+def _title_holders(page: Page, roles: list[int], prose: list[float]) -> set[Element]:
+    """The innermost element around each title that has more prose than the title itself."""
+    holders = set()
+    for title in page.elements:
+        if title.tag == "h1" and prose[title.index] and not roles[title.index] & _BOILERPLATE:
+            holder = title
+            while holder.parent and (prose[holder.index] <= prose[title.index] or roles[holder.index] & _HEADER):
+                holder = holder.parent
+            holders.add(holder)
+    return holders
+
+
 def _continues(body: Element, other: Element) -> bool:
     """Whether an element is a further part of the article's body: a sibling section, or a sibling of its class."""
     if other.parent is not body.parent or other.tag != body.tag or body.tag == "article":
@@ -146,8 +167,11 @@ def _continues(body: Element, other: Element) -> bool:
     return other.attributes.get("class") == name and (name is not None or body.tag == "section")
 
 
-def _article_body(page: Page, roles: list[int], titled: list[bool]) -> Element:
-    """The element with the most prose directly under it, or the ``<article>`` around that one."""
+def _article_body(page: Page, roles: list[int]) -> Element:
+    """The element with the most prose directly under it, or the ``<article>`` around that one.
+
+    Prose counts several times over where markup or a title suggests the article.
+    """
     credit, own_blocks = [0.0] * len(page.elements), Counter(block.element for block in page.blocks)
     for block in page.blocks:
         if not roles[block.element.index] & (_BOILERPLATE | _HEADER):
@@ -162,8 +186,8 @@ def _article_body(page: Page, roles: list[int], titled: list[bool]) -> Element:
 
     def promise(element: Element) -> float:
         role = roles[element.index]
-        own_title = titled[element.index] and element.tag not in ("body", "html", "")
-        return credit[element.index] * (1 + 3 * bool(role & _ARTICLE) + bool(role & _CONTENT)) * (1 + 3 * own_title)
+        markup = 1 + 3 * bool(role & _ARTICLE) + bool(role & _CONTENT)
+        return credit[element.index] * markup * (1 + 7 * bool(role & _UNDER_TITLE))
 
     body = max(page.elements, key=promise)
     while roles[body.index] & _ARTICLE and body.tag != "article":
@@ -179,6 +203,6 @@ def _own_role(element: Element) -> int:
         for name in element.attributes.get(attribute, "").split():
             words = {word.lower() for word in _WORD.findall(name)}
             if words.isdisjoint(_MODIFIERS):
-                role |= _BOILERPLATE * bool(words & _BOILERPLATE_WORDS) | _CONTENT * bool(words & _CONTENT_WORDS)
-                role |= _HEADER * ("header" in words)
+                role |= _BOILERPLATE * bool(words & _BOILERPLATE_WORDS or _BOILERPLATE_STEMS.search(name))
+                role |= _CONTENT * bool(words & _CONTENT_WORDS) | _HEADER * ("header" in words)
     return role
