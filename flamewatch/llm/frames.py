@@ -17,6 +17,8 @@ from flamewatch.llm.arrays import text_slices
 
 MAX_BROADCAST_LABELS = 2_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class _ByValue:
     """Unpickles as the value that it wraps, with the code that the value needs."""
@@ -34,9 +36,15 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
 
 
 class Layout:
-    """The columns that a kernel returns, as Spark and as Arrow describe them."""
+    """The columns that a kernel returns, as Spark and as Arrow describe them.
+
+    Unless the session says otherwise, this also makes its Arrow batches small. Spark's default suits short rows,
+    and would have each task hold several copies of 64 MB of documents outside the JVM's heap.
+    """
 
     def __init__(self, spark: SparkSession, columns: str) -> None:
+        if spark.conf.get(_BATCH_SETTING, None) is None:
+            spark.conf.set(_BATCH_SETTING, "4m")
         large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
         self.fields = StructType.fromDDL(columns)
         self._schema = to_arrow_schema(self.fields, prefers_large_types=large)
