@@ -64,7 +64,9 @@ def drop_near_duplicates(
     _, leaders = _prints_and_leaders(docs, shingle_words, max_distance, max_group)
     key = unused_name(docs, "key")
     kept = leaders.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    # With the very type of the stored keys, the join needs no cast and so no second shuffle of the texts.
+    keyed = docs.withColumn(key, row_key().cast(kept.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def hamming_links(prints: DataFrame, max_distance: int, max_group: int) -> DataFrame:
