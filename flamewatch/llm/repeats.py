@@ -90,7 +90,7 @@ def _find_spans(runs: DataFrame, window: int) -> DataFrame:
 
     spans = runs.repartition("lane").sortWithinPartitions("lane").mapInArrow(compare_suffixes, layout.fields)
     settled = F.isnull("contested")
-    rivals = Window.partitionBy("contested", F.when(settled, F.col("block")))
+    rivals = Window.partitionBy("contested", F.when(settled, F.xxhash64("block", "start")))
     spans = spans.withColumn("earliest", F.min("doc_id").over(rivals))
     return spans.where(settled | (F.col("earliest") < F.col("doc_id"))).select("block", "start", "end")
 
