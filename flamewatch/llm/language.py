@@ -28,6 +28,7 @@ _MULTIPLIER = GOLDEN >> 32
 _PROBES = 3
 _SLOTS_PER_GRAM = 16
 _CHUNK_BYTES = 2 << 20
+_MAX_GRAMS_AT_ONCE = 3 << 20
 _MAX_HELD_COUNTS = 2_000_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
@@ -120,13 +121,16 @@ def _slots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from two up: the 32-bit hashes of all n-grams, and the text that each is from."""
+    """The 32-bit hashes of all n-grams of two or more characters, and the text of each, a bounded number at a time."""
     points, offsets = letters(texts)
-    hashes, rows = points, owners(np.diff(offsets))
-    for skip in range(1, _LONGEST_GRAM):
-        hashes = (hashes[:-1] + 1) * _MULTIPLIER + points[skip:]
-        inside = rows[:-skip] == rows[skip:]
-        yield hashes[inside], rows[skip:][inside]
+    for start in range(0, len(points), _MAX_GRAMS_AT_ONCE):
+        hashes = own = points[start : start + _MAX_GRAMS_AT_ONCE + _LONGEST_GRAM - 1]
+        rows = owners(np.diff(np.clip(offsets, start, start + len(own))))
+        for skip in range(1, _LONGEST_GRAM):
+            hashes = (hashes[:-1] + 1) * _MULTIPLIER + own[skip:]
+            inside = rows[:-skip] == rows[skip:]
+            inside[_MAX_GRAMS_AT_ONCE:] = False
+            yield hashes[inside], rows[skip:][inside]
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:

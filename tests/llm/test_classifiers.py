@@ -5,10 +5,11 @@ import shutil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flamewatch.llm import frames, jobs
+from flamewatch.llm import frames, jobs, language
 from flamewatch.llm.calibration import fit_calibration
 from flamewatch.llm.language import LanguageFilters, fit_languages, with_language
 from flamewatch.llm.quality import fit_quality, with_quality
@@ -105,16 +106,26 @@ def test_held_out_languages_are_predicted_and_never_learned(spark, medium_dir, t
 
 
 def test_more_languages_than_fit_one_slice(spark):
-    def text(language, seed):
-        alphabet = [chr(0x4E00 + 3 * language + letter) for letter in range(6)]
+    def text(number, seed):
+        alphabet = [chr(0x4E00 + 3 * number + letter) for letter in range(6)]
         return "".join(random.Random(seed).choices([*alphabet, " "], k=300))
 
-    examples = [(text(language, seed), f"l{language}") for language in range(20) for seed in range(5)]
+    examples = [(text(number, seed), f"l{number}") for number in range(20) for seed in range(5)]
     filters = fit_languages(corpus.table(spark, examples, "text string, lang string"))
-    unseen = corpus.table(spark, [(language, text(language, 99)) for language in range(20)])
+    unseen = corpus.table(spark, [(number, text(number, 99)) for number in range(20)])
     assert all(row.lang_pred == f"l{row.doc_id}" for row in with_language(unseen, filters).collect())
 
 
+def test_a_long_text_has_the_same_n_grams_however_it_is_cut(monkeypatch):
+    def grams():
+        found = language._grams(pa.array([corpus.prose(1, 50), "", "a", corpus.prose(2, 9)]))
+        return corpus.bag(pair for hashes, rows in found for pair in zip(hashes, rows))
+
+    whole = grams()
+    monkeypatch.setattr(language, "_MAX_GRAMS_AT_ONCE", 7)
+    assert grams() == whole
+
+
 def test_a_fuller_filter_does_not_win_by_its_false_positives(spark):
     known = corpus.prose(1, 300)
     fitted = fit_languages(corpus.table(spark, [(known, "real")], "text string, lang string"))
