@@ -32,7 +32,7 @@ def score_with_both(logistic: LogisticModels, trees: TreeModels, rows: DataFrame
     if logistic.design != trees.design:
         raise ValueError("the logistic models and the trees must have the same targets and features")
     both = margins_and_leaves(logistic.design.pooled_vector(), logistic.parameters(), trees.parameters())
-    measured = rows.select("*", F.inline(F.array(both)).alias("logistic", "tree"))
+    measured = rows.withColumn("both", both).select(*rows.columns, F.inline(F.array("both")).alias("logistic", "tree"))
     return trees.judge(logistic.judge(measured, "logistic"), "tree")
 
 

@@ -20,6 +20,7 @@ from flamewatch.sources.storage import Folder
 
 # The share of an abbreviation's uses that are expected to have the period.
 _ABBREVIATION_RATE = 0.95
+_SALTS = 16
 
 _STOP_MARKS = ".!?…"
 _CLOSING_MARKS = "\"')]}»”’"
@@ -53,7 +54,7 @@ class SentenceSplitter:
 
         Texts are cut at every possible boundary, and the pieces are joined again where the tables speak
         against it. The tables grow with the vocabulary, so they are joined without a broadcast hint:
-        Spark broadcasts them while they are small, and otherwise splits the hot words' partitions.
+        Spark broadcasts them while they are small, and otherwise a salt spreads the common words.
         """
         pieces = F.split(text.trim_space(text.or_empty(column)), rf"(?={SPACE})(?<={_STOP})")
         first = F.regexp_extract("piece", rf"{NOT_SPACE}+", 0)
@@ -63,8 +64,9 @@ class SentenceSplitter:
             .where(F.col("piece") != "")
             .withColumns({"first": _core(first), "last": last})
             .withColumns({"first_word": F.lower("first"), "last_word": F.lower(_core(F.col("last")))})
-            .join(_flags(self.openers, "first_word", "is_opener"), "first_word", "left")
-            .join(_flags(self.abbreviations, "last_word", "is_abbreviation"), "last_word", "left")
+            .withColumn("salt", F.pmod(F.hash(key, "index"), _SALTS))
+            .join(_flags(self.openers, "first_word", "is_opener"), ["first_word", "salt"], "left")
+            .join(_flags(self.abbreviations, "last_word", "is_abbreviation"), ["last_word", "salt"], "left")
         )
 
         last, in_order = F.col("last"), Window.partitionBy(key).orderBy("index")
@@ -148,4 +150,5 @@ def _is_capitalised(word: Column) -> Column:
 
 
 def _flags(words: DataFrame, word: str, flag: str) -> DataFrame:
-    return words.select(F.col("word").alias(word), F.lit(True).alias(flag))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("salt")
+    return words.select(F.col("word").alias(word), F.lit(True).alias(flag), salts)
