@@ -6,6 +6,7 @@ with -1 where that model leaves a row out. Every row starts with a 1 at feature
 
 from __future__ import annotations
 
+import gc
 import pickle
 import sys
 from collections.abc import Iterator, Sequence
@@ -19,6 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
+_FEW_OBJECTS = 20_000
+
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One pickled block for each batch of ``vector(indices, values)`` and ``labels``."""
@@ -48,6 +51,7 @@ def moments(block: Block, width: int) -> np.ndarray:
 
 def log_loss(block: Block, models: Sequence[int], weights: np.ndarray) -> np.ndarray:
     """For each of ``models`` and its row of ``weights``: the summed gradient, and then the summed log-loss."""
+    _exempt_imports_from_collection()
     lengths, features, values, labels = block
     size, starts = weights.shape[1], lengths.cumsum() - lengths
     features, sums = features.astype(np.intp), np.empty((len(models), size + 1))
@@ -61,3 +65,10 @@ def log_loss(block: Block, models: Sequence[int], weights: np.ndarray) -> np.nda
         own_sums[:-1] = np.bincount(features, values * residuals.repeat(lengths), size)
         own_sums[-1] = np.maximum(against, 0).sum() + np.log1p(odds).sum()
     return sums
+
+
+def _exempt_imports_from_collection() -> None:
+    """A worker collects garbage after each task, and walking all that it has imported can outlast a whole pass."""
+    if len(gc.get_objects()) > _FEW_OBJECTS:
+        gc.collect()
+        gc.freeze()

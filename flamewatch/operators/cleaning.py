@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from flamewatch.functions import kernels, text
 from flamewatch.functions.columns import in_batches
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.lexicon import build_lexicon
 from flamewatch.sources.storage import Folder, materialize, signature
 from flamewatch.sources.tables import small_table
@@ -59,8 +60,8 @@ class TextCleaner:
 
     def save(self, folder: Folder) -> None:
         """Store the word lists, so that a model's new input is cleaned as its training set was."""
-        (folder / "stop_words").write(self.stop_words)
-        (folder / "lexicon").write(self.lexicon)
+        lists = {"stop_words": self.stop_words, "lexicon": self.lexicon}
+        side_by_side(folder.spark, lambda name: (folder / name).write(lists[name]), lists)
 
     def signature(self) -> tuple:
         """A digest of the word lists' files, by which a rerun can tell that it was given other lists."""

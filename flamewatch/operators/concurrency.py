@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,5 +20,18 @@ _MAX_AT_ONCE = 12
 def side_by_side(spark: SparkSession, work: Callable[[_Item], _Result], items: Iterable[_Item]) -> dict[_Item, _Result]:
     """``work`` on each item, in threads. The cluster then stays busy while one fit is between two steps."""
     with ThreadPoolExecutor(_MAX_AT_ONCE) as pool:
-        futures = {one: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), one) for one in items}
+        futures = {item: _submit(pool, spark, work, item) for item in items}
         return {item: future.result() for item, future in futures.items()}
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Do ``work`` in a thread while a block runs. The block ends when both are done, and fails if either does."""
+    with ThreadPoolExecutor(1) as pool:
+        future = _submit(pool, spark, work)
+        yield
+        future.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, work: Callable, *arguments) -> Future:
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(work), *arguments)

@@ -29,9 +29,9 @@ MAX_PASSES = 2000
 _MIN_ENTRIES_PER_TASK, _MAX_ENTRIES_PER_TASK = 100_000, 10_000_000
 _RESULTS_PER_MERGE = 64
 _REMEMBERED_STEPS = 50
-# A fit has converged once so many steps together lower its objective by less than this share.
-_PATIENCE, _TOLERANCE = 10, 1e-3
-_NEGLIGIBLE_LOSS, _NEGLIGIBLE_GAIN = 1e-6, 1e-13
+# A fit has converged once so many steps together lower its objective by less than the tolerance.
+_PATIENCE, _TOLERANCE = 10, 1e-4
+_NEGLIGIBLE_GAIN = 1e-13
 
 
 class ConvergenceWarning(UserWarning):
@@ -170,7 +170,7 @@ def _lbfgs(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarray],
     """Yields the points to measure, is sent the objective and gradient of each, and ends on convergence."""
     objective, gradient = yield point
     steps, recent = deque(maxlen=_REMEMBERED_STEPS), deque([math.inf, objective], _PATIENCE + 1)
-    while objective > _NEGLIGIBLE_LOSS and recent[0] - objective > _TOLERANCE * objective:
+    while min(objective, recent[0] - objective) > _TOLERANCE:
         direction = _descent_direction(gradient, steps)
         promised, length = -gradient @ direction, 1.0
         while True:

@@ -13,7 +13,7 @@ from flamewatch.operators import holdout, promotion, tuning
 from flamewatch.operators.classifier import save_features
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.co_labels import measure_leakage, predict_from_other_labels
-from flamewatch.operators.concurrency import side_by_side
+from flamewatch.operators.concurrency import meanwhile, side_by_side
 from flamewatch.operators.design import Design
 from flamewatch.operators.evaluation import confusion_matrix, holdout_report, with_groups
 from flamewatch.operators.features import fit_tfidf, with_tfidf
@@ -77,7 +77,7 @@ def multilabel_logistic(spark: SparkSession, data_dir: str, output: str | None =
     folder = inputs.output("multilabel_logistic", output)
 
     def assess() -> DataFrame:
-        report = holdout.assess_logistic(_split_features(inputs, folder), Design(), folder, ["comment_id"])
+        report = _assess(holdout.assess_logistic, inputs, folder)
         return report.select("target", *holdout.TEST_COLUMNS, "auc_hard", "auc_score", "train_log_loss")
 
     return (folder / "report").store(assess)
@@ -110,7 +110,7 @@ def multilabel_tree(spark: SparkSession, data_dir: str, output: str | None = Non
     folder = inputs.output("multilabel_tree", output)
 
     def assess() -> DataFrame:
-        report = holdout.assess_trees(_split_features(inputs, folder), Design(), folder, ["comment_id"])
+        report = _assess(holdout.assess_trees, inputs, folder)
         return report.select("target", *holdout.TEST_COLUMNS, "train_accuracy", "num_nodes", "depth")
 
     return (folder / "report").store(assess)
@@ -207,6 +207,13 @@ def classify_documents(spark: SparkSession, data_dir: str, output: str | None =
     return predictions
 
 
+def _assess(assess_family: Callable[..., DataFrame], inputs: Inputs, folder: Folder) -> DataFrame:
+    """Fit and test one family of models, and leave it in ``folder`` as a whole classifier."""
+    idf, rows = fit_tfidf(_split_counts(inputs, NUM_FEATURES))
+    with meanwhile(inputs.spark, lambda: save_features(inputs.cleaner, idf, folder)):
+        return assess_family(rows, Design(), folder, ["comment_id"])
+
+
 def _split_counts(inputs: Inputs, num_features: int) -> DataFrame:
     return with_split(inputs.counts(num_features).select("comment_id", *LABELS, "counts"))
 

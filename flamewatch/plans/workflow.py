@@ -22,7 +22,7 @@ from flamewatch.functions.labels import LABELS
 from flamewatch.operators import holdout, ingest
 from flamewatch.operators.classifier import save_features
 from flamewatch.operators.cleaning import TextCleaner, hash_terms
-from flamewatch.operators.concurrency import side_by_side
+from flamewatch.operators.concurrency import meanwhile, side_by_side
 from flamewatch.operators.design import Design
 from flamewatch.operators.features import IdfWeights
 from flamewatch.operators.sampling import with_split
@@ -41,7 +41,7 @@ def ingest_files(files: Folder, output: Folder, quoted: bool = False, columns: S
 
 def featurize_files(files: Folder, output: Folder, cleaner: TextCleaner, quoted: bool = False) -> DataFrame:
     """Store and return one TF-IDF vector per valid record. Labels stay in the row, so nothing is joined."""
-    output.claim(word_lists=cleaner.signature())
+    output.claim(word_lists=cleaner.signature)
     records = spread(_records(files, output, quoted), files)
     records = records.withColumn("comment_text", F.when(F.col("status") == VALID, F.col("comment_text")))
     counted = hash_terms(cleaner.with_terms(records))
@@ -74,20 +74,25 @@ def classify_files(
     Records are split by ``source_id``, so repeats of a record never stand on both sides.
     """
     features = featurize_files(files, output, cleaner, quoted)
-    (output / "label_correlations").write(correlations_with_toxic(features))
-
     rows, design = with_split(features, key="source_id"), Design(co_labels=co_labels)
     families = {"logistic": holdout.assess_logistic, "tree": holdout.assess_trees}
 
     def assess(name: str) -> DataFrame:
-        save_features(cleaner, IdfWeights.load(output / "idf"), output / name)
         report = families[name](rows, design, output / name, keys=["row_id", "source_id"])
-        return report.select(F.lit(name).alias("model"), "target", *holdout.TEST_COLUMNS, "auc_hard", "train_accuracy")
+        columns = F.lit(name).alias("model"), "target", *holdout.TEST_COLUMNS, "auc_hard", "train_accuracy"
+        return (output / name / "report").store(report.select(*columns))
+
+    def describe_features() -> None:
+        (output / "label_correlations").write(correlations_with_toxic(features))
+        idf = IdfWeights.load(output / "idf")
+        for name in families:
+            save_features(cleaner, idf, output / name)
 
-    logistic, trees = side_by_side(output.spark, assess, families).values()
+    with meanwhile(output.spark, describe_features):
+        logistic, trees = side_by_side(output.spark, assess, families).values()
     return (output / "report").store(logistic.union(trees))
 
 
 def _records(files: Folder, output: Folder, quoted: bool) -> DataFrame:
-    output.claim(input=signature(files.spark, [files.path]), quoting=quoted)
+    output.claim(input=lambda: signature(files.spark, [files.path]), quoting=quoted)
     return read_records(files, quoted)

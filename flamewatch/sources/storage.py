@@ -50,14 +50,15 @@ class Folder:
 
     spark: SparkSession = field(repr=False)
     path: str
+    is_fresh: bool = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str) -> Folder:
         """A folder under the shared root that no other run uses."""
-        return cls(spark, shared_root(spark)) / "flamewatch" / f"{name}-{uuid.uuid4().hex}"
+        return cls(spark, shared_root(spark), is_fresh=True) / "flamewatch" / f"{name}-{uuid.uuid4().hex}"
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}", self.is_fresh)
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""
@@ -112,11 +113,14 @@ class Folder:
         """Record what this folder's tables are made from, and fail if an earlier run recorded otherwise.
 
         A rerun takes stored tables as they are, so one with other settings would return stale results.
+        A setting that takes work to find out may be a function. A ``fresh`` folder has no rerun, and records nothing.
         """
+        if self.is_fresh:
+            return self
         names = self.names()
         for setting, value in settings.items():
             prefix = f"_made_from_{setting}-"
-            marker = prefix + uuid.uuid5(uuid.NAMESPACE_URL, repr(value)).hex
+            marker = prefix + uuid.uuid5(uuid.NAMESPACE_URL, repr(value() if callable(value) else value)).hex
             if any(name.startswith(prefix) and name != marker for name in names):
                 raise ValueError(f"{self.path} holds results for another {setting!r}; choose a new output folder")
             if marker not in names:
