@@ -22,6 +22,8 @@ from flamewatch.sources.storage import materialize, release
 from flamewatch.sources.tables import small_table
 
 _LEVEL = 3
+# The sample is halved in so many ways. Averaging over them evens out what a dictionary happens to hold.
+_SPLITS = 2
 # A dictionary takes at most this share of the smaller class's text, and so holds only what is typical.
 _DICTIONARY_SHARE = 1 / 16
 _MIN_DICTIONARY_BYTES = 1024
@@ -62,8 +64,8 @@ def fit_quality(
     sample = _sample(docs, binary_labels(labels, label), sample_rows, sample_bytes)
     texts, classes, hashes, weights = (sample[name].to_numpy() for name in ("text", "label", "hash", "weight"))
     model = QualityModel([], [])
-    for half in np.unique(hashes % 2) if len(hashes) else [0]:
-        held = hashes % 2 == half
+    halves = [hashes >> split & 1 == side for split in range(_SPLITS) for side in (0, 1)]
+    for held in [half for half in halves if half.any()] or halves[:1]:
         pair = _dictionaries(texts[~held], classes[~held], dictionary_bytes)
         model.dictionaries.append(pair)
         model.calibrations.append(fit_calibration(_measures(texts[held], pair), classes[held], weights[held]))
