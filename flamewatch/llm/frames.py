@@ -1,4 +1,4 @@
-"""What the operators share on the Spark side: running Arrow kernels, naming rows, and joining labels."""
+"""What the operators share on the Spark side: running Arrow kernels and naming rows."""
 
 from __future__ import annotations
 
@@ -15,8 +15,6 @@ from pyspark.sql.types import StructType
 
 from flamewatch.llm.arrays import text_slices
 
-MAX_BROADCAST_LABELS = 2_000_000
-
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -95,20 +93,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
-
-
-def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """``(doc_id, label)`` for each id that is labelled 0 or 1. An id with both labels, or a null id, has none."""
-    return (
-        labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(column).cast("int").alias("label"), F.max(column).alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .drop("highest")
-    )
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(text, label)`` of the labelled documents. Few labels are broadcast, so that no text is shuffled."""
-    side = F.broadcast(labels) if labels.count() <= MAX_BROADCAST_LABELS else labels
-    return docs.select("doc_id", text_of().alias("text")).join(side, "doc_id").select("text", "label")

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.llm.calibration import Calibration, fit_calibration
-from flamewatch.llm.frames import annotate, binary_labels, labelled_texts
+from flamewatch.llm.frames import annotate
+from flamewatch.llm.labels import binary_labels, join_labels
 from flamewatch.sources.storage import materialize, release
 from flamewatch.sources.tables import small_table
 
@@ -86,7 +87,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
     labels = materialize(labels.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
     totals = dict(labels.groupBy("label").count().collect())
     drawn = (labels.where(F.col("label") == value).orderBy(F.xxhash64("doc_id")).limit(max_rows) for value in (0, 1))
-    texts = labelled_texts(docs, reduce(DataFrame.union, drawn)).distinct()
+    texts = join_labels(docs, F.broadcast(reduce(DataFrame.union, drawn))).distinct()
     texts = materialize(texts.select(F.xxhash64("text").alias("hash"), "label", F.col("text").cast("binary")), "sample")
 
     chosen, room = {0: [], 1: []}, {0: max_bytes, 1: max_bytes}

@@ -33,7 +33,8 @@ from flamewatch.llm.arrays import (
     text_slices,
 )
 from flamewatch.llm.calibration import Calibration, fit_calibration
-from flamewatch.llm.frames import Layout, annotate, binary_labels, labelled_texts
+from flamewatch.llm.frames import Layout, annotate
+from flamewatch.llm.labels import labelled_texts
 from flamewatch.sources.storage import materialize, release
 
 _PIECE_LETTERS = 5
@@ -94,16 +95,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_b
     ``max_bigrams`` bigrams, the best attested; the mass of any others goes to the back-off. Unless both
     labels occur, all texts get the same score.
     """
-    known = materialize(binary_labels(labels, label), "labels")
-    examples = labelled_texts(docs, known)
-    bigrams = materialize(_bigram_counts(examples), "bigram-counts")
-    ratio = _smoothed_ratio(bigrams, max_bigrams)
-    release(bigrams)
-
-    ratios = annotate(examples, "text", lambda texts: [ratio(texts)], "ratio double")
-    histogram = ratios.groupBy(F.round("ratio", 4).alias("ratio"), "label").count()
-    histogram = histogram.toArrow().sort_by([("ratio", "ascending"), ("label", "ascending")])
-    release(known)
+    with labelled_texts(docs, labels, label) as examples:
+        bigrams = materialize(_bigram_counts(examples), "bigram-counts")
+        ratio = _smoothed_ratio(bigrams, max_bigrams)
+        release(bigrams)
+        ratios = annotate(examples, "text", lambda texts: [ratio(texts)], "ratio double")
+        histogram = ratios.groupBy(F.round("ratio", 4).alias("ratio"), "label").count()
+        histogram = histogram.toArrow().sort_by([("ratio", "ascending"), ("label", "ascending")])
     values, classes, counts = (column.to_numpy() for column in histogram.columns)
     return ToxicityModel(ratio, fit_calibration(values[:, None], classes, counts))
 

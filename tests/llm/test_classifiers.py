@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from flamewatch.llm import frames, jobs, language
+from flamewatch.llm import jobs, language
 from flamewatch.llm.calibration import fit_calibration
 from flamewatch.llm.language import LanguageFilters, fit_languages, with_language
 from flamewatch.llm.quality import fit_quality, with_quality
@@ -67,7 +67,7 @@ def test_without_both_labels_all_scores_are_equal(spark, no_docs, fit, score, co
 
 @pytest.mark.parametrize("max_broadcast", [0, 1000])
 def test_toxicity_learns_stems_and_phrases_and_reads_whole_texts(spark, monkeypatch, max_broadcast):
-    monkeypatch.setattr(frames, "MAX_BROADCAST_LABELS", max_broadcast)
+    monkeypatch.setattr("flamewatch.llm.labels.MAX_BROADCAST_LABELS", max_broadcast)
 
     def text(n, *marks):
         return " ".join(f"{corpus.prose(10 * n + at, 8)} {mark}" for at, mark in enumerate(marks))
