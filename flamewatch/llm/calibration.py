@@ -5,6 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _RIDGE = 1e-3
 _TOLERANCE = 1e-9
@@ -20,6 +22,11 @@ class Calibration:
     def __call__(self, measures: np.ndarray) -> np.ndarray:
         return _sigmoid(self.intercept + (measures * self.slopes).sum(axis=1))
 
+    def of_columns(self, *measures: Column) -> Column:
+        """The same curve as a Spark expression."""
+        terms = (measure * slope for measure, slope in zip(measures, self.slopes.tolist(), strict=True))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(float(self.intercept)))))
+
 
 def fit_calibration(measures: np.ndarray, labels: np.ndarray, weights: np.ndarray | None = None) -> Calibration:
     """Fit the curve to rows of measures by Newton's method.

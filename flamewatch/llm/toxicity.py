@@ -7,11 +7,15 @@ token that it follows, so pasting a text a thousand times teaches nothing.
 Each class backs off from its bigrams to its unigrams, and from those to the counts that both classes share.
 An expression's discount grows with the count that the shared model expects of it. What is rare, or about as
 common in both classes, is thus discounted in full and has no say in the comparison.
+
+The model keeps every bigram that outlasts its discount, and so grows with the corpus. The best attested go to
+every task. The others stay in a table, and are joined with the texts that have them.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +37,8 @@ from flamewatch.llm.arrays import (
     text_slices,
 )
 from flamewatch.llm.calibration import Calibration, fit_calibration
-from flamewatch.llm.frames import Layout, annotate
+from flamewatch.llm.frames import Layout, annotate, share, text_of, unused_name
+from flamewatch.llm.key_filter import KeyFilter
 from flamewatch.llm.labels import labelled_texts
 from flamewatch.sources.storage import materialize, release
 
@@ -51,29 +56,60 @@ _UNIGRAM_DEVIATIONS = 2.5
 _BIGRAM_DEVIATIONS = 3.5
 _MIN_BIGRAM_DISCOUNT = 3
 
+# Probabilities and gains are rounded down to these steps, so that their sums are exact in any order.
+_MASS_STEP = 2.0**-50
+_GAIN_STEP = 2.0**-20
+
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
     """The log of the toxic model's probability over the ordinary model's, in back-off form.
 
-    A listed bigram has its own ratio. Any other has that of its token, plus its context's back-off ratio.
+    Each token adds its own ratio and its context's back-off ratio. A listed bigram adds its gain over those.
     """
 
     of_token: np.ndarray
     of_context: np.ndarray
     bigrams: np.ndarray
-    of_bigram: np.ndarray
+    gains: np.ndarray
 
-    def __call__(self, texts: pa.Array) -> np.ndarray:
-        """The ratio of each text, divided by its number of tokens plus one."""
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's number of tokens, the sum of their back-off ratios, and the sum of their gains."""
         tokens, rows = _tokens(texts)
         contexts = _preceding(tokens, rows)
         back_off = self.of_context.take(contexts)
-        ratios = self.of_token.take(tokens) + back_off
         listed = np.flatnonzero(back_off)
         found, slots = look_up(self.bigrams, contexts[listed] << _TOKEN_BITS | tokens[listed])
-        ratios[listed[found]] = self.of_bigram[slots]
-        return np.bincount(rows, ratios, len(texts)) / (np.bincount(rows, minlength=len(texts)) + 1)
+        return [
+            np.bincount(rows, minlength=len(texts)),
+            np.bincount(rows, self.of_token.take(tokens) + back_off, len(texts)),
+            np.bincount(rows[listed[found]], self.gains[slots], len(texts)),
+        ]
+
+
+@dataclass(frozen=True)
+class RareBigrams:
+    """The table ``(key, gain)`` of the bigrams that are too many to broadcast, and a filter of their keys."""
+
+    table: DataFrame
+    keys: KeyFilter
+
+    def gains(self, docs: DataFrame) -> DataFrame:
+        """``(digest, gain)`` for each distinct text that has any. Copies of a text go before the join."""
+        passes = self.keys.passes
+
+        def list_bigrams(texts: pa.Array) -> list[pa.Array]:
+            tokens, rows = _tokens(texts)
+            keys = _preceding(tokens, rows) << _TOKEN_BITS | tokens
+            pairs, counts = np.unique((rows * _N_TOKENS**2 + keys)[passes(keys)], return_counts=True)
+            rows, keys = np.divmod(pairs, _N_TOKENS**2)
+            found = pa.StructArray.from_arrays([keys, counts], ["key", "n"])
+            return [pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), found)]
+
+        texts = docs.select(_digest().alias("digest"), "text")
+        listed = annotate(texts, "text", list_bigrams, "found array<struct<key: long, n: long>>")
+        found = listed.select("digest", F.inline("found")).distinct().join(self.table, "key")
+        return found.groupBy("digest").agg(F.sum(F.col("n") * F.col("gain")).alias("gain"))
 
 
 @dataclass(frozen=True)
@@ -81,38 +117,37 @@ class ToxicityModel:
     """The two language models, and the curve from their ratio to a probability."""
 
     ratio: LikelihoodRatio
+    rare: RareBigrams | None
     calibration: Calibration
 
-    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
-        ratios = self.ratio(texts)
-        return [ratios, self.calibration(ratios[:, None])]
-
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", max_bigrams: int = 500_000) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_broadcast_bigrams: int = 2_000_000
+) -> ToxicityModel:
     """Learn from all of ``(doc_id, text)`` that ``labels`` marks 0 or 1; see ``binary_labels``.
 
-    The counts cover every labelled text. The model has a fixed number of tokens and lists at most
-    ``max_bigrams`` bigrams, the best attested; the mass of any others goes to the back-off. Unless both
-    labels occur, all texts get the same score.
+    The counts cover every labelled text. Bigrams beyond ``max_broadcast_bigrams`` are stored in the shared
+    folder until the application ends; the setting has no effect on the scores. Unless both labels occur, all
+    texts get the same score.
     """
     with labelled_texts(docs, labels, label) as examples:
         bigrams = materialize(_bigram_counts(examples), "bigram-counts")
-        ratio = _smoothed_ratio(bigrams, max_bigrams)
+        ratio, rare = _smoothed_ratio(bigrams, max_broadcast_bigrams)
         release(bigrams)
-        ratios = annotate(examples, "text", lambda texts: [ratio(texts)], "ratio double")
-        histogram = ratios.groupBy(F.round("ratio", 4).alias("ratio"), "label").count()
-        histogram = histogram.toArrow().sort_by([("ratio", "ascending"), ("label", "ascending")])
-    values, classes, counts = (column.to_numpy() for column in histogram.columns)
-    return ToxicityModel(ratio, fit_calibration(values[:, None], classes, counts))
+        ratios = _with_log_ratio(examples, ratio, rare)
+        values, classes, counts = _columns(ratios.groupBy(F.round("log_ratio", 4).alias("ratio"), "label").count())
+    return ToxicityModel(ratio, rare, fit_calibration(values[:, None], classes, counts))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``log_ratio`` and ``toxicity``, from 0 to 1, to each row with a ``text``; no shuffle.
+    """Add ``log_ratio`` and ``toxicity``, from 0 to 1, to each row with a ``text``.
 
     Columns of those names are replaced. Null texts and texts without letters have the ratio 0, equal texts
-    have equal scores, long texts count in full, and no rows give no rows.
+    have equal scores, long texts count in full, and no rows give no rows. Only a model with ``rare`` bigrams
+    needs a shuffle.
     """
-    return annotate(docs, "text", model, "log_ratio double, toxicity double")
+    toxicity = model.calibration.of_columns(F.col("log_ratio"))
+    return _with_log_ratio(docs, model.ratio, model.rare).withColumn("toxicity", toxicity)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -121,6 +156,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return scored.where(F.col("toxicity") < threshold).select("row.*")
 
 
+def _with_log_ratio(docs: DataFrame, ratio: LikelihoodRatio, rare: RareBigrams | None) -> DataFrame:
+    """Add ``log_ratio``: the ratio of the whole text, divided by its number of tokens plus one."""
+    helpers = [unused_name(docs, name) for name in ("n_tokens", "back_off", "gain", "digest", "rare_gain")]
+    n_tokens, back_off, gain, digest, rare_gain = helpers
+    rows, gains = annotate(docs, "text", ratio, f"{n_tokens} long, {back_off} double, {gain} double"), F.col(gain)
+    if rare is not None:
+        # Spark splits the hot key of a join only if neither side is an aggregate, so the aggregate is stored.
+        stored = materialize(rare.gains(docs).toDF(digest, rare_gain), "rare-gains")
+        rows = rows.withColumn(digest, _digest()).join(stored, digest, "left")
+        gains += F.zeroifnull(rare_gain)
+    return rows.withColumn("log_ratio", (F.col(back_off) + gains) / (F.col(n_tokens) + 1)).drop(*helpers)
+
+
+def _digest() -> Column:
+    return F.unhex(F.md5(text_of()))
+
+
 def _bigram_counts(examples: DataFrame) -> DataFrame:
     """``(context, token, n0, n1)``: how many distinct tokens come before each bigram, in each class.
 
@@ -148,7 +200,7 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
     return buckets.applyInArrow(count_bigrams, counts.fields)
 
 
-def _smoothed_ratio(bigrams: DataFrame, max_bigrams: int) -> LikelihoodRatio:
+def _smoothed_ratio(bigrams: DataFrame, max_broadcast: int) -> tuple[LikelihoodRatio, RareBigrams | None]:
     """Discount the counts. Arrays have a row for the ordinary class and one for the toxic class."""
     tokens, *counts = _columns(bigrams.groupBy("token").agg(*(F.count_if(F.col(n) > 0) for n in ("n0", "n1"))))
     counts = np.array(counts, float)
@@ -160,18 +212,42 @@ def _smoothed_ratio(bigrams: DataFrame, max_bigrams: int) -> LikelihoodRatio:
     of_token = np.full(_N_TOKENS, _log_ratio(to_shared)[0], np.float32)
     of_token[tokens] = _log_ratio(unigram)
 
-    keys, *own = _columns(_attested_bigrams(bigrams, max_bigrams))
-    contexts, context_of = np.unique(keys >> _TOKEN_BITS, return_inverse=True)
-    to_unigram = 1 - np.array([np.bincount(context_of, mass, len(contexts)) for mass in own])
-    bigram = own + to_unigram[:, context_of] * unigram[:, np.searchsorted(tokens, keys % _N_TOKENS)]
+    attested = materialize(_attested_bigrams(bigrams), "attested-bigrams")
+    contexts, *spent = _columns(attested.groupBy("context").agg(F.sum("own0"), F.sum("own1")))
+    to_unigram = 1 - np.array(spent)
     of_context = np.zeros(_N_TOKENS, np.float32)
     # Zero is kept for the contexts that list no bigram, so that scoring need not look those up.
     of_context[contexts] = _log_ratio(to_unigram) + np.finfo(np.float32).tiny
-    return LikelihoodRatio(of_token, of_context, keys, _log_ratio(bigram))
+
+    def gains(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+        keys, *mass = (rows[name].to_numpy() for name in ("key", "own0", "own1"))
+        weights = to_unigram[:, np.searchsorted(contexts, keys >> _TOKEN_BITS)]
+        backed_off = weights * unigram[:, np.searchsorted(tokens, keys % _N_TOKENS)]
+        return [keys, _log_ratio(1 + mass / backed_off) // _GAIN_STEP * _GAIN_STEP]
+
+    order = F.struct(-F.col("evidence"), "key")
+    best = attested.orderBy(order).limit(max_broadcast + 1).toArrow()
+    rare = None
+    if len(best) > max_broadcast:
+        first_rare = F.struct(F.lit(-best["evidence"][-1].as_py()), F.lit(best["key"][-1].as_py()).cast("long"))
+        rare = _rare_bigrams(attested.where(order >= first_rare), gains)
+    release(attested)
+    return LikelihoodRatio(of_token, of_context, *gains(best[:max_broadcast].sort_by("key"))), rare
 
 
-def _attested_bigrams(bigrams: DataFrame, limit: int) -> DataFrame:
-    """``(key, own0, own1)``: the bigrams that outlast their discount, and what is left of their probability."""
+def _rare_bigrams(attested: DataFrame, gains: Callable[[pa.RecordBatch], list]) -> RareBigrams:
+    layout, shared = Layout(attested.sparkSession, "key long, gain double"), share(attested.sparkSession, gains)
+
+    def weigh(batches):
+        for batch in batches:
+            yield layout.batch(shared.value(batch))
+
+    table = materialize(attested.mapInArrow(weigh, layout.fields), "rare-bigrams")
+    return RareBigrams(table, KeyFilter.of(table, F.col("key")))
+
+
+def _attested_bigrams(bigrams: DataFrame) -> DataFrame:
+    """The bigrams that outlast their discount, with what is left of their probabilities and of their counts."""
     totals = bigrams.groupBy("context").agg(F.sum("n0").alias("total0"), F.sum("n1").alias("total1"))
     frequent = bigrams.where(F.greatest("n0", "n1") > _MIN_BIGRAM_DISCOUNT)
     # The totals have a row per hashed token at most.
@@ -182,12 +258,16 @@ def _attested_bigrams(bigrams: DataFrame, limit: int) -> DataFrame:
         discount = _discount(shared * F.col(f"total{label}"), _BIGRAM_DEVIATIONS)
         return F.greatest(F.col(f"n{label}") - F.greatest(discount, F.lit(_MIN_BIGRAM_DISCOUNT)), F.lit(0))
 
+    def own(label: int) -> Column:
+        return F.floor(left(label) / (F.col(f"total{label}") + 1) / _MASS_STEP) * _MASS_STEP
+
     attested = frequent.select(
+        "context",
         (F.col("context").cast("long") * _N_TOKENS + F.col("token")).alias("key"),
-        *((left(label) / (F.col(f"total{label}") + 1)).alias(f"own{label}") for label in (0, 1)),
+        *(own(label).alias(f"own{label}") for label in (0, 1)),
         (left(0) + left(1)).alias("evidence"),
     )
-    return attested.where(F.col("evidence") > 0).orderBy(F.desc("evidence"), "key").limit(limit).drop("evidence")
+    return attested.where(F.col("evidence") > 0)
 
 
 def _discount(expected: np.ndarray | Column, deviations: float) -> np.ndarray | Column:
@@ -195,8 +275,9 @@ def _discount(expected: np.ndarray | Column, deviations: float) -> np.ndarray |
 
 
 def _columns(table: DataFrame) -> list[np.ndarray]:
-    """The columns of a table of bounded size, in the order of the first."""
-    return [column.to_numpy() for column in table.toArrow().sort_by(table.columns[0]).columns]
+    """The columns of a table of bounded size, with its rows in order."""
+    rows = table.toArrow().sort_by([(name, "ascending") for name in table.columns])
+    return [column.to_numpy() for column in rows.columns]
 
 
 def _log_ratio(by_class: np.ndarray) -> np.ndarray:

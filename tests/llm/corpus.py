@@ -15,7 +15,7 @@ DOCS = "doc_id long, text string"
 # Names that the operators use for results and helpers, and two that need quoting.
 CLASHING = """key key_ fingerprint component_id leader root block data rest spans kept n_bytes found distance item_id
     start length ids shard piece offset sequence_id row label ratio log_ratio Toxicity quality lang_pred n_tokens
-    cell score rank c0 a.b odd`name""".split()
+    cell score rank gain digest back_off c0 a.b odd`name""".split()
 
 
 def prose(seed, n_words):

@@ -84,6 +84,26 @@ def test_toxicity_learns_stems_and_phrases_and_reads_whole_texts(spark, monkeypa
     assert [row.doc_id for row in kept.collect()] == [3]
 
 
+def test_bigrams_beyond_the_broadcast_count_in_full(spark, odd_docs, no_docs):
+    phrases = [("shut", "up"), ("get", "lost"), ("go", "away"), ("buzz", "off")]
+
+    def text(n, toxic):
+        marks = (" ".join(phrase[:: 1 if toxic else -1]) for phrase in phrases)
+        return " ".join(f"{corpus.prose(10 * n + at, 6)} {mark}" for at, mark in enumerate([*marks, ""]))
+
+    examples = corpus.table(spark, [(n, text(n, n < 60)) for n in range(600)])
+    labels = corpus.table(spark, [(n, int(n < 60)) for n in range(600)], LABELS)
+    unseen = corpus.table(spark, [(700, text(700, True) * 2)] * 3 + [(701, text(701, False))])
+    docs = odd_docs.unionByName(unseen, allowMissingColumns=True)
+    whole, split = (fit_toxicity(examples, labels, "mark", max_broadcast_bigrams=size) for size in (1000, 1))
+    assert whole.rare is None and split.rare.table.count() == len(whole.ratio.bigrams) - 1 >= 3
+
+    expected = with_toxicity(docs, whole).collect()
+    assert corpus.bag(with_toxicity(docs, split).collect()) == corpus.bag(expected)
+    assert [row.doc_id for row in expected if row.toxicity >= 0.5] == [700] * 3
+    assert with_toxicity(no_docs, split).count() == 0
+
+
 def test_calibration_recovers_a_curve_and_stays_finite_on_separable_classes():
     draw = np.random.default_rng(0)
     x = draw.normal(5, 2, (20_000, 1))
