@@ -44,21 +44,29 @@ def fit_calibration(measures: np.ndarray, labels: np.ndarray, weights: np.ndarra
     centre = np.average(measures, axis=0, weights=weights)
     spread = np.sqrt(np.average((measures - centre) ** 2, axis=0, weights=weights)) + 1e-6
     design = np.column_stack([np.ones(len(labels)), (measures - centre) / spread])
+    fitted = fit_log_odds(design, targets, weights, _RIDGE, np.zeros(design.shape[1]))
+    slopes = fitted[1:] / spread
+    return Calibration(float(fitted[0] - slopes @ centre), slopes)
+
+
+def fit_log_odds(
+    design: np.ndarray, targets: np.ndarray, weights: np.ndarray, ridge: float, prior: np.ndarray
+) -> np.ndarray:
+    """The coefficients with the least weighted log-loss plus ``ridge / 2`` times their squared way from ``prior``."""
 
     def loss(candidate: np.ndarray) -> float:
         margins = design @ candidate
-        return weights @ (np.logaddexp(0, margins) - targets * margins) + _RIDGE * candidate @ candidate / 2
+        return weights @ (np.logaddexp(0, margins) - targets * margins) + ridge * ((candidate - prior) ** 2).sum() / 2
 
-    fitted, gain = np.zeros(design.shape[1]), np.inf
+    fitted, gain = prior, np.inf
     while gain > _TOLERANCE:
         scores, before = _sigmoid(design @ fitted), loss(fitted)
-        curvature = (design.T * (weights * scores * (1 - scores))) @ design + _RIDGE * np.eye(len(fitted))
-        step = np.linalg.solve(curvature, design.T @ (weights * (scores - targets)) + _RIDGE * fitted)
+        curvature = (design.T * (weights * scores * (1 - scores))) @ design + ridge * np.eye(len(fitted))
+        step = np.linalg.solve(curvature, design.T @ (weights * (scores - targets)) + ridge * (fitted - prior))
         while (gain := before - loss(fitted - step)) < 0:
             step /= 2
         fitted = fitted - step
-    slopes = fitted[1:] / spread
-    return Calibration(float(fitted[0] - slopes @ centre), slopes)
+    return fitted
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

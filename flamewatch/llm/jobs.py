@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flamewatch.llm.decontamination import contamination_report
 from flamewatch.llm.language import fit_languages, with_language
-from flamewatch.llm.main_text import with_main_text
+from flamewatch.llm.main_text import fit_block_weights, with_main_text
 from flamewatch.llm.nearest import quantized, top_inner_products
 from flamewatch.llm.packing import count_shards, cut_into_pieces, place_pieces
 from flamewatch.llm.quality import fit_quality, with_quality
@@ -88,8 +88,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the article of each web page."""
-    extracted = with_main_text(_spread(spark, data_dir, "pages"))
+    """Extract the article of each web page, with a block classifier that is trained on the pages' own markup."""
+    extracted = with_main_text(_spread(spark, data_dir, "pages"), fit_block_weights(read(spark, data_dir, "pages")))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 

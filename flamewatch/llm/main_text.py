@@ -4,6 +4,8 @@ A linear classifier gives each block its log-odds of being content, which become
 or to the sink. Blocks that follow each other, or are siblings, are tied by edges that are stronger the closer
 they are in the element tree. The cut then keeps a bare link or a one-word line in the midst of an article,
 and drops a wordy line in the midst of a menu.
+
+The classifier needs no labels: it learns from those pages that say in their markup where the article is.
 """
 
 from __future__ import annotations
@@ -12,11 +14,14 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flamewatch.llm.calibration import fit_log_odds
 from flamewatch.llm.frames import annotate
 from flamewatch.llm.html_blocks import Element, Page
 from flamewatch.llm.min_cut import source_side
@@ -47,6 +52,7 @@ _MODIFIERS = frozenset("category has no tag with without".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CAPACITY_PER_UNIT = 100
+_FEATURES = "bias in_article_body in_content_markup in_header in_boilerplate_markup link_share length title".split()
 
 
 @dataclass(frozen=True)
@@ -64,6 +70,39 @@ class BlockWeights:
     adjacent: float = 1.5
     sibling: float = 0.5
 
+    @property
+    def of_features(self) -> np.ndarray:
+        """The classifier's part of the weights."""
+        return np.array([getattr(self, name) for name in _FEATURES], float)
+
+
+def fit_block_weights(
+    pages: DataFrame, prior: BlockWeights = BlockWeights(), prior_strength: float = 0.05, sample_pages: int = 500
+) -> BlockWeights:
+    """Train the classifier on at most ``sample_pages`` distinct whole ``html`` values, chosen by a hash.
+
+    A page with just one ``<article>`` labels its own blocks. It is learned from twice, as it is and with all
+    telling names taken away, so that the weights also serve pages without such markup. Pages count alike,
+    however long they are. A ridge penalty of ``prior_strength`` draws the weights towards ``prior``, which is
+    the result if no page has labels. The costs of parting blocks stay as they are.
+    """
+
+    def list_examples(sources: pa.Array) -> list:
+        return [[_examples(Page(source)) for source in sources.to_pylist()]]
+
+    draw = F.xxhash64("html")
+    thinned = pages.select("html").where(F.pmod(draw, max(pages.count() // sample_pages, 1)) == 0)
+    sample = thinned.distinct().orderBy(draw).limit(sample_pages)
+    listed = annotate(sample, "html", list_examples, "examples array<struct<cells: array<double>, share: double>>")
+    # Features are rounded, so there are a few thousand patterns at most. Decimals sum alike in any order.
+    shares = F.sum(F.col("share").cast("decimal(20, 12)")).cast("double")
+    patterns = sorted(listed.select(F.inline("examples")).groupBy("cells").agg(shares).collect())
+    if not patterns:
+        return prior
+    cells, shares = map(np.array, zip(*patterns))
+    fitted = fit_log_odds(cells[:, 1:], cells[:, 0], shares / shares.sum(), prior_strength, prior.of_features)
+    return replace(prior, **dict(zip(_FEATURES, fitted.tolist())))
+
 
 def with_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights()) -> DataFrame:
     """Add ``text``, the content blocks of ``html`` joined by line breaks, and ``n_blocks`` and ``n_kept``.
@@ -80,26 +119,46 @@ def with_main_text(pages: DataFrame, weights: BlockWeights = BlockWeights()) ->
 
 
 def _extract(page: Page, weights: BlockWeights) -> tuple[str, int, int]:
-    leanings = [round(odds * _CAPACITY_PER_UNIT) for odds in _log_odds(page, weights)]
+    odds_of_blocks = _features(page, _roles(page)) @ weights.of_features
+    leanings = [round(odds * _CAPACITY_PER_UNIT) for odds in odds_of_blocks.tolist()]
     ties = ((a, b, round(cost * _CAPACITY_PER_UNIT)) for a, b, cost in _ties(page, weights))
     kept = [block.text for block, content in zip(page.blocks, source_side(leanings, ties)) if content]
     return "\n".join(kept), len(page.blocks), len(kept)
 
 
-def _log_odds(page: Page, weights: BlockWeights) -> Iterator[float]:
-    roles = _roles(page)
-    for block in page.blocks:
-        role = roles[block.element.index]
-        yield (
-            weights.bias
-            + weights.in_article_body * bool(role & _BODY)
-            + weights.in_content_markup * bool(role & _CONTENT)
-            + weights.in_header * bool(role & _HEADER)
-            + weights.in_boilerplate_markup * bool(role & _BOILERPLATE)
-            + weights.link_share * block.link_share**2
-            + weights.length * min(math.sqrt(len(block.text) / 200), 1)
-            + weights.title * (block.element.tag == "h1")
+def _features(page: Page, roles: list[int]) -> np.ndarray:
+    """A row per block, in the order of ``_FEATURES``."""
+    rows = [
+        (
+            1,
+            *(bool(roles[block.element.index] & role) for role in (_BODY, _CONTENT, _HEADER, _BOILERPLATE)),
+            block.link_share**2,
+            min(math.sqrt(len(block.text) / 200), 1),
+            block.element.tag == "h1",
         )
+        for block in page.blocks
+    ]
+    return np.array(rows, float).reshape(-1, len(_FEATURES))
+
+
+def _examples(page: Page) -> list[tuple[tuple, float]]:
+    """Each pattern of a label and features, with its share of the page's blocks. The page loses its names."""
+    roles = _roles(page)
+    if sum(element.tag == "article" and not roles[element.index] & _BOILERPLATE for element in page.elements) != 1:
+        return []
+    labels = [roles[block.element.index] & (_ARTICLE | _BOILERPLATE) == _ARTICLE for block in page.blocks]
+    # The markup does not say which part of a header belongs to the article, or whether a title outside it does.
+    known = [
+        at
+        for at, (block, label) in enumerate(zip(page.blocks, labels))
+        if not roles[block.element.index] & _HEADER and (label or block.element.tag != "h1")
+    ]
+    named = _features(page, roles)
+    for element in page.elements:
+        element.tag, element.attributes = "div" if element.tag in _ROLE_OF_TAG else element.tag, {}
+    views = [np.column_stack([labels, view.round(1)])[known] for view in (named, _features(page, _roles(page)))]
+    patterns = Counter(map(tuple, np.vstack(views).tolist()))
+    return [(cells, count / patterns.total()) for cells, count in patterns.items()]
 
 
 def _ties(page: Page, weights: BlockWeights) -> Iterator[tuple[int, int, float]]:
