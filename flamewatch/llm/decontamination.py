@@ -12,15 +12,22 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, reduce
+from itertools import chain, islice, pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flamewatch.llm.arrays import offsets_of, owners, ranges, slices
 from flamewatch.llm.frames import annotate, row_key, text_of, unused_name
 from flamewatch.sources.storage import materialize
 
+_WORD_BITS = 64
+_CLASSES = 32
+_HITS_AT_ONCE = 1 << 13
+
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
     """``(doc_id, item_id, distance)`` wherever a stretch of a document is within an item's error budget.
@@ -91,44 +98,93 @@ class _Matcher:
         self._items = [(id_, text, int(len(text) * error_rate)) for id_, text in folded if len(text) >= min_length]
 
     def __call__(self, texts: pa.Array) -> list[list]:
-        return [[list(self._search(_fold(text))) if self._items else [] for text in texts.to_pylist()]]
+        found = [[] for _ in texts]
+        if not self._items:
+            return [found]
+        folded = [_fold(text) for text in texts.to_pylist()]
+        for (row, item), origins in self._pieces.origins(folded).items():
+            item_id, pattern, budget = self._items[item]
+            stretches = _merged((max(at - budget, 0), at + len(pattern) + budget) for at in sorted(origins))
+            distance = min(substring_distance(pattern, folded[row][start:end]) for start, end in stretches)
+            if distance <= budget:
+                found[row].append((item_id, distance))
+        return [found]
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps a piece to its item, its end there, and the bounds and budget of the clump that it belongs to.
-
-        Pieces are clumped in twos, or three at the end. Some clump of a match has fewer errors than pieces,
-        so a hit whose clump has more can be dismissed after a very short check (Navarro and Baeza-Yates, 1999).
-        """
-        uses = defaultdict(list)
-        for item, (_, text, budget) in enumerate(self._items):
+    def _pieces(self) -> _Pieces:
+        return _Pieces([(text, budget) for _, text, budget in self._items])
+
+
+class _Pieces:
+    """An automaton of the items' pieces, and what it takes to dismiss most of its hits.
+
+    Pieces are clumped in twos, or three at the end. Some clump of a match has fewer errors than pieces, so a
+    hit whose clump has more is no match (Navarro and Baeza-Yates, 1999). That test sees only one machine word
+    of a clump, and only classes of characters. Either can but lower a distance, so no match is lost.
+    """
+
+    def __init__(self, items: list[tuple[str, int]]) -> None:
+        uses, clumps, heads = defaultdict(list), [], []
+        for item, (text, budget) in enumerate(items):
             cuts = [len(text) * piece // (budget + 1) for piece in range(budget + 2)]
             for first in range(0, max(budget, 1), 2):
                 last = first + 2 if first + 2 < budget else budget + 1
-                for piece in range(first, last):
-                    use = item, cuts[piece + 1], cuts[first], cuts[last], last - first - 1
-                    uses[text[cuts[piece] : cuts[piece + 1]]].append(use)
-        automaton = ahocorasick.Automaton()
-        for piece, places in uses.items():
-            automaton.add_word(piece, places)
-        automaton.make_automaton()
-        return automaton
-
-    def _search(self, text: str) -> Iterator[tuple[int, int]]:
-        origins = defaultdict(set)
-        for hit, uses in self._automaton.iter(text):
-            for item, piece_end, start, end, errors in uses:
-                origin = hit + 1 - piece_end
-                if origin not in origins.get(item, ()):
-                    around = text[max(origin + start - errors, 0) : origin + end + errors]
-                    if substring_distance(self._items[item][1][start:end], around) <= errors:
-                        origins[item].add(origin)
-        for item, found in origins.items():
-            item_id, pattern, budget = self._items[item]
-            stretches = _merged((max(at - budget, 0), at + len(pattern) + budget) for at in sorted(found))
-            distance = min(substring_distance(pattern, text[start:end]) for start, end in stretches)
-            if distance <= budget:
-                yield item_id, distance
+                for start, end in pairwise(cuts[first : last + 1]):
+                    uses[text[start:end]].append((len(clumps), end - cuts[first]))
+                clumps.append((item, cuts[first], last - first - 1))
+                heads.append(text[cuts[first] : cuts[last]][:_WORD_BITS])
+
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, piece in enumerate(uses):
+            self._automaton.add_word(piece, number)
+        self._automaton.make_automaton()
+        self._n_uses = np.array(list(map(len, uses.values())))
+        self._first_use = offsets_of(self._n_uses)
+        self._clump_of_use, self._end_of_use = np.array(list(chain.from_iterable(uses.values()))).T
+        self._item, self._start, self._errors = np.array(clumps).T
+        self._length = np.array(list(map(len, heads)))
+        self._places = np.zeros(len(clumps) * _CLASSES, np.int64)
+        cells = owners(self._length) * _CLASSES + _classes("".join(heads))
+        np.bitwise_or.at(self._places, cells, 1 << ranges(0, self._length))
+
+    def origins(self, texts: list[str]) -> dict[tuple[int, int], set[int]]:
+        """For each text and item that may match, the positions where the item would start if it had no errors."""
+        # Folded texts have no line breaks, so no piece is found across two of them.
+        joined, offsets = "\n".join(texts), offsets_of(np.array(list(map(len, texts))) + 1)
+        classes, found = _classes(joined), defaultdict(set)
+        for ends, uses in self._hits(joined):
+            clumps, starts = self._clump_of_use[uses], ends + 1 - self._end_of_use[uses]
+            errors = self._errors[clumps]
+            close = self._distances(clumps, classes, starts - errors) <= errors
+            clumps, rows = clumps[close], np.searchsorted(offsets, ends[close], "right") - 1
+            origins = starts[close] - self._start[clumps] - offsets[rows]
+            for row, item, origin in zip(rows.tolist(), self._item[clumps].tolist(), origins.tolist()):
+                found[row, item].add(origin)
+        return found
+
+    def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The last position of each piece in the text, once for each of its uses; a bounded number at a time."""
+        numbers = chain.from_iterable(self._automaton.iter(text))
+        while len(hits := np.fromiter(islice(numbers, 2 * _HITS_AT_ONCE), np.int64)):
+            ends, pieces = hits[::2], hits[1::2]
+            counts = self._n_uses[pieces]
+            for part in slices(counts, _HITS_AT_ONCE):
+                yield ends[part].repeat(counts[part]), ranges(self._first_use[pieces[part]], counts[part])
+
+    def _distances(self, clumps: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """``substring_distance`` of many clumps at once, each from the text that follows its start."""
+        lengths, tables = self._length[clumps], clumps * _CLASSES
+        up, down, last = np.full(len(clumps), -1), np.zeros(len(clumps), np.int64), lengths - 1
+        best = distances = lengths
+        for step in range((lengths + 2 * self._errors[clumps]).max()):
+            equal = self._places.take(tables + classes.take(starts + step, mode="clip")) | down
+            same = (((equal & up) + up) ^ up) | equal
+            rises, falls = down | ~(same | up), up & same
+            distances = distances + (rises >> last & 1) - (falls >> last & 1)
+            best = np.minimum(best, distances)
+            rises <<= 1
+            up, down = falls << 1 | ~(same | rises), rises & same
+        return best
 
 
 def substring_distance(pattern: str, text: str) -> int:
@@ -162,6 +218,10 @@ def _fold(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+def _classes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] % _CLASSES
+
+
 def _merged(stretches: Iterator[tuple[int, int]]) -> list[list[int]]:
     """Join the overlapping ones of equally long stretches that come in order."""
     merged = []

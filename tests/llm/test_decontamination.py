@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flamewatch.llm import decontamination, jobs
@@ -31,6 +32,27 @@ def test_bit_parallel_distance(pattern, text):
     assert decontamination.substring_distance(pattern, text) == table_distance(pattern, text)
 
 
+@settings(max_examples=300)
+@given(
+    st.lists(st.text("abá😀", min_size=1, max_size=150), min_size=1, max_size=3),
+    st.lists(st.tuples(st.integers(0, 150), st.integers(0, 3), st.text("abá😀", max_size=3)), max_size=6),
+    st.sampled_from([0.0, 0.01, 0.03, 0.1, 0.4]),
+)
+def test_dismissing_hits_loses_no_match_at_the_edge_of_a_text_or_a_word(items, edits, error_rate):
+    items, texts = [item * 3 for item in items], ["", items[0] * 3]
+    for at, deleted, inserted in edits:
+        texts.append(texts[-1][:at] + inserted + texts[-1][at + deleted :])
+    (found,) = decontamination._Matcher(list(enumerate(items)), error_rate, 1)(pa.array(texts))
+    for text, matches in zip(texts, found, strict=True):
+        distances = enumerate(table_distance(item, text) for item in items)
+        assert sorted(matches) == [(n, errors) for n, errors in distances if errors <= int(len(items[n]) * error_rate)]
+
+
+def test_a_text_that_is_all_hits_is_read_to_its_end():
+    (found,) = decontamination._Matcher([(1, "a" * 40 + "bbbb")], 0.1, 20)(pa.array(["a" * 30_000 + "bbb", "a" * 39]))
+    assert found == [[(1, 1)], []]
+
+
 @pytest.mark.parametrize(("error_rate", "shard_bytes"), [(0.0, 10_000), (0.1, 10_000), (0.2, 300)])
 def test_every_match_within_the_budget_is_found(spark, error_rate, shard_bytes):
     draw = random.Random(3)
