@@ -55,15 +55,15 @@ class BatchLog:
         reader = self.folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, ignoreMissingFiles=True)
         return reader.schema(self.schema).parquet((self.folder / "batch=*").path)
 
-    def bundle(self, batch_id: int) -> None:
-        """If this batch ends a full run of them, copy the run into few files that are sorted by ``comment_id``.
+    def bundle(self, batch_id: int, order: str = "comment_id") -> None:
+        """If this batch ends a full run of them, copy the run into few files that are sorted by ``order``.
 
         A reader of a long log would otherwise have ever more small files to list and open.
         """
         runs, rest = divmod(batch_id + 1, BATCHES_PER_BUNDLE)
         if runs and not rest:
             rows = self.read(range(batch_id + 1 - BATCHES_PER_BUNDLE, batch_id + 1))
-            self._bundle(runs - 1).write(rows.orderBy("comment_id"))
+            self._bundle(runs - 1).write(rows.orderBy(order))
 
     def accumulate(self, batch_id: int, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store running totals, which must be few: those of the batch before, plus ``changes``."""

@@ -53,11 +53,14 @@ class CommentTagger(StreamJob):
 
 
 class HourlyFlags(StreamJob):
-    """Counts comments and flags per target and hour of posting. A late comment corrects its own hour."""
+    """Counts comments and flags per target and hour of posting. A late comment corrects its own hour.
+
+    A batch stores only its own counts, which are summed when the result is read.
+    """
 
     def __init__(self, folder: Folder, cleaner: TextCleaner, models: LogisticModels):
         schema = "day date, hour int, target string, n_comments bigint, n_flagged bigint"
-        super().__init__(folder, BatchLog(folder / "hourly", schema))
+        super().__init__(folder, BatchLog(folder / "hourly_counts", schema))
         self.cleaner, self.models = cleaner, models
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -68,10 +71,16 @@ class HourlyFlags(StreamJob):
         changes = per_target(self.models.score_text(batch, self.cleaner), "time").selectExpr(
             "to_date(time) AS day", "hour(time) AS hour", "target", "1 AS n_comments", "prediction AS n_flagged"
         )
-        self.log.accumulate(batch_id, changes, ["day", "hour", "target"])
+        self.log.at(batch_id).write(self._summed(changes))
+        self.log.bundle(batch_id, "day")
 
     def result(self) -> DataFrame:
-        return self.log.read_last().withColumn("flag_share", F.col("n_flagged") / F.col("n_comments"))
+        return self._summed(self.log.read_all()).withColumn("flag_share", F.col("n_flagged") / F.col("n_comments"))
+
+    @staticmethod
+    def _summed(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n_comments", "n_flagged"))
+        return counts.groupBy("day", "hour", "target").agg(*sums)
 
 
 class IdfUpdater(StreamJob):
