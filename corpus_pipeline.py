@@ -2,15 +2,25 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all that the
 stage before it kept. All but the last return the columns of ``docs``, whatever they are. No rows give no rows.
+
+``python corpus_pipeline.py TABLES OUTPUT`` runs the stages into a folder, and resumes there after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+from functools import partial, reduce
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flamewatch.llm import decontamination, jobs, packing, repeats, simhash, toxicity
-from flamewatch.sources.storage import materialize, release
+from flamewatch.session import build_session
+from flamewatch.sources.storage import Folder, materialize, release, signature
+from flamewatch.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +73,54 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
+    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again.
+
+    A stage's input and scratch tables are removed once its result is stored, so only the last result is left.
+    """
     docs = jobs.read(spark, sf_dir, "documents")
     for position, (name, stage) in enumerate(STAGES):
-        before, docs = docs, materialize(stage(spark, docs, sf_dir), name)
+        before, docs = docs, materialize(partial(stage, spark, docs, sf_dir), name, spark)
         if position:
             release(before)
     return docs
+
+
+def prepare(spark: SparkSession, sf_dir: str, output: str, pad_id: int = 0) -> DataFrame:
+    """Keep each stage's result as a table in ``output``, followed by the padded ``sequences`` and a ``report``.
+
+    A rerun into the same folder starts at the first unfinished table. It is refused if an input, the vocabulary
+    or ``pad_id`` has changed. The report, which is returned, has ``(position, stage, n_documents, n_bytes)`` for
+    the input and for what each stage before packing kept.
+    """
+    folder = Folder(spark, output).claim(
+        tables=signature(spark, [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]),
+        vocabulary=hashlib.sha256(Path(jobs.tokenizer_file(jobs.PACKING_TOKENIZER)).read_bytes()).hexdigest(),
+        pad_id=pad_id,
+    )
+    tables = [("documents", jobs.read(spark, sf_dir, "documents"))]
+    for name, stage in STAGES:
+        tables.append((name, (folder / name).store(partial(stage, spark, tables[-1][1], sf_dir))))
+    _, pieces = tables.pop()
+    (folder / "sequences").write(packing.assemble_sequences(pieces, pad_id, jobs.SEQUENCE_TOKENS))
+    sizes = reduce(DataFrame.union, (_size(docs, position, name) for position, (name, docs) in enumerate(tables)))
+    return (folder / "report").store(sizes).orderBy("position")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a training corpus from a folder of tables, and print what each stage kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="folder for the results; a stopped run resumes there")
+    parser.add_argument("--pad-id", type=int, default=0, help="token id that fills short sequences")
+    parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
+    args = parser.parse_args(argv)
+    prepare(build_session(args.master), args.tables, args.output, args.pad_id).show(truncate=False)
+
+
+def _size(docs: DataFrame, position: int, stage: str) -> DataFrame:
+    totals = docs.agg(F.count("*").alias("n_documents"), F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes"))
+    return totals.select(F.lit(position).alias("position"), F.lit(stage).alias("stage"), "*")
+
+
+if __name__ == "__main__":
+    main()

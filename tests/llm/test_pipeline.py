@@ -1,5 +1,7 @@
 """Each stage of the pipeline, judged on what the stage before it kept."""
 
+import shutil
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from flamewatch.llm import jobs
 from flamewatch.operators.concurrency import side_by_side
-from flamewatch.sources.storage import materialize
+from flamewatch.sources.storage import Folder, materialize, shared_root
 from flamewatch.sources.tables import table_path
 from tests.llm import corpus
 
@@ -51,7 +53,37 @@ def test_documents_with_benchmark_items_go(stages, medium_dir):
 def test_a_run_packs_all_that_is_left(spark, stages, medium_dir):
     pieces = stages[5].groupby("doc_id").agg(length=("length", "sum"), doc_tokens=("doc_tokens", "max"))
     assert pieces.index.tolist() == sorted(stages[4].doc_id) and pieces.length.equals(pieces.doc_tokens)
+    scratch = Folder(spark, shared_root(spark)) / "flamewatch"
+    before = set(scratch.names())
     assert corpus.bag(corpus_pipeline.run(spark, medium_dir).collect()) == corpus.bag(stages[5].itertuples(index=False))
+    assert [name.split("-")[0] for name in set(scratch.names()) - before] == ["packing"]
+
+
+def test_a_stopped_run_resumes_in_its_folder_unless_an_input_changed(spark, stages, medium_dir, tmp_path, monkeypatch):
+    tables, output, real = str(tmp_path), Folder(spark, str(tmp_path / "output")), corpus_pipeline.STAGES
+    for name in ("documents", "labels", "benchmark"):
+        shutil.copyfile(table_path(medium_dir, name), table_path(tables, name))
+
+    def stop(*_):
+        raise InterruptedError
+
+    stopping = [(name, stop) for name, _ in real]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", real[:2] + stopping[2:])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.prepare(spark, tables, output.path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + real[2:])
+    report = corpus_pipeline.prepare(spark, tables, output.path).collect()
+
+    sizes = [(len(docs), docs.text.str.encode("utf-8").str.len().sum()) for docs in stages[:-1]]
+    assert [(row.n_documents, row.n_bytes) for row in report] == sizes
+    assert corpus.bag((output / "packing").read().collect()) == corpus.bag(stages[5].itertuples(index=False))
+    assert (output / "sequences").read().agg(F.sum("n_tokens")).first()[0] == stages[5].length.sum()
+
+    with pytest.raises(ValueError, match="pad_id"):
+        corpus_pipeline.prepare(spark, tables, output.path, pad_id=1)
+    pd.read_parquet(table_path(tables, "benchmark"))[1:].to_parquet(table_path(tables, "benchmark"))
+    with pytest.raises(ValueError, match="tables"):
+        corpus_pipeline.prepare(spark, tables, output.path)
 
 
 def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_docs, medium_dir):
