@@ -54,8 +54,10 @@ def _classify_files(args: argparse.Namespace) -> None:
 def _watch_files(args: argparse.Namespace) -> None:
     """Clean the raw comment files that are new in a folder, and append their records to a table."""
     spark = build_session(args.master)
+    cleaner = TextCleaner.load(Folder(spark, args.classifier)) if args.classifier else _cleaner(spark, args)
+    output = Folder(spark, args.output).claim(word_lists=cleaner.signature)
     lines = stream_lines(Folder(spark, args.input), args.files_per_batch)
-    FileIngest(Folder(spark, args.output), _cleaner(spark, args)).start(lines, args.every).awaitTermination()
+    FileIngest(output, cleaner).start(lines, args.every).awaitTermination()
 
 
 def _train(args: argparse.Namespace) -> None:
@@ -95,7 +97,9 @@ def _parser() -> argparse.ArgumentParser:
     watch = add("watch-files", _watch_files, "input", "output")
     watch.add_argument("--every", help="keep watching at an interval such as '1 minute'; by default catch up and stop")
     watch.add_argument("--files-per-batch", type=int, default=1000)
-    for options, lemmas in ((classify, "lemmas from the files' own words"), (watch, "no lemmas")):
+    cleaning = watch.add_mutually_exclusive_group()
+    cleaning.add_argument("--classifier", help="folder of a saved classifier, to clean as its training set was")
+    for options, lemmas in ((classify, "lemmas from the files' own words"), (cleaning, "no lemmas")):
         options.add_argument("--word-lists", help=f"folder of word lists; by default English stop words, {lemmas}")
 
     add("train", _train, "data_dir", "model_dir")

@@ -134,6 +134,19 @@ def test_watch_files_command_adds_each_file_once_however_old(spark, files, folde
     assert records.where("file_name = 'more.csv'").first().clean_text == "goose"
 
 
+def test_watch_files_command_takes_saved_lemmas_and_never_mixes_word_lists(spark, folder, tmp_path):
+    corpus = small_table(spark, [("cat",)], "comment_text string")
+    TextCleaner.english(spark).with_lexicon_of(corpus, folder / "model")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "new.csv").write_text("the cats,c,0,0,0,train,0,0,0,0")
+    command = ["watch-files", (folder / "in").path, (folder / "out").path]
+    for _ in range(2):
+        main([*command, "--classifier", (folder / "model").path])
+    assert [row.clean_text for row in spark.read.parquet((folder / "out" / "records").path).collect()] == ["cat"]
+    with pytest.raises(ValueError, match="word_lists"):
+        main(command)
+
+
 def test_scoring_needs_only_the_saved_classifier_and_the_feed(folder, odd_dir, empty_dir, tmp_path):
     model_dir, feed_dir = (folder / "model").path, tmp_path / "feed"
     main(["train", odd_dir, model_dir])
