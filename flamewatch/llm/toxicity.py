@@ -5,8 +5,9 @@ with others of its stem. All counts are continuation counts: an expression count
 token that it follows, so pasting a text a thousand times teaches nothing.
 
 Each class backs off from its bigrams to its unigrams, and from those to the counts that both classes share.
-An expression's discount grows with the count that the shared model expects of it. What is rare, or about as
-common in both classes, is thus discounted in full and has no say in the comparison.
+An expression's discount grows with the count that its rate in the other class leads one to expect. What is rare,
+or about as common in both classes, is thus discounted in full and has no say in the comparison. What only one
+class has loses just a margin for chance, so it has a say once it is well attested, whichever class is larger.
 
 The model keeps every bigram that outlasts its discount, and so grows with the corpus. The best attested go to
 every task. The others stay in a table, and are joined with the texts that have them.
@@ -49,7 +50,7 @@ _N_TOKENS = 1 << _TOKEN_BITS
 _BUCKET_TEXT_BYTES = 8 << 20
 _CHUNK_BYTES = 2 << 20
 
-# A discount is a constant, plus multiples of the expected count and of its standard deviation.
+# A discount has a constant, and multiples of the expected count and of the standard deviation from it.
 _ABSOLUTE_DISCOUNT = 0.75
 _EXPECTED_DISCOUNT = 2.25
 _UNIGRAM_DEVIATIONS = 2.5
@@ -60,6 +61,8 @@ _MIN_BIGRAM_DISCOUNT = 3
 _MASS_STEP = 2.0**-50
 _GAIN_STEP = 2.0**-20
 
+_Numbers = np.ndarray | Column
+
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
@@ -174,7 +177,7 @@ def _digest() -> Column:
 
 
 def _bigram_counts(examples: DataFrame) -> DataFrame:
-    """``(context, token, n0, n1)``: how many distinct tokens come before each bigram, in each class.
+    """``(context, token, n0, n1, n_both)``: how many distinct tokens precede each bigram, in each class and in both.
 
     Trigrams travel in packed arrays, made distinct before the shuffle, to buckets of a bounded size.
     """
@@ -182,7 +185,7 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
     size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_buckets = max(math.ceil(size / _BUCKET_TEXT_BYTES), spark.sparkContext.defaultParallelism)
     packed = Layout(spark, "bucket long, trigrams binary")
-    counts = Layout(spark, "context int, token int, n0 int, n1 int")
+    counts = Layout(spark, "context int, token int, n0 int, n1 int, n_both int")
 
     def list_trigrams(batches):
         for batch in batches:
@@ -194,7 +197,8 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
         bigrams = (trigrams >> _TOKEN_BITS + 1).view(np.int64)
         edges = edges_of(changes(bigrams))
         bigrams, toxic = bigrams[edges[:-1]], np.add.reduceat(trigrams & 1, edges[:-1]).view(np.int64)
-        return counts.table([bigrams >> _TOKEN_BITS, bigrams % _N_TOKENS, np.diff(edges) - toxic, toxic])
+        both = np.add.reduceat(~changes(trigrams >> 1), edges[:-1])
+        return counts.table([bigrams >> _TOKEN_BITS, bigrams % _N_TOKENS, np.diff(edges) - toxic, toxic, both])
 
     buckets = examples.mapInArrow(list_trigrams, packed.fields).groupBy("bucket")
     return buckets.applyInArrow(count_bigrams, counts.fields)
@@ -202,11 +206,13 @@ def _bigram_counts(examples: DataFrame) -> DataFrame:
 
 def _smoothed_ratio(bigrams: DataFrame, max_broadcast: int) -> tuple[LikelihoodRatio, RareBigrams | None]:
     """Discount the counts. Arrays have a row for the ordinary class and one for the toxic class."""
-    tokens, *counts = _columns(bigrams.groupBy("token").agg(*(F.count_if(F.col(n) > 0) for n in ("n0", "n1"))))
+    continuations = (F.count_if(n > 0) for n in (F.col("n0"), F.col("n1"), F.least("n0", "n1")))
+    tokens, *counts, both = _columns(bigrams.groupBy("token").agg(*continuations))
     counts = np.array(counts, float)
     totals = counts.sum(axis=1, keepdims=True) + 1
     shared = counts.sum(axis=0) / totals.sum()
-    own = np.maximum(counts - _discount(shared * totals, _UNIGRAM_DEVIATIONS), 0) / totals
+    discount = _discount(counts, counts[::-1], both, totals / totals[::-1], _UNIGRAM_DEVIATIONS)
+    own = np.maximum(counts - discount, 0) / totals
     to_shared = 1 - own.sum(axis=1, keepdims=True)
     unigram = own + to_shared * shared
     of_token = np.full(_N_TOKENS, _log_ratio(to_shared)[0], np.float32)
@@ -252,11 +258,12 @@ def _attested_bigrams(bigrams: DataFrame) -> DataFrame:
     frequent = bigrams.where(F.greatest("n0", "n1") > _MIN_BIGRAM_DISCOUNT)
     # The totals have a row per hashed token at most.
     frequent = frequent.join(F.broadcast(totals), "context")
-    shared = (F.col("n0") + F.col("n1")) / (F.col("total0") + F.col("total1"))
 
     def left(label: int) -> Column:
-        discount = _discount(shared * F.col(f"total{label}"), _BIGRAM_DEVIATIONS)
-        return F.greatest(F.col(f"n{label}") - F.greatest(discount, F.lit(_MIN_BIGRAM_DISCOUNT)), F.lit(0))
+        count, other = F.col(f"n{label}"), F.col(f"n{1 - label}")
+        odds = (F.col(f"total{label}") + 1) / (F.col(f"total{1 - label}") + 1)
+        discount = _discount(count, other, F.col("n_both"), odds, _BIGRAM_DEVIATIONS)
+        return F.greatest(count - F.greatest(discount, F.lit(_MIN_BIGRAM_DISCOUNT)), F.lit(0))
 
     def own(label: int) -> Column:
         return F.floor(left(label) / (F.col(f"total{label}") + 1) / _MASS_STEP) * _MASS_STEP
@@ -270,8 +277,15 @@ def _attested_bigrams(bigrams: DataFrame) -> DataFrame:
     return attested.where(F.col("evidence") > 0)
 
 
-def _discount(expected: np.ndarray | Column, deviations: float) -> np.ndarray | Column:
-    return _ABSOLUTE_DISCOUNT + _EXPECTED_DISCOUNT * expected + deviations * expected**0.5
+def _discount(count: _Numbers, other: _Numbers, both: _Numbers, odds: _Numbers, deviations: float) -> _Numbers:
+    """What to take from ``count`` in a class ``odds`` times as large as the one that counts ``other``.
+
+    The deviation is that of ``count - expected`` at equal rates, so it allows for chance in both counts.
+    The preceding tokens that ``both`` classes have go too: a common expression runs out of new ones, and
+    would otherwise seem typical of the smaller class.
+    """
+    expected, deviation = odds * other, (odds * (count + other)) ** 0.5
+    return _ABSOLUTE_DISCOUNT + both + _EXPECTED_DISCOUNT * expected + deviations * deviation
 
 
 def _columns(table: DataFrame) -> list[np.ndarray]:

@@ -84,6 +84,31 @@ def test_toxicity_learns_stems_and_phrases_and_reads_whole_texts(spark, monkeypa
     assert [row.doc_id for row in kept.collect()] == [3]
 
 
+@pytest.mark.parametrize("n_toxic", [200, 300, 400])
+def test_toxic_words_and_phrases_are_recalled_when_toxic_labels_are_common(spark, n_toxic):
+    # Made-up abuse: a word that only toxic texts have, or two ordinary words in an order that only they have.
+    def text(n, toxic):
+        mark = ("zorbl", "shut up")[n % 2] if toxic else ("", "up shut")[n % 2]
+        return f"{corpus.prose(2 * n, 10)} {mark} {corpus.prose(2 * n + 1, 10)}"
+
+    examples = corpus.table(spark, [(n, text(n, n < n_toxic)) for n in range(600)])
+    labels = corpus.table(spark, [(n, int(n < n_toxic)) for n in range(600)], LABELS)
+    unseen = corpus.table(spark, [(n, text(n, n < 700)) for n in range(600, 800)])
+    kept = drop_toxic(unseen, fit_toxicity(examples, labels, "mark")).toPandas().doc_id
+    assert (kept < 700).sum() <= 5 and (kept >= 700).sum() >= 95
+
+
+def test_a_word_that_follows_every_other_in_both_classes_is_not_toxic(spark):
+    def text(n):
+        return corpus.prose(n, 100).replace(" ", " and ") + f" {corpus.prose(n + 600, 1)} zorbl" * (n < 60)
+
+    labels = corpus.table(spark, [(n, int(n < 60)) for n in range(600)], LABELS)
+    model = fit_toxicity(corpus.table(spark, [(n, text(n)) for n in range(600)]), labels, "mark")
+    scored = with_toxicity(corpus.table(spark, enumerate(["and", "xyzzy", "zorbl"])), model)
+    common, unknown, toxic = (row.log_ratio for row in scored.orderBy("doc_id").collect())
+    assert common == pytest.approx(unknown) and toxic > unknown
+
+
 def test_bigrams_beyond_the_broadcast_count_in_full(spark, odd_docs, no_docs):
     phrases = [("shut", "up"), ("get", "lost"), ("go", "away"), ("buzz", "off")]
 
