@@ -3,12 +3,15 @@
 The filters have the same size and hashes, and a slot holds one bit of each. So a few lookups give, as a
 bitmask, all the languages that contain an n-gram. The language that contains most of a text's n-grams wins,
 after allowing for the hits that its filter gives by chance.
+
+In a large corpus, quotations and wrong labels give each language most n-grams of the others. A second set of
+filters therefore holds the n-grams that are typical of each language, and those that are not count half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -35,13 +38,26 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The languages, commonest first, and their filters: bit ``i`` of ``slices[j]`` belongs to language ``8j + i``."""
+    """The languages, commonest first, and their filters: bit ``i`` of ``slices[j]`` belongs to language ``8j + i``.
+
+    Without the filters of ``typical`` n-grams, all n-grams count alike.
+    """
 
     languages: tuple[str, ...]
     slices: np.ndarray
     false_positive_rates: np.ndarray
+    typical: LanguageFilters | None = None
 
     def __call__(self, texts: pa.Array) -> list:
+        shares, n_grams = self._shares(texts)
+        if self.typical is not None:
+            shares = (shares + self.typical._shares(texts)[0]) / 2
+        # The last column stands for "undetermined", and wins only without n-grams or without languages.
+        best = np.hstack([shares, np.where(n_grams > 0, -1, 2)]).argmax(axis=1)
+        return [pa.array([*self.languages, UNDETERMINED]).take(best), shares.max(axis=1, initial=0)]
+
+    def _shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The corrected share of each text's n-grams that each language contains, and the number of n-grams."""
         n_grams, hits = np.zeros((len(texts), 1)), np.zeros((len(self.slices), len(texts), 8))
         for grams, rows in _grams(texts):
             slots, cells = list(_slots(grams, self.slices.shape[1])), rows * 256
@@ -51,20 +67,15 @@ class LanguageFilters:
                 their_hits += histogram @ _BITS_OF_BYTE
             n_grams[:, 0] += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1)))
         shares = hits.transpose(1, 0, 2).reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(n_grams, 1)
-        shares = np.clip((shares - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
-        # The last column stands for "undetermined", and wins only without n-grams or without languages.
-        best = np.hstack([shares, np.where(n_grams > 0, -1, 2)]).argmax(axis=1)
-        return [pa.array([*self.languages, UNDETERMINED]).take(best), shares.max(axis=1, initial=0)]
+        return np.clip((shares - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1), n_grams
 
 
-def fit_languages(
-    docs: DataFrame, min_rate: float = 5e-6, min_share: float = 0.25, max_languages: int = 256
-) -> LanguageFilters:
+def fit_languages(docs: DataFrame, *, min_share: float = 0.25, max_languages: int = 256) -> LanguageFilters:
     """Learn from all rows of ``(text, lang)`` that have a language and a letter.
 
-    A language contains an n-gram that makes up at least ``min_rate`` of its n-grams, which bounds the filters
-    whatever the size of the corpus, and that has there at least ``min_share`` of its highest rate in any
-    language, which keeps quotations and wrong labels out. More than ``max_languages`` are an error.
+    A language contains every n-gram of its texts, so the filters grow with the number of distinct n-grams.
+    An n-gram is typical of a language if it has there at least ``min_share`` of its highest rate in any
+    language. More than ``max_languages`` are an error.
     """
     spark, layout = docs.sparkSession, Layout(docs.sparkSession, "lang string, gram long, n long")
 
@@ -81,15 +92,13 @@ def fit_languages(
     members = (
         counts.join(F.broadcast(numbered), "lang")
         .withColumn("rate", F.col("n") / F.col("total"))
-        .where(F.col("rate") >= min_rate)
         .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-        .where(F.col("rate") >= min_share * F.col("highest"))
-        .select("at", "gram")
+        .select("at", "gram", (F.col("rate") >= min_share * F.col("highest")).alias("typical"))
         .toArrow()
     )
     release(counts)
     languages = tuple(row.lang for row in totals)
-    return _filters(languages, members["at"].to_numpy(), members["gram"].to_numpy().astype(np.uint32))
+    return replace(_filters(languages, members), typical=_filters(languages, members.filter(members["typical"])))
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -102,8 +111,10 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return annotate(docs, "text", filters, "lang_pred string, lang_score double", 1 << 17)
 
 
-def _filters(languages: tuple[str, ...], members: np.ndarray, grams: np.ndarray) -> LanguageFilters:
-    n_slots = 1 << int(_SLOTS_PER_GRAM * np.bincount(members).max(initial=1)).bit_length()
+def _filters(languages: tuple[str, ...], table: pa.Table) -> LanguageFilters:
+    members, grams = table["at"].to_numpy(), table["gram"].to_numpy().astype(np.uint32)
+    # The hashes have 32 bits, and could not reach any further slots.
+    n_slots = 1 << min(int(_SLOTS_PER_GRAM * np.bincount(members).max(initial=1)).bit_length(), 32)
     slices, rates = np.zeros((-(-len(languages) // 8), n_slots), np.uint8), np.zeros(len(languages))
     for language in range(len(languages)):
         bits = np.zeros(n_slots, np.uint8)

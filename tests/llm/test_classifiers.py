@@ -161,6 +161,24 @@ def test_more_languages_than_fit_one_slice(spark):
     assert all(row.lang_pred == f"l{row.doc_id}" for row in with_language(unseen, filters).collect())
 
 
+def test_a_language_contains_its_rarest_n_grams_and_those_commoner_in_another(spark):
+    rare, borrowed = "жщюя", "λόγος"
+    examples = [(f"{corpus.prose(1, 40_000)} {rare} {borrowed}", "aa"), (f"{borrowed} " * 60_000, "bb")]
+    filters = fit_languages(corpus.table(spark, examples, "text string, lang string"))
+    for grams, _ in language._grams(pa.array([borrowed])):
+        assert all((filters.slices[0, slot] == 0b11).all() for slot in language._slots(grams, filters.slices.shape[1]))
+
+    found = with_language(corpus.table(spark, enumerate([rare, borrowed])), filters).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.lang_score) for row in found] == [("aa", 1), ("bb", 1)]
+
+
+def test_a_larger_language_does_not_win_what_it_only_quotes(spark):
+    quoted = "ένας μικρός λόγος"
+    examples = [(f"{corpus.prose(1, 1000)} {quoted}", "aa"), (quoted, "bb")]
+    filters = fit_languages(corpus.table(spark, examples, "text string, lang string"))
+    assert with_language(corpus.table(spark, [(1, quoted)]), filters).first().lang_pred == "bb"
+
+
 def test_a_long_text_has_the_same_n_grams_however_it_is_cut(monkeypatch):
     def grams():
         found = language._grams(pa.array([corpus.prose(1, 50), "", "a", corpus.prose(2, 9)]))
