@@ -88,6 +88,32 @@ def binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def parcels(keys: np.ndarray, *columns: np.ndarray) -> list:
+    """The distinct values of sorted ``keys``, and each one's part of every column as raw bytes.
+
+    A shuffle of such parcels costs a row per key, where a plain one would cost a row per value.
+    """
+    edges = edges_of(changes(keys))
+    return [keys[edges[:-1]].astype(np.int64), *(binaries(column, edges) for column in columns)]
+
+
+def unpacked(column: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in a column of ``parcels``, and the row that each is from."""
+    data, offsets = flat_bytes(column)
+    return data.view(kind), owners(np.diff(offsets) // np.dtype(kind).itemsize)
+
+
+def is_among(values: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """``np.isin`` by a hash table, which is several times faster for integers of a wide range."""
+    return pc.is_in(values, pa.array(members)).to_numpy(zero_copy_only=False)
+
+
+def followed_by(texts: pa.Array | pa.ChunkedArray, ending: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ``flat_bytes`` of the texts, each with an ending that keeps it apart from the next."""
+    nothing, ending = pa.scalar("", texts.type), pa.scalar(ending, texts.type)
+    return flat_bytes(pc.binary_join_element_wise(texts.fill_null(nothing), ending, nothing))
+
+
 def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The lower-case code points of all texts' words, with a 0 on both sides of each, and the texts' offsets."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
