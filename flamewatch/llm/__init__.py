@@ -6,10 +6,13 @@
 ``toxicity``         a toxicity score from two Kneser-Ney models
 ``simhash``          near duplicates, by a self-join of binary tries
 ``repeats``          passages that an earlier document has too, by suffix arrays
+``word_repeats``     runs of words that an earlier document has too, behind a count-min prefilter
 ``decontamination``  benchmark items in documents, within an edit distance
 ``token_counts``     unigram token counts, over a trie of pre-tokens
 ``packing``          training sequences, by best-fit decreasing
 ``nearest``          exact top-k inner products, by a Voronoi join
+``collocations``     phrases whose words belong together, from the tiled counts of ``phrases``
+``centroids``        k-means with an incrementally updated distance matrix
 ``jobs``             each of these over a folder of tables
 """
 

@@ -8,25 +8,30 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flamewatch.llm.centroids import cluster_vectors
+from flamewatch.llm.collocations import top_collocations
 from flamewatch.llm.decontamination import contamination_report
 from flamewatch.llm.language import fit_languages, with_language
 from flamewatch.llm.main_text import fit_block_weights, with_main_text
 from flamewatch.llm.nearest import quantized, top_inner_products
 from flamewatch.llm.packing import count_shards, cut_into_pieces, place_pieces
+from flamewatch.llm.phrases import frequent_phrases
 from flamewatch.llm.quality import fit_quality, with_quality
 from flamewatch.llm.repeats import repeated_spans
 from flamewatch.llm.simhash import near_duplicate_groups
 from flamewatch.llm.token_counts import read_unigram_scores, with_token_counts
 from flamewatch.llm.toxicity import fit_toxicity, with_toxicity
+from flamewatch.llm.word_repeats import cut_repeated_windows
 from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import spread, table_path
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 REPEAT_BYTES = 50
+REPEAT_WORDS = 50
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -119,6 +124,33 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in a run of fifty which an earlier one has, with a checksum of the rest."""
+    cut = cut_repeated_windows(read(spark, data_dir, "documents").select("doc_id", "text"), REPEAT_WORDS)
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List, per language, the 2,000 phrases of two or three words whose parts belong together most."""
+    counts = frequent_phrases(_spread(spark, data_dir, "documents"), max_words=3, min_count=10)
+    return top_collocations(counts, top=2000, absorb_pct=50)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each embedding into one of forty clusters, with how tight they are and a checksum of its centroid."""
+    vectors = read(spark, data_dir, "embeddings").select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    clustering = cluster_vectors(vectors, width=64, k=40, rounds=5, seed=2)
+    clusters = clustering.clusters().select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        F.sum("inertia").over(Window.partitionBy()).try_cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    described = clustering.assignments.join(F.broadcast(clusters), "cluster", "left")
+    return described.select(*clustering.assignments.columns, *clusters.columns[1:])
+
+
 def _spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read(spark, data_dir, name), Folder(spark, table_path(data_dir, name)))
 

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import xxhash
@@ -106,3 +107,16 @@ def repeats(rows, window=50):
         kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
         result.append((doc_id, len(data), tuple(zip(edges[::2], edges[1::2])), kept))
     return result
+
+
+def query(data_dir, table, sql):
+    """The result of a DuckDB statement over one table of a folder."""
+    with duckdb.connect() as database:
+        database.read_parquet(table_path(data_dir, table)).create_view(table)
+        return database.sql(sql).to_arrow_table()
+
+
+def final_plan(rows):
+    """The physical plan as it ran, with the shuffles that Spark found it could use again."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
