@@ -32,7 +32,7 @@ RECORD_FIELDS = (
 )
 RECORD_SCHEMA = StructType([StructField(name, StringType()) for name in RECORD_FIELDS])
 
-VALID, FIELD_COUNT, BAD_LABEL = "valid", "field_count", "bad_label"
+VALID, UNCLOSED_QUOTE, FIELD_COUNT, BAD_LABEL = "valid", "unclosed_quote", "field_count", "bad_label"
 
 # Landed files lie in folders named after these columns; see ``flamewatch.sources.landing``.
 PART_FIELDS = [StructField("file_name", StringType()), StructField("part", LongType())]
@@ -60,11 +60,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _parse(lines, F.split("raw_line", ","), F.lit(True))
 
 
-def read_records(folder: Folder, quoted: bool = False, max_record_bytes: int = quoting.MAX_RECORD_BYTES) -> DataFrame:
+def read_records(folder: Folder, quoted: bool = False) -> DataFrame:
     """Every record of a folder's files: ``file_name``, ``raw_line``, the ten fields and ``status``.
 
     With ``quoted``, a text in double quotes may hold commas, line breaks and doubled quotes, and empty lines
-    between records are skipped. The lines of a record longer than ``max_record_bytes`` are each invalid.
+    between records are skipped. A record may have any size. Each line that an unclosed quote swallows has the
+    status ``unclosed_quote``; the damage ends at the next quote, or with the file.
     """
     if not quoted:
         return parse_lines(scan_lines(folder))
@@ -72,9 +73,9 @@ def read_records(folder: Folder, quoted: bool = False, max_record_bytes: int = q
     file, part = (F.col("file_name"), F.col("part")) if "part" in lines.columns else (F.col("_metadata.file_path"), 0)
     chunk = F.struct(F.lit(part).alias("part"), "_metadata.file_block_start")
     places = file.alias("file"), chunk.alias("chunk"), F.monotonically_increasing_id().alias("position")
-    records = quoting.join_lines(_with_file_name(lines, *places), max_record_bytes)
+    records = quoting.join_lines(_with_file_name(lines, *places))
     records = records.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", "")).where("raw_line != ''")
-    return _parse(records, quoting.split_fields(F.col("raw_line")), F.col("is_whole")).drop("is_whole")
+    return _parse(records, quoting.split_fields(F.col("raw_line")), F.col("is_closed")).drop("is_closed")
 
 
 def format_lines(comments: DataFrame) -> DataFrame:
@@ -93,17 +94,18 @@ def format_lines(comments: DataFrame) -> DataFrame:
     return comments.where(fully_rated()).select("comment_id", line.alias("raw_line"))
 
 
-def _parse(lines: DataFrame, fields: Column, is_whole: Column) -> DataFrame:
+def _parse(lines: DataFrame, fields: Column, is_closed: Column) -> DataFrame:
     split = lines.withColumn("fields", computed_once(fields))
     records = split.withColumns({field.name: F.get("fields", position) for position, field in enumerate(RECORD_SCHEMA)})
-    return _validate(records, has_all_fields=is_whole & (F.size("fields") == len(RECORD_SCHEMA))).drop("fields")
+    fault = F.when(~is_closed, UNCLOSED_QUOTE).when(F.size("fields") != len(RECORD_SCHEMA), FIELD_COUNT)
+    return _validate(records, fault).drop("fields")
 
 
-def _validate(records: DataFrame, has_all_fields: Column) -> DataFrame:
-    """Turn the labels into integers, null unless they are a plain 0 or 1, and add ``status``."""
+def _validate(records: DataFrame, fault: Column) -> DataFrame:
+    """Turn the labels into integers, null unless they are a plain 0 or 1. A ``fault`` comes first in ``status``."""
     labels = {label: F.when(F.trim(label) == "0", 0).when(F.trim(label) == "1", 1) for label in LABELS}
     others = {name: text.or_empty(name) for name in RECORD_FIELDS if name not in LABELS}
-    status = F.when(~has_all_fields, FIELD_COUNT).when(fully_rated(), VALID).otherwise(BAD_LABEL)
+    status = F.coalesce(fault, F.when(fully_rated(), VALID).otherwise(BAD_LABEL))
     return records.withColumns(labels | others).withColumn("status", status)
 
 

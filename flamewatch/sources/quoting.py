@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MAX_RECORD_BYTES = 64 << 20
-
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
 _ENDS_OPEN = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
+_TEXT_AFTER_QUOTE = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
+_RECORD = ["file", "first_chunk", "later_starts"]
 
 
 def split_fields(record: Column) -> Column:
@@ -28,27 +28,39 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
-def join_lines(lines: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """``(file_name, raw_line, is_whole)`` per record, from lines in the order ``(file, chunk, position)``.
+def join_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, raw_line, is_closed)`` per record, from lines in the order ``(file, chunk, position)``.
 
-    A record longer than ``max_record_bytes``, as after a quote that is never closed, is not put together.
-    Its lines come back one by one, and not ``is_whole``.
+    A closed record is put together whatever its size: first within each chunk, and then from those parts. A quote
+    that is never closed may swallow most of a file, so its lines come back one by one, and not ``is_closed``.
     """
     placed = _place_in_records(lines)
     alone = ~F.col("open_before") & ~F.col("opens")
-    record = ["file", "first_chunk", "later_starts"]
     pieces = placed.where(~alone)
-    sizes = pieces.groupBy(record).agg((F.sum(F.octet_length("raw_line") + 1) <= max_record_bytes).alias("is_whole"))
-    in_order = F.array_sort(F.collect_list(F.struct("chunk", "position", "raw_line")))
-    joined = (
-        pieces.join(sizes, record)
-        .groupBy(*record, "file_name", "is_whole", F.when(~F.col("is_whole"), F.struct("chunk", "position")))
-        .agg(F.array_join(in_order["raw_line"], "\n").alias("raw_line"))
-    )
-    single = placed.where(alone).select("file_name", "raw_line", F.lit(True).alias("is_whole"))
+    joined = pieces.join(_closures(pieces), [*_RECORD, "chunk"])
+    joined = joined.withColumn("apart", F.when(~F.col("is_closed"), F.struct("chunk", "position")))
+    for within, order in ((["chunk"], "position"), ([], "chunk")):
+        in_order = F.sort_array(F.collect_list(F.struct(order, "raw_line")))
+        groups = joined.groupBy(*_RECORD, *within, "file_name", "is_closed", "apart")
+        joined = groups.agg(F.array_join(in_order["raw_line"], "\n").alias("raw_line"))
+    single = placed.where(alone).select("file_name", "raw_line", F.lit(True).alias("is_closed"))
     return single.union(joined.select(single.columns))
 
 
+def _closures(pieces: DataFrame) -> DataFrame:
+    """Whether each record of several lines ``is_closed``. It has a row per chunk, so that it is no hot key.
+
+    A quote with text right after it does not close a field from an earlier line. It is a stray quote, or the
+    one that opens a later record's text, and the lines between are not one comment.
+    """
+    ends = F.col("open_before") & ~F.col("stays_open")
+    breaks_off = F.col("open_before") & F.col("raw_line").rlike(_TEXT_AFTER_QUOTE)
+    chunks = pieces.groupBy(*_RECORD, "chunk").agg(F.bool_or(ends).alias("ends"), F.bool_or(breaks_off).alias("broken"))
+    whole = Window.partitionBy(_RECORD)
+    is_closed = F.bool_or("ends").over(whole) & ~F.bool_or("broken").over(whole)
+    return chunks.select(*_RECORD, "chunk", is_closed.alias("is_closed"))
+
+
 def _place_in_records(lines: DataFrame) -> DataFrame:
     """Name each line's record by the chunk where it starts, and by how many more records start in that chunk."""
     line, chunk = F.col("raw_line"), ["file", "chunk"]

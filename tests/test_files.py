@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import zlib
 from collections import Counter
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators import ingest
-from flamewatch.plans import files, files_sql
+from flamewatch.plans import files, files_sql, workflow
 from flamewatch.sources.comment_files import read_records, scan_lines
 from flamewatch.sources.landing import land_files
 from flamewatch.sources.storage import Folder
@@ -90,11 +91,41 @@ def test_one_large_quoted_file_is_read_by_several_tasks(spark, tmp_path):
     ]
 
 
-def test_the_lines_of_an_overlong_record_are_quarantined(folder, tmp_path):
-    lines = ["fine,c1,0,0,0,,0,0,0,0", '"never closed', *["looks fine,c2,0,0,0,,0,0,0,0"] * 50]
-    (tmp_path / "export.csv").write_text("\n".join(lines))
-    records = read_records(folder, quoted=True, max_record_bytes=1000).select("raw_line", "status").collect()
-    assert Counter(map(tuple, records)) == Counter(zip(lines, ["valid", *["field_count"] * 51], strict=True))
+def test_a_valid_record_of_many_lines_comes_back_however_long_it_is(folder, tmp_path):
+    text = "".join(f'line {n} of "one", {"long " * 2000}comment\n' for n in range(7000))
+    assert len(text) > 64 << 20
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file).writerows([one, n, 0, 0, 0, "", 0, 0, 1, 1] for n, one in enumerate(["before", text, "after"]))
+    records = read_records(folder, quoted=True).select("source_id", F.crc32("comment_text"), "status").collect()
+    assert sorted(map(tuple, records)) == [
+        (str(n), zlib.crc32(one.encode()), "valid") for n, one in enumerate(["before", text, "after"])
+    ]
+
+
+@pytest.mark.parametrize("lines_per_part", [1, 7, 1000])
+def test_each_fault_of_a_quoted_record_has_its_own_reason(spark, folder, lines_per_part):
+    fine, swallowed = '"two\nlines",c1,0,0,0,,0,0,0,0', ['looks ""fine"",c2,0,0,0,,0,0,0,0'] * 20
+    to_the_end, to_a_quote = ['"never closed', *swallowed], ['"stray', *swallowed, '"next",c3,0,0,0,,0,0,0,0']
+    short, mislabelled = '"two\nlines",c4,0', 'text,c5,0,0,0,,0,0,"0\n",0'
+    contents = {"a.csv": [fine, *to_the_end], "b.csv": [*to_a_quote, fine, short, mislabelled], "c.csv": [fine, '"']}
+    lines = archive(spark, {name: "\n".join(records) for name, records in contents.items()})
+    valid = workflow.ingest_files(land_files(lines, folder / "files", lines_per_part), folder / "out", quoted=True)
+
+    assert sorted(valid.select("file_name", "comment_text").collect()) == [(name, "two\nlines") for name in contents]
+    unclosed = [("unclosed_quote", line) for line in [*to_the_end, *to_a_quote, '"']]
+    quarantine = (folder / "out" / "quarantine").read().select("status", "bad_line").collect()
+    assert Counter(map(tuple, quarantine)) == Counter([*unclosed, ("field_count", short), ("bad_label", mislabelled)])
+
+
+def test_no_task_gathers_what_an_unclosed_quote_swallows(spark, folder):
+    line = """if(id = 0, '"', 'x') AS raw_line"""
+    lines = spark.range(40_000).selectExpr("'a.csv' AS file_name", "id + 1 AS line_no", line)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    landed = Folder(session, land_files(lines, folder / "files", lines_per_part=1000).path)
+    tasks = read_records(landed, quoted=True).groupBy(F.spark_partition_id(), "status").count().collect()
+    assert {row.status for row in tasks} == {"unclosed_quote"}
+    assert sum(row["count"] for row in tasks) == 40_000 > 3 * max(row["count"] for row in tasks)
 
 
 @pytest.mark.parametrize("quoted", [False, True])
