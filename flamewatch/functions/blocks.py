@@ -7,6 +7,7 @@ with -1 where that model leaves a row out. Every row starts with a 1 at feature
 from __future__ import annotations
 
 import gc
+import os
 import pickle
 import sys
 from collections.abc import Iterator, Sequence
@@ -20,7 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
-_FEW_OBJECTS = 20_000
+_FROZEN_IN = "FLAMEWATCH_IMPORTS_FROZEN_IN"
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +69,11 @@ def log_loss(block: Block, models: Sequence[int], weights: np.ndarray) -> np.nda
 
 
 def _exempt_imports_from_collection() -> None:
-    """A worker collects garbage after each task, and walking all that it has imported can outlast a whole pass."""
-    if len(gc.get_objects()) > _FEW_OBJECTS:
+    """A worker collects garbage after each task, and walking all that it has imported can outlast a whole pass.
+
+    This happens once per worker. The mark is in its environment, as these functions are sent anew with each task.
+    """
+    if os.environ.get(_FROZEN_IN) != str(os.getpid()):
+        os.environ[_FROZEN_IN] = str(os.getpid())
         gc.collect()
         gc.freeze()

@@ -33,14 +33,26 @@ class LogisticModels:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, design: Design = Design(), l2: float = 0.0, max_passes: int = MAX_PASSES
+        cls,
+        rows: DataFrame,
+        design: Design = Design(),
+        l2: float = 0.0,
+        max_passes: int = MAX_PASSES,
+        start: LogisticModels | None = None,
     ) -> LogisticModels:
         """Fit each target to convergence on all rows where it is rated, by default without a penalty.
 
         A fit that ``max_passes`` ends first is marked as not ``converged``, with a ``ConvergenceWarning``.
+        ``start`` may hold earlier models of the same features. The less the rows have changed since those were
+        fitted, the fewer passes it takes.
         """
-        features = np.arange(design.width)
-        problems = [Problem(design.label(name), design.pooled_index(name, features), l2) for name in design.targets]
+        if start is not None and replace(start.design, targets=design.targets) != design:
+            raise ValueError("the models to start from were made for other features")
+        features, earlier = np.arange(design.width), start.models if start else {}
+        problems = [
+            Problem(design.label(name), design.pooled_index(name, features), l2, earlier.get(name))
+            for name in design.targets
+        ]
         fitted = fit_together(rows, design.pooled_entries(), design.pooled_width, problems, max_passes)
         return cls(design, dict(zip(design.targets, fitted, strict=True)))
 

@@ -2,7 +2,8 @@
 
 The features are cached once, as sparse blocks. One distributed pass over them gives every unfinished model
 its loss and gradient, and each model then takes its own L-BFGS step. MLlib would cache a copy of the features
-per model, and make as many passes for each.
+per model, and make as many passes for each. Nor can it start from an earlier fit, which saves most of the passes
+when few rows have changed.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ _REMEMBERED_STEPS = 50
 _PATIENCE, _TOLERANCE = 10, 1e-4
 _NEGLIGIBLE_GAIN = 1e-13
 
+# A search yields the points to measure, is sent the objective and gradient of each, and ends on convergence.
+_Search = Generator[np.ndarray, tuple[float, np.ndarray], None]
+
 
 class ConvergenceWarning(UserWarning):
     """A fit reached its limit of passes before it converged."""
@@ -43,29 +47,32 @@ class Problem:
     """What one model learns: a label that is null on the rows to leave out, from some of the features.
 
     ``l2`` adds half its value times the squared weights of the standardised features to the mean log-loss.
+    The search begins at ``start``, if there is one, and ends by the same rule wherever it began.
     """
 
     label: Column
     features: np.ndarray
     l2: float = 0.0
+    start: LogisticModel | None = None
 
 
 @dataclass(frozen=True, eq=False)
 class LogisticModel:
     """The log-odds of label 1 are ``intercept`` plus the features' dot product with ``weights``.
 
-    A fresh fit also says how many rows it learned from, and whether it converged.
+    A fresh fit also says how many rows it learned from, whether it converged, and in how many passes.
     """
 
     intercept: float
     weights: np.ndarray
     n_train: int | None = None
     converged: bool | None = None
+    n_passes: int | None = None
 
     @classmethod
     def always(cls, label: int, width: int, n_train: int) -> LogisticModel:
         """The limit of a fit that sees only one class: it scores every row as ``label``."""
-        return cls(math.inf if label else -math.inf, np.zeros(width), n_train, True)
+        return cls(math.inf if label else -math.inf, np.zeros(width), n_train, True, 0)
 
     @property
     def saw_both_classes(self) -> bool:
@@ -132,10 +139,15 @@ class _Fit:
         self._means, squares = moments[:, problem.features] / self._n
         variances = (squares - self._means**2) * self._n / (self._n - 1)
         self._scales = np.where(variances > 1e-12 * squares, variances, np.inf) ** -0.5
-        start = np.append(np.zeros(len(problem.features)), math.log(self._positives / (self._n - self._positives)))
-        self._search = _lbfgs(start)
+        share = self._positives / self._n
+        blank = np.append(np.zeros(len(problem.features)), math.log(self._positives / (self._n - self._positives)))
+        if problem.start is not None and problem.start.saw_both_classes:
+            entropy = -share * math.log(share) - (1 - share) * math.log1p(-share)
+            self._search = _resumed(self._scaled(problem.start), blank, entropy)
+        else:
+            self._search = _fresh(blank)
         self._point = self._best = next(self._search)
-        self._lowest = math.inf
+        self._lowest, self._n_passes = math.inf, 0
 
     def trial(self) -> np.ndarray:
         """The next weights to measure, over the whole pool of features, and then the intercept."""
@@ -148,6 +160,7 @@ class _Fit:
         means, weights, l2 = sums / self._n, self._point[:-1], self._problem.l2
         objective = means[-1] + l2 / 2 * weights @ weights
         slopes = (means[self._problem.features] - self._means * means[-2]) * self._scales + l2 * weights
+        self._n_passes += 1
         if objective < self._lowest:
             self._lowest, self._best = objective, self._point
         try:
@@ -159,16 +172,31 @@ class _Fit:
         """The best model so far."""
         if self._one_class:
             return LogisticModel.always(int(self._positives > 0), len(self._problem.features), self._n)
-        return LogisticModel(*self._unscaled(self._best), self._n, self.converged)
+        return LogisticModel(*self._unscaled(self._best), self._n, self.converged, self._n_passes)
+
+    def _scaled(self, model: LogisticModel) -> np.ndarray:
+        weights = np.divide(model.weights, self._scales, out=np.zeros(len(self._scales)), where=self._scales > 0)
+        return np.append(weights, model.intercept + model.weights @ self._means)
 
     def _unscaled(self, point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1] * self._scales
         return float(point[-1] - weights @ self._means), weights
 
 
-def _lbfgs(point: np.ndarray) -> Generator[np.ndarray, tuple[float, np.ndarray], None]:
-    """Yields the points to measure, is sent the objective and gradient of each, and ends on convergence."""
-    objective, gradient = yield point
+def _fresh(blank: np.ndarray) -> _Search:
+    yield from _lbfgs(blank, *(yield blank))
+
+
+def _resumed(earlier: np.ndarray, blank: np.ndarray, blank_objective: float) -> _Search:
+    """Go on from an earlier fit, unless it now does worse than a model without features.
+
+    That befalls a fit to rows that could be separated: its weights are huge, and one new row can cost any amount.
+    """
+    objective, gradient = yield earlier
+    yield from _lbfgs(earlier, objective, gradient) if objective < blank_objective else _fresh(blank)
+
+
+def _lbfgs(point: np.ndarray, objective: float, gradient: np.ndarray) -> _Search:
     steps, recent = deque(maxlen=_REMEMBERED_STEPS), deque([math.inf, objective], _PATIENCE + 1)
     while min(objective, recent[0] - objective) > _TOLERANCE:
         direction = _descent_direction(gradient, steps)

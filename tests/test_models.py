@@ -1,5 +1,7 @@
 """Logistic regressions and trees on small random designs, against exact fits in NumPy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
@@ -76,6 +78,20 @@ def test_a_fit_says_whether_it_converged(rows):
         assert not fit_sparse_logistic(rows, design, 0.05, max_steps=2).models["toxic"].converged
 
 
+@pytest.mark.parametrize("scale", [1, -1, 1e6])
+def test_a_fit_reaches_the_optimum_from_any_start(spark, rows, scale):
+    design, y = Design(num_features=WIDTH), Y[:590].copy()
+    y[:, 0] = 0
+    earlier = LogisticModels.fit(as_rows(spark, X[:590], y), replace(design, targets=LABELS[:5]))
+    start = replace(earlier, models={t: replace(one, weights=one.weights * scale) for t, one in earlier.models.items()})
+    for position, model in enumerate(LogisticModels.fit(rows, design, start=start).models.values()):
+        intercept, weights = brute_force.newton(X, Y[:, position])
+        lowest = brute_force.log_loss(X @ weights + intercept, Y[:, position])
+        assert brute_force.log_loss(X @ model.weights + model.intercept, Y[:, position]) < lowest + 1e-4
+    with pytest.raises(ValueError, match="other features"):
+        LogisticModels.fit(rows, replace(design, co_labels=True), start=start)
+
+
 def test_tasks_follow_the_stored_entries():
     assert [count_tasks(n_entries, cores=8) for n_entries in (0, 300_000, 10**7, 10**10)] == [1, 3, 8, 1001]
 
