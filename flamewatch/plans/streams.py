@@ -13,7 +13,7 @@ from flamewatch.sources.storage import Folder
 from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
 from flamewatch.streaming.feed import CommentTagger, HourlyFlags, IdfUpdater
 from flamewatch.streaming.ingest import LandedFileIngest
-from flamewatch.streaming.monitoring import ConfusionMonitor, PredictionLog
+from flamewatch.streaming.monitoring import ConfusionMonitor, EventLog
 from flamewatch.streaming.replay import files_per_batch, replay
 
 
@@ -54,11 +54,11 @@ def stream_confusion_matrix(spark: SparkSession, data_dir: str, output: str | No
     """Monitor the deployed logistic models live, by matching comments with the ratings that follow."""
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("stream_confusion_matrix", output)
-    scorer = PredictionLog(folder / "scoring", inputs.cleaner, inputs.deployed_logistic)
-    logged = scorer.catch_up(_replay(inputs, "comment_feed", folder))
-    predictions = scorer.log.stream(files_per_batch(len(logged.inputFiles())))
+    scorer = EventLog(folder / "scoring", inputs.cleaner, inputs.deployed_logistic)
+    feed, ratings = (_replay(inputs, table, folder) for table in ("comment_feed", "comment_ratings"))
+    logged = scorer.catch_up(scorer.arrivals(feed, ratings))
     monitor = ConfusionMonitor(folder, inputs.deployed_logistic.design.targets)
-    return monitor.catch_up(monitor.events(predictions, _replay(inputs, "comment_ratings", folder)))
+    return monitor.catch_up(scorer.log.stream(files_per_batch(len(logged.inputFiles()))))
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

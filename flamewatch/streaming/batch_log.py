@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flamewatch.sources.storage import Folder
-from flamewatch.sources.tables import small_table
 
 BATCHES_PER_BUNDLE = 100
 
@@ -76,5 +75,5 @@ class BatchLog:
 
     def _read(self, folders: list[Folder]) -> DataFrame:
         if not folders:
-            return small_table(self.folder.spark, [], self.schema)
+            return self.folder.spark.createDataFrame([], self.schema).limit(0)
         return self.folder.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))

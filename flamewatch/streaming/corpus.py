@@ -38,6 +38,7 @@ class RatedCorpus(StreamJob):
         super().__init__(folder, BatchLog(folder / "ratings", SCHEMAS["comment_ratings"]))
         self.feed, self.convert = feed.select(corpus.drop(*LABELS).columns), convert
         self.base = (folder / "corpus").store(lambda: convert(corpus))
+        self.admitted = BatchLog(folder / "admitted", self.base.drop(*LABELS).schema)
         self.unknown = BatchLog(folder / "unknown_ratings", self.log.schema)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -60,10 +61,31 @@ class RatedCorpus(StreamJob):
 
     def result(self) -> DataFrame:
         """The merged corpus, with an ``action`` per comment: ``kept``, ``updated`` or ``inserted``."""
-        latest, is_rated = latest_ratings(self.log.read_all()), F.isnotnull("rating")
-        outside = latest.join(self.base, "comment_id", "left_anti")
-        inserts = self.convert(self.feed.distinct().join(outside, "comment_id")).withColumn("is_new", F.lit(True))
-        merged = self.base.join(latest, "comment_id", "left").unionByName(inserts, allowMissingColumns=True)
+        batch_id = self.admitted.last_id()
+        return self._merged(self.admitted.read_until(batch_id).unionByName(self._rated_after(batch_id)))
+
+    def admit(self, batch_id: int) -> DataFrame:
+        """The same as ``result``, for a caller who asks after every batch.
+
+        It stores the comments that this batch brought in, so that each is fetched and converted only once.
+        """
+        self.admitted.bundle(batch_id - 1)
+        self.admitted.at(batch_id).store(lambda: self._rated_after(batch_id - 1))
+        return self._merged(self.admitted.read_until(batch_id))
+
+    def _rated_after(self, batch_id: int) -> DataFrame:
+        """The converted feed comments that have a rating, and are neither in the corpus nor admitted by that batch.
+
+        Their ids are stored, so that Spark knows their size. Unless they are many, no other text is shuffled.
+        """
+        held = self.base.select("comment_id").union(self.admitted.read_until(batch_id).select("comment_id"))
+        wanted = self.log.read_all().select("comment_id").distinct().join(held, "comment_id", "left_anti")
+        return self.convert(self.feed.join(materialize(wanted, "wanted"), "comment_id", "left_semi").distinct())
+
+    def _merged(self, inserts: DataFrame) -> DataFrame:
+        comments = self.base.unionByName(inserts.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        merged = comments.join(latest_ratings(self.log.read_all()), "comment_id", "left")
+        is_rated = F.isnotnull("rating")
         labels = (F.when(is_rated, F.col("rating")[label]).otherwise(F.col(label)).alias(label) for label in LABELS)
         action = F.when(F.col("is_new"), "inserted").when(is_rated, "updated").otherwise("kept")
         return merged.select(*self.base.drop(*LABELS).columns, *labels, action.alias("action"))
@@ -72,24 +94,26 @@ class RatedCorpus(StreamJob):
 class ModelRefresher(StreamJob):
     """Refits the logistic models after every batch of ratings, and publishes each set of them as one table.
 
-    The corpus's texts are cleaned once, as ratings change only labels. A fit reads the whole corpus however
-    few ratings are new, so the interval between batches sets the cost.
+    Each text is cleaned once, as ratings change only labels. A fit starts from the models that the batch before
+    published, so its number of passes over the corpus follows how much the new ratings change.
     """
 
     def __init__(self, folder: Folder, cleaner: TextCleaner, corpus: DataFrame, feed: DataFrame):
         super().__init__(folder, BatchLog(folder / "models", SCHEMAS["deployed_logistic"]))
         texts = corpus.select("comment_id", "comment_text", *LABELS)
         self.corpus = RatedCorpus(folder, texts, feed, lambda rows: cleaner.with_counts(rows).drop("comment_text"))
-        self.fits = BatchLog(folder / "fits", "target string, n_train bigint, converged boolean")
+        self.fits = BatchLog(folder / "fits", "target string, n_train bigint, converged boolean, n_passes int")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.corpus.process(batch, batch_id)
-        fitted = LogisticModels.fit(materialize(self.corpus.result().select(*LABELS, "counts"), "merged"), DEPLOYED)
-        fits = [(target, model.n_train, model.converged) for target, model in fitted.models.items()]
+        merged = materialize(self.corpus.admit(batch_id).select(*LABELS, "counts"), "merged")
+        published = LogisticModels.from_deployed(self.log.read([batch_id - 1])) if batch_id else None
+        fitted = LogisticModels.fit(merged, DEPLOYED, start=published)
+        fits = [(target, model.n_train, model.converged, model.n_passes) for target, model in fitted.models.items()]
         self.fits.at(batch_id).write(small_table(self.folder.spark, fits, self.fits.schema))
         self.log.at(batch_id).write(fitted.to_deployed(self.folder.spark))
 
     def result(self) -> DataFrame:
-        """The newest models in the ``deployed_logistic`` layout, with ``n_train`` and ``converged`` beside each."""
+        """The newest models in the ``deployed_logistic`` layout, with ``n_train``, ``converged`` and ``n_passes``."""
         newest = [self.log.last_id()]
         return self.log.read(newest).join(self.fits.read(newest), "target")

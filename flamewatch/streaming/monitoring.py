@@ -1,13 +1,12 @@
 """A live confusion matrix, from the streams of comments and of the ratings that follow them.
 
-It takes two jobs. ``PredictionLog`` scores the comments batch by batch, which works for word lists of any
-size. ``ConfusionMonitor`` reads that log and the ratings, and matches them in keyed state.
+It takes two jobs. ``EventLog`` reads both streams, scores the comments batch by batch, which works for word lists
+of any size, and logs one event per comment and batch. ``ConfusionMonitor`` reads that log and matches its events
+in keyed state. That state is a plain streaming aggregation, so it never leaves the JVM.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,81 +18,77 @@ from flamewatch.sources.storage import Folder
 from flamewatch.streaming.batch_log import BatchLog
 from flamewatch.streaming.job import StreamJob
 
+# Predictions and labels have one character per target. Either part of an event may be null.
+EVENT_SCHEMA = """
+    comment_id bigint, predictions string, rating struct<rated_at: timestamp_ntz, rating_id: bigint, labels: string>"""
+
 _UNRATED = "-"
-_STATE = "predictions string, rating string"
 
 
-class PredictionLog(StreamJob):
-    """Logs each arriving comment's predictions, one digit per target. A redelivered comment is logged again."""
+class EventLog(StreamJob):
+    """Logs what each batch says of a comment: its predictions, its latest rating, or both.
+
+    However often a batch delivers or rates a comment, that is reduced before the shuffle and is one event.
+    """
 
     def __init__(self, folder: Folder, cleaner: TextCleaner, models: LogisticModels):
-        super().__init__(folder, BatchLog(folder / "predictions", "comment_id bigint, predictions string"))
+        super().__init__(folder, BatchLog(folder / "events", EVENT_SCHEMA))
         self.cleaner, self.models = cleaner, models
 
+    def arrivals(self, feed: DataFrame, ratings: DataFrame) -> DataFrame:
+        """The one stream to start this job with. A rating becomes a value that sorts by age, null being oldest."""
+        labels = (F.coalesce(rated_value(name).cast("string"), F.lit(_UNRATED)) for name in self.models.design.targets)
+        rating = F.struct("rated_at", "rating_id", F.concat(*labels).alias("labels")).alias("rating")
+        comments = feed.select("comment_id", "comment_text")
+        return comments.unionByName(ratings.select("comment_id", rating), allowMissingColumns=True)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        digits = F.array_join(F.col("verdicts.prediction").cast("array<string>"), "").alias("predictions")
-        self.log.at(batch_id).write(self.models.score_text(batch, self.cleaner).select("comment_id", digits))
+        digits = F.when(F.isnull("rating"), F.array_join(F.col("verdicts.prediction").cast("array<string>"), ""))
+        by_comment = self.models.score_text(batch, self.cleaner).withColumn("digits", digits).groupBy("comment_id")
+        events = by_comment.agg(F.max("digits").alias("predictions"), F.max("rating").alias("rating"))
+        self.log.at(batch_id).write(events)
 
     def result(self) -> DataFrame:
         return self.log.read_all()
 
 
 class ConfusionMonitor(StreamJob):
-    """Counts each comment under its prediction and its latest rating, whichever of the two comes first.
+    """Counts each comment under its prediction and its latest rating, from the stream of an ``EventLog``.
+
+    A stream-stream join could not take back a rating that a later one replaces, and an aggregation tells only its
+    new value. So a comment's state is the set of its events, each marked with the batch that brought it. A batch
+    takes its comments out of the cells that their earlier events give, and puts them into those that all give.
 
-    A stream-stream join could not take back a rating that a later one replaces. So the state holds each
-    comment's predictions and latest rating, and a change moves the comment from its old cells to its new
-    ones. A batch touches only the state of its own comments.
+    A batch touches only the state of its own comments. A comment's state has one entry for each batch of the log
+    that mentions it, whatever the number of its ratings.
     """
 
     def __init__(self, folder: Folder, targets: tuple[str, ...]):
         super().__init__(folder, BatchLog(folder / "confusion", "target string, label int, prediction int, n bigint"))
         self.targets = targets
 
-    def events(self, predictions: DataFrame, ratings: DataFrame) -> DataFrame:
-        """The one stream to start this job with, from that of a ``PredictionLog`` and that of the ratings.
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        # Spark fixes this time for a whole batch and keeps it in the checkpoint, so a repeated batch has it again.
+        stamped = stream.withColumn("stamp", F.current_timestamp())
+        events = F.collect_set(F.struct("stamp", "predictions", "rating")).alias("events")
+        touched = stamped.groupBy("comment_id").agg(events).withColumn("now", F.current_timestamp())
+        touched = touched.withColumn("earlier", F.filter("events", lambda event: event["stamp"] != F.col("now")))
 
-        A rating becomes a string that sorts by age and ends in its labels. What is not known is empty.
-        """
-        microseconds = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', rated_at)")
-        labels = (F.coalesce(rated_value(target).cast("string"), F.lit(_UNRATED)) for target in self.targets)
-        rating = F.concat(_sortable(microseconds), _sortable(F.col("rating_id")), *labels).alias("rating")
-        return predictions.unionByName(ratings.select("comment_id", rating), allowMissingColumns=True).fillna("")
+        def standing(events: str, n: int) -> dict:
+            labels = F.array_max(f"{events}.rating")["labels"]
+            return {"predictions": F.array_max(f"{events}.predictions"), "labels": labels, "n": n}
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        def combine(batches):
-            """One row per comment and Arrow batch, so that a much-rated comment is small before the shuffle."""
-            for events in batches:
-                latest = pa.table(events).group_by("comment_id").aggregate([("predictions", "max"), ("rating", "max")])
-                yield from latest.rename_columns(events.schema.names).to_batches()
-
-        def move(_, batches, state):
-            known = before = tuple(state.get) if state.exists else ("", "")
-            for events in batches:
-                known = max(known[0], *events.predictions.values), max(known[1], *events.rating.values)
-            if known != before:
-                state.update(known)
-                if all(known):
-                    moves = [(*cells, n) for cells, n in ((before, -1), (known, 1)) if all(cells)]
-                    yield pd.DataFrame(moves, columns=["predictions", "rating", "n"])
-
-        by_comment = stream.mapInArrow(combine, f"comment_id bigint, {_STATE}").groupBy("comment_id")
-        return by_comment.applyInPandasWithState(move, f"{_STATE}, n bigint", _STATE, "update", "NoTimeout")
+        return touched.select(stack([standing("earlier", -1), standing("events", 1)])).dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def digit(column: str, position: int) -> Column:
-            return F.substring(column, position - len(self.targets), 1).try_cast("int")
+            return F.substring(column, position, 1).try_cast("int")
 
         cells = stack(
-            {"target": target, "label": digit("rating", position), "prediction": digit("predictions", position)}
-            for position, target in enumerate(self.targets)
+            {"target": target, "label": digit("labels", position), "prediction": digit("predictions", position)}
+            for position, target in enumerate(self.targets, 1)
         )
         self.log.accumulate(batch_id, batch.select(cells, "n").dropna(), ["target", "label", "prediction"])
 
     def result(self) -> DataFrame:
         return self.log.read_last().where(F.col("n") > 0)
-
-
-def _sortable(number: Column) -> Column:
-    """A long as sixteen hex digits that sort as it does, with null lowest."""
-    return F.lpad(F.coalesce(F.hex(number.bitwiseXOR(-(2**63))), F.lit("")), 16, "0")

@@ -1,6 +1,8 @@
 """The streaming jobs give the batch answer whatever the order of arrival, and wherever they are stopped."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,14 +12,14 @@ from flamewatch.functions.labels import LABELS
 from flamewatch.operators.cleaning import NUM_FEATURES, TextCleaner
 from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.ingest import drop_unused_columns
-from flamewatch.plans import streams, streams_sql
+from flamewatch.plans import common_sql, streams, streams_sql
 from flamewatch.plans.inputs import Inputs
 from flamewatch.sources.storage import Folder
-from flamewatch.sources.tables import SCHEMAS
+from flamewatch.sources.tables import SCHEMAS, small_table
 from flamewatch.streaming import batch_log
 from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
 from flamewatch.streaming.feed import CommentTagger, HourlyFlags, IdfUpdater
-from flamewatch.streaming.monitoring import ConfusionMonitor, PredictionLog
+from flamewatch.streaming.monitoring import EVENT_SCHEMA, ConfusionMonitor, EventLog
 from flamewatch.streaming.replay import files_per_batch, replay
 from tests import brute_force, tables
 
@@ -104,9 +106,11 @@ def test_a_batch_reads_neither_the_history_nor_the_corpus(spark, inputs, folder,
         spark.readStream.option("maxFilesPerTrigger", 1).schema(SCHEMAS[table]).parquet(str(tmp_path / table))
         for table in ("comment_feed", "comment_ratings")
     )
-    monitor = ConfusionMonitor(folder / "monitor", LABELS)
+    scorer = EventLog(folder / "scores", inputs.cleaner, inputs.deployed_logistic)
+    arrivals = scorer.arrivals(feed, ratings)
     runs = {
-        monitor: monitor.events(feed.selectExpr("comment_id", "'000001' AS predictions"), ratings),
+        scorer: arrivals,
+        ConfusionMonitor(folder / "monitor", LABELS): arrivals.withColumn("predictions", F.lit("000001")),
         IdfUpdater(folder / "idf", inputs.cleaner, inputs.table()): feed,
         RatedCorpus(folder / "merge", drop_unused_columns(inputs.table()), inputs.table("comment_feed")): ratings,
     }
@@ -144,10 +148,9 @@ def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs,
 
     for part in range(3):
         feed, ratings = deliver("comment_feed", part), deliver("comment_ratings", part)
-        scorer = PredictionLog(folder / "scores", inputs.cleaner, inputs.deployed_logistic)
-        scorer.catch_up(feed)
-        monitor = ConfusionMonitor(folder / "monitor", LABELS)
-        cells = monitor.catch_up(monitor.events(scorer.log.stream(), ratings))
+        scorer = EventLog(folder / "scores", inputs.cleaner, inputs.deployed_logistic)
+        scorer.catch_up(scorer.arrivals(feed, ratings))
+        cells = ConfusionMonitor(folder / "monitor", LABELS).catch_up(scorer.log.stream())
         hours = HourlyFlags(folder / "hours", inputs.cleaner, inputs.deployed_logistic).catch_up(feed)
         corpus = RatedCorpus(folder / "merge", drop_unused_columns(inputs.table()), inputs.table("comment_feed"))
         merged = corpus.catch_up(ratings)
@@ -160,6 +163,43 @@ def test_rows_that_arrive_in_any_order_over_several_runs(spark, odd_dir, inputs,
     assert (folder / "merge" / "ratings_bundles").names() == ["bundle=0"]
 
 
+def test_the_matrix_is_right_after_every_batch_and_its_state_stays_in_the_jvm(spark, folder, capsys):
+    draw, log = random.Random(6), batch_log.BatchLog(folder / "events", EVENT_SCHEMA)
+    monitor, predicted, rated = ConfusionMonitor(folder / "monitor", ("a", "b")), {}, {}
+    for batch_id in range(5):
+        events = []
+        for comment_id in draw.choices(range(40), k=50):
+            rating = (tables.at(draw.randrange(4)), draw.getrandbits(40), "".join(draw.choices("01-", k=2)))
+            events.append((comment_id, *draw.choice([(f"{comment_id % 4:02b}", None), (None, rating)])))
+        for comment_id, predictions, rating in events:
+            if predictions:
+                predicted[comment_id] = predictions
+            else:
+                rated[comment_id] = max(rating, rated.get(comment_id, rating))
+        log.at(batch_id).write(small_table(spark, events, EVENT_SCHEMA))
+        query = monitor.start(log.stream())
+        query.awaitTermination()
+
+        cells = (cell for one in predicted.keys() & rated.keys() for cell in zip("ab", rated[one][2], predicted[one]))
+        expected = Counter((target, int(label), int(said)) for target, label, said in cells if label != "-")
+        assert {row[:3]: row.n for row in monitor.result().collect()} == expected
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Python|Pandas|Arrow", plan)
+
+
+def test_a_much_rated_comment_is_one_event_per_batch(spark, inputs, folder):
+    labels = (f"int(id % 2) AS {label}" for label in LABELS)
+    time = "TIMESTAMP_NTZ '2024-03-09 00:00:00' + make_dt_interval(0, 0, 0, id)"
+    columns = "id AS rating_id", "100L AS comment_id", *labels, f"{time} AS rated_at", f"{time} AS received_at"
+    ratings = replay(spark.range(60_000, numPartitions=4).selectExpr(*columns), folder / "ratings")
+    scorer = EventLog(folder / "scores", inputs.cleaner, inputs.deployed_logistic)
+    events = scorer.catch_up(scorer.arrivals(replay(inputs.table("comment_feed"), folder / "feed"), ratings))
+    assert events.where("comment_id = 100").count() == scorer.log.last_id() + 1 >= 3
+    cells = ConfusionMonitor(folder / "monitor", LABELS).catch_up(scorer.log.stream(files_per_batch=1)).collect()
+    assert [(row.label, row.n) for row in cells] == [(1, 1)] * 6
+
+
 def test_a_running_job_tags_a_redelivered_comment_once(spark, odd_dir, inputs, folder, tmp_path):
     arrivals = tmp_path / "feed"
     arrivals.mkdir()
@@ -198,6 +238,41 @@ def test_a_running_refresher_publishes_after_a_single_rating(spark, inputs, fold
         query.stop()
 
 
+def test_a_few_more_ratings_take_few_passes_and_reach_the_optimum(spark, medium_dir, folder):
+    inputs, arrivals = Inputs(spark, medium_dir), folder / "arrivals"
+    refresher = ModelRefresher(folder / "out", inputs.cleaner, inputs.texts(), inputs.table("comment_feed"))
+    stream = spark.readStream.schema(SCHEMAS["comment_ratings"])
+    passes, is_late = [], F.pmod(F.xxhash64("rating_id"), F.lit(400)) == 0
+    for late in (False, True):
+        (arrivals / str(late)).write(inputs.table("comment_ratings").where(is_late == late))
+        published = refresher.catch_up(stream.parquet((arrivals / "*").path)).collect()
+        passes.append(sum(row.n_passes for row in published))
+    assert refresher.log.last_id() == 1 and (arrivals / "True").read().count() > 0
+    assert passes[1] < passes[0] / 4
+
+    merged = brute_force.query(medium_dir, streams_sql.MERGE_NEW_RATINGS).to_pandas()
+    admitted = sorted(row.comment_id for row in refresher.corpus.admitted.read_all().collect())
+    assert admitted == sorted(merged.comment_id[merged.action == "inserted"])
+    texts = f"SELECT comment_id AS id, comment_text AS text FROM ({streams_sql.MERGE_NEW_RATINGS})"
+    entries = brute_force.query(medium_dir, f"WITH {common_sql.counted(texts)} FROM counts")
+    counts = brute_force.dense(merged.comment_id, entries, "tf")
+    for row in published:
+        rated = merged[row.target].isin([0, 1]).to_numpy()
+        x, y = counts[rated], merged[row.target][rated].to_numpy(int)
+        loss = brute_force.log_loss(x @ row.weights + row.intercept, y)
+        assert row.n_train == len(y)
+        if loss > 0.002:
+            intercept, weights = brute_force.newton(x, y)
+            assert loss < brute_force.log_loss(x @ weights + intercept, y) + 0.002
+
+
+def test_only_the_texts_of_rated_feed_comments_are_shuffled(inputs, folder, capsys):
+    corpus = RatedCorpus(folder / "merge", drop_unused_columns(inputs.table()), inputs.table("comment_feed"))
+    corpus.catch_up(replay(inputs.table("comment_ratings"), folder / "arrivals")).explain()
+    up_to_the_feed = capsys.readouterr().out.split("FileScan parquet")[1]
+    assert re.search("BroadcastHashJoin .*LeftSemi", up_to_the_feed.split("Exchange hashpartitioning")[-1])
+
+
 def test_a_job_leaves_the_session_as_it_found_it(spark, odd_dir):
     before = spark.conf.getAll
     streams.stream_categorize_comments(spark, odd_dir)
