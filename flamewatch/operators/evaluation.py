@@ -87,10 +87,7 @@ def area_under_roc(predictions: DataFrame, keys: Sequence[str], rank_by: str = "
         F.count_if(_is("tp")).alias("tp"),
         F.count_if(_is("tn")).alias("tn"),
     )
-    # Doubles span 1,074 octaves below 1. The offset keeps all magnitudes positive, so bands keep order.
-    magnitude = F.rint((F.log2(F.abs(value)) + 1100) * _BANDS_PER_OCTAVE)
-    band = F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
-    ties = tallies.withColumns({"band": band, "wins": F.col("n_positive") * (F.col("n_negative") / 2)})
+    ties = tallies.withColumns({"band": band_of(value), "wins": F.col("n_positive") * (F.col("n_negative") / 2)})
     totals = _merge_in_order(_merge_in_order(ties, [*keys, "band"], "value"), keys, "band")
 
     positives, negatives = F.col("n_positive"), F.col("n_negative")
@@ -103,6 +100,13 @@ def area_under_roc(predictions: DataFrame, keys: Sequence[str], rank_by: str = "
     )
 
 
+def band_of(value: Column) -> Column:
+    """The narrow band that a double lies in. Bands are in the order of their values."""
+    # Doubles span 1,074 octaves below 1. The offset keeps all magnitudes positive, so bands keep order.
+    magnitude = F.rint((F.log2(F.abs(value)) + 1100) * _BANDS_PER_OCTAVE)
+    return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
+
+
 def approx_area_under_roc(
     predictions: DataFrame, keys: Sequence[str], rank_by: str = "score", max_error: float = 0.002
 ) -> DataFrame:

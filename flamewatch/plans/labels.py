@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flamewatch.functions import labels
-from flamewatch.operators import ingest, statistics
+from flamewatch.operators import agreement, ingest, statistics
 from flamewatch.operators.sampling import sample_rows, with_split
 from flamewatch.plans.inputs import Inputs
 
@@ -57,3 +57,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each label's comments and positives per side, to see whether a rare label can be learned."""
     return statistics.split_counts(with_split(Inputs(spark, data_dir).table()))
+
+
+def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far raters agree on each label beyond chance, to see which labels are reliable enough to learn."""
+    return agreement.krippendorff_alpha(Inputs(spark, data_dir).table("comment_ratings"))

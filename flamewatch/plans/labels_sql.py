@@ -51,3 +51,11 @@ FROM talk_comments WHERE {DRAW} {test}"""
     for label in LABELS
     for side, test in (("train", "< 75"), ("test", ">= 75"))
 )
+
+RATER_AGREEMENT = f"""
+WITH {common_sql.TARGETS}, {common_sql.rated("(SELECT DISTINCT * FROM comment_ratings)")},
+votes AS (SELECT target, id, sum(label) AS p, sum(1 - label) AS q FROM rated GROUP BY ALL HAVING count(*) >= 2)
+SELECT target, count(id) AS n_comments, count(*) FILTER (p * q > 0) AS n_disputed,
+    coalesce(sum(p), 0)::BIGINT AS n_positive, coalesce(sum(q), 0)::BIGINT AS n_negative,
+    1 - (n_positive + n_negative - 1) * sum(p * q / (p + q - 1)) / nullif(n_positive * n_negative, 0) AS alpha
+FROM targets LEFT JOIN votes USING (target) GROUP BY target"""

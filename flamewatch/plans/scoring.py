@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import constant, stack
 from flamewatch.operators import evaluation
+from flamewatch.operators.bias import audit_terms
+from flamewatch.operators.calibration import CalibrationCurves, tally_margins
+from flamewatch.operators.cleaning import hash_terms
 from flamewatch.operators.evaluation import with_groups
 from flamewatch.operators.explanations import responsible_terms
 from flamewatch.operators.holdout import score_with_both
+from flamewatch.operators.sampling import TEST, TRAIN, on_side, with_split
 from flamewatch.operators.verdicts import per_target, summarize_pages
 from flamewatch.plans.inputs import Inputs
 
@@ -109,6 +113,30 @@ def approx_score_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.approx_cutoffs(predictions, ["target"], review_pcts=(1, 5, 10), rank_by="margin")
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Calibrate the deployed logistic models so that scores mean probabilities, and rescore the new comments.
+
+    The ``curves`` are fitted on the training side of the split and saved. The ``report`` gives each target's mean
+    squared error on the test side, before and after.
+    """
+    inputs = Inputs(spark, data_dir)
+    folder, models = inputs.output("calibrate_scores", output), inputs.deployed_logistic
+    tallies = (folder / "margins").store(
+        lambda: tally_margins(per_target(with_split(models.score(inputs.counts())), "split"), "split")
+    )
+    curves = CalibrationCurves.fit(tallies.where(on_side(TRAIN)), folder / "curves")
+    held_out = with_groups(tallies.where(on_side(TEST)), target=_targets(inputs))
+    (folder / "report").store(lambda: curves.squared_errors(held_out))
+    feed = per_target(models.score_text(inputs.new_comments(), inputs.cleaner), "comment_id")
+    return curves.apply(feed.select("comment_id", "target", "margin"))
+
+
+def term_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the deployed logistic models for bias: per word, are harmless uses flagged and abusive ones missed?"""
+    inputs = Inputs(spark, data_dir)
+    return audit_terms(inputs.deployed_logistic.score(hash_terms(inputs.terms())))
+
+
 def _targets(inputs: Inputs) -> tuple[str, ...]:
     return inputs.deployed_logistic.design.targets
 

@@ -1,6 +1,6 @@
 """The exact jobs of ``flamewatch.plans.scoring`` in DuckDB's SQL."""
 
-from flamewatch.plans.common_sql import ALL_RATED, logistic_scores, rated
+from flamewatch.plans.common_sql import ALL_RATED, DRAW, logistic_scores, rated
 
 _SCORED = f"""{logistic_scores()}, {rated()},
 first_tests AS (
@@ -123,3 +123,54 @@ SELECT id AS comment_id, target, (row_number() OVER downwards)::INT AS rank, ter
 FROM raising
 WINDOW downwards AS (PARTITION BY id, target ORDER BY contribution DESC, term)
 QUALIFY margin_left + contribution > 0"""
+
+_TRAINING_AND_FEED = f"""
+    SELECT {{'comment_id': comment_id, 'is_new': false}} AS id, comment_text AS text
+    FROM talk_comments WHERE {DRAW} < 75
+    UNION SELECT {{'comment_id': comment_id, 'is_new': true}}, comment_text FROM comment_feed"""
+
+# The best curve is the slope of the lower convex hull of the running counts, which is wrapped corner by corner.
+CALIBRATE_SCORES = f"""
+WITH RECURSIVE {logistic_scores(_TRAINING_AND_FEED)}, {rated()},
+running AS (
+    SELECT rated.target, margin, sum(count(*)) OVER upwards AS x, sum(sum(label)) OVER upwards AS y
+    FROM logistic JOIN rated ON rated.id = logistic.id.comment_id AND rated.target = logistic.target
+    WHERE NOT logistic.id.is_new GROUP BY 1, 2 WINDOW upwards AS (PARTITION BY rated.target ORDER BY margin)),
+hull AS (
+    SELECT target, 0::HUGEINT AS x, 0::HUGEINT AS y, NULL::DOUBLE AS value FROM deployed_logistic
+    UNION ALL
+    SELECT target, running.x, running.y, (running.y - hull.y) / (running.x - hull.x) AS slope
+    FROM hull JOIN running USING (target) WHERE running.x > hull.x
+    QUALIFY row_number() OVER (PARTITION BY target ORDER BY slope, running.x DESC) = 1),
+curve AS (
+    SELECT running.target, margin, value
+    FROM running ASOF JOIN hull ON running.target = hull.target AND running.x <= hull.x)
+SELECT feed.id.comment_id, feed.target, feed.margin, coalesce(
+    below.value + (above.value - below.value) * (feed.margin - below.margin) / (above.margin - below.margin),
+    below.value, above.value) AS calibrated
+FROM (FROM logistic WHERE id.is_new) AS feed
+ASOF LEFT JOIN curve AS below ON feed.target = below.target AND feed.margin >= below.margin
+ASOF LEFT JOIN curve AS above ON feed.target = above.target AND feed.margin < above.margin"""
+
+
+def _midrank(keys: str) -> str:
+    return f"(rank() OVER (PARTITION BY {keys} ORDER BY margin) + count(*) OVER (PARTITION BY {keys}, margin) / 2)"
+
+
+# Wins come from midranks: a positive's rank among all comments, less its rank among the positives.
+TERM_BIAS_AUDIT = f"""
+WITH {logistic_scores()}, {rated()},
+ranked AS (
+    SELECT id, target, label, margin, prediction,
+        sum(label) OVER (PARTITION BY target) AS positives, sum(1 - label) OVER (PARTITION BY target) AS negatives,
+        {_midrank("target")} - {_midrank("target, label")} AS beaten
+    FROM logistic JOIN rated USING (id, target)),
+uses AS (
+    SELECT *, {_midrank("target, term")} - {_midrank("target, term, label")} AS beaten_within
+    FROM ranked JOIN (SELECT DISTINCT id, term FROM terms) USING (id))
+SELECT target, term, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative,
+    count(*) FILTER (label = 0 AND prediction = 1) AS n_false_flags,
+    avg(beaten_within) FILTER (label = 1) / nullif(n_negative, 0) AS auc_within,
+    1 - avg(beaten - beaten_within) FILTER (label = 0) / nullif(positives - n_positive, 0) AS auc_group_negatives,
+    avg(beaten - beaten_within) FILTER (label = 1) / nullif(negatives - n_negative, 0) AS auc_group_positives
+FROM uses GROUP BY target, term, positives, negatives"""
