@@ -1,9 +1,8 @@
 """Finding benchmark items in documents, even where they were lightly edited.
 
-An item that may have k errors is split into k + 1 pieces, so any match holds one piece unchanged. One
-automaton finds all pieces in a scan of the text, and Myers' bit-parallel algorithm measures the distance
-around each hit. No match within the budget is missed. The benchmark goes to the documents, in shards of a
-bounded size, and no text is shuffled.
+An item that may have k errors is split into k + 1 pieces, so any match holds one piece unchanged. One scan of
+the text finds all pieces (see ``piece_index``), and Myers' bit-parallel algorithm measures the distance around
+each hit. No match within the budget is missed. The benchmark goes to the documents, and no text is shuffled.
 """
 
 from __future__ import annotations
@@ -12,21 +11,21 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property, reduce
-from itertools import chain, islice, pairwise
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flamewatch.llm.arrays import offsets_of, owners, ranges, slices
+from flamewatch.llm.arrays import offsets_of
 from flamewatch.llm.frames import annotate, row_key, text_of, unused_name
+from flamewatch.llm.piece_index import PieceIndex
 from flamewatch.sources.storage import materialize
 
-_WORD_BITS = 64
-_CLASSES = 32
-_HITS_AT_ONCE = 1 << 13
+ERROR_RATE = 0.1
+
+_CHARACTERS_AT_ONCE = 1 << 18
 
 
 def benchmark_matches(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
@@ -34,12 +33,14 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, **settings) -> DataFram
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``, and other columns are ignored.
     Case is folded and runs of white space are one space. ``distance`` is the fewest characters inserted,
-    deleted or replaced. Null and empty texts match nothing, ids may be null, repeated rows count once, and
-    an empty table gives no rows. The settings are:
+    deleted or replaced. Null, empty and blank texts match nothing, ids may be null, repeated rows count once,
+    and an empty table gives no rows. A very long text is searched to its end, a bounded stretch at a time.
+    The settings are:
 
     ``error_rate``: an item's budget, as a share of its length, rounded down. The default is 0.1.
-    ``min_length``: items with fewer characters occur by chance, and match nothing. The default is 20.
-    ``shard_bytes``: about how much of the benchmark one scan of the documents looks for.
+    ``min_length``: items with fewer characters are ignored. By default none is, however common it may be.
+    ``shard_bytes``: how much of the benchmark is broadcast at a time, by default 32 MB. A larger one takes a scan
+    of the documents for each such shard, one after the other, and gives the same matches.
     """
     return _matches(docs, items, **settings).select("key.doc_id", "item_id", "distance")
 
@@ -64,127 +65,98 @@ def contamination_report(docs: DataFrame, items: DataFrame, **settings) -> DataF
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **settings) -> DataFrame:
-    """The rows that have no ``benchmark_matches``, with all their columns."""
-    key = unused_name(docs, "key")
-    found = _matches(docs, items, **settings).select(F.col("key").alias(key)).distinct()
-    return docs.withColumn(key, row_key()).join(materialize(found, "contaminated"), key, "left_anti").drop(key)
+def drop_contaminated(docs: DataFrame, items: DataFrame, uncut: DataFrame | None = None, **settings) -> DataFrame:
+    """The rows that have no ``benchmark_matches``, with all their columns.
+
+    Cutting passages out of a text can break an item beyond its budget and still leave much of it. So ``uncut``
+    may give ``(doc_id, text)`` from before such cuts. A row then also goes if its id held an item there, and its
+    text still has a piece of that item. If the cuts took all of the item, the row is clean and stays.
+    """
+    key, found = unused_name(docs, "key"), _matches(docs, items, **settings).select("key")
+    if uncut is not None:
+        leaks = materialize(benchmark_matches(uncut, items, **settings).drop("distance"), "uncut-matches")
+        found = found.union(_remnants(docs, items, leaks, settings.get("error_rate", ERROR_RATE)))
+    found = materialize(found.distinct().toDF(key), "contaminated")
+    return docs.withColumn(key, row_key()).join(found, key, "left_anti").drop(key)
 
 
 def _matches(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.1, min_length: int = 20, shard_bytes: int = 2 << 20
+    docs: DataFrame, items: DataFrame, error_rate: float = ERROR_RATE, min_length: int = 1, shard_bytes: int = 32 << 20
 ) -> DataFrame:
     if not 0 <= error_rate < 1 or min_length < 1:
         raise ValueError("error_rate must be from 0 to below 1, and min_length at least 1")
-    texts = docs.select(row_key().alias("key"), "text")
-    items = items.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
-    n_shards = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / shard_bytes)
+    texts, items = docs.select(row_key().alias("key"), "text"), _distinct_items(items)
+    n_shards = math.ceil((items.agg(F.sum(F.octet_length("item") + 8)).first()[0] or 1) / shard_bytes)
 
     def scan(shard: int) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), n_shards) == shard).collect()
+        own = items.where(F.pmod(F.xxhash64("item_id", "item"), n_shards) == shard).collect()
         matcher = _Matcher([tuple(item) for item in own], error_rate, min_length)
         found = annotate(texts, "text", matcher, "found array<struct<item_id: long, distance: int>>")
         return found.select("key", F.inline("found"))
 
-    matches = reduce(DataFrame.unionByName, map(scan, range(n_shards)))
+    earlier = [materialize(scan(shard), "shard-matches") for shard in range(1, n_shards)]
+    matches = reduce(DataFrame.unionByName, earlier, scan(0))
     return matches.groupBy("key", "item_id").agg(F.min("distance").alias("distance"))
 
 
+def _remnants(docs: DataFrame, items: DataFrame, leaks: DataFrame, error_rate: float) -> DataFrame:
+    """The ``key`` of each row that has a piece of an item which ``leaks`` lists for its id."""
+
+    def has_piece(text: str, item: str) -> bool:
+        n_pieces = int(len(item) * error_rate) + 1
+        cuts = (len(item) * piece // n_pieces for piece in range(n_pieces + 1))
+        return any(start < end and item[start:end] in text for start, end in pairwise(cuts))
+
+    def have_pieces(texts, patterns):
+        return pa.array(map(has_piece, map(_fold, texts.to_pylist()), map(_fold, patterns.to_pylist())), pa.bool_())
+
+    suspects = (
+        docs.select(row_key().alias("key"), text_of().alias("text"))
+        .join(leaks.toDF("holder", "held"), F.col("key.doc_id").eqNullSafe(F.col("holder")))
+        .join(_distinct_items(items), F.col("item_id").eqNullSafe(F.col("held")))
+    )
+    return suspects.where(F.arrow_udf(have_pieces, "boolean")("text", "item")).select("key")
+
+
+def _distinct_items(items: DataFrame) -> DataFrame:
+    return items.select(F.col("item_id").cast("long"), text_of().alias("item")).distinct()
+
+
 class _Matcher:
-    """Looks for one shard of the benchmark."""
+    """Looks for one shard of the benchmark. Only the items are broadcast, and each worker indexes them once."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float, min_length: int) -> None:
         folded = ((item_id, _fold(text)) for item_id, text in items)
         self._items = [(id_, text, int(len(text) * error_rate)) for id_, text in folded if len(text) >= min_length]
 
     def __call__(self, texts: pa.Array) -> list[list]:
+        folded, lowest = [_fold(text) for text in texts.to_pylist()] if self._items else [], {}
+        for (row, item), origins in self._origins(folded):
+            _, pattern, budget = self._items[item]
+            for start, end in _merged((max(at - budget, 0), at + len(pattern) + budget) for at in sorted(origins)):
+                so_far = lowest.get((row, item), budget + 1)
+                if so_far and (distance := substring_distance(pattern, folded[row][start:end])) < so_far:
+                    lowest[row, item] = distance
         found = [[] for _ in texts]
-        if not self._items:
-            return [found]
-        folded = [_fold(text) for text in texts.to_pylist()]
-        for (row, item), origins in self._pieces.origins(folded).items():
-            item_id, pattern, budget = self._items[item]
-            stretches = _merged((max(at - budget, 0), at + len(pattern) + budget) for at in sorted(origins))
-            distance = min(substring_distance(pattern, folded[row][start:end]) for start, end in stretches)
-            if distance <= budget:
-                found[row].append((item_id, distance))
+        for (row, item), distance in lowest.items():
+            found[row].append((self._items[item][0], distance))
         return [found]
 
-    @cached_property
-    def _pieces(self) -> _Pieces:
-        return _Pieces([(text, budget) for _, text, budget in self._items])
-
-
-class _Pieces:
-    """An automaton of the items' pieces, and what it takes to dismiss most of its hits.
-
-    Pieces are clumped in twos, or three at the end. Some clump of a match has fewer errors than pieces, so a
-    hit whose clump has more is no match (Navarro and Baeza-Yates, 1999). That test sees only one machine word
-    of a clump, and only classes of characters. Either can but lower a distance, so no match is lost.
-    """
-
-    def __init__(self, items: list[tuple[str, int]]) -> None:
-        uses, clumps, heads = defaultdict(list), [], []
-        for item, (text, budget) in enumerate(items):
-            cuts = [len(text) * piece // (budget + 1) for piece in range(budget + 2)]
-            for first in range(0, max(budget, 1), 2):
-                last = first + 2 if first + 2 < budget else budget + 1
-                for start, end in pairwise(cuts[first : last + 1]):
-                    uses[text[start:end]].append((len(clumps), end - cuts[first]))
-                clumps.append((item, cuts[first], last - first - 1))
-                heads.append(text[cuts[first] : cuts[last]][:_WORD_BITS])
-
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, piece in enumerate(uses):
-            self._automaton.add_word(piece, number)
-        self._automaton.make_automaton()
-        self._n_uses = np.array(list(map(len, uses.values())))
-        self._first_use = offsets_of(self._n_uses)
-        self._clump_of_use, self._end_of_use = np.array(list(chain.from_iterable(uses.values()))).T
-        self._item, self._start, self._errors = np.array(clumps).T
-        self._length = np.array(list(map(len, heads)))
-        self._places = np.zeros(len(clumps) * _CLASSES, np.int64)
-        cells = owners(self._length) * _CLASSES + _classes("".join(heads))
-        np.bitwise_or.at(self._places, cells, 1 << ranges(0, self._length))
-
-    def origins(self, texts: list[str]) -> dict[tuple[int, int], set[int]]:
+    def _origins(self, texts: list[str]) -> Iterator[tuple[tuple[int, int], set[int]]]:
         """For each text and item that may match, the positions where the item would start if it had no errors."""
-        # Folded texts have no line breaks, so no piece is found across two of them.
-        joined, offsets = "\n".join(texts), offsets_of(np.array(list(map(len, texts))) + 1)
-        classes, found = _classes(joined), defaultdict(set)
-        for ends, uses in self._hits(joined):
-            clumps, starts = self._clump_of_use[uses], ends + 1 - self._end_of_use[uses]
-            errors = self._errors[clumps]
-            close = self._distances(clumps, classes, starts - errors) <= errors
-            clumps, rows = clumps[close], np.searchsorted(offsets, ends[close], "right") - 1
-            origins = starts[close] - self._start[clumps] - offsets[rows]
-            for row, item, origin in zip(rows.tolist(), self._item[clumps].tolist(), origins.tolist()):
-                found[row, item].add(origin)
-        return found
-
-    def _hits(self, text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The last position of each piece in the text, once for each of its uses; a bounded number at a time."""
-        numbers = chain.from_iterable(self._automaton.iter(text))
-        while len(hits := np.fromiter(islice(numbers, 2 * _HITS_AT_ONCE), np.int64)):
-            ends, pieces = hits[::2], hits[1::2]
-            counts = self._n_uses[pieces]
-            for part in slices(counts, _HITS_AT_ONCE):
-                yield ends[part].repeat(counts[part]), ranges(self._first_use[pieces[part]], counts[part])
-
-    def _distances(self, clumps: np.ndarray, classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """``substring_distance`` of many clumps at once, each from the text that follows its start."""
-        lengths, tables = self._length[clumps], clumps * _CLASSES
-        up, down, last = np.full(len(clumps), -1), np.zeros(len(clumps), np.int64), lengths - 1
-        best = distances = lengths
-        for step in range((lengths + 2 * self._errors[clumps]).max()):
-            equal = self._places.take(tables + classes.take(starts + step, mode="clip")) | down
-            same = (((equal & up) + up) ^ up) | equal
-            rises, falls = down | ~(same | up), up & same
-            distances = distances + (rises >> last & 1) - (falls >> last & 1)
-            best = np.minimum(best, distances)
-            rises <<= 1
-            up, down = falls << 1 | ~(same | rises), rises & same
-        return best
+        joined, offsets = "\n".join(texts), offsets_of(np.array(list(map(len, texts)), int) + 1)
+        for begin in range(0, len(joined), _CHARACTERS_AT_ONCE):
+            found = defaultdict(set)
+            for places, items, origins in self._index.origins(joined, begin, begin + _CHARACTERS_AT_ONCE):
+                rows = np.searchsorted(offsets, places, "right") - 1
+                for row, item, origin in zip(rows.tolist(), items.tolist(), (origins - offsets[rows]).tolist()):
+                    found[row, item].add(origin)
+            yield from found.items()
+
+    @cached_property
+    def _index(self) -> PieceIndex:
+        _, texts, budgets = zip(*self._items)
+        return PieceIndex(texts, budgets)
 
 
 def substring_distance(pattern: str, text: str) -> int:
@@ -218,10 +190,6 @@ def _fold(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def _classes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), np.uint8)[::4] % _CLASSES
-
-
 def _merged(stretches: Iterator[tuple[int, int]]) -> list[list[int]]:
     """Join the overlapping ones of equally long stretches that come in order."""
     merged = []

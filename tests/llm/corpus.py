@@ -62,6 +62,10 @@ def read(data_dir, name, *columns):
     return list(zip(*pq.read_table(table_path(data_dir, name), columns=list(columns)).to_pydict().values()))
 
 
+def fold(text):
+    return " ".join(text.casefold().split())
+
+
 def id_order(doc_id):
     return doc_id is None, doc_id or 0
 

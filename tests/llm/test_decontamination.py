@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from flamewatch.llm import decontamination, jobs
 from tests.llm import corpus
+from tests.llm.corpus import fold
 
 ITEMS = "item_id long, text string"
 
@@ -23,10 +24,6 @@ def table_distance(pattern, text):
     return int(row.min())
 
 
-def fold(text):
-    return " ".join(text.casefold().split())
-
-
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=120))
 def test_bit_parallel_distance(pattern, text):
     assert decontamination.substring_distance(pattern, text) == table_distance(pattern, text)
@@ -68,13 +65,50 @@ def test_every_match_within_the_budget_is_found(spark, error_rate, shard_bytes):
         (doc_id, item_id, distance)
         for doc_id, text in docs
         for item_id, item in items
-        if len(item) >= 20 and (distance := table_distance(item, fold(text))) <= int(len(item) * error_rate)
+        if (distance := table_distance(item, fold(text))) <= int(len(item) * error_rate)
     ]
     tables = corpus.table(spark, docs), corpus.table(spark, items, ITEMS)
     found = decontamination.benchmark_matches(*tables, error_rate=error_rate, shard_bytes=shard_bytes)
     assert expected and corpus.bag(found.collect()) == corpus.bag(expected)
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 50])
+def test_a_match_is_found_across_the_stretches_of_a_long_text(monkeypatch, at_once):
+    monkeypatch.setattr(decontamination, "_CHARACTERS_AT_ONCE", at_once)
+    item = corpus.prose(5, 30)
+    edited = "".join("#" if place % 12 == 11 else character for place, character in enumerate(item))
+    texts = pa.array(["", f"{corpus.prose(6, 20)} {edited}", item[9:]])
+    (found,) = decontamination._Matcher([(1, item)], 0.1, 1)(texts)
+    assert found == [[], [(1, len(item) // 12)], [(1, table_distance(item, fold(item[9:])))]]
+
+
+def test_a_short_item_is_found_unless_the_caller_sets_a_floor(spark):
+    docs = corpus.table(spark, enumerate(["Quiz. What is 17 * 23? Go!", "what is 17 x 23?", "What is 71 * 32?"]))
+    items = corpus.table(spark, [(1, "What is 17 * 23?"), (2, " \n")], ITEMS)
+    assert sorted(decontamination.benchmark_matches(docs, items).collect()) == [(0, 1, 0), (1, 1, 1)]
+    assert decontamination.benchmark_matches(docs, items, min_length=17).count() == 0
+
+
+def test_twenty_megabytes_of_benchmark_take_one_scan(spark, folder):
+    digits = "concat_ws(' ', transform(sequence(0, 7), part -> md5(concat(id, ':', part))))"
+    items = spark.range(80_000).selectExpr("id AS item_id", f"{digits} AS text")
+    assert items.selectExpr("sum(length(text))").first()[0] > 20 << 20
+    holders = items.where("item_id % 1000 = 0").selectExpr("item_id AS doc_id", "'see ' || substr(text, 4) AS text")
+    found = decontamination.benchmark_matches((folder / "docs").store(holders), items)
+    plan = corpus.final_plan(found)
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1
+    assert sorted(row[:2] for row in found.collect()) == [(n, n) for n in range(0, 80_000, 1000)]
+
+
+def test_what_is_left_of_a_cut_item_goes_too(spark):
+    item, own = corpus.prose(1, 40), "the words of its own"
+    uncut = corpus.table(spark, [(1, item[:60]), (2, item), (3, f"{own} {item}"), (None, item), (5, item)])
+    docs = corpus.table(spark, [(1, item[:60]), (2, item[60:]), (3, own), (None, item[:90]), (5, None)])
+    items = corpus.table(spark, [(None, item)], ITEMS)
+    kept = decontamination.drop_contaminated(corpus.with_clashes(docs), items, uncut)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3, 5]
+
+
 def test_job_flags_just_the_documents_that_hold_an_item(spark, medium_dir):
     items = sorted((item_id, fold(text)) for item_id, text in corpus.read(medium_dir, "benchmark", "item_id", "text"))
     texts = {doc_id: fold(text) for doc_id, text in corpus.read(medium_dir, "documents", "doc_id", "text")}
@@ -89,11 +123,14 @@ def test_odd_rows(spark, odd_docs):
     leaked, ending = corpus.prose(1, 12), corpus.prose(4, 100_000)[-80:]
     rows = [(1, leaked.upper()), (1, leaked.upper()), (None, ending), (2, None), (3, ""), (4, "one")]
     items = corpus.table(spark, rows, ITEMS).selectExpr("*", "0 AS doc_id", "0 AS distance")
+    short = {(doc_id, 4, 0) for doc_id, text in corpus.ODD_DOCS if "one" in fold(text or "")}
+    assert decontamination.benchmark_matches(odd_docs, items, min_length=20).count() == 3
     matches = decontamination.benchmark_matches(odd_docs, items).collect()
-    assert corpus.bag(matches) == corpus.bag([(7, 1, 0), (None, 1, 0), (2**62, None, 0)])
+    assert corpus.bag(matches) == corpus.bag([(7, 1, 0), (None, 1, 0), (2**62, None, 0), *short])
 
     kept = decontamination.drop_contaminated(odd_docs, items)
     clean = [(doc_id, text) for doc_id, text in corpus.ODD_DOCS if text != corpus.prose(1, 60) and doc_id != 2**62]
+    clean = [(doc_id, text) for doc_id, text in clean if "one" not in fold(text or "")]
     assert kept.columns == odd_docs.columns
     assert corpus.bag(row[:2] for row in kept.collect()) == corpus.bag(clean)
     report = decontamination.contamination_report(odd_docs, items).collect()
