@@ -3,13 +3,17 @@
 A task puts the distinct pre-tokens of some megabytes of text into a trie. The best segmentation of a prefix
 does not depend on what follows it, so the forward pass of the Viterbi algorithm runs once per trie node. The
 node where a pre-token ends holds its number of tokens, and a document's count is a sum of those.
+
+A text without spaces is one long pre-token, and would make the trie as deep. It is cut wherever no piece has the
+two characters on either side, since every segmentation must cut there too.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +22,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from flamewatch.llm.arrays import changes, edges_of, flat_bytes, look_up, offsets_of, ranges
+from flamewatch.llm.arrays import binaries, changes, edges_of, flat_bytes, look_up, mixed, offsets_of, ranges, slices
 from flamewatch.llm.frames import annotate
 
 # A byte that no piece covers is a token of its own, this much less likely than the rarest piece.
@@ -26,6 +30,14 @@ _BYTE_PENALTY = 10
 # Scores are rounded to this step, so that sums are exact and ties are true ties.
 _SCORE_STEP = 2.0**-16
 
+_MAX_UNCUT_BYTES = 64
+_MAX_TRIE_DEPTH = 2048
+_BYTES_AT_ONCE = 1 << 19
+_JOINT_BITS = 20
+# A walk keeps its number of tokens in these low bits of its cost.
+_COUNT_BITS = 40
+_WALK_BYTES, _REMEMBERED_WALKS = 4096, 1024
+
 
 def read_unigram_scores(model_file: str) -> dict[str, float]:
     """The log-probability of each ordinary piece of a SentencePiece model, with its word mark as a space.
@@ -47,8 +59,8 @@ def with_token_counts(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame
 
     ``scores`` gives each piece's log-probability. As in SentencePiece, a space is put before the text, and
     a pre-token starts at every space. Of equally likely segmentations the shortest counts. Null and empty
-    texts have no tokens, texts and pre-tokens may have any length, repeated rows are counted each, and no
-    rows give no rows. There is no shuffle.
+    texts have no tokens, repeated rows are counted each, and no rows give no rows. Very long texts and pre-tokens
+    are counted exactly, in tries of a bounded size. There is no shuffle.
     """
     return annotate(docs, "text", _Counter(scores), "n_pretokens long, n_tokens long", 4 << 20)
 
@@ -90,15 +102,77 @@ class _Counter:
         self._edges = trie.parents.astype(np.int64) * 256 + trie.labels
         self._costs = np.full(len(self._edges), np.inf)
         self._costs[trie.terminals] = -np.round(np.array(list(pieces.values())) / _SCORE_STEP)
+        self._longest, self._is_joined = max(map(len, pieces)), np.zeros(1 << _JOINT_BITS, bool)
+        inside = ranges(0, np.array(list(map(len, scores)), int))[1:] > 0
+        self._is_joined[_joints("".join(scores))[inside]] = True
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         words = pc.split_pattern(texts.cast(pa.binary()), b" ")
         coded = words.flatten().dictionary_encode()
-        trie = Trie.of(pc.binary_join_element_wise(b" ", coded.dictionary, b""))
-        counts = self._forward(trie)[trie.terminals].take(coded.indices.to_numpy())
+        pretokens = pc.binary_join_element_wise(b" ", coded.dictionary, b"")
+        counts, long = self._count_short(pretokens, _MAX_UNCUT_BYTES)
+        counts[long] = self._count_in_parts(pretokens.take(long))
+        counts = counts.take(coded.indices.to_numpy())
         offsets, filled = words.offsets.to_numpy(), pc.binary_length(texts).to_numpy() > 0
         return [np.diff(offsets) * filled, np.diff(offsets_of(counts)[offsets]) * filled]
 
+    def _count_short(self, strings: pa.Array, max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of tokens of distinct strings, and the positions of those that are too long to count here."""
+        lengths, counts = pc.binary_length(strings).to_numpy(), np.zeros(len(strings), np.int64)
+        short = np.flatnonzero(lengths <= max_bytes)
+        for part in slices(lengths[short], 2 * _BYTES_AT_ONCE):
+            trie = Trie.of(strings.take(short[part]))
+            counts[short[part]] = self._forward(trie)[trie.terminals]
+        return counts, np.flatnonzero(lengths > max_bytes)
+
+    def _count_in_parts(self, strings: pa.Array) -> np.ndarray:
+        """The numbers of tokens of long strings, as sums over the parts that no piece leads out of."""
+        data, offsets = flat_bytes(strings)
+        totals = np.zeros(len(strings), np.int64)
+        for cuts in self._cuts(data, offsets):
+            coded = binaries(data, cuts).dictionary_encode()
+            counts, long = self._count_short(coded.dictionary, _MAX_TRIE_DEPTH)
+            counts[long] = list(map(self._walk, coded.dictionary.take(long).to_pylist()))
+            totals += np.diff(offsets_of(counts.take(coded.indices.to_numpy()))[np.searchsorted(cuts[:-1], offsets)])
+        return totals
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The edges of the parts, a bounded number at a time. Each lot starts with the last of the one before."""
+        last = 0
+        for begin in range(0, len(data), _BYTES_AT_ONCE):
+            end = begin + _BYTES_AT_ONCE
+            # Wide enough to hold both characters around every place after ``begin`` and up to ``end``.
+            low = max(begin - 4, 0)
+            around = data[low : end + 4]
+            joints, firsts = _joints(str(around, "utf-8", "ignore")), np.flatnonzero(around >> 6 != 0b10)
+            is_cut = np.zeros(end + 4 - low, bool)
+            is_cut[firsts[1 : len(joints) + 1]] = ~self._is_joined.take(joints)
+            is_cut[offsets[(offsets > begin) & (offsets <= end)] - low] = True
+            cuts = np.append(last, np.flatnonzero(is_cut[begin + 1 - low : end + 1 - low]) + begin + 1)
+            last = cuts[-1]
+            yield cuts
+
+    def _walk(self, string: bytes) -> int:
+        """The number of tokens of a string that cannot be cut. It shares no prefix, and is walked in stretches.
+
+        Such a string mostly repeats itself, so a stretch that was entered in the same state is not walked again.
+        """
+        advance, recent, total = lru_cache(_REMEMBERED_WALKS)(self._advance), (0,), 0
+        for begin in range(0, len(string), _WALK_BYTES):
+            recent, gained = advance(recent, string[begin + 1 - len(recent) : begin + _WALK_BYTES])
+            total += gained
+        return total % (1 << _COUNT_BITS)
+
+    def _advance(self, known: tuple[int, ...], string: bytes) -> tuple[tuple[int, ...], int]:
+        """From the costs of a string's shortest prefixes: those of its longest less that of the whole, and that."""
+        nodes = np.arange(len(string) + 2, dtype=np.int32)
+        ends, starts, costs = self._pieces(Trie(nodes[:-1] - 1, np.frombuffer(b" " + string, "u1"), nodes, nodes[:0]))
+        best = [*known, *[math.inf] * (len(string) + 1 - len(known))]
+        for end, start, cost in zip(ends.tolist(), starts.tolist(), costs.astype(np.int64).tolist()):
+            if (through := best[start] + (cost << _COUNT_BITS) + 1) < best[end]:
+                best[end] = through
+        return tuple(cost - best[-1] for cost in best[-self._longest :]), best[-1]
+
     def _forward(self, trie: Trie) -> np.ndarray:
         """The number of tokens in the best segmentation of each node's prefix."""
         ends, starts, costs = self._pieces(trie)
@@ -123,3 +197,9 @@ class _Counter:
         columns = [np.concatenate(column) for column in zip(*found)]
         order = columns[0].argsort(kind="stable")
         return [column.take(order) for column in columns]
+
+
+def _joints(text: str) -> np.ndarray:
+    """A short hash of each pair of neighbouring characters. A collision only leaves a string uncut."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return (mixed(points[:-1] << 21 | points[1:]) >> 64 - _JOINT_BITS).view(np.int64)

@@ -1,11 +1,14 @@
 """Token counts against a Viterbi search of each word, and against the unigram model of ``tokenizers``."""
 
+import base64
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from flamewatch.llm import jobs
+from flamewatch.llm import jobs, token_counts
 from flamewatch.llm.token_counts import read_unigram_scores, with_token_counts
 from tests.llm import corpus
 
@@ -47,6 +50,46 @@ def test_job_agrees_with_a_unigram_tokenizer(spark, small_dir):
     assert found == {doc_id: len(tokenizer.encode(" " + text)) for doc_id, text in texts}
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_long_pretokens_count_the_same_wherever_they_are_cut(monkeypatch, seed):
+    draw = random.Random(seed)
+    for name in ("_MAX_UNCUT_BYTES", "_MAX_TRIE_DEPTH", "_BYTES_AT_ONCE", "_WALK_BYTES"):
+        monkeypatch.setattr(token_counts, name, draw.randint(1, 14))
+    alphabet = "aab é日😀"
+    scores = {"".join(draw.choices(alphabet, k=draw.randint(1, 4))): -draw.randint(1, 5) for _ in range(3 + 3 * seed)}
+    texts = ["".join(draw.choices(alphabet.replace(" ", "") * 9 + " ", k=draw.randint(0, 90))) for _ in range(30)]
+    texts += ["a" * 201, "ab" * 99, "日" * 77]
+    found = token_counts._Counter(scores)(pa.array(texts))
+    assert list(zip(*found)) == [viterbi_counts(text, scores) for text in texts]
+
+
+@pytest.mark.parametrize("kind", ["base64", "han", "one letter"])
+def test_a_long_text_without_spaces_needs_no_deep_trie_and_little_memory(monkeypatch, kind):
+    draw, build, depths = random.Random(1), token_counts.Trie.of, []
+    text = {
+        "base64": lambda: base64.b64encode(draw.randbytes(6_000_000)).decode(),
+        "han": lambda: "".join(map(chr, draw.choices(range(0x4E00, 0x5A00), k=2_700_000))),
+        "one letter": lambda: "a" * 8_000_000,
+    }[kind]()
+    scores = read_unigram_scores(jobs.tokenizer_file(jobs.COUNTING_TOKENIZER))
+    counter = token_counts._Counter(scores)
+    assert counter(pa.array([text[:9000]]))[1] == [viterbi_counts(text[:9000], scores)[1]]
+
+    def build_and_measure(strings):
+        trie = build(strings)
+        depths.append(len(trie.level_edges))
+        return trie
+
+    monkeypatch.setattr(token_counts.Trie, "of", build_and_measure)
+    tracemalloc.start()
+    try:
+        counter(pa.array([text]))
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+    assert sum(depths) < 10_000
+
+
 def test_odd_rows(odd_docs):
     scores = {" ": -1, "a": -2, "aaa": -3, "ab": -3, " an": -2, "ber": -2, "ü": -4, "日本": -5}
     assert counts_of(odd_docs, scores) == corpus.bag((n, *viterbi_counts(text, scores)) for n, text in corpus.ODD_DOCS)
