@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,13 +15,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the smallest of its component, which is the root.
 
     ``links`` has the columns ``a`` and ``b``. Large-star and small-star steps (Kiveris et al., 2014) take
-    turns until every component is a star. They never add links, and a node's neighbours are only ever
-    aggregated, so a node may have any number of them. Each pass is stored, and replaces the one before it.
+    turns until every component is a star. They never add links. A node's neighbours are only aggregated, or joined
+    in a way that Spark can split, so a node may have any number of them. Each pass is stored in place of the last.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _all_stars(edges):
-        earlier, edges = edges, materialize(_small_star(_large_star(edges)), "links")
+        earlier, edges = edges, materialize(partial(_both_stars, edges), "links", links.sparkSession)
         release(earlier)
     return edges
 
@@ -34,7 +36,12 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", key)
+    """Stored, as Spark splits a join's hot key, here a giant component's root, only if no side is an aggregate."""
+    return materialize(edges.groupBy("node").agg(F.min("root")).toDF(key, "lowest"), "lowest-neighbours")
+
+
+def _both_stars(edges: DataFrame) -> DataFrame:
+    return _small_star(_large_star(edges))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

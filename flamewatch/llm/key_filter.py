@@ -45,13 +45,18 @@ class KeyFilter:
 
     def narrow(self, rows: DataFrame, key: Column) -> DataFrame:
         """The rows whose key passes; no shuffle."""
+        return self.split(rows, key)[0]
+
+    def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key passes, and the others."""
         shared = share(rows.sparkSession, self)
 
         def passes(keys):
             return pa.array(shared.value.passes(keys.to_numpy()))
 
         # Nondeterministic, so that Spark does not copy the test to the other side of the join.
-        return rows.where(F.arrow_udf(passes, "boolean").asNondeterministic()(key))
+        test = F.arrow_udf(passes, "boolean").asNondeterministic()
+        return rows.where(test(key)), rows.where(~test(key))
 
 
 def _places(keys: np.ndarray) -> list[np.ndarray]:

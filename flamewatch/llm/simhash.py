@@ -21,6 +21,7 @@ from flamewatch.functions.columns import constant
 from flamewatch.llm.arrays import changes, edges_of, offsets_of, whole_groups
 from flamewatch.llm.components import component_roots, unite
 from flamewatch.llm.frames import Layout, annotate, row_key, unused_name
+from flamewatch.llm.key_filter import KeyFilter
 from flamewatch.sources.storage import materialize
 
 _BITS = 64
@@ -34,7 +35,8 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Add ``fingerprint``, a long whose bits are those set in over half the XXH64 hashes of the text's shingles.
 
     Words end at ASCII white space, and A-Z are lower-cased. A text with fewer words than a shingle is one
-    shingle. A null text, or one without words, has the fingerprint 0.
+    shingle. A null text, or one without words, has the fingerprint 0. A very long text counts in full, and a task
+    needs memory in proportion to it.
     """
     return annotate(docs, "text", partial(_fingerprints, shingle_words=shingle_words), "fingerprint long")
 
@@ -59,14 +61,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns: that with the smallest id.
 
-    A null id loses to any other, and equal ids are decided by a hash of the text.
+    A null id loses to any other, and equal ids are decided by a hash of the text. Only the rows that pass a filter
+    of the losing and repeated keys go through a join, so most texts are not shuffled.
     """
-    _, leaders = _prints_and_leaders(docs, shingle_words, max_distance, max_group)
+    prints, leaders = _prints_and_leaders(docs, shingle_words, max_distance, max_group)
     key = unused_name(docs, "key")
-    kept = leaders.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
-    # With the very type of the stored keys, the join needs no cast and so no second shuffle of the texts.
-    keyed = docs.withColumn(key, row_key().cast(kept.schema[key].dataType))
-    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
+    rows = prints.join(leaders.drop("key"), "fingerprint").selectExpr(f"key AS {key}", "key = leader AS wins")
+    contested = materialize(rows.groupBy(key, "wins").count().where("NOT wins OR count > 1"), "contested")
+    # With the very type of the stored keys, the joins need no cast.
+    keyed = docs.withColumn(key, row_key().cast(contested.schema[key].dataType))
+    doubtful, clear = KeyFilter.of(contested, F.xxhash64(key)).split(keyed, F.xxhash64(key))
+    kept = clear.drop(key).union(doubtful.join(contested.select(key), key, "left_anti").drop(key))
+    if (repeated := contested.where("wins").select(key)).isEmpty():
+        return kept
+    return kept.union(doubtful.join(repeated, key, "left_semi").dropDuplicates([key]).drop(key))
 
 
 def hamming_links(prints: DataFrame, max_distance: int, max_group: int) -> DataFrame:

@@ -37,6 +37,19 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert ids == [-9, 1, 4, 6, 7, 7, 10, 11, 2**62, None]
 
 
+def test_only_contested_rows_reach_a_join(spark, monkeypatch):
+    split, sizes = simhash.KeyFilter.split, []
+
+    def split_and_count(*arguments):
+        parts = split(*arguments)
+        sizes.extend(part.count() for part in parts)
+        return parts
+
+    monkeypatch.setattr(simhash.KeyFilter, "split", split_and_count)
+    kept = simhash.drop_near_duplicates(corpus.table(spark, [(n, corpus.prose(n % 180, 50)) for n in range(200)]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(180)) and sizes == [20, 180]
+
+
 def test_no_rows(no_docs):
     assert simhash.near_duplicate_groups(no_docs).count() == simhash.drop_near_duplicates(no_docs).count() == 0
 
