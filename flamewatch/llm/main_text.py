@@ -5,6 +5,8 @@ or to the sink. Blocks that follow each other, or are siblings, are tied by edge
 they are in the element tree. The cut then keeps a bare link or a one-word line in the midst of an article,
 and drops a wordy line in the midst of a menu.
 
+A class or id is only evidence, of three strengths, since most words for boilerplate are ordinary words too.
+
 The classifier needs no labels: it learns from those pages that say in their markup where the article is.
 """
 
@@ -23,10 +25,12 @@ from pyspark.sql import functions as F
 
 from flamewatch.llm.calibration import fit_log_odds
 from flamewatch.llm.frames import annotate
-from flamewatch.llm.html_blocks import Element, Page
+from flamewatch.llm.html_blocks import Block, Element, Page
 from flamewatch.llm.min_cut import source_side
 
-_BOILERPLATE, _HEADER, _ARTICLE, _CONTENT, _UNDER_TITLE, _BODY = (1 << bit for bit in range(6))
+_BOILERPLATE, _HEADER, _ARTICLE, _CONTENT, _UNDER_TITLE, _BODY, _INSERT, _NAMED, _HINTED = (1 << n for n in range(9))
+_UNWANTED = _BOILERPLATE | _INSERT | _NAMED
+_FEATURE_ROLES = (_BODY, _CONTENT, _HEADER, _BOILERPLATE, _INSERT, _NAMED, _HINTED)
 
 # What an element's tag says about its text.
 _ROLE_OF_TAG = {
@@ -35,24 +39,35 @@ _ROLE_OF_TAG = {
     "article": _ARTICLE | _CONTENT,
     "main": _CONTENT,
 }
-# The words of a class, id or role that mark boilerplate, the stems that do so anywhere, and the words for content.
+# The words of a class, id or role for adverts, reader comments and notices, and the stems that say so anywhere.
+_INSERT_WORDS = frozenset("ad ads gdpr replies reply respond signup".split())
+_INSERT_STEMS = re.compile("adsense|advert|comment(?!ary)|consent|cookie|disqus|newsletter|sponsor", re.IGNORECASE)
+# The same for other boilerplate.
 _BOILERPLATE_WORDS = frozenset(
-    """ad ads alert announcement aside complementary contentinfo dialog discussion feedback foot gdpr legal login modal
-    nav navbar navigation notification overlay pager rail replies reply respond responses search share sharing side
-    signup social tags toolbar topbar topnav trending""".split()
+    """alert announcement aside complementary contentinfo dialog discussion feedback foot legal login modal nav navbar
+    navigation notification overlay pager rail responses search share sharing side social tags toolbar topbar topnav
+    trending""".split()
 )
 _BOILERPLATE_STEMS = re.compile(
-    """adsense|advert|banner|breadcrumb|comment(?!ary)|consent|cookie|copyright|disclaimer|disqus|footer|masthead|menu
-    |newsletter|notice|paginat|paywall|popup|promo|recommend|related|sidebar|sponsor|subscri|widget""",
+    """banner|breadcrumb|copyright|disclaimer|footer|masthead|menu|notice|paginat|paywall|popup|promo|recommend
+    |related|sidebar|subscri""",
     re.VERBOSE | re.IGNORECASE,
 )
+# The words for a box that may hold anything, and those for content.
+_VAGUE_WORDS = frozenset("widget widgets textwidget".split())
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # A name such as "has-sidebar" or "tag-social" says nothing about its own element.
 _MODIFIERS = frozenset("category has no tag with without".split())
+# With one of these, as in "leave-a-comment", an id addresses the readers and names no topic.
+_READERS = frozenset("add leave our post reader readers user your".split())
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _CAPACITY_PER_UNIT = 100
-_FEATURES = "bias in_article_body in_content_markup in_header in_boilerplate_markup link_share length title".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# A box with this share of an article's running text is its body.
+_BODY_SHARE = 0.8
+_FEATURES = """bias in_article_body in_content_markup in_header in_boilerplate_markup named_as_insert
+    named_as_boilerplate named_vaguely link_share length title""".split()
 
 
 @dataclass(frozen=True)
@@ -64,6 +79,9 @@ class BlockWeights:
     in_content_markup: float = 0.5
     in_header: float = -5.0
     in_boilerplate_markup: float = -14.0
+    named_as_insert: float = -8.0
+    named_as_boilerplate: float = -6.5
+    named_vaguely: float = -3.0
     link_share: float = -5.5
     length: float = 1.25
     title: float = 3.0
@@ -131,7 +149,7 @@ def _features(page: Page, roles: list[int]) -> np.ndarray:
     rows = [
         (
             1,
-            *(bool(roles[block.element.index] & role) for role in (_BODY, _CONTENT, _HEADER, _BOILERPLATE)),
+            *(bool(roles[block.element.index] & role) for role in _FEATURE_ROLES),
             block.link_share**2,
             min(math.sqrt(len(block.text) / 200), 1),
             block.element.tag == "h1",
@@ -144,14 +162,14 @@ def _features(page: Page, roles: list[int]) -> np.ndarray:
 def _examples(page: Page) -> list[tuple[tuple, float]]:
     """Each pattern of a label and features, with its share of the page's blocks. The page loses its names."""
     roles = _roles(page)
-    if sum(element.tag == "article" and not roles[element.index] & _BOILERPLATE for element in page.elements) != 1:
+    if sum(element.tag == "article" and not roles[element.index] & _UNWANTED for element in page.elements) != 1:
         return []
-    labels = [roles[block.element.index] & (_ARTICLE | _BOILERPLATE) == _ARTICLE for block in page.blocks]
-    # The markup does not say which part of a header belongs to the article, or whether a title outside it does.
+    labels = [roles[block.element.index] & (_ARTICLE | _UNWANTED) == _ARTICLE for block in page.blocks]
+    # The markup does not say whether a header, a vaguely named box or a title outside the article belongs to it.
     known = [
         at
         for at, (block, label) in enumerate(zip(page.blocks, labels))
-        if not roles[block.element.index] & _HEADER and (label or block.element.tag != "h1")
+        if not roles[block.element.index] & (_HEADER | _HINTED) and (label or block.element.tag != "h1")
     ]
     named = _features(page, roles)
     for element in page.elements:
@@ -178,20 +196,30 @@ def _ties(page: Page, weights: BlockWeights) -> Iterator[tuple[int, int, float]]
 def _roles(page: Page) -> list[int]:
     """What each element is part of, by its own markup and that of the elements around it."""
     elements = page.elements
-    prose, titled = [0.0] * len(elements), [element.tag in ("h1", "main") for element in elements]
-    for block in page.blocks:
-        prose[block.element.index] += len(block.text) * (1 - block.link_share)
+    prose, running, openings = [0.0] * len(elements), [0.0] * len(elements), [len(page.blocks)] * len(elements)
+    titled = [element.tag in ("h1", "main") for element in elements]
+    for at, block in enumerate(page.blocks):
+        own, length = block.element.index, len(block.text) * (1 - block.link_share)
+        prose[own] += length
+        running[own] += length * (block.element.tag not in _HEADINGS)
+        openings[own] = min(openings[own], at)
     for element in elements[:0:-1]:
-        prose[element.parent.index] += prose[element.index]
-        titled[element.parent.index] |= titled[element.index]
+        own, parent = element.index, element.parent.index
+        prose[parent] += prose[own]
+        running[parent] += running[own]
+        titled[parent] |= titled[own]
+        openings[parent] = min(openings[parent], openings[own])
 
-    roles = [0] * len(elements)
+    own_roles, blocks = [0] * len(elements), [*page.blocks, None]
     for element in elements[1:]:
-        role = _own_role(element)
+        own_roles[element.index] = _own_role(element, blocks[openings[element.index]])
         if titled[element.index] and prose[element.index] > prose[0] / 2:
             # What holds the title and most of the prose wraps the page, whatever it is called.
-            role &= ~(_BOILERPLATE | _HEADER)
-        roles[element.index] = role | roles[element.parent.index]
+            own_roles[element.index] &= ~(_UNWANTED | _HINTED | _HEADER)
+    roles = _handed_down(elements, own_roles, set())
+    spine = _spine(elements, roles, running)
+    if any(roles[element.index] & (_NAMED | _HINTED) for element in spine):
+        roles = _handed_down(elements, own_roles, spine)
 
     _mark(elements, roles, _title_holders(page, roles, prose), _UNDER_TITLE)
     body = _article_body(page, roles)
@@ -199,6 +227,27 @@ def _roles(page: Page) -> list[int]:
     return roles
 
 
+def _handed_down(elements: list[Element], own_roles: list[int], spine: set[Element]) -> list[int]:
+    """Each element's roles with those around it. At ``<main>`` and in ``spine``, names are those of mere wrappers."""
+    roles = [0] * len(elements)
+    for element in elements[1:]:
+        void = _NAMED | _HINTED if element.tag == "main" or element in spine else 0
+        roles[element.index] = (own_roles[element.index] | roles[element.parent.index]) & ~void
+    return roles
+
+
+def _spine(elements: list[Element], roles: list[int], running: list[float]) -> set[Element]:
+    """The longest ``<article>`` that is no comment or advert, and the boxes in it that hold nearly all its text."""
+    articles = (one for one in elements if one.tag == "article" and not roles[one.index] & (_BOILERPLATE | _INSERT))
+    if (lead := max(articles, key=lambda one: running[one.index], default=None)) is None:
+        return set()
+    spine, most = {lead}, _BODY_SHARE * running[lead.index]
+    for element in elements[lead.index :]:
+        if running[element.index] > most and element.parent in spine:
+            spine.add(element)
+    return spine
+
+
 def _mark(elements: list[Element], roles: list[int], tops: set[Element], role: int) -> None:
     """Give a role to some elements and to everything inside them."""
     for element in elements:
@@ -207,15 +256,15 @@ def _mark(elements: list[Element], roles: list[int], tops: set[Element], role: i
 
 
 def _title_holders(page: Page, roles: list[int], prose: list[float]) -> set[Element]:
-    """The innermost element around each title that has more prose than the title itself."""
+    """The innermost element around each title that has more prose than the title itself; else ``<main>``."""
     holders = set()
     for title in page.elements:
-        if title.tag == "h1" and prose[title.index] and not roles[title.index] & _BOILERPLATE:
+        if title.tag == "h1" and prose[title.index] and not roles[title.index] & _UNWANTED:
             holder = title
             while holder.parent and (prose[holder.index] <= prose[title.index] or roles[holder.index] & _HEADER):
                 holder = holder.parent
             holders.add(holder)
-    return holders
+    return holders or {element for element in page.elements if element.tag == "main"}
 
 
 def _continues(body: Element, other: Element) -> bool:
@@ -233,8 +282,9 @@ def _article_body(page: Page, roles: list[int]) -> Element:
     """
     credit, own_blocks = [0.0] * len(page.elements), Counter(block.element for block in page.blocks)
     for block in page.blocks:
-        if not roles[block.element.index] & (_BOILERPLATE | _HEADER):
+        if not roles[block.element.index] & (_UNWANTED | _HEADER):
             holder, worth = block.element, (len(block.text) + 40) * (1 - block.link_share)
+            worth /= 1 + 3 * bool(roles[holder.index] & _HINTED)
             # A box that line breaks divide into paragraphs holds them itself.
             is_divided = holder.tag in ("div", "section") and own_blocks[holder] > 1
             if not is_divided and holder.tag not in ("article", "main", "body", "td", ""):
@@ -254,14 +304,36 @@ def _article_body(page: Page, roles: list[int]) -> Element:
     return body
 
 
-def _own_role(element: Element) -> int:
+def _own_role(element: Element, opening: Block | None) -> int:
+    """What an element's tag and names say, given the first block inside it."""
     role = _ROLE_OF_TAG.get(element.tag, 0)
     if not element.attributes or element.tag in ("html", "body"):
         return role
     for attribute in _NAMING_ATTRIBUTES:
         for name in element.attributes.get(attribute, "").split():
-            words = {word.lower() for word in _WORD.findall(name)}
-            if words.isdisjoint(_MODIFIERS):
-                role |= _BOILERPLATE * bool(words & _BOILERPLATE_WORDS or _BOILERPLATE_STEMS.search(name))
-                role |= _CONTENT * bool(words & _CONTENT_WORDS) | _HEADER * ("header" in words)
+            if (words := _words(name)).isdisjoint(_MODIFIERS):
+                suspicion = _suspicion(name, words)
+                if suspicion and attribute == "id" and _is_anchor(element, opening, words, suspicion):
+                    suspicion = _HINTED
+                role |= suspicion | _CONTENT * bool(words & _CONTENT_WORDS) | _HEADER * ("header" in words)
     return role
+
+
+def _suspicion(name: str, words: set[str]) -> int:
+    if words & _INSERT_WORDS or _INSERT_STEMS.search(name):
+        return _INSERT
+    if words & _BOILERPLATE_WORDS or _BOILERPLATE_STEMS.search(name):
+        return _NAMED
+    return _HINTED * bool(words & _VAGUE_WORDS)
+
+
+def _is_anchor(element: Element, opening: Block | None, words: set[str], suspicion: int) -> bool:
+    """Whether an id may just name a topic, for links to it. "Comments" alone heads readers' comments too often."""
+    is_spelled_out = opening is not None and opening.element.tag in _HEADINGS and words <= _words(opening.text)
+    if suspicion == _INSERT:
+        return is_spelled_out and len(words) > 1 and words.isdisjoint(_READERS)
+    return is_spelled_out or element.tag == "section" or element.tag in _HEADINGS
+
+
+def _words(name: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(name)}
