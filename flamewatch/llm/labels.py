@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +33,19 @@ def join_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 @contextmanager
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str) -> Iterator[DataFrame]:
-    """``(text, label)`` of all labelled documents, which a block may read many times without a shuffle.
+    """``(text, label)`` of all labelled documents, stored for the length of a block by one scan of ``docs``.
 
-    Few labels are broadcast. With more, the texts that may have a label are shuffled once, and stored.
+    Few labels are broadcast. With more, the texts that may have a label are shuffled once.
     """
-    with ExitStack() as scratch:
-        known = materialize(binary_labels(labels, column), "labels")
-        scratch.callback(release, known)
-        if known.count() <= MAX_BROADCAST_LABELS:
-            yield join_labels(docs, F.broadcast(known))
-        else:
-            key = F.xxhash64(F.col("doc_id").cast("string"))
-            likely = KeyFilter.of(known, key).narrow(docs.select("doc_id", "text"), key)
-            examples = materialize(join_labels(likely, known), "labelled-texts")
-            scratch.callback(release, examples)
-            yield examples
+    known = materialize(binary_labels(labels, column), "labels")
+    if known.count() <= MAX_BROADCAST_LABELS:
+        joined = join_labels(docs, F.broadcast(known))
+    else:
+        key = F.xxhash64(F.col("doc_id").cast("string"))
+        joined = join_labels(KeyFilter.of(known, key).narrow(docs.select("doc_id", "text"), key), known)
+    examples = materialize(joined, "labelled-texts")
+    release(known)
+    try:
+        yield examples
+    finally:
+        release(examples)

@@ -1,17 +1,24 @@
 """Language identification with one Bloom filter of character n-grams per language, sliced by bit.
 
-The filters have the same size and hashes, and a slot holds one bit of each. So a few lookups give, as a
-bitmask, all the languages that contain an n-gram. The language that contains most of a text's n-grams wins,
-after allowing for the hits that its filter gives by chance.
+A slot holds one bit for each of eight languages. So a few lookups give, as a bitmask, all the languages that
+contain an n-gram. The language that contains most of a text's n-grams wins, after allowing for the hits that its
+filters give by chance.
 
 In a large corpus, quotations and wrong labels give each language most n-grams of the others. A second set of
 filters therefore holds the n-grams that are typical of each language, and those that are not count half.
+
+The executors set the bits, and all filters together have a bounded size. No n-gram is left out to keep that bound.
+Instead each length of n-gram has filters of its own, and a filter has the less say the fuller it is. A script with
+thousands of characters fills those of its long n-grams, and is then told by its short ones.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,86 +26,120 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flamewatch.llm.arrays import GOLDEN, changes, edges_of, letters, owners, text_slices
+from flamewatch.llm.arrays import GOLDEN, changes, edges_of, letters, offsets_of, owners, text_slices
 from flamewatch.llm.frames import Layout, annotate, text_of
 from flamewatch.sources.storage import materialize, release
-from flamewatch.sources.tables import collect_at_most, small_table
+from flamewatch.sources.tables import small_table
 
 UNDETERMINED = "und"
 
-_LONGEST_GRAM = 4
+# N-grams have two to four characters, and these orders are numbered from 0.
+_N_ORDERS = 3
 _MULTIPLIER = GOLDEN >> 32
-_PROBES = 3
+_HASH_BITS = 32
+_MAX_PROBES = 3
 _SLOTS_PER_GRAM = 16
+_PAGE_SLOTS = 1 << 16
 _CHUNK_BYTES = 2 << 20
 _MAX_GRAMS_AT_ONCE = 3 << 20
 _MAX_HELD_COUNTS = 2_000_000
+_MAX_CELLS_AT_ONCE = 1 << 18
+# A share of n-grams is about this power of the share of those one shorter. That guess is worth so many n-grams.
+_DECAY, _GUESS_GRAMS = 4, 30
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
+@dataclass(frozen=True)
+class SlicedFilter:
+    """Eight Bloom filters of one size, which is a power of two: filter ``i`` is bit ``i`` of every slot."""
+
+    slots: np.ndarray
+    n_probes: int
+
+    def masks(self, probes: list[np.ndarray]) -> np.ndarray:
+        """For each n-gram, the bits of the filters that contain it."""
+        shift = _HASH_BITS + 1 - len(self.slots).bit_length()
+        return np.bitwise_and.reduce([self.slots.take(probe >> shift) for probe in probes[: self.n_probes]])
+
+    @cached_property
+    def false_positive_rates(self) -> np.ndarray:
+        """How often each filter seems to contain an n-gram that it was never given."""
+        n_set = np.array([np.count_nonzero(self.slots & 1 << bit) for bit in range(8)])
+        return (n_set / len(self.slots)) ** self.n_probes
+
+
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The languages, commonest first, and their filters: bit ``i`` of ``slices[j]`` belongs to language ``8j + i``.
+    """The languages, commonest first, and their filters. Place ``8j + i`` is bit ``i`` in ``slices[j]``.
 
-    Without the filters of ``typical`` n-grams, all n-grams count alike.
+    A slice has, for each order of n-gram, the filter of all n-grams and that of the typical ones.
     """
 
     languages: tuple[str, ...]
-    slices: np.ndarray
-    false_positive_rates: np.ndarray
-    typical: LanguageFilters | None = None
+    places: list[int]
+    slices: list[list[list[SlicedFilter]]]
 
     def __call__(self, texts: pa.Array) -> list:
-        shares, n_grams = self._shares(texts)
-        if self.typical is not None:
-            shares = (shares + self.typical._shares(texts)[0]) / 2
+        step = max(_MAX_CELLS_AT_ONCE // max(len(self.languages), 256), 1)
+        best, scores = zip(*(self._winners(texts[at : at + step]) for at in range(0, len(texts), step)))
+        return [pa.array([*self.languages, UNDETERMINED]).take(np.concatenate(best)), np.concatenate(scores)]
+
+    def _winners(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's best language and its share. Arrays run over orders, kinds of filter, texts and places."""
+        hits, n_grams = (np.zeros((_N_ORDERS, 2, len(texts), width)) for width in (8 * len(self.slices), 1))
+        for order, grams, rows in _grams(texts):
+            probes, cells = _probes(grams), rows * 256
+            n_grams[order, :, :, 0] += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1)))
+            for number, orders in enumerate(self.slices):
+                for kind, eight in enumerate(orders[order]):
+                    histogram = np.bincount(cells + eight.masks(probes), minlength=len(texts) * 256).reshape(-1, 256)
+                    hits[order, kind, :, 8 * number : 8 * number + 8] += histogram @ _BITS_OF_BYTE
+        shares, has_grams = _corrected(hits, n_grams, self._rates).mean(axis=0)[:, self.places], n_grams[0, 0] > 0
         # The last column stands for "undetermined", and wins only without n-grams or without languages.
-        best = np.hstack([shares, np.where(n_grams > 0, -1, 2)]).argmax(axis=1)
-        return [pa.array([*self.languages, UNDETERMINED]).take(best), shares.max(axis=1, initial=0)]
-
-    def _shares(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The corrected share of each text's n-grams that each language contains, and the number of n-grams."""
-        n_grams, hits = np.zeros((len(texts), 1)), np.zeros((len(self.slices), len(texts), 8))
-        for grams, rows in _grams(texts):
-            slots, cells = list(_slots(grams, self.slices.shape[1])), rows * 256
-            for eight_filters, their_hits in zip(self.slices, hits):
-                masks = np.bitwise_and.reduce([eight_filters.take(slot) for slot in slots])
-                histogram = np.bincount(cells + masks, minlength=len(texts) * 256).reshape(-1, 256)
-                their_hits += histogram @ _BITS_OF_BYTE
-            n_grams[:, 0] += np.diff(np.searchsorted(rows, np.arange(len(texts) + 1)))
-        shares = hits.transpose(1, 0, 2).reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(n_grams, 1)
-        return np.clip((shares - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1), n_grams
-
-
-def fit_languages(docs: DataFrame, *, min_share: float = 0.25, max_languages: int = 256) -> LanguageFilters:
-    """Learn from all rows of ``(text, lang)`` that have a language and a letter.
-
-    A language contains every n-gram of its texts, so the filters grow with the number of distinct n-grams.
-    An n-gram is typical of a language if it has there at least ``min_share`` of its highest rate in any
-    language. More than ``max_languages`` are an error.
+        return np.hstack([shares, np.where(has_grams, -1, 2)]).argmax(axis=1), shares.max(axis=1, initial=0)
+
+    @cached_property
+    def _rates(self) -> np.ndarray:
+        rates = [eight.false_positive_rates for orders in self.slices for kinds in orders for eight in kinds]
+        return np.reshape(rates, (-1, _N_ORDERS, 2, 8)).transpose(1, 2, 0, 3).reshape(_N_ORDERS, 2, 1, -1)
+
+
+def fit_languages(docs: DataFrame, *, min_share: float = 0.25, max_filter_bytes: int = 64 << 20) -> LanguageFilters:
+    """Learn any number of languages from all rows of ``(text, lang)`` that have a language and a letter.
+
+    A language contains every n-gram of its texts. An n-gram is typical of a language if it has there at least
+    ``min_share`` of its highest rate in any language. The filters grow with the number of distinct n-grams until
+    they have ``max_filter_bytes``, and then fill up. Only they and the names of the languages reach the driver.
     """
-    spark, layout = docs.sparkSession, Layout(docs.sparkSession, "lang string, gram long, n long")
+    spark, layout = docs.sparkSession, Layout(docs.sparkSession, "lang string, order int, gram int, n long")
 
     def count_grams(batches):
-        for language, grams, counts in _gram_counts(batches):
-            yield layout.batch([pa.repeat(language, len(grams)), grams.astype(np.int64), counts])
+        for (language, order), grams, counts in _gram_counts(batches):
+            yield layout.batch([*(pa.repeat(key, len(grams)) for key in (language, order)), grams.view("i4"), counts])
 
     examples = docs.where(F.col("lang").isNotNull()).select(text_of("lang").alias("lang"), text_of().alias("text"))
-    counts = examples.mapInArrow(count_grams, layout.fields).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = examples.mapInArrow(count_grams, layout.fields).groupBy("lang", "order", "gram").agg(F.sum("n").alias("n"))
     counts = materialize(counts, "gram-counts")
-    totals = collect_at_most(counts.groupBy("lang").agg(F.sum("n").alias("total")), max_languages, "languages")
-    totals.sort(key=lambda row: (-row.total, row.lang))
-    numbered = small_table(spark, [(*row, at) for at, row in enumerate(totals)], "lang string, total long, at short")
+    totals, distinct = Counter(), {}
+    for language, order, total, n_distinct in counts.groupBy("lang", "order").agg(F.sum("n"), F.count("*")).collect():
+        totals[language] += total
+        distinct.setdefault(language, [0] * _N_ORDERS)[order] = n_distinct
+
+    # Languages with about as many n-grams share a slice, since its filters are sized for the largest of them.
+    by_size = sorted(distinct, key=lambda language: (-sum(distinct[language]), language))
+    loads = [np.max([distinct[one] for one in by_size[at : at + 8]], axis=0) for at in range(0, len(by_size), 8)]
+    places = {language: place for place, language in enumerate(by_size)}
+    placed = [(language, totals[language], place) for language, place in places.items()]
     members = (
-        counts.join(F.broadcast(numbered), "lang")
+        counts.join(small_table(spark, placed, "lang string, total long, place int"), "lang")
         .withColumn("rate", F.col("n") / F.col("total"))
-        .withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-        .select("at", "gram", (F.col("rate") >= min_share * F.col("highest")).alias("typical"))
-        .toArrow()
+        .withColumn("highest", F.max("rate").over(Window.partitionBy("order", "gram")))
+        .select("place", "order", "gram", (F.col("rate") >= min_share * F.col("highest")).alias("typical"))
     )
+    slices = _slices(members, np.array(loads, np.int64).repeat(2), max_filter_bytes)
     release(counts)
-    languages = tuple(row.lang for row in totals)
-    return replace(_filters(languages, members), typical=_filters(languages, members.filter(members["typical"])))
+    languages = tuple(sorted(totals, key=lambda language: (-totals[language], language)))
+    return LanguageFilters(languages, [places[language] for language in languages], slices)
 
 
 def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -111,50 +152,88 @@ def with_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return annotate(docs, "text", filters, "lang_pred string, lang_score double", 1 << 17)
 
 
-def _filters(languages: tuple[str, ...], table: pa.Table) -> LanguageFilters:
-    members, grams = table["at"].to_numpy(), table["gram"].to_numpy().astype(np.uint32)
-    # The hashes have 32 bits, and could not reach any further slots.
-    n_slots = 1 << min(int(_SLOTS_PER_GRAM * np.bincount(members).max(initial=1)).bit_length(), 32)
-    slices, rates = np.zeros((-(-len(languages) // 8), n_slots), np.uint8), np.zeros(len(languages))
-    for language in range(len(languages)):
-        bits = np.zeros(n_slots, np.uint8)
-        for slot in _slots(grams[members == language], n_slots):
-            bits[slot] = 1
-        slices[language // 8] |= bits << language % 8
-        rates[language] = bits.mean() ** _PROBES
-    return LanguageFilters(languages, slices, rates)
+def _corrected(hits: np.ndarray, n_grams: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """The share of all n-grams that a filter really holds: its hits beyond chance, over the most there could be.
 
+    A filter that is nearly full tells little. The fuller it is, the more its share follows from the order before it.
+    """
+    excess, room, shares = hits - n_grams * rates, n_grams * (1 - rates), np.zeros_like(hits)
+    for order in range(_N_ORDERS):
+        doubt = _GUESS_GRAMS * rates[order] * (order > 0)
+        guessed = doubt * shares[order - 1] ** _DECAY
+        shares[order] = np.clip((excess[order] + guessed) / np.maximum(room[order] + doubt, 1e-9), 0, 1)
+    return (shares * n_grams).sum(axis=0) / np.maximum(n_grams.sum(axis=0), 1)
 
-def _slots(grams: np.ndarray, n_slots: int) -> Iterator[np.ndarray]:
-    for _ in range(_PROBES):
-        grams = (grams ^ grams >> 15) * _MULTIPLIER
-        yield grams >> 33 - n_slots.bit_length()
 
+def _slices(members: DataFrame, loads: np.ndarray, max_bytes: int) -> list[list[list[SlicedFilter]]]:
+    """Build the filters, given the most n-grams that a language has in each. They lie end to end in one table.
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The 32-bit hashes of all n-grams of two or more characters, and the text of each, a bounded number at a time."""
+    Each task sets its members' bits in a table of its own, and the tables are merged page by page.
+    """
+    bits = np.array([min(int(_SLOTS_PER_GRAM * load + 1).bit_length(), _HASH_BITS) for load in loads], np.int64)
+    while (1 << bits).sum() > max_bytes and bits.max() > 1:
+        bits = np.minimum(bits, bits.max() - 1)
+    n_probes = np.clip(np.rint(math.log(2) * (1 << bits) / np.maximum(loads, 1)), 1, _MAX_PROBES).astype(int)
+    offsets, layout = offsets_of(1 << bits), Layout(members.sparkSession, "page long, slots binary")
+    shape = math.ceil(offsets[-1] / _PAGE_SLOTS), _PAGE_SLOTS
+
+    def used_pages(table):
+        return (layout.batch([[page], [slots.tobytes()]]) for page, slots in enumerate(table) if slots.any())
+
+    def set_bits(batches):
+        table = np.zeros(shape, np.uint8)
+        for batch in batches:
+            places, orders, grams, typical = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            plain, masks = 2 * (places // 8 * _N_ORDERS + orders), (1 << places % 8).astype(np.uint8)
+            for number, probe in enumerate(_probes(grams.view(np.uint32))):
+                for filters, belongs in ((plain, True), (plain + 1, typical)):
+                    chosen = belongs & (number < n_probes[filters])
+                    slots = offsets[filters] + (probe >> _HASH_BITS - bits[filters])
+                    np.bitwise_or.at(table.ravel(), slots[chosen], masks[chosen])
+        return used_pages(table)
+
+    def merged(batches):
+        table = np.zeros(shape, np.uint8)
+        for batch in batches:
+            for page, slots in zip(*batch.to_pydict().values()):
+                table[page] |= np.frombuffer(slots, np.uint8)
+        return table
+
+    pages = members.mapInArrow(set_bits, layout.fields).repartition("page")
+    pages = pages.mapInArrow(lambda batches: used_pages(merged(batches)), layout.fields)
+    parts = np.split(merged(pages.toArrow().to_batches()).ravel(), offsets[1:])
+    return np.array(list(map(SlicedFilter, parts, n_probes.tolist()))).reshape(-1, _N_ORDERS, 2).tolist()
+
+
+def _probes(grams: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the n-grams, whose highest bits give their slots in a filter of any size."""
+    return [grams := (grams ^ grams >> 15) * _MULTIPLIER for _ in range(_MAX_PROBES)]
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """An order, the 32-bit hashes of its n-grams and the text of each; a bounded number at a time."""
     points, offsets = letters(texts)
     for start in range(0, len(points), _MAX_GRAMS_AT_ONCE):
-        hashes = own = points[start : start + _MAX_GRAMS_AT_ONCE + _LONGEST_GRAM - 1]
+        hashes = own = points[start : start + _MAX_GRAMS_AT_ONCE + _N_ORDERS]
         rows = owners(np.diff(np.clip(offsets, start, start + len(own))))
-        for skip in range(1, _LONGEST_GRAM):
+        for skip in range(1, _N_ORDERS + 1):
             hashes = (hashes[:-1] + 1) * _MULTIPLIER + own[skip:]
             inside = rows[:-skip] == rows[skip:]
             inside[_MAX_GRAMS_AT_ONCE:] = False
-            yield hashes[inside], rows[skip:][inside]
+            yield skip - 1, hashes[inside], rows[skip:][inside]
 
 
-def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """A task's n-gram counts by language, summed over as many texts as fit a bounded buffer."""
+def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """A task's n-gram counts by language and order, summed over as many texts as fit a bounded buffer."""
     held, size = {}, 0
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in text_slices(texts, _CHUNK_BYTES):
-                for grams, _ in _grams(texts[part]):
+                for order, grams, _ in _grams(texts[part]):
                     grams.sort()
                     edges = edges_of(changes(grams))
-                    held.setdefault(language, []).append((grams[edges[:-1]], np.diff(edges)))
+                    held.setdefault((language, order), []).append((grams[edges[:-1]], np.diff(edges)))
                     size += len(edges)
                 if size > _MAX_HELD_COUNTS:
                     yield from _summed(held)
@@ -162,8 +241,8 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.nd
     yield from _summed(held)
 
 
-def _summed(held: dict[str, list]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    for language, parts in held.items():
+def _summed(held: dict[tuple, list]) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    for key, parts in held.items():
         grams, counts = map(np.concatenate, zip(*parts))
         grams, slots = np.unique(grams, return_inverse=True)
-        yield language, grams, np.bincount(slots, counts).astype(np.int64)
+        yield key, grams, np.bincount(slots, counts).astype(np.int64)

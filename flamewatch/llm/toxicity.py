@@ -11,6 +11,9 @@ class has loses just a margin for chance, so it has a say once it is well attest
 
 The model keeps every bigram that outlasts its discount, and so grows with the corpus. The best attested go to
 every task. The others stay in a table, and are joined with the texts that have them.
+
+A model finds its own training texts easier than others. So the curve from ratio to probability is fitted on a fifth
+of the labelled texts, scored by a second model that has not seen them. One shuffle gives the counts of both.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +45,7 @@ from flamewatch.llm.calibration import Calibration, fit_calibration
 from flamewatch.llm.frames import Layout, annotate, share, text_of, unused_name
 from flamewatch.llm.key_filter import KeyFilter
 from flamewatch.llm.labels import labelled_texts
+from flamewatch.operators.concurrency import side_by_side
 from flamewatch.sources.storage import materialize, release
 
 _PIECE_LETTERS = 5
@@ -49,6 +54,8 @@ _TOKEN_BITS = 21
 _N_TOKENS = 1 << _TOKEN_BITS
 _BUCKET_TEXT_BYTES = 8 << 20
 _CHUNK_BYTES = 2 << 20
+_FOLDS = 5
+_COUNTS = ("n0", "n1", "n_both")
 
 # A discount has a constant, and multiples of the expected count and of the standard deviation from it.
 _ABSOLUTE_DISCOUNT = 0.75
@@ -69,8 +76,10 @@ class LikelihoodRatio:
     """The log of the toxic model's probability over the ordinary model's, in back-off form.
 
     Each token adds its own ratio and its context's back-off ratio. A listed bigram adds its gain over those.
+    ``neutral`` is the ratio of a token that speaks for neither class.
     """
 
+    neutral: float
     of_token: np.ndarray
     of_context: np.ndarray
     bigrams: np.ndarray
@@ -131,22 +140,38 @@ def fit_toxicity(
 
     The counts cover every labelled text. Bigrams beyond ``max_broadcast_bigrams`` are stored in the shared
     folder until the application ends; the setting has no effect on the scores. Unless both labels occur, all
-    texts get the same score.
+    texts get the same score. If the fifth that is set aside for the curve lacks a label, all texts serve for it.
     """
     with labelled_texts(docs, labels, label) as examples:
-        bigrams = materialize(_bigram_counts(examples), "bigram-counts")
-        ratio, rare = _smoothed_ratio(bigrams, max_broadcast_bigrams)
+        examples = examples.withColumn("set_aside", F.pmod(F.xxhash64("text"), _FOLDS) == 0)
+        size, n_labels_aside = examples.agg(
+            F.sum(F.octet_length("text")), F.count_distinct(F.when(F.col("set_aside"), F.col("label")))
+        ).first()
+        bigrams = materialize(_bigram_counts(examples, size or 1), "bigram-counts")
+
+        def smoothed(prefix: str) -> tuple[LikelihoodRatio, RareBigrams | None]:
+            counts = bigrams.select("context", "token", *(F.col(prefix + name).alias(name) for name in _COUNTS))
+            return _smoothed_ratio(counts.where("n0 + n1 > 0"), max_broadcast_bigrams)
+
+        models = side_by_side(docs.sparkSession, smoothed, ["", "rest_"] if n_labels_aside == 2 else [""])
         release(bigrams)
-        ratios = _with_log_ratio(examples, ratio, rare)
-        values, classes, counts = _columns(ratios.groupBy(F.round("log_ratio", 4).alias("ratio"), "label").count())
-    return ToxicityModel(ratio, rare, fit_calibration(values[:, None], classes, counts))
+        ratio, rare = judge = models[""]
+        if "rest_" in models:
+            judge, examples = models["rest_"], examples.where("set_aside")
+        excess = F.round(F.col("log_ratio") - judge[0].neutral, 4).alias("excess")
+        values, classes, counts = _columns(_with_log_ratio(examples, *judge).groupBy(excess, "label").count())
+    curve = fit_calibration(values[:, None] + ratio.neutral, classes, counts)
+    if curve.slopes[0] < 0:
+        # The models have learned nothing that carries over, and the slope is noise.
+        curve = fit_calibration(np.zeros((len(values), 1)), classes, counts)
+    return ToxicityModel(ratio, rare, curve)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``log_ratio`` and ``toxicity``, from 0 to 1, to each row with a ``text``.
 
-    Columns of those names are replaced. Null texts and texts without letters have the ratio 0, equal texts
-    have equal scores, long texts count in full, and no rows give no rows. Only a model with ``rare`` bigrams
+    Columns of those names are replaced. Null texts and texts without letters have the ``neutral`` ratio, equal
+    texts have equal scores, long texts count in full, and no rows give no rows. Only a model with ``rare`` bigrams
     needs a shuffle.
     """
     toxicity = model.calibration.of_columns(F.col("log_ratio"))
@@ -160,7 +185,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _with_log_ratio(docs: DataFrame, ratio: LikelihoodRatio, rare: RareBigrams | None) -> DataFrame:
-    """Add ``log_ratio``: the ratio of the whole text, divided by its number of tokens plus one."""
+    """Add ``log_ratio``: the mean ratio of the text's tokens and of one neutral token, which tempers short texts."""
     helpers = [unused_name(docs, name) for name in ("n_tokens", "back_off", "gain", "digest", "rare_gain")]
     n_tokens, back_off, gain, digest, rare_gain = helpers
     rows, gains = annotate(docs, "text", ratio, f"{n_tokens} long, {back_off} double, {gain} double"), F.col(gain)
@@ -169,36 +194,43 @@ def _with_log_ratio(docs: DataFrame, ratio: LikelihoodRatio, rare: RareBigrams |
         stored = materialize(rare.gains(docs).toDF(digest, rare_gain), "rare-gains")
         rows = rows.withColumn(digest, _digest()).join(stored, digest, "left")
         gains += F.zeroifnull(rare_gain)
-    return rows.withColumn("log_ratio", (F.col(back_off) + gains) / (F.col(n_tokens) + 1)).drop(*helpers)
+    mean = (F.col(back_off) + gains + ratio.neutral) / (F.col(n_tokens) + 1)
+    return rows.withColumn("log_ratio", mean).drop(*helpers)
 
 
 def _digest() -> Column:
     return F.unhex(F.md5(text_of()))
 
 
-def _bigram_counts(examples: DataFrame) -> DataFrame:
+def _bigram_counts(examples: DataFrame, size: int) -> DataFrame:
     """``(context, token, n0, n1, n_both)``: how many distinct tokens precede each bigram, in each class and in both.
 
-    Trigrams travel in packed arrays, made distinct before the shuffle, to buckets of a bounded size.
+    The same counts without the texts that are ``set_aside`` follow, with the prefix ``rest_``. Trigrams travel in
+    packed arrays, made distinct before the shuffle, to buckets that each get a bounded share of ``size`` bytes.
     """
     spark = examples.sparkSession
-    size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_buckets = max(math.ceil(size / _BUCKET_TEXT_BYTES), spark.sparkContext.defaultParallelism)
-    packed = Layout(spark, "bucket long, trigrams binary")
-    counts = Layout(spark, "context int, token int, n0 int, n1 int, n_both int")
+    packed = Layout(spark, "bucket long, trigrams binary, set_aside boolean")
+    names = ["context", "token", *_COUNTS, *(f"rest_{name}" for name in _COUNTS)]
+    counts = Layout(spark, ", ".join(f"{name} int" for name in names))
 
     def list_trigrams(batches):
         for batch in batches:
-            for part in text_slices(batch["text"], _CHUNK_BYTES):
-                yield packed.batch(_trigrams(batch["text"][part], batch["label"][part].to_numpy(), n_buckets))
+            for set_aside in (False, True):
+                own = batch.filter(pc.equal(batch["set_aside"], set_aside))
+                for part in text_slices(own["text"], _CHUNK_BYTES):
+                    buckets, trigrams = _trigrams(own["text"][part], own["label"][part].to_numpy(), n_buckets)
+                    yield packed.batch([buckets, trigrams, np.full(len(buckets), set_aside)])
 
     def count_bigrams(bucket):
-        trigrams = _distinct(flat_bytes(bucket["trigrams"])[0].view(np.uint64))
-        bigrams = (trigrams >> _TOKEN_BITS + 1).view(np.int64)
-        edges = edges_of(changes(bigrams))
-        bigrams, toxic = bigrams[edges[:-1]], np.add.reduceat(trigrams & 1, edges[:-1]).view(np.int64)
-        both = np.add.reduceat(~changes(trigrams >> 1), edges[:-1])
-        return counts.table([bigrams >> _TOKEN_BITS, bigrams % _N_TOKENS, np.diff(edges) - toxic, toxic, both])
+        lots = bucket["trigrams"], bucket["trigrams"].filter(pc.invert(bucket["set_aside"]))
+        trigrams, rest = (_distinct(flat_bytes(lot)[0].view(np.uint64)) for lot in lots)
+        bigrams, in_rest = (trigrams >> _TOKEN_BITS + 1).view(np.int64), np.zeros(len(trigrams), bool)
+        in_rest[np.searchsorted(trigrams, rest)] = True
+        firsts, toxic, twin = np.flatnonzero(changes(bigrams)), trigrams & 1 == 1, ~changes(trigrams >> 1)
+        marks = ~toxic, toxic, twin, in_rest & ~toxic, in_rest & toxic, in_rest & twin & np.roll(in_rest, 1)
+        sums = (np.add.reduceat(mark, firsts, dtype=np.int32) for mark in marks)
+        return counts.table([*np.divmod(bigrams[firsts], _N_TOKENS), *sums])
 
     buckets = examples.mapInArrow(list_trigrams, packed.fields).groupBy("bucket")
     return buckets.applyInArrow(count_bigrams, counts.fields)
@@ -215,7 +247,8 @@ def _smoothed_ratio(bigrams: DataFrame, max_broadcast: int) -> tuple[LikelihoodR
     own = np.maximum(counts - discount, 0) / totals
     to_shared = 1 - own.sum(axis=1, keepdims=True)
     unigram = own + to_shared * shared
-    of_token = np.full(_N_TOKENS, _log_ratio(to_shared)[0], np.float32)
+    neutral = float(np.float32(_log_ratio(to_shared)[0]))
+    of_token = np.full(_N_TOKENS, neutral, np.float32)
     of_token[tokens] = _log_ratio(unigram)
 
     attested = materialize(_attested_bigrams(bigrams), "attested-bigrams")
@@ -238,7 +271,7 @@ def _smoothed_ratio(bigrams: DataFrame, max_broadcast: int) -> tuple[LikelihoodR
         first_rare = F.struct(F.lit(-best["evidence"][-1].as_py()), F.lit(best["key"][-1].as_py()).cast("long"))
         rare = _rare_bigrams(attested.where(order >= first_rare), gains)
     release(attested)
-    return LikelihoodRatio(of_token, of_context, *gains(best[:max_broadcast].sort_by("key"))), rare
+    return LikelihoodRatio(neutral, of_token, of_context, *gains(best[:max_broadcast].sort_by("key"))), rare
 
 
 def _rare_bigrams(attested: DataFrame, gains: Callable[[pa.RecordBatch], list]) -> RareBigrams:

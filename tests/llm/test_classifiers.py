@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import zlib
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -26,14 +28,18 @@ def read(data_dir, name):
     return pd.read_parquet(table_path(data_dir, name))
 
 
+def in_fold(doc_ids, remainder, modulus):
+    return [zlib.crc32(str(doc_id).encode()) % modulus == remainder for doc_id in doc_ids]
+
+
 @pytest.mark.parametrize(
-    ("job", "label", "share", "threshold"),
-    [(jobs.quality_scores, "quality", 1 / 4, 0.7), (jobs.toxicity_scores, "toxic", 1 / 5, 0.5)],
+    ("job", "label", "fold", "threshold"),
+    [(jobs.quality_scores, "quality", (2, 4), 0.7), (jobs.toxicity_scores, "toxic", (0, 5), 0.5)],
 )
-def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_path, job, label, share, threshold):
+def test_held_out_labels_are_predicted_and_never_learned(spark, medium_dir, tmp_path, job, label, fold, threshold):
     scored, labels = job(spark, medium_dir).toPandas().sort_values("doc_id"), read(medium_dir, "labels")
     assert scored.doc_id.tolist() == sorted(read(medium_dir, "documents").doc_id)
-    assert scored.held_out.mean() == pytest.approx(share, abs=0.03)
+    assert scored.held_out.tolist() == in_fold(scored.doc_id, *fold)
     assert (scored.predicted == (scored.score >= threshold)).all()
     tested = scored[scored.held_out].merge(labels)
     assert brute_force.auc(tested.score, tested[label]) > 0.95
@@ -98,6 +104,31 @@ def test_toxic_words_and_phrases_are_recalled_when_toxic_labels_are_common(spark
     assert (kept < 700).sum() <= 5 and (kept >= 700).sum() >= 95
 
 
+@pytest.mark.parametrize("n_toxic", [60, 300, 400])
+def test_texts_without_evidence_are_not_toxic_at_any_share_of_toxic_labels(spark, n_toxic):
+    def text(n, toxic):
+        return " ".join(corpus.prose(4 * n + at, 5) + " zorbl" * toxic for at in range(1 + n % 4))
+
+    examples = corpus.table(spark, [(n, text(n, n < n_toxic)) for n in range(600)])
+    model = fit_toxicity(examples, corpus.table(spark, [(n, int(n < n_toxic)) for n in range(600)], LABELS), "mark")
+    harmless = [None, "", "123", "hello", *(text(n, False) for n in range(700, 720))]
+    unseen = corpus.table(spark, enumerate([*harmless, *(text(n, True) for n in range(800, 820))]))
+    assert sorted(row.doc_id for row in drop_toxic(unseen, model).collect()) == list(range(len(harmless)))
+
+
+def test_the_curve_is_fitted_on_texts_that_the_model_does_not_know_by_heart(spark):
+    # Of 300 toxic texts, half share a made-up word. Each other text has one of its own, often enough to be learned.
+    def text(n):
+        return corpus.prose(n, 40).replace(" ", f" {chr(0x4E00 + max(n, 149))} ")
+
+    labels = corpus.table(spark, [(n, int(n < 300)) for n in range(750)], LABELS)
+    examples = corpus.table(spark, [(n, text(n)) for n in range(750)])
+    model = fit_toxicity(examples, labels, "mark")
+    scored = with_toxicity(corpus.table(spark, [(n, text(n)) for n in range(800, 850)]), model).toPandas()
+    unknown = examples.where("pmod(xxhash64(text), 5) = 0 AND doc_id >= 150").toPandas()
+    assert 0.15 < scored.toxicity.mean() == pytest.approx((unknown.doc_id < 300).mean(), abs=0.02)
+
+
 def test_a_word_that_follows_every_other_in_both_classes_is_not_toxic(spark):
     def text(n):
         return corpus.prose(n, 100).replace(" ", " and ") + f" {corpus.prose(n + 600, 1)} zorbl" * (n < 60)
@@ -141,7 +172,7 @@ def test_calibration_recovers_a_curve_and_stays_finite_on_separable_classes():
 def test_held_out_languages_are_predicted_and_never_learned(spark, medium_dir, tmp_path):
     docs = read(medium_dir, "documents").sort_values("doc_id", ignore_index=True)
     found = jobs.languages(spark, medium_dir).toPandas().sort_values("doc_id", ignore_index=True)
-    assert found.held_out.mean() == pytest.approx(1 / 3, abs=0.03)
+    assert found.held_out.tolist() == in_fold(found.doc_id, 1, 3)
     assert found.score.between(0, 1).all()
     assert (found.lang_pred == docs.lang)[found.held_out].mean() > 0.98
 
@@ -150,23 +181,43 @@ def test_held_out_languages_are_predicted_and_never_learned(spark, medium_dir, t
     assert jobs.languages(spark, str(tmp_path)).toPandas().sort_values("doc_id", ignore_index=True).equals(found)
 
 
-def test_more_languages_than_fit_one_slice(spark):
+def test_three_hundred_languages(spark):
     def text(number, seed):
         alphabet = [chr(0x4E00 + 3 * number + letter) for letter in range(6)]
         return "".join(random.Random(seed).choices([*alphabet, " "], k=300))
 
-    examples = [(text(number, seed), f"l{number}") for number in range(20) for seed in range(5)]
+    examples = [(text(number, seed), f"l{number}") for number in range(300) for seed in range(5)]
     filters = fit_languages(corpus.table(spark, examples, "text string, lang string"))
-    unseen = corpus.table(spark, [(number, text(number, 99)) for number in range(20)])
+    unseen = corpus.table(spark, [(number, text(number, 99)) for number in range(300)])
     assert all(row.lang_pred == f"l{row.doc_id}" for row in with_language(unseen, filters).collect())
 
 
+def test_filters_that_fill_up_keep_their_size_all_n_grams_and_their_accuracy(spark):
+    def text(lang, seed):
+        if lang == "latin":
+            return corpus.prose(seed, 60)
+        alphabet = random.Random(lang).sample(range(0x4E00, 0x4E00 + 3000), 3000)
+        return "".join(map(chr, random.Random(seed).choices(alphabet, [1 / n for n in range(1, 3001)], k=400)))
+
+    sizes = {"large": 1500, "small": 150, "latin": 100}
+    examples = [(text(lang, seed), lang) for lang, size in sizes.items() for seed in range(size)]
+    filters = fit_languages(corpus.table(spark, examples, "text string, lang string"), max_filter_bytes=800_000)
+    assert sum(eight.slots.nbytes for pair in filters.slices[0] for eight in pair) <= 800_000
+    assert filters.slices[0][-1][0].false_positive_rates.max() > 0.95
+    for order, grams, _ in language._grams(pa.array([text for text, _ in examples[:1500]])):
+        assert (filters.slices[0][order][0].masks(language._probes(grams)) & 1).all()
+
+    unseen = [(text(lang, 9000 + seed)[:100], lang) for lang in sizes for seed in range(100)]
+    found = with_language(corpus.table(spark, unseen, "text string, lang string"), filters).toPandas()
+    assert (found.lang_pred == found.lang).mean() > 0.99
+
+
 def test_a_language_contains_its_rarest_n_grams_and_those_commoner_in_another(spark):
     rare, borrowed = "жщюя", "λόγος"
     examples = [(f"{corpus.prose(1, 40_000)} {rare} {borrowed}", "aa"), (f"{borrowed} " * 60_000, "bb")]
     filters = fit_languages(corpus.table(spark, examples, "text string, lang string"))
-    for grams, _ in language._grams(pa.array([borrowed])):
-        assert all((filters.slices[0, slot] == 0b11).all() for slot in language._slots(grams, filters.slices.shape[1]))
+    for order, grams, _ in language._grams(pa.array([borrowed])):
+        assert (filters.slices[0][order][0].masks(language._probes(grams)) == 0b11).all()
 
     found = with_language(corpus.table(spark, enumerate([rare, borrowed])), filters).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.lang_score) for row in found] == [("aa", 1), ("bb", 1)]
@@ -182,7 +233,7 @@ def test_a_larger_language_does_not_win_what_it_only_quotes(spark):
 def test_a_long_text_has_the_same_n_grams_however_it_is_cut(monkeypatch):
     def grams():
         found = language._grams(pa.array([corpus.prose(1, 50), "", "a", corpus.prose(2, 9)]))
-        return corpus.bag(pair for hashes, rows in found for pair in zip(hashes, rows))
+        return corpus.bag(pair for _, hashes, rows in found for pair in zip(hashes, rows))
 
     whole = grams()
     monkeypatch.setattr(language, "_MAX_GRAMS_AT_ONCE", 7)
@@ -192,9 +243,12 @@ def test_a_long_text_has_the_same_n_grams_however_it_is_cut(monkeypatch):
 def test_a_fuller_filter_does_not_win_by_its_false_positives(spark):
     known = corpus.prose(1, 300)
     fitted = fit_languages(corpus.table(spark, [(known, "real")], "text string, lang string"))
-    noise = (np.random.default_rng(0).random(fitted.slices.shape) < 0.9).astype(np.uint8)
-    rates = np.append(fitted.false_positive_rates, 0.9**3)
-    filters = LanguageFilters(("real", "full"), fitted.slices | noise << 1, rates)
+
+    def with_noise(eight):
+        noise = (np.random.default_rng(0).random(len(eight.slots)) < 0.9).astype(np.uint8)
+        return replace(eight, slots=eight.slots | noise << 1)
+
+    filters = LanguageFilters(("real", "full"), [0, 1], [[list(map(with_noise, pair)) for pair in fitted.slices[0]]])
     foreign = "".join(random.Random(0).choices("абвгдежзиклмнопрст ", k=len(known)))
     row = with_language(corpus.table(spark, [(1, known + foreign)]), filters).first()
     assert (row.lang_pred, row.lang_score) == ("real", pytest.approx(0.5, abs=0.05))
