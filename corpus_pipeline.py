@@ -26,7 +26,8 @@ from flamewatch.sources.tables import table_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labelled documents finds toxic.
 
-    Each row is judged by its whole text alone, and null is empty. Without toxic labels nothing is dropped.
+    Each row is judged by its whole text alone, however long, so repeated rows fare alike. Null and empty texts
+    show no sign of either class. Without toxic labels nothing is dropped.
     """
     model = toxicity.fit_toxicity(jobs.read(spark, sf_dir, "documents"), jobs.read(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model, jobs.TOXIC_FROM)
@@ -35,7 +36,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates.
 
-    Repeated rows are such a group, and so are all texts that are null or have no words.
+    Repeated rows are such a group, and so are all texts that are null or have no words. A very long text's
+    fingerprint covers all of it.
     """
     return simhash.drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
@@ -43,7 +45,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that a document with a smaller id has too, and bring ``n_chars`` up to date.
 
-    A document that loses all its text is dropped. Null and empty texts pass unchanged.
+    A document that loses all its text is dropped. Null and empty texts pass unchanged, rows with equal ids take
+    nothing from each other, and a very long text is searched in full.
     """
     kept = repeats.remove_repeats(docs, jobs.REPEAT_BYTES)
     if "n_chars" not in docs.columns:
@@ -52,12 +55,20 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts hold none."""
-    return decontamination.drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark, or what the cuts have left of one.
+
+    For that, the folder's uncut documents are searched too. Null and empty texts hold nothing, repeated rows fare
+    alike, and a very long text is searched in full.
+    """
+    items, uncut = (jobs.read(spark, sf_dir, name) for name in ("benchmark", "documents"))
+    return decontamination.drop_contaminated(docs, items, uncut)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack every row: one row per piece, with its place and its ``ids``. Null is empty."""
+    """Tokenize and pack every row: one row per piece, with its place and its ``ids``.
+
+    A null or empty text is just its end id, a repeated row is packed again, and a very long text is cut up.
+    """
     tokenizer = jobs.tokenizer_file(jobs.PACKING_TOKENIZER)
     pieces = packing.pack_documents(docs, tokenizer, jobs.END_ID, jobs.SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*jobs.PIECE_COLUMNS, "ids")
