@@ -33,7 +33,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, block_bytes: int = 4 <<
     ``spans`` lists, as ``(start, end)`` in UTF-8 bytes, the longest runs that are covered by strings of
     ``min_bytes`` which a document with a smaller id also has. ``kept`` is all other bytes. A null text is
     empty. Rows with equal ids take nothing from each other, a null id comes after all others, and no rows
-    give no rows. ``block_bytes`` sizes the tasks' work and has no effect on the result.
+    give no rows. A very long text is searched in full, by a task that needs memory in proportion to it.
+    ``block_bytes`` sizes the tasks' work and has no effect on the result.
     """
     texts = docs.select("doc_id", F.col("text").cast("string").alias("data"), F.struct("doc_id").alias("rest"))
     return _cut_repeats(texts, min_bytes, block_bytes, False).select("rest.doc_id", "n_bytes", "spans", "kept")

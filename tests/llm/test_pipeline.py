@@ -44,10 +44,30 @@ def test_repeated_passages_are_cut(stages):
     assert stages[3].n_chars.tolist() == stages[3].text.str.len().tolist()
 
 
-def test_documents_with_benchmark_items_go(stages, medium_dir):
-    items = [" ".join(text.casefold().split()) for (text,) in corpus.read(medium_dir, "benchmark", "text")]
-    leaks = stages[3].text.map(lambda text: any(item in " ".join(text.casefold().split()) for item in items))
-    assert leaks.any() and sorted(texts(stages[4])) == sorted(texts(stages[3][~leaks]))
+def test_documents_with_benchmark_items_or_their_remnants_go(stages, medium_dir):
+    items = [corpus.fold(text) for (text,) in corpus.read(medium_dir, "benchmark", "text")]
+    uncut = {doc_id: corpus.fold(text) for doc_id, text in texts(stages[0])}
+
+    def pieces(item):
+        n = len(item) // 10 + 1
+        return [item[len(item) * at // n : len(item) * (at + 1) // n] for at in range(n)]
+
+    def is_clean(doc_id, text):
+        wanted = [piece for item in items for piece in (pieces(item) if item in uncut[doc_id] else [item])]
+        return not any(map(corpus.fold(text).__contains__, wanted))
+
+    clean = [row for row in texts(stages[3]) if is_clean(*row)]
+    assert len(clean) < len(stages[3]) and sorted(texts(stages[4])) == sorted(clean)
+
+
+def test_an_item_does_not_survive_in_two_documents_between_them(spark, folder):
+    item = corpus.prose(1, 60)[:210]
+    held = [item[:60], item, ""]
+    docs = [(n, f"{corpus.prose(10 + n, 80)} {part} {corpus.prose(20 + n, 80)}") for n, part in enumerate(held, 1)]
+    (folder / "documents.parquet").write(corpus.table(spark, docs))
+    (folder / "labels.parquet").write(corpus.table(spark, [(1, 0)], "doc_id long, toxic int"))
+    (folder / "benchmark.parquet").write(corpus.table(spark, [(1, item)], "item_id long, text string"))
+    assert sorted(row.doc_id for row in corpus_pipeline.run(spark, folder.path).collect()) == [1, 3]
 
 
 def test_a_run_packs_all_that_is_left(spark, stages, medium_dir):
@@ -89,10 +109,17 @@ def test_a_stopped_run_resumes_in_its_folder_unless_an_input_changed(spark, stag
 def test_every_stage_takes_odd_rows_and_no_rows(spark, odd_docs, medium_dir):
     docs = odd_docs.withColumns({"lang": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")})
 
-    def sizes(stage):
-        result = stage(spark, docs, medium_dir)
-        assert stage is corpus_pipeline.pack or result.dtypes == docs.dtypes
-        return len({row.doc_id for row in result.collect()}), stage(spark, docs.limit(0), medium_dir).count()
-
-    found = side_by_side(spark, sizes, [stage for _, stage in corpus_pipeline.STAGES])
-    assert list(found.values()) == [(13, 0), (9, 0), (12, 0), (13, 0), (13, 0)]
+    def rows_left(stage):
+        result, is_last = stage(spark, docs, medium_dir), stage is corpus_pipeline.pack
+        assert is_last or result.dtypes == docs.dtypes
+        assert stage(spark, docs.limit(0), medium_dir).count() == 0
+        left = result.where("start = 0").select("doc_id") if is_last else result.select("doc_id", "text")
+        return corpus.bag(left.collect())
+
+    rows, one, two = corpus.ODD_DOCS, corpus.prose(1, 60), corpus.prose(2, 60)
+    copies = {(2, ""), (3, " \t\r\n"), (None, None), (5, "ONE"), (8, two), (None, one)}
+    uncut = [(doc_id, text) for doc_id, text in rows if not text]
+    cut = [(doc_id, kept.decode()) for doc_id, _, _, kept in corpus.repeats(rows) if kept]
+    expected = [rows, set(rows) - copies, uncut + cut, rows, [row[:1] for row in rows]]
+    found = side_by_side(spark, rows_left, [stage for _, stage in corpus_pipeline.STAGES])
+    assert list(found.values()) == list(map(corpus.bag, expected))
