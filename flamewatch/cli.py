@@ -14,9 +14,9 @@ from flamewatch.plans import deployment, workflow
 from flamewatch.plans.catalog import JOBS, stores_tables
 from flamewatch.plans.inputs import Inputs
 from flamewatch.session import build_session
-from flamewatch.sources.comment_files import stream_lines
+from flamewatch.sources.comment_files import stream_lines, stream_paths
 from flamewatch.sources.storage import Folder
-from flamewatch.streaming.ingest import FileIngest
+from flamewatch.streaming.ingest import FileIngest, WholeFileIngest
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,9 +55,13 @@ def _watch_files(args: argparse.Namespace) -> None:
     """Clean the raw comment files that are new in a folder, and append their records to a table."""
     spark = build_session(args.master)
     cleaner = TextCleaner.load(Folder(spark, args.classifier)) if args.classifier else _cleaner(spark, args)
-    output = Folder(spark, args.output).claim(word_lists=cleaner.signature)
-    lines = stream_lines(Folder(spark, args.input), args.files_per_batch)
-    FileIngest(output, cleaner).start(lines, args.every).awaitTermination()
+    files, output = Folder(spark, args.input), Folder(spark, args.output)
+    output.claim(word_lists=cleaner.signature, quoting=args.quoted)
+    if args.quoted:
+        job, arrivals = WholeFileIngest(output, cleaner, files, quoted=True), stream_paths(files, args.files_per_batch)
+    else:
+        job, arrivals = FileIngest(output, cleaner), stream_lines(files, args.files_per_batch)
+    job.start(arrivals, args.every).awaitTermination()
 
 
 def _train(args: argparse.Namespace) -> None:
@@ -92,11 +96,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--rows", type=int, default=20, help="rows of the result to print")
 
     classify = add("classify-files", _classify_files, "input", "output")
-    classify.add_argument("--quoted", action="store_true", help="read the files as quoted CSV")
     classify.add_argument("--co-labels", action="store_true", help="show each model the other five true labels")
     watch = add("watch-files", _watch_files, "input", "output")
     watch.add_argument("--every", help="keep watching at an interval such as '1 minute'; by default catch up and stop")
     watch.add_argument("--files-per-batch", type=int, default=1000)
+    for options in (classify, watch):
+        options.add_argument("--quoted", action="store_true", help="read the files as quoted CSV")
     cleaning = watch.add_mutually_exclusive_group()
     cleaning.add_argument("--classifier", help="folder of a saved classifier, to clean as its training set was")
     for options, lemmas in ((classify, "lemmas from the files' own words"), (cleaning, "no lemmas")):

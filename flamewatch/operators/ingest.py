@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS, label_total
-from flamewatch.sources.comment_files import BAD_LABEL, FIELD_COUNT, VALID
+from flamewatch.sources.comment_files import BAD_LABEL, FIELD_COUNT, UNCLOSED_QUOTE, VALID
 from flamewatch.sources.storage import Folder
 
 # The publisher's id, its train/test marker and its label total, which no model may learn from.
@@ -72,3 +72,20 @@ def audit_files(records: DataFrame) -> DataFrame:
         F.count_if((status == VALID) & wrong_total).alias("n_wrong_total"),
         F.max(F.length("raw_line")).alias("longest_line"),
     )
+
+
+def audit_quoted_files(records: DataFrame) -> DataFrame:
+    """Per file: its records by status, the lines lost to unclosed quotes, and what its valid records need.
+
+    ``n_quoted`` of those have a quote and ``n_multiline`` a line break, so a reader without quoting would spoil them.
+    """
+    status, valid = F.col("status"), F.when(F.col("status") == VALID, F.col("raw_line"))
+    return records.groupBy("file_name").agg(
+        F.count(valid).alias("n_valid"),
+        F.count_if(status == FIELD_COUNT).alias("n_field_count"),
+        F.count_if(status == BAD_LABEL).alias("n_bad_label"),
+        F.count_if(status == UNCLOSED_QUOTE).alias("n_unclosed_lines"),
+        F.count_if(valid.contains('"')).alias("n_quoted"),
+        F.count_if(valid.contains("\n")).alias("n_multiline"),
+        F.max(F.length(valid)).alias("longest_record"),
+    )

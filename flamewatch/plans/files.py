@@ -53,6 +53,13 @@ def ingest_audit(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingest.audit_files(comment_files.read_records(_land(inputs, inputs.output("ingest_audit", output))))
 
 
+def ingest_quoted_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Account for each raw file as quoted CSV: usable records, rejected ones, and lines lost to unclosed quotes."""
+    inputs = Inputs(spark, data_dir)
+    landed = _land(inputs, inputs.output("ingest_quoted_audit", output))
+    return ingest.audit_quoted_files(comment_files.read_records(landed, quoted=True))
+
+
 def project_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the text of each valid archived line."""
     return ingest.project_comments(_archived_records(Inputs(spark, data_dir)), _LINE_KEY)

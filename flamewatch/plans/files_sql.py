@@ -28,17 +28,39 @@ SELECT file_name, status, source_id, comment_text, {LABEL_COLUMNS} FROM valid
 UNION ALL BY NAME
 SELECT file_name, status, raw_line AS bad_line FROM records WHERE status <> 'valid'"""
 
-INGEST_QUOTED_RECORDS = rf"""
-WITH files AS (
-    SELECT file_name, string_agg(raw_line, chr(10) ORDER BY line_no) AS content FROM comment_lines GROUP BY 1),
-whole AS (SELECT file_name, unnest(regexp_extract_all(content, '(?:"[^"]*"|[^"\n])+')) AS record FROM files),
+# A field is plain or opens with a quote. After its closing quote more may follow, unless it has run over a line.
+_CLOSED = r'"(?:[^"]|"")*"'
+_TAIL = r'(?:[^",\n][^,\n]*)?'
+_FIELD = f"(?:{_CLOSED})?{_TAIL}"
+_SOUND_FIELD = rf'(?:{_CLOSED}|(?:"(?:[^"\n]|"")*")?{_TAIL})'
+
+_QUOTED_RECORDS = rf"""
+files AS (
+    SELECT file_name, string_agg(raw_line || chr(10), '' ORDER BY line_no) AS content FROM comment_lines GROUP BY 1),
+whole AS (
+    SELECT file_name,
+        unnest(regexp_extract_all(content, '(?:{_FIELD},)*(?:{_FIELD}\n|"(?:[^"]|"")*$)'))[:-2] AS record
+    FROM files),
 split AS (
-    SELECT file_name, [
-        if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
-        FOR field IN regexp_extract_all(record || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
-    FROM whole),
-{_RECORDS}
-SELECT file_name, source_id, comment_text, {LABEL_COLUMNS} FROM valid"""
+    SELECT file_name, record, regexp_full_match(record, '(?:{_SOUND_FIELD},)*{_SOUND_FIELD}') AS is_closed, [
+        replace(regexp_extract(field, '^{_CLOSED}')[2:-2], '""', '"') || regexp_replace(field, '^{_CLOSED}', '')
+        FOR field IN regexp_extract_all(record || ',', '({_FIELD}),', 1) IF is_closed] AS fields
+    FROM whole WHERE record <> ''),
+{_RECORDS}"""
+
+INGEST_QUOTED_RECORDS = f"WITH {_QUOTED_RECORDS} SELECT file_name, source_id, comment_text, {LABEL_COLUMNS} FROM valid"
+
+INGEST_QUOTED_AUDIT = f"""
+WITH {_QUOTED_RECORDS}
+SELECT file_name,
+    count(*) FILTER (status = 'valid') AS n_valid,
+    count(*) FILTER (status = 'field_count' AND is_closed) AS n_field_count,
+    count(*) FILTER (status = 'bad_label') AS n_bad_label,
+    sum(if(is_closed, 0, len(string_split(record, chr(10)))))::BIGINT AS n_unclosed_lines,
+    count(*) FILTER (status = 'valid' AND contains(record, '"')) AS n_quoted,
+    count(*) FILTER (status = 'valid' AND contains(record, chr(10))) AS n_multiline,
+    max(length(record)) FILTER (status = 'valid')::INT AS longest_record
+FROM records GROUP BY 1"""
 
 INGEST_AUDIT = f"""
 WITH {PARSED_LINES}

@@ -12,7 +12,7 @@ from flamewatch.sources.landing import land_files, stream_manifests, write_manif
 from flamewatch.sources.storage import Folder
 from flamewatch.streaming.corpus import ModelRefresher, RatedCorpus
 from flamewatch.streaming.feed import CommentTagger, HourlyFlags, IdfUpdater
-from flamewatch.streaming.ingest import LandedFileIngest
+from flamewatch.streaming.ingest import WholeFileIngest
 from flamewatch.streaming.monitoring import ConfusionMonitor, EventLog
 from flamewatch.streaming.replay import files_per_batch, replay
 
@@ -24,7 +24,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None =
     files = land_files(inputs.table("comment_lines"), folder / "files")
     n_files = write_manifests(files, folder / "manifests")
     arrivals = stream_manifests(folder / "manifests", files_per_batch(n_files))
-    return LandedFileIngest(folder, inputs.cleaner, files).catch_up(arrivals)
+    return WholeFileIngest(folder, inputs.cleaner, files).catch_up(arrivals)
 
 
 def stream_categorize_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

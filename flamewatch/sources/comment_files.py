@@ -5,6 +5,7 @@ Readers return every record with a ``status``, so that callers can quarantine wh
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -38,15 +39,14 @@ VALID, UNCLOSED_QUOTE, FIELD_COUNT, BAD_LABEL = "valid", "unclosed_quote", "fiel
 PART_FIELDS = [StructField("file_name", StringType()), StructField("part", LongType())]
 
 _RAW_LINE = StructField("raw_line", StringType())
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 # By default Spark would skip a file that is moved in with a modification time over a week old.
 ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def scan_lines(folder: Folder, paths: Sequence[str] | None = None) -> DataFrame:
     """``(file_name, raw_line)`` for every line of a folder's files, or of those at ``paths``. Large files are split."""
-    reader = folder.spark.read.schema(_line_schema(folder))
-    lines = reader.text(folder.path) if paths is None else reader.option("basePath", folder.path).text(list(paths))
-    return _with_file_name(lines)
+    return _with_file_name(_read_text(folder, paths))
 
 
 def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
@@ -55,26 +55,33 @@ def stream_lines(folder: Folder, files_per_batch: int) -> DataFrame:
     return _with_file_name(reader.schema(_line_schema(folder)).text(folder.path))
 
 
+def stream_paths(folder: Folder, files_per_batch: int) -> DataFrame:
+    """The stream of each new file's ``path``, for readers that need a file's lines in order. No content is read."""
+    reader = folder.spark.readStream.format("binaryFile").options(maxFilesPerTrigger=files_per_batch, **ANY_AGE)
+    return reader.schema(_FILE_SCHEMA).load(folder.path).select("path")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split ``raw_line`` at every comma into the record's fields. Quotes mean nothing here."""
     return _parse(lines, F.split("raw_line", ","), F.lit(True))
 
 
-def read_records(folder: Folder, quoted: bool = False) -> DataFrame:
-    """Every record of a folder's files: ``file_name``, ``raw_line``, the ten fields and ``status``.
+def read_records(folder: Folder, quoted: bool = False, paths: Sequence[str] | None = None) -> DataFrame:
+    """Every record of the files that ``scan_lines`` reads: ``file_name``, ``raw_line``, the ten fields and ``status``.
 
     With ``quoted``, a text in double quotes may hold commas, line breaks and doubled quotes, and empty lines
     between records are skipped. A record may have any size. Each line that an unclosed quote swallows has the
     status ``unclosed_quote``; the damage ends at the next quote, or with the file.
     """
     if not quoted:
-        return parse_lines(scan_lines(folder))
-    lines = folder.spark.read.schema(_line_schema(folder)).text(folder.path, lineSep="\n")
+        return parse_lines(scan_lines(folder, paths))
+    lines = _read_text(folder, paths, lineSep="\n")
     file, part = (F.col("file_name"), F.col("part")) if "part" in lines.columns else (F.col("_metadata.file_path"), 0)
     chunk = F.struct(F.lit(part).alias("part"), "_metadata.file_block_start")
     places = file.alias("file"), chunk.alias("chunk"), F.monotonically_increasing_id().alias("position")
     records = quoting.join_lines(_with_file_name(lines, *places))
-    records = records.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", "")).where("raw_line != ''")
+    records = records.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
+    records = records.where("raw_line != '' OR NOT is_closed")
     return _parse(records, quoting.split_fields(F.col("raw_line")), F.col("is_closed")).drop("is_closed")
 
 
@@ -109,6 +116,14 @@ def _validate(records: DataFrame, fault: Column) -> DataFrame:
     return records.withColumns(labels | others).withColumn("status", status)
 
 
+def _read_text(folder: Folder, paths: Sequence[str] | None, **options: str) -> DataFrame:
+    reader = folder.spark.read.schema(_line_schema(folder)).options(**options)
+    if paths is None:
+        return reader.text(folder.path)
+    # Spark takes a path for a pattern, so a name such as "export [1].csv" has to be escaped.
+    return reader.option("basePath", folder.path).text([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
+
+
 def _line_schema(folder: Folder) -> StructType:
     is_landed = any(name.startswith("file_name=") for name in folder.names())
     return StructType([_RAW_LINE, *PART_FIELDS] if is_landed else [_RAW_LINE])

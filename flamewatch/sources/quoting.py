@@ -18,11 +18,12 @@ _RECORD = ["file", "first_chunk", "later_starts"]
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a whole record, without their enclosing quotes and with doubled quotes made single."""
+    """The fields of a whole record, without their enclosing quotes and with doubled quotes inside made single."""
 
     def unquote(field: Column) -> Column:
-        bare = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, rf'(?s)\A"({_QUOTED_TEXT})"?(.*)', part) for part in (1, 2))
+        bare = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), bare).otherwise(field)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquote)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))

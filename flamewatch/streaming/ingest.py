@@ -8,7 +8,7 @@ from flamewatch.functions import text
 from flamewatch.functions.labels import LABELS, LABELS_SCHEMA
 from flamewatch.operators.cleaning import TextCleaner
 from flamewatch.operators.ingest import accepted, rejected
-from flamewatch.sources.comment_files import parse_lines, scan_lines
+from flamewatch.sources.comment_files import parse_lines, read_records
 from flamewatch.sources.storage import Folder, cached
 from flamewatch.streaming.batch_log import BatchLog
 from flamewatch.streaming.job import StreamJob
@@ -24,8 +24,12 @@ class FileIngest(StreamJob):
         self.cleaner = cleaner
         self.quarantine = BatchLog(folder / "quarantine", "file_name string, status string, bad_line string")
 
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        """All records that a batch brings, with their ``status``."""
+        return parse_lines(batch)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(batch)) as records:
+        with cached(self.records_of(batch)) as records:
             self.quarantine.at(batch_id).write(rejected(records))
             cleaned = self.cleaner.with_terms(accepted(records))
             clean_text = text.join_tokens("terms").alias("clean_text")
@@ -35,15 +39,16 @@ class FileIngest(StreamJob):
         return self.log.read_all()
 
 
-class LandedFileIngest(FileIngest):
-    """The same for files that landed in parts, from ``stream_manifests``.
+class WholeFileIngest(FileIngest):
+    """The same from a stream of paths: ``stream_paths``, or ``stream_manifests`` for files that landed in parts.
 
-    A batch takes all the parts of its files, so many tasks read a long file and nobody sees half of it.
+    A batch takes its files whole, so many tasks read a long file and nobody sees half of it. The files may
+    therefore be ``quoted``, with records of several lines.
     """
 
-    def __init__(self, folder: Folder, cleaner: TextCleaner, files: Folder):
+    def __init__(self, folder: Folder, cleaner: TextCleaner, files: Folder, quoted: bool = False):
         super().__init__(folder, cleaner)
-        self.files = files
+        self.files, self.quoted = files, quoted
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        super().process(scan_lines(self.files, [row.path for row in batch.select("path").collect()]), batch_id)
+    def records_of(self, batch: DataFrame) -> DataFrame:
+        return read_records(self.files, self.quoted, [row.path for row in batch.select("path").collect()])

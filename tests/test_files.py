@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from flamewatch import cli
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators import ingest
 from flamewatch.plans import files, files_sql, workflow
@@ -16,7 +17,7 @@ from flamewatch.sources.comment_files import read_records, scan_lines
 from flamewatch.sources.landing import land_files
 from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import SCHEMAS, small_table
-from tests import brute_force
+from tests import brute_force, tables
 
 
 def archive(spark, contents):
@@ -117,6 +118,37 @@ def test_each_fault_of_a_quoted_record_has_its_own_reason(spark, folder, lines_p
     assert Counter(map(tuple, quarantine)) == Counter([*unclosed, ("field_count", short), ("bad_label", mislabelled)])
 
 
+def test_files_with_quotes_in_all_the_wrong_places_read_as_they_do_in_one_piece(spark, folder, tmp_path):
+    draw, lines = random.Random(11), []
+    for number in range(40):
+        texts = ("".join(draw.choices(['"', '"', '""', "a", ",", "\n"], k=draw.randint(0, 4))) for _ in range(8))
+        content = "\n".join(f"{text},c,0,0,0,,0,0,{draw.choice('012')},0" for text in texts)
+        lines += [(f"{number}.csv", n, line) for n, line in enumerate(content.split("\n"), 1)]
+    data_dir = tables.write(tmp_path / "data", tables.EMPTY | {"comment_lines": lines})
+    landed = land_files(small_table(spark, lines, SCHEMAS["comment_lines"]), folder / "files", lines_per_part=3)
+    records = (folder / "records").store(read_records(landed, quoted=True))
+
+    valid = ingest.accepted(records).select("file_name", "source_id", "comment_text", *LABELS).toArrow()
+    brute_force.assert_same_rows(valid, brute_force.query(data_dir, files_sql.INGEST_QUOTED_RECORDS))
+    audit = ingest.audit_quoted_files(records).toArrow()
+    brute_force.assert_same_rows(audit, brute_force.query(data_dir, files_sql.INGEST_QUOTED_AUDIT))
+    assert all(any(column.to_pylist()) for column in audit.columns)
+
+
+def test_quoted_files_are_cleaned_once_each_as_they_land(spark, tmp_path):
+    arrivals, output = tmp_path / "arrivals", str(tmp_path / "out")
+    arrivals.mkdir()
+    contents = {"a [1] 50%.csv": '"cats,\ndogs",c1,0,0,0,,0,0,0,0\n"cut off', "b.csv": "x,c2,0,0,0,,0,0,1,1"}
+    for name, content in contents.items():
+        (arrivals / name).write_text(content)
+        cli.main(["watch-files", str(arrivals), output, "--quoted"])
+    cleaned = spark.read.parquet(f"{output}/records").select("file_name", "clean_text", "batch").collect()
+    assert sorted(cleaned) == [("a [1] 50%.csv", "cats dogs", 0), ("b.csv", "x", 1)]
+    assert spark.read.parquet(f"{output}/quarantine").select("status").collect() == [("unclosed_quote",)]
+    with pytest.raises(ValueError, match="quoting"):
+        cli.main(["watch-files", str(arrivals), output])
+
+
 def test_no_task_gathers_what_an_unclosed_quote_swallows(spark, folder):
     line = """if(id = 0, '"', 'x') AS raw_line"""
     lines = spark.range(40_000).selectExpr("'a.csv' AS file_name", "id + 1 AS line_no", line)
