@@ -128,6 +128,12 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return points[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
 
 
+def return_unused_memory() -> None:
+    """Give back what earlier tasks of this worker have freed. Both allocators keep it, and Python cannot use it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], max_bytes: int) -> Iterator[pa.Table]:
     """Recut batches that are sorted by ``keys`` into tables of about ``max_bytes`` that split no group."""
     held, size, last = [], 0, None

@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from flamewatch.llm.arrays import binaries, flat_bytes
 
-_MAX_CACHED_WORDS = 500_000
+# Just under the size at which a dictionary doubles its table.
+_MAX_CACHED_WORDS = 340_000
 _MAX_CACHED_LENGTH = 40
 
 # Latin-1 letters, and then any ASCII punctuation that can open neither a contraction nor a special token.

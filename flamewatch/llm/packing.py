@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flamewatch.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges, text_slices
+from flamewatch.llm.arrays import binaries, flat_bytes, offsets_of, owners, ranges, return_unused_memory, text_slices
 from flamewatch.llm.encoding import Encoder
 from flamewatch.llm.frames import Layout, share, text_of
 
 _ID_BYTES = 4
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096) -> DataFrame:
@@ -42,6 +42,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: i
     layout = Layout(spark, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
     def cut(batches):
+        return_unused_memory()
         end, nothing = pa.array([end_id.to_bytes(_ID_BYTES, "little"), b""], pa.large_binary())
         for batch in batches:
             for part in text_slices(batch["text"], _CHUNK_BYTES):
@@ -70,6 +71,7 @@ def place_pieces(pieces: DataFrame, n_shards: int, window: int = 4096) -> DataFr
     layout = Layout(pieces.sparkSession, "sequence_id long, offset long")
 
     def place(batches):
+        return_unused_memory()
         current, windows = None, None
         for batch in batches:
             places = np.empty((2, len(batch)), np.int64)
