@@ -33,6 +33,16 @@ def share(spark: SparkSession, value: Any) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(value))
 
 
+def shrink_heaps(spark: SparkSession) -> None:
+    """Ask the executors for a full garbage collection, before work that needs its memory in Python.
+
+    A JVM keeps the heap that it has once used until such a collection, and shares one limit with its workers.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    calls = spark.range(cores, numPartitions=cores).select(F.reflect(F.lit("java.lang.System"), F.lit("gc")))
+    calls.write.format("noop").mode("append").save()
+
+
 class Layout:
     """The columns that a kernel returns, as Spark and as Arrow describe them.
 
