@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flamewatch.llm import decontamination, jobs, packing, repeats, simhash, toxicity
+from flamewatch.llm.frames import shrink_heaps
 from flamewatch.session import build_session
 from flamewatch.sources.storage import Folder, materialize, release, signature
 from flamewatch.sources.tables import table_path
@@ -48,6 +49,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A document that loses all its text is dropped. Null and empty texts pass unchanged, rows with equal ids take
     nothing from each other, and a very long text is searched in full.
     """
+    shrink_heaps(spark)
     kept = repeats.remove_repeats(docs, jobs.REPEAT_BYTES)
     if "n_chars" not in docs.columns:
         return kept
@@ -69,6 +71,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just its end id, a repeated row is packed again, and a very long text is cut up.
     """
+    shrink_heaps(spark)
     tokenizer = jobs.tokenizer_file(jobs.PACKING_TOKENIZER)
     pieces = packing.pack_documents(docs, tokenizer, jobs.END_ID, jobs.SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*jobs.PIECE_COLUMNS, "ids")
