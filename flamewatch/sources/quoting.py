@@ -1,19 +1,27 @@
 """Quoted CSV records from lines that many tasks read. Spark's own reader takes a whole file in one task.
 
 A quote opens a field only at the field's start, so a stray one, as in ``5" nail``, is an ordinary character.
-Each line either keeps, flips or settles whether a quoted field is open. That state is carried forward in two
-levels, within chunks of a file and then over its chunks, so no task sees a whole file.
+Each line either keeps, flips or settles whether a quoted field is open. A task cannot know that state at the start
+of its chunk of a file, so it follows both possibilities as it reads. One row per chunk then tells which was true.
+The files are read once, no task sees a whole file, and a record of one line is never sorted or grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flamewatch.sources.storage import materialize
+
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
 _ENDS_OPEN = rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
 _TEXT_AFTER_QUOTE = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
+_CHUNK = ["file", "chunk"]
 _RECORD = ["file", "first_chunk", "later_starts"]
 
 
@@ -34,10 +42,13 @@ def join_lines(lines: DataFrame) -> DataFrame:
 
     A closed record is put together whatever its size: first within each chunk, and then from those parts. A quote
     that is never closed may swallow most of a file, so its lines come back one by one, and not ``is_closed``.
+
+    A chunk's lines must follow each other in one partition, as a scan gives them. They are stored in the shared
+    folder, so their chunks stay the same even if the cluster changes its size.
     """
-    placed = _place_in_records(lines)
+    placed = _with_states(lines)
     alone = ~F.col("open_before") & ~F.col("opens")
-    pieces = placed.where(~alone)
+    pieces = _place_in_records(placed.where(~alone))
     joined = pieces.join(_closures(pieces), [*_RECORD, "chunk"])
     joined = joined.withColumn("apart", F.when(~F.col("is_closed"), F.struct("chunk", "position")))
     for within, order in ((["chunk"], "position"), ([], "chunk")):
@@ -62,54 +73,75 @@ def _closures(pieces: DataFrame) -> DataFrame:
     return chunks.select(*_RECORD, "chunk", is_closed.alias("is_closed"))
 
 
-def _place_in_records(lines: DataFrame) -> DataFrame:
-    """Name each line's record by the chunk where it starts, and by how many more records start in that chunk."""
-    line, chunk = F.col("raw_line"), ["file", "chunk"]
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add whether a quoted field is ``open_before`` each line, and whether one ``opens`` or ``stays_open`` in it."""
+    line = F.col("raw_line")
     opens = line.contains('"') & line.rlike(_ENDS_OPEN)
     stays_open = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)
-    in_chunk, in_file = Window.partitionBy(chunk).orderBy("position"), Window.partitionBy("file").orderBy("chunk")
-    lines = lines.withColumns({"opens": opens, "stays_open": stays_open}).withColumns(
-        {
-            "flips": F.col("opens") & ~F.col("stays_open"),
-            "settles": F.when(F.col("opens") == F.col("stays_open"), F.col("opens")),
-        }
-    )
-    lines = _carry_forward(lines, in_chunk)
+    # Nondeterministic, because a result depends on the rows before it: Spark must not move a filter below it.
+    follow = F.arrow_udf(follow_quotes, "if_closed boolean, if_open boolean").asNondeterministic()
+    lines = lines.withColumns({"opens": opens, "stays_open": stays_open})
+    lines = materialize(lines.withColumn("before", follow(F.xxhash64(*_CHUNK), "opens", "stays_open")), "quoted-lines")
+
+    # Stored, so that Spark knows its size and need not shuffle the lines to find out.
+    lines = lines.join(materialize(_chunks_that_begin_open(lines), "open-chunks"), _CHUNK, "left")
+    open_before = F.when(F.isnull("carried_from"), F.col("before.if_closed")).otherwise(F.col("before.if_open"))
+    return lines.withColumn("open_before", open_before)
+
 
-    summaries = lines.groupBy(chunk).agg(
-        F.max_by("flipped", "position").alias("flips"),
-        F.max_by(F.coalesce("settles", F.col("origin") != F.col("flipped")), "position").alias("settles"),
-        F.bool_or(~_open_before(F.lit(True))).alias("starts_even_if_open"),
+def follow_quotes(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Whether a field is open before each line, ``if_closed`` and ``if_open`` at the start of the line's chunk.
+
+    A batch has each line's chunk, whether it ``opens`` a field, and whether an open one ``stays_open`` in it.
+    """
+    at_start = np.array([[False], [True]])
+    last_chunk, carried = None, at_start
+    for batch in batches:
+        chunks, opens, stays_open = (column.to_numpy(zero_copy_only=False) for column in batch)
+        starts_chunk = np.append(chunks[0] != last_chunk, chunks[1:] != chunks[:-1])
+        # The state is known where a batch or a chunk starts, and after a line that settles it. Flips give the rest.
+        is_known = np.append(True, (opens == stays_open)[:-1]) | starts_chunk
+        known = np.where(starts_chunk, at_start, np.hstack([carried, np.tile(opens[:-1], (2, 1))]))
+        last_known = np.flatnonzero(is_known)[is_known.cumsum() - 1]
+        flipped = np.logical_xor.accumulate(np.append(False, (opens & ~stays_open)[:-1]))
+        before = known[:, last_known] ^ flipped ^ flipped[last_known]
+        last_chunk, carried = chunks[-1], np.where(before[:, -1:], stays_open[-1], opens[-1])
+        yield pa.StructArray.from_arrays(list(before), ["if_closed", "if_open"])
+
+
+def _chunks_that_begin_open(lines: DataFrame) -> DataFrame:
+    """``(file, chunk, carried_from)``: the chunks that begin inside a quoted field, and where its record starts."""
+
+    def ends_open(before: str) -> Column:
+        return F.max_by(F.when(F.col(before), F.col("stays_open")).otherwise(F.col("opens")), "position")
+
+    chunks = lines.groupBy(_CHUNK).agg(
+        ends_open("before.if_closed").alias("opens"),
+        ends_open("before.if_open").alias("stays_open"),
+        F.bool_or(~F.col("before.if_open")).alias("starts_even_if_open"),
     )
-    summaries = _carry_forward(summaries, in_file).withColumn("begins_open", _open_before(F.lit(False)))
+    # A whole chunk keeps, flips or settles the state, just as a line does. The origin is the state at the file's
+    # start from which flips alone would have led to what the last settling chunk left.
+    earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    origin = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
     has_start = F.when(~F.col("begins_open") | F.col("starts_even_if_open"), F.col("chunk"))
-    summaries = summaries.select(*chunk, "begins_open", F.max(has_start).over(_earlier(in_file)).alias("carried_from"))
+    return (
+        chunks.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
+        .withColumn("begins_open", F.coalesce(origin, F.lit(False)) != flipped)
+        .withColumn("carried_from", F.max(has_start).over(earlier))
+        .where("begins_open")
+        .select(*_CHUNK, "carried_from")
+    )
+
 
-    starts = ~F.col("open_before")
-    lines = lines.join(summaries, chunk).withColumn("open_before", _open_before(F.col("begins_open")))
-    so_far, in_all = F.count_if(starts).over(in_chunk), F.count_if(starts).over(Window.partitionBy(chunk))
-    return lines.withColumns(
+def _place_in_records(pieces: DataFrame) -> DataFrame:
+    """Name each piece's record by the chunk where it starts, and by how many more such records start in that chunk."""
+    chunk, starts = Window.partitionBy(_CHUNK), F.count_if(~F.col("open_before"))
+    so_far, in_all = starts.over(chunk.orderBy("position")), starts.over(chunk)
+    return pieces.withColumns(
         {
             "first_chunk": F.when(so_far > 0, F.col("chunk")).otherwise(F.col("carried_from")),
             "later_starts": F.when(so_far > 0, in_all - so_far).otherwise(0),
         }
     )
-
-
-def _carry_forward(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add ``flipped``, the parity of the ``flips`` so far, and ``origin``.
-
-    A step that ``settles`` the state makes all before it irrelevant. ``origin`` is the state at the very
-    beginning from which flips alone would have led to the same, or null while no earlier step settled it.
-    """
-    steps = steps.withColumn("flipped", F.count_if("flips").over(order) % 2 == 1)
-    origin = F.last(F.col("settles") != F.col("flipped"), ignorenulls=True)
-    return steps.withColumn("origin", origin.over(_earlier(order)))
-
-
-def _open_before(at_beginning: Column) -> Column:
-    return F.coalesce("origin", at_beginning) != (F.col("flipped") != F.col("flips"))
-
-
-def _earlier(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
