@@ -5,8 +5,8 @@ through the components that changed, and few do once the clusters settle. The ne
 dot products and the centroids' own lengths. All of it is integer arithmetic, so no error builds up and the result
 does not depend on the partitioning.
 
-A round is one scan that stores the new matrix in the shared folder, and one that sums the clusters. Only those
-sums are shuffled, a row per task and cluster, so a cluster may hold any share of the vectors.
+A round is one scan. It stores the new matrix in the shared folder, and with it each task's sum of every cluster.
+Only those sums are shuffled, so a cluster may hold any share of the vectors.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ from flamewatch.sources.tables import small_table
 # The squared distance between vectors of up to this length, or their rounded means, fits a long.
 MAX_LENGTH = 1.5e9
 
-_MATRIX = "vec_id long, vector array<long>, in_range boolean, dots array<long>, cluster int, distance long"
+# A row is a vector's, unless it has a size: then it holds one task's sums of a cluster.
+_MATRIX = """
+    vec_id long, vector array<long>, in_range boolean, dots array<long>, distance long,
+    cluster int, size long, sums array<long>"""
 _WIDE = "decimal(38, 0)"
 
 
@@ -45,6 +48,13 @@ class Clustering:
         schema = f"cluster int, centroid array<long>, size long, inertia {_WIDE}"
         return small_table(self.assignments.sparkSession, rows, schema)
 
+    def assign(self, vectors: DataFrame) -> DataFrame:
+        """The ``assignments`` of other vectors to these centroids, which stay where they are; no shuffle.
+
+        Odd rows fare as in ``cluster_vectors``. Without centroids, every cluster and distance is null.
+        """
+        return _assignments(_from_origin(_usable(vectors, self.centroids.shape[1]), self.centroids))
+
 
 def cluster_vectors(vectors: DataFrame, width: int, k: int, rounds: int, seed: int = 0) -> Clustering:
     """Cluster ``(vec_id, vector)``, whose vectors are integer arrays; other columns are ignored.
@@ -64,15 +74,14 @@ def cluster_vectors(vectors: DataFrame, width: int, k: int, rounds: int, seed: i
     starts = rows.where("in_range").orderBy(draw.asc_nulls_last(), "vector").limit(k).select("vector").collect()
     centroids = np.array([row.vector for row in starts], np.int64).reshape(-1, width)
 
-    at_origin = rows.withColumn("dots", F.array_repeat(F.lit(0).cast("long"), len(centroids)))
-    matrix = materialize(_moved(at_origin, np.zeros_like(centroids), centroids), "distance-matrix")
+    matrix = materialize(_from_origin(rows, centroids), "distance-matrix")
     for _ in range(rounds):
         before, centroids = centroids, _means(matrix, centroids)
         if np.array_equal(before, centroids):
             break
-        earlier, matrix = matrix, materialize(_moved(matrix, before, centroids), "distance-matrix")
+        earlier, matrix = matrix, materialize(_moved(_vector_rows(matrix), before, centroids), "distance-matrix")
         release(earlier)
-    return Clustering(centroids, matrix.select("vec_id", "cluster", "distance"))
+    return Clustering(centroids, _assignments(matrix))
 
 
 def update_dots(dots: np.ndarray, components: np.ndarray, moves: np.ndarray) -> None:
@@ -90,40 +99,49 @@ def _usable(vectors: DataFrame, width: int) -> DataFrame:
     return rows.where(whole).withColumn("in_range", squares <= MAX_LENGTH**2)
 
 
-def _moved(matrix: DataFrame, before: np.ndarray, after: np.ndarray) -> DataFrame:
-    """The matrix, and each vector's nearest centroid, once the centroids have moved."""
-    layout, shared = Layout(matrix.sparkSession, _MATRIX), share(matrix.sparkSession, (before, after))
+def _from_origin(rows: DataFrame, centroids: np.ndarray) -> DataFrame:
+    """The first matrix: the centroids move to their places from the origin, where all dot products are 0."""
+    at_origin = rows.withColumn("dots", F.array_repeat(F.lit(0).cast("long"), len(centroids)))
+    return _moved(at_origin, np.zeros_like(centroids), centroids)
+
+
+def _moved(rows: DataFrame, before: np.ndarray, after: np.ndarray) -> DataFrame:
+    """The matrix, each vector's nearest centroid and the clusters' sums, once the centroids have moved."""
+    layout, shared = Layout(rows.sparkSession, _MATRIX), share(rows.sparkSession, (before, after))
 
     def update_distances(batches):
         old, new = shared.value
+        sizes, sums = np.zeros(len(new), np.int64), np.zeros(new.shape[::-1], np.int64)
         for batch in batches:
             components, dots = _transposed(batch["vector"], new.shape[1]), _transposed(batch["dots"], len(new))
             update_dots(dots, components, new - old)
-            distances = (components**2).sum(axis=0) - 2 * dots + (new**2).sum(axis=1, keepdims=True)
-            nearest = [distances.argmin(axis=0), distances.min(axis=0)] if len(new) else np.zeros((2, len(batch)), int)
-            too_long = ~batch["in_range"].to_numpy(zero_copy_only=False)
+            distances, clusters = _nearest(components, dots, new)
+            placed = batch["in_range"].to_numpy(zero_copy_only=False) & (len(new) > 0)
+            members = clusters[placed]
+            sizes += np.bincount(members, minlength=len(new))
+            for own_sums, component in zip(sums, components):
+                np.add.at(own_sums, members, component[placed])
+
             lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(new), dots.T.ravel())
-            yield layout.batch([*batch.columns[:3], lists, *(pa.array(column, mask=too_long) for column in nearest)])
+            nearest = (pa.array(column, mask=~placed) for column in (distances, clusters))
+            yield layout.batch([*batch.columns[:3], lists, *nearest, *[pa.nulls(len(batch))] * 2])
+        filled = np.flatnonzero(sizes)
+        yield layout.batch([*[pa.nulls(len(filled))] * 5, filled, sizes[filled], list(sums.T[filled])])
 
-    return matrix.select(layout.fields.names[:4]).mapInArrow(update_distances, layout.fields)
+    return rows.select(layout.fields.names[:4]).mapInArrow(update_distances, layout.fields)
 
 
-def _means(matrix: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """Each cluster's mean, rounded down; the old centroid if it is empty."""
-    (k, width), layout = centroids.shape, Layout(matrix.sparkSession, "cluster int, size long, sums array<long>")
+def _nearest(components: np.ndarray, dots: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Two rows: each vector's squared distance to its nearest centroid, and that centroid's number."""
+    if not len(centroids):
+        return np.zeros((2, components.shape[1]), np.int64)
+    distances = (centroids**2).sum(axis=1, keepdims=True) - 2 * dots
+    return np.array([distances.min(axis=0) + (components**2).sum(axis=0), distances.argmin(axis=0)])
 
-    def sum_clusters(batches):
-        sizes, sums = np.zeros(k, np.int64), np.zeros((width, k), np.int64)
-        for batch in batches:
-            clusters = batch["cluster"].to_numpy()
-            sizes += np.bincount(clusters, minlength=k)
-            for own_sums, component in zip(sums, _transposed(batch["vector"], width)):
-                np.add.at(own_sums, clusters, component)
-        filled = np.flatnonzero(sizes)
-        yield layout.batch([filled, sizes[filled], list(sums.T[filled])])
 
-    parts = matrix.where("in_range").select("cluster", "vector").mapInArrow(sum_clusters, layout.fields)
-    cells = parts.select("cluster", "size", F.posexplode("sums").alias("component", "sum"))
+def _means(matrix: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """Each cluster's mean, rounded down; the old centroid if it is empty. No vector is read."""
+    cells = matrix.where(F.isnotnull("size")).select("cluster", "size", F.posexplode("sums").alias("component", "sum"))
     totals = cells.groupBy("cluster", "component").agg(F.sum(F.col("sum").cast(_WIDE)), F.sum("size"))
     means = centroids.copy()
     for cluster, component, total, size in totals.collect():
@@ -131,6 +149,14 @@ def _means(matrix: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return means
 
 
+def _vector_rows(matrix: DataFrame) -> DataFrame:
+    return matrix.where(F.isnull("size"))
+
+
+def _assignments(matrix: DataFrame) -> DataFrame:
+    return _vector_rows(matrix).select("vec_id", "cluster", "distance")
+
+
 def _transposed(lists: pa.Array, width: int) -> np.ndarray:
     """Lists of one width as a matrix with a column for each."""
     return lists.flatten().to_numpy().reshape(len(lists), width).T.copy()

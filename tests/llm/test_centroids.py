@@ -10,7 +10,7 @@ import pytest
 
 from flamewatch.llm import jobs, jobs_sql
 from flamewatch.llm.centroids import cluster_vectors, update_dots
-from flamewatch.sources.storage import Folder, shared_root
+from flamewatch.sources.storage import Folder, materialize, shared_root
 from flamewatch.sources.tables import table_path
 from tests import brute_force
 from tests.llm import corpus
@@ -70,6 +70,27 @@ def test_no_usable_rows(spark):
         found = cluster_vectors(corpus.table(spark, rows, VECTORS), 1, 3, 2)
         assert list(map(tuple, found.assignments.collect())) == [(1, None, None)] * len(rows)
         assert found.clusters().count() == 0
+        assert tuple(found.assign(corpus.table(spark, [(2, [5])], VECTORS)).first()) == (2, None, None)
+
+
+def test_one_vector_may_be_a_third_of_the_rows_of_many_tasks(spark):
+    draw = np.random.default_rng(3)
+    rows = [(n, [7, -7] if n % 3 == 0 else draw.integers(-99, 99, 2).tolist()) for n in range(3000)]
+    centroids, assignments = k_means(rows, 6, 3)
+    found = cluster_vectors(corpus.table(spark, rows, VECTORS).repartition(17), 2, 6, 3)
+    assert found.centroids.tolist() == centroids
+    assert corpus.bag(found.assignments.collect()) == corpus.bag(assignments)
+
+
+def test_new_vectors_join_the_nearest_cluster_without_a_shuffle(spark, capsys):
+    found = cluster_vectors(corpus.table(spark, [(1, [0, 0]), (2, [10, 0])], VECTORS), 2, 2, 1)
+    left = found.centroids.tolist().index([0, 0])
+    new = [(3, [1, 1]), (4, [9, -2]), (5, [5, 0]), (6, None), (7, [1]), (8, [2**40, 0])]
+    assigned = found.assign(materialize(corpus.table(spark, new, VECTORS), "vectors"))
+    expected = [(3, left, 2), (4, 1 - left, 5), (5, 0, 25), (8, None, None)]
+    assert corpus.bag(assigned.collect()) == corpus.bag(expected)
+    assigned.explain()
+    assert "Exchange" not in capsys.readouterr().out
 
 
 def test_only_the_last_matrix_stays_in_the_shared_folder(spark, small_dir):
