@@ -7,6 +7,7 @@ That table is stored, which lets Spark split the joins' hot keys, such as a word
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from flamewatch.sources.storage import materialize
 
 SCORE_SCALE = 1_000_000
 
+_HEATS_PER_MERGE = 16
+
 
 def collocations(counts: DataFrame, absorb_pct: int = 50) -> DataFrame:
     """``(lang, phrase, a, l, r, score)`` for the phrases of two or more words that no longer phrase absorbs.
@@ -54,17 +57,26 @@ def top_collocations(counts: DataFrame, top: int = 2000, absorb_pct: int = 50) -
     """``(lang, rank, phrase, a, l, r, n, score)``: each language's ``top`` collocations, and its ``n`` words.
 
     They are ranked by score, then by count, then by their UTF-8 bytes. One language may have most of the phrases,
-    so it is dealt into heats first, and only the best of each heat meet in one task.
+    so they play a tournament: they are dealt into heats, and the best of a few heats meet in the next. However
+    large the corpus, no group that is ranked has much more than sixteen times ``top`` rows.
     """
-    n_heats = math.isqrt(counts.count() // max(top, 1)) + 1
     best = collocations(counts, absorb_pct)
-    for group in (["lang", F.pmod(F.xxhash64("phrase"), n_heats)], ["lang"]):
+    for group in [*(["lang", heat] for heat in _heats(counts.count(), max(top, 1))), ["lang"]]:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase"))
         best = best.withColumn("rank", rank).where(F.col("rank") <= top)
     best = best.join(counts.where(F.col("n_words") == 0).select("lang", "n"), "lang")
     return best.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 
 
+def _heats(n_phrases: int, top: int) -> Iterator[Column]:
+    """A phrase's heat in each round before the final."""
+    n_heats = math.ceil(n_phrases / (top * _HEATS_PER_MERGE))
+    heat = F.pmod(F.xxhash64("phrase"), n_heats)
+    while n_heats > 1:
+        yield heat
+        heat, n_heats = F.floor(heat / _HEATS_PER_MERGE), math.ceil(n_heats / _HEATS_PER_MERGE)
+
+
 def _wide(count: str) -> Column:
     """A count whose products may have 38 digits."""
     return F.col(count).cast("decimal(19, 0)")

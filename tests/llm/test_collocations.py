@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flamewatch.llm import jobs, jobs_sql, pair_tiles
-from flamewatch.llm.collocations import collocations, top_collocations
+from flamewatch.llm.collocations import _heats, collocations, top_collocations
 from flamewatch.llm.phrases import frequent_phrases
 from tests import brute_force
 from tests.llm import corpus
@@ -102,6 +102,27 @@ def test_scores_are_exact_beyond_64_bits_and_ties_go_to_the_first_cut(spark):
     assert set(found) - {row.phrase for row in collocations(counts, absorb_pct=49).collect()} == {"x y", "y z"}
 
 
+@pytest.mark.parametrize("n_phrases", [1_000, 30_000, 600_000])
+def test_no_ranked_group_grows_with_the_corpus(spark, n_phrases):
+    top, heats = 100, [*_heats(n_phrases, 100), F.lit(0)]
+    names = [f"heat{number}" for number in range(len(heats))]
+    phrases = spark.range(n_phrases).select(F.col("id").cast("string").alias("phrase"))
+    entrants = phrases.select(*heats).toDF(*names).groupBy(names).count().toPandas().set_index(names)["count"]
+    for number in range(len(names)):
+        entrants = entrants.groupby(names[number:]).sum()
+        assert entrants.max() < 18 * top
+        entrants = entrants.clip(upper=top)
+
+
+def test_the_best_survive_a_tournament_of_several_rounds(spark):
+    draw, totals = random.Random(2), {("en", ()): 10**6, ("en", ("the",)): 10**4}
+    for number in range(1500):
+        totals |= {("en", (f"w{number}",)): draw.randint(20, 22), ("en", ("the", f"w{number}")): draw.randint(10, 12)}
+    assert len(list(_heats(len(totals), 3))) == 2
+    rows = [(lang, " ".join(words), len(words), n) for (lang, words), n in totals.items()]
+    assert corpus.bag(top_collocations(corpus.table(spark, rows, COUNTS), top=3).collect()) == expected_top(totals, 3)
+
+
 def test_odd_rows(odd_docs):
     docs = odd_docs.withColumns({"lang": F.when(F.col("doc_id") > 6, "xx"), "phrase": F.lit(0), "n": F.lit(0)})
     rows = [(text, "xx" if (doc_id or 0) > 6 else None) for doc_id, text in corpus.ODD_DOCS]
