@@ -28,24 +28,40 @@ SELECT file_name, status, source_id, comment_text, {LABEL_COLUMNS} FROM valid
 UNION ALL BY NAME
 SELECT file_name, status, raw_line AS bad_line FROM records WHERE status <> 'valid'"""
 
-# A field is plain or opens with a quote. After its closing quote more may follow, unless it has run over a line.
+# A field is plain or opens with a quote. After its closing quote more may follow.
 _CLOSED = r'"(?:[^"]|"")*"'
 _TAIL = r'(?:[^",\n][^,\n]*)?'
 _FIELD = f"(?:{_CLOSED})?{_TAIL}"
-_SOUND_FIELD = rf'(?:{_CLOSED}|(?:"(?:[^"\n]|"")*")?{_TAIL})'
+_ENDS_OPEN = f'(?:{_FIELD},)*"(?:[^"]|"")*'
 
+# Each line gets a letter for what it does to an open field: r restarts, s stays in it, c closes it. A capital says
+# that the line opens a field if none is open. Records are then a pattern in a file's letters.
 _QUOTED_RECORDS = rf"""
+marked AS (
+    SELECT *, regexp_full_match(raw_line, '{_ENDS_OPEN}') AS opens, CASE
+        WHEN regexp_matches(raw_line, '^(?:[^"]|"")*"[^",]') THEN 'r'
+        WHEN regexp_full_match('"' || raw_line, '{_ENDS_OPEN}') THEN 's' ELSE 'c' END AS letter,
+        row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place
+    FROM comment_lines),
 files AS (
-    SELECT file_name, string_agg(raw_line || chr(10), '' ORDER BY line_no) AS content FROM comment_lines GROUP BY 1),
+    SELECT file_name, regexp_extract_all(
+        string_agg(if(opens, upper(letter), letter), '' ORDER BY place), '[rsc]|[RSC][sS]*[cC]?') AS shapes
+    FROM marked GROUP BY 1),
+shapes AS (SELECT file_name, unnest(shapes) AS shape, generate_subscripts(shapes, 1) AS number FROM files),
+ends AS (
+    SELECT *, regexp_full_match(shape, '[rsc]|.+[cC]') AS closes,
+        (sum(length(shape)) OVER (PARTITION BY file_name ORDER BY number))::BIGINT + 1 AS next_place
+    FROM shapes),
+places AS (SELECT file_name, number, closes, unnest(range(next_place - length(shape), next_place)) AS place FROM ends),
 whole AS (
-    SELECT file_name,
-        unnest(regexp_extract_all(content, '(?:{_FIELD},)*(?:{_FIELD}\n|"(?:[^"]|"")*$)'))[:-2] AS record
-    FROM files),
+    SELECT file_name, closes, string_agg(raw_line, chr(10) ORDER BY place) AS record
+    FROM marked JOIN places USING (file_name, place) GROUP BY file_name, number, closes, if(closes, 0, place)),
 split AS (
-    SELECT file_name, record, regexp_full_match(record, '(?:{_SOUND_FIELD},)*{_SOUND_FIELD}') AS is_closed, [
+    SELECT file_name, record, closes, [
         replace(regexp_extract(field, '^{_CLOSED}')[2:-2], '""', '"') || regexp_replace(field, '^{_CLOSED}', '')
-        FOR field IN regexp_extract_all(record || ',', '({_FIELD}),', 1) IF is_closed] AS fields
-    FROM whole WHERE record <> ''),
+        FOR field IN regexp_extract_all(record || ',', '({_FIELD}),', 1)
+        IF closes OR NOT regexp_full_match(record, '{_ENDS_OPEN}')] AS fields
+    FROM whole WHERE record <> '' OR NOT closes),
 {_RECORDS}"""
 
 INGEST_QUOTED_RECORDS = f"WITH {_QUOTED_RECORDS} SELECT file_name, source_id, comment_text, {LABEL_COLUMNS} FROM valid"
@@ -54,9 +70,9 @@ INGEST_QUOTED_AUDIT = f"""
 WITH {_QUOTED_RECORDS}
 SELECT file_name,
     count(*) FILTER (status = 'valid') AS n_valid,
-    count(*) FILTER (status = 'field_count' AND is_closed) AS n_field_count,
-    count(*) FILTER (status = 'bad_label') AS n_bad_label,
-    sum(if(is_closed, 0, len(string_split(record, chr(10)))))::BIGINT AS n_unclosed_lines,
+    count(*) FILTER (status = 'field_count' AND closes) AS n_field_count,
+    count(*) FILTER (status = 'bad_label' AND closes) AS n_bad_label,
+    count(*) FILTER (status <> 'valid' AND NOT closes) AS n_unclosed_lines,
     count(*) FILTER (status = 'valid' AND contains(record, '"')) AS n_quoted,
     count(*) FILTER (status = 'valid' AND contains(record, chr(10))) AS n_multiline,
     max(length(record)) FILTER (status = 'valid')::INT AS longest_record

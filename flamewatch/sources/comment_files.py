@@ -63,15 +63,15 @@ def stream_paths(folder: Folder, files_per_batch: int) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split ``raw_line`` at every comma into the record's fields. Quotes mean nothing here."""
-    return _parse(lines, F.split("raw_line", ","), F.lit(True))
+    return _parse(lines, F.split("raw_line", ","))
 
 
 def read_records(folder: Folder, quoted: bool = False, paths: Sequence[str] | None = None) -> DataFrame:
     """Every record of the files that ``scan_lines`` reads: ``file_name``, ``raw_line``, the ten fields and ``status``.
 
     With ``quoted``, a text in double quotes may hold commas, line breaks and doubled quotes, and empty lines
-    between records are skipped. A record may have any size. Each line that an unclosed quote swallows has the
-    status ``unclosed_quote``; the damage ends at the next quote, or with the file.
+    between records are skipped. A record may have any size. The lines that an unclosed quote swallows are read
+    one by one: those that are valid records by themselves are kept, and the others have the status ``unclosed_quote``.
     """
     if not quoted:
         return parse_lines(scan_lines(folder, paths))
@@ -82,7 +82,10 @@ def read_records(folder: Folder, quoted: bool = False, paths: Sequence[str] | No
     records = quoting.join_lines(_with_file_name(lines, *places))
     records = records.withColumn("raw_line", F.regexp_replace("raw_line", r"\r\z", ""))
     records = records.where("raw_line != '' OR NOT is_closed")
-    return _parse(records, quoting.split_fields(F.col("raw_line")), F.col("is_closed")).drop("is_closed")
+    line, status = F.col("raw_line"), F.col("status")
+    is_whole = F.col("is_closed") | ((status == VALID) & ~quoting.ends_open(line))
+    records = _parse(records, quoting.split_fields(line))
+    return records.withColumn("status", F.when(is_whole, status).otherwise(UNCLOSED_QUOTE)).drop("is_closed")
 
 
 def format_lines(comments: DataFrame) -> DataFrame:
@@ -101,10 +104,10 @@ def format_lines(comments: DataFrame) -> DataFrame:
     return comments.where(fully_rated()).select("comment_id", line.alias("raw_line"))
 
 
-def _parse(lines: DataFrame, fields: Column, is_closed: Column) -> DataFrame:
+def _parse(lines: DataFrame, fields: Column) -> DataFrame:
     split = lines.withColumn("fields", computed_once(fields))
     records = split.withColumns({field.name: F.get("fields", position) for position, field in enumerate(RECORD_SCHEMA)})
-    fault = F.when(~is_closed, UNCLOSED_QUOTE).when(F.size("fields") != len(RECORD_SCHEMA), FIELD_COUNT)
+    fault = F.when(F.size("fields") != len(RECORD_SCHEMA), FIELD_COUNT)
     return _validate(records, fault).drop("fields")
 
 

@@ -4,6 +4,9 @@ A quote opens a field only at the field's start, so a stray one, as in ``5" nail
 Each line either keeps, flips or settles whether a quoted field is open. A task cannot know that state at the start
 of its chunk of a file, so it follows both possibilities as it reads. One row per chunk then tells which was true.
 The files are read once, no task sees a whole file, and a record of one line is never sorted or grouped.
+
+A quote with text right after it does not close a field from an earlier line. It is a stray quote, or the one that
+opens a later record's text. Its line therefore starts a new record, and the one before it stays unclosed.
 """
 
 from __future__ import annotations
@@ -37,6 +40,11 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
+def ends_open(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(_ENDS_OPEN)
+
+
 def join_lines(lines: DataFrame) -> DataFrame:
     """``(file_name, raw_line, is_closed)`` per record, from lines in the order ``(file, chunk, position)``.
 
@@ -60,28 +68,23 @@ def join_lines(lines: DataFrame) -> DataFrame:
 
 
 def _closures(pieces: DataFrame) -> DataFrame:
-    """Whether each record of several lines ``is_closed``. It has a row per chunk, so that it is no hot key.
-
-    A quote with text right after it does not close a field from an earlier line. It is a stray quote, or the
-    one that opens a later record's text, and the lines between are not one comment.
-    """
+    """Whether each record of several lines ``is_closed``. It has a row per chunk, so that it is no hot key."""
     ends = F.col("open_before") & ~F.col("stays_open")
-    breaks_off = F.col("open_before") & F.col("raw_line").rlike(_TEXT_AFTER_QUOTE)
-    chunks = pieces.groupBy(*_RECORD, "chunk").agg(F.bool_or(ends).alias("ends"), F.bool_or(breaks_off).alias("broken"))
-    whole = Window.partitionBy(_RECORD)
-    is_closed = F.bool_or("ends").over(whole) & ~F.bool_or("broken").over(whole)
-    return chunks.select(*_RECORD, "chunk", is_closed.alias("is_closed"))
+    chunks = pieces.groupBy(*_RECORD, "chunk").agg(F.bool_or(ends).alias("ends"))
+    return chunks.select(*_RECORD, "chunk", F.bool_or("ends").over(Window.partitionBy(_RECORD)).alias("is_closed"))
 
 
 def _with_states(lines: DataFrame) -> DataFrame:
     """Add whether a quoted field is ``open_before`` each line, and whether one ``opens`` or ``stays_open`` in it."""
-    line = F.col("raw_line")
-    opens = line.contains('"') & line.rlike(_ENDS_OPEN)
-    stays_open = ~line.contains('"') | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)
+    line, restarts = F.col("raw_line"), F.col("restarts")
+    lines = lines.withColumns({"opens": ends_open(line), "restarts": line.rlike(_TEXT_AFTER_QUOTE)})
+    goes_on = ~line.contains('"') | ends_open(F.concat(F.lit('"'), line))
+    lines = lines.withColumn("stays_open", F.when(restarts, F.col("opens")).otherwise(goes_on))
     # Nondeterministic, because a result depends on the rows before it: Spark must not move a filter below it.
     follow = F.arrow_udf(follow_quotes, "if_closed boolean, if_open boolean").asNondeterministic()
-    lines = lines.withColumns({"opens": opens, "stays_open": stays_open})
-    lines = materialize(lines.withColumn("before", follow(F.xxhash64(*_CHUNK), "opens", "stays_open")), "quoted-lines")
+    lines = lines.withColumn("before", follow(F.xxhash64(*_CHUNK), "opens", "stays_open"))
+    before = F.struct(*((F.col("before")[start] & ~restarts).alias(start) for start in ("if_closed", "if_open")))
+    lines = materialize(lines.withColumn("before", before).drop("restarts"), "quoted-lines")
 
     # Stored, so that Spark knows its size and need not shuffle the lines to find out.
     lines = lines.join(materialize(_chunks_that_begin_open(lines), "open-chunks"), _CHUNK, "left")

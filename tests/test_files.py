@@ -105,8 +105,8 @@ def test_a_valid_record_of_many_lines_comes_back_however_long_it_is(folder, tmp_
 
 @pytest.mark.parametrize("lines_per_part", [1, 7, 1000])
 def test_each_fault_of_a_quoted_record_has_its_own_reason(spark, folder, lines_per_part):
-    fine, swallowed = '"two\nlines",c1,0,0,0,,0,0,0,0', ['looks ""fine"",c2,0,0,0,,0,0,0,0'] * 20
-    to_the_end, to_a_quote = ['"never closed', *swallowed], ['"stray', *swallowed, '"next",c3,0,0,0,,0,0,0,0']
+    fine, swallowed = '"two\nlines",c1,0,0,0,,0,0,0,0', ['not ""fine"",c2,0,0,0,,0,0,7,0', "", "a, b"] * 7
+    to_the_end, to_a_quote = ['"never closed', *swallowed], ['stray,c3,0,0,0,,0,0,0,"0', *swallowed]
     short, mislabelled = '"two\nlines",c4,0', 'text,c5,0,0,0,,0,0,"0\n",0'
     contents = {"a.csv": [fine, *to_the_end], "b.csv": [*to_a_quote, fine, short, mislabelled], "c.csv": [fine, '"']}
     lines = archive(spark, {name: "\n".join(records) for name, records in contents.items()})
@@ -118,6 +118,23 @@ def test_each_fault_of_a_quoted_record_has_its_own_reason(spark, folder, lines_p
     assert Counter(map(tuple, quarantine)) == Counter([*unclosed, ("field_count", short), ("bad_label", mislabelled)])
 
 
+@pytest.mark.parametrize("lines_per_part", [1, 4, 1000])
+def test_an_unclosed_quote_costs_no_valid_record_after_it(spark, folder, lines_per_part):
+    draw, content, broken = random.Random(lines_per_part), io.StringIO(), []
+    texts = draw.choices(["plain", "plain", "", "a, b", "two\nlines", 'say "no"\n\ntwice'], k=150) + ["last"] * 9
+    for number, text in enumerate(texts):
+        if number % 5 == 0:
+            broken.append(f'"cut off,x{number},0,0,0,,0,0,1,1')
+            content.write(broken[-1] + "\n")
+        csv.writer(content, lineterminator="\n").writerow([text, number, 0, 0, 0, "", 0, 0, 1, 1])
+    landed = land_files(archive(spark, {"a.csv": content.getvalue()[:-1]}), folder / "files", lines_per_part)
+    records = read_records(landed, quoted=True).collect()
+    valid = sorted((int(row.source_id), row.comment_text) for row in records if row.status == "valid")
+    assert valid == list(enumerate(texts))
+    rejected = sorted((row.status, row.raw_line) for row in records if row.status != "valid")
+    assert rejected == [("unclosed_quote", line) for line in sorted(broken)]
+
+
 def test_files_with_quotes_in_all_the_wrong_places_read_as_they_do_in_one_piece(spark, folder, tmp_path):
     draw, lines = random.Random(11), []
     for number in range(40):
