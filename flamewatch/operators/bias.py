@@ -52,15 +52,7 @@ def audit_terms(scored: DataFrame) -> DataFrame:
         # The positives of a level all have one margin, and so one standing.
         F.max("beats").alias("beats"),
     )
-    tallies = tallies.withColumns(
-        {
-            "band": F.floor(F.col("level") / _LEVELS_PER_BAND),
-            "positives_win": _product("n_positive", "beats"),
-            "negatives_win": _product("n_negative", "level"),
-            "wins_within": _product("n_positive", "n_negative"),
-        }
-    )
-    groups = _merged(_merged(tallies, ["target", "term", "band"], "level"), ["target", "term"], "band")
+    groups = _merged(tallies)
 
     # The totals have a row per model.
     totals = standings.groupBy("target").agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
@@ -87,23 +79,36 @@ def _standings(rated: DataFrame) -> DataFrame:
     counts = (F.count_if(F.col("label") == label).alias(name) for name, label in zip(_CLASSES, (1, 0)))
     tallies = rated.groupBy("target", "margin").agg(*counts).withColumn("band", band_of(F.col("margin")))
 
-    def before(name: str, keys: Sequence[str], order: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*keys).orderBy(order)) - F.col(name)
-
     def wins_over(name: str) -> Column:
-        return 2 * (F.col(f"lower_{name}") + before(name, ["target", "band"], "margin")) + F.col(name)
+        return 2 * (F.col(f"lower_{name}") + _before(name, ["target", "band"], "margin")) + F.col(name)
 
     bands = tallies.groupBy("target", "band").agg(*(F.sum(name).alias(name) for name in _CLASSES))
-    bands = bands.withColumns({f"lower_{name}": before(name, ["target"], "band") for name in _CLASSES}).drop(*_CLASSES)
+    lower = (_before(name, ["target"], "band").alias(f"lower_{name}") for name in _CLASSES)
+    bands = bands.select("target", "band", *lower)
     standing = wins_over("n_positive").alias("level"), wins_over("n_negative").alias("beats")
     return tallies.join(bands, ["target", "band"]).select("target", "margin", *_CLASSES, *standing)
 
 
-def _merged(tallies: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _merged(tallies: DataFrame) -> DataFrame:
     """Sum the tallies of each group, crediting its positives with a win over each of its negatives ranked lower."""
-    lower = F.sum("n_negative").over(Window.partitionBy(*keys).orderBy(order)) - F.col("n_negative")
-    credited = tallies.withColumn("wins_within", F.col("wins_within") + _product("n_positive", 2 * lower))
-    return credited.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    group, band, sums = ["target", "term"], ["target", "term", "band"], [F.sum(name).alias(name) for name in _SUMS]
+    tallies = tallies.withColumn("band", F.floor(F.col("level") / _LEVELS_PER_BAND))
+    # The decimals are wide, so they are formed only after the window's shuffle.
+    tallies = tallies.withColumn("lower", _before("n_negative", band, "level")).withColumns(
+        {
+            "positives_win": _product("n_positive", "beats"),
+            "negatives_win": _product("n_negative", "level"),
+            "wins_within": _product("n_positive", 2 * F.col("lower") + F.col("n_negative")),
+        }
+    )
+    bands = tallies.groupBy(band).agg(*sums)
+    across_bands = _product("n_positive", 2 * _before("n_negative", group, "band"))
+    return bands.withColumn("wins_within", F.col("wins_within") + across_bands).groupBy(group).agg(*sums)
+
+
+def _before(name: str, keys: Sequence[str], order: str) -> Column:
+    """The sum of a column over the earlier rows with the same keys, among which ``order`` has no ties."""
+    return F.sum(name).over(Window.partitionBy(*keys).orderBy(order)) - F.col(name)
 
 
 def _product(*counts: Column | str) -> Column:
