@@ -49,6 +49,19 @@ def lemmatize(tokens: pa.ListArray, lists: WordLists) -> pa.ListArray:
     return pa.ListArray.from_arrays(_offsets(rows, len(tokens)), _lemmas(tokens.flatten().cast(pa.string()), lists))
 
 
+def hashes(words: pa.Array) -> pa.Array:
+    """Each word's ``murmur3``."""
+    return pa.array(murmur3(words))
+
+
+def any_marked(tokens: pa.ListArray, bitmap: np.ndarray) -> pa.Array:
+    """Whether the hash of any of a row's tokens is set in a ``bitmap`` of 64-bit cells."""
+    encoded = tokens.flatten().fill_null("").dictionary_encode()
+    cells, bits = np.divmod(murmur3(encoded.dictionary) % (64 * len(bitmap)), 64)
+    marked = (bitmap[cells] >> bits & 1)[encoded.indices.to_numpy()]
+    return pa.array(np.bincount(pc.list_parent_indices(tokens).to_numpy(), marked, len(tokens)) > 0)
+
+
 def count_terms(texts: pa.Array, lists: WordLists, num_features: int) -> pa.StructArray:
     """Each text's cleaned terms, counted per bucket into the sparse vector ``HashingTF`` gives."""
     rows, codes, terms = _encode(texts, lists)

@@ -9,13 +9,14 @@ from __future__ import annotations
 from functools import cached_property
 from urllib.parse import unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType
 
 from flamewatch.functions import kernels, text
 from flamewatch.functions.columns import in_batches
@@ -32,13 +33,16 @@ STAGES = ("tokens", "stop_words", "punctuation", "lemmas")
 _WORDS = ArrayType(StringType())
 _STOP_WORDS_SCHEMA = "word string"
 _LEXICON_SCHEMA = "form string, lemma string"
+_NO_WORDS = pa.table(dict.fromkeys(("word", "form", "lemma"), pa.array([], pa.string())))
+_FILTER_BITS = 1 << 26
 
 
 class TextCleaner:
     """Cleans text with a table of ``stop_words(word)`` and a ``lexicon(form, lemma)`` of unique forms.
 
     Lists of up to ``max_broadcast_words`` entries are broadcast, and cleaning is then a scan without
-    a shuffle. Larger lists are joined to the tokens, with the same results.
+    a shuffle. Of a larger lexicon, the forms that the text uses most are broadcast, and only the rows that may
+    hold another are joined to it. A larger stop list is joined to all tokens. The results are the same.
     """
 
     def __init__(self, stop_words: DataFrame, lexicon: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS):
@@ -75,7 +79,7 @@ class TextCleaner:
         and works from there.
         """
         bare = self.with_stages(corpus.select(column), column, until="punctuation")
-        words = bare.select(F.explode("punctuation").alias("noun")).distinct()
+        words = bare.select(F.explode_outer(self._bare_tokens(column)).alias("noun")).dropna().distinct()
         TextCleaner(self.stop_words, build_lexicon(words, small_table(folder.spark, [], _LEXICON_SCHEMA))).save(folder)
         return TextCleaner.load(folder, self.max_broadcast_words)
 
@@ -103,6 +107,9 @@ class TextCleaner:
             "lemmas": lambda df: self.lemmatize(df, "punctuation", "lemmas"),
         }
         for stage in STAGES[: STAGES.index(until) + 1]:
+            if stage == "lemmas" and self._broadcast_lists is None:
+                # A large lexicon takes several passes over these tokens.
+                rows = rows.withColumn("punctuation", self._bare_tokens(column))
             rows = steps[stage](rows)
         return rows
 
@@ -118,9 +125,39 @@ class TextCleaner:
         """Add ``output``: the lemma of each token of ``column``. An unknown word is its own lemma."""
         lists = self._broadcast_lists
         if lists is None:
-            return _replace_by_join(rows, column, output, self.lexicon.toDF("word", "replacement"))
+            return self._lemmatize_by_use(rows, column, output)
         return rows.withColumn(output, in_batches(kernels.lemmatize, _WORDS, column, lists))
 
+    def _lemmatize_by_use(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        """Most forms of a large lexicon occur nowhere, and few of the others make up nearly all their uses."""
+        _require_table(rows)
+        # A plain ``explode`` makes Catalyst add a filter on the array, for which it would clean twice.
+        uses = rows.select(F.explode_outer(column).alias("form")).groupBy("form").count()
+        used = self.lexicon.join(uses, "form").select("form", "lemma", F.floor(4 * F.log2("count")).alias("grade"))
+        used = materialize(used, "used_forms")
+        grades = sorted(used.groupBy("grade").count().collect(), reverse=True)
+        n_common = int(np.cumsum([n for _, n in grades]).searchsorted(self.max_broadcast_words, "right"))
+        is_common = F.col("grade").isin([grade for grade, _ in grades[:n_common]])
+
+        lists = self._broadcast(lexicon=used.where(is_common).toArrow())
+        lemmas = in_batches(kernels.lemmatize, _WORDS, column, lists)
+        if n_common == len(grades):
+            return rows.withColumn(output, lemmas)
+        needs_join = _may_hold(column, used.where(~is_common))
+        replacements = used.drop("grade").toDF("word", "replacement")
+        joined = _replace_by_join(rows.where(needs_join), column, output, replacements)
+        return rows.where(~needs_join).withColumn(output, lemmas).unionByName(joined)
+
+    def _bare_tokens(self, column: str) -> Column:
+        """The stage ``punctuation``: straight from the text if the stop list can be broadcast, which is faster."""
+        if self._small_stop_words is None:
+            return F.col("punctuation")
+        return in_batches(kernels.clean_terms, _WORDS, F.make_valid_utf8(column), self._broadcast_stop_words)
+
+    @cached_property
+    def _broadcast_stop_words(self) -> Broadcast[kernels.WordLists]:
+        return self._broadcast(self._small_stop_words)
+
     @cached_property
     def _small_stop_words(self) -> pa.Table | None:
         return self._collect_if_small(self.stop_words)
@@ -130,6 +167,9 @@ class TextCleaner:
         stop_words, lexicon = self._small_stop_words, self._collect_if_small(self.lexicon)
         if stop_words is None or lexicon is None:
             return None
+        return self._broadcast(stop_words, lexicon)
+
+    def _broadcast(self, stop_words: pa.Table = _NO_WORDS, lexicon: pa.Table = _NO_WORDS) -> Broadcast:
         columns = (stop_words["word"], lexicon["form"], lexicon["lemma"])
         lists = tuple(column.combine_chunks().cast(pa.string()) for column in columns)
         return self.lexicon.sparkSession.sparkContext.broadcast(lists)
@@ -144,14 +184,27 @@ def hash_terms(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     return HashingTF(inputCol="terms", outputCol="counts", numFeatures=num_features).transform(rows)
 
 
+def _require_table(rows: DataFrame) -> None:
+    if rows.isStreaming:
+        raise ValueError("the word lists are too large to broadcast; clean this stream batch by batch")
+
+
+def _may_hold(column: str, forms: DataFrame) -> Column:
+    """True where a token of ``column`` is a ``form`` of the table, and seldom elsewhere, from a bitmap of hashes."""
+    bits = forms.select(F.pmod(in_batches(kernels.hashes, IntegerType(), "form"), F.lit(_FILTER_BITS)).alias("bit"))
+    cells = bits.groupBy(F.shiftright("bit", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits"))
+    found, bitmap = cells.toArrow(), np.zeros(_FILTER_BITS // 64, np.int64)
+    bitmap[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return in_batches(kernels.any_marked, BooleanType(), column, forms.sparkSession.sparkContext.broadcast(bitmap))
+
+
 def _replace_by_join(rows: DataFrame, column: str, output: str, replacements: DataFrame, salts: int = 16) -> DataFrame:
     """Replace tokens through a table ``(word, replacement)`` of any size, keeping their order.
 
     The join is salted, as a few words make up much of any text. A row's other columns travel with its
     first token only. The rows are stored once they are numbered, so a retry sees the same numbers.
     """
-    if rows.isStreaming:
-        raise ValueError("the word lists are too large to broadcast; clean this stream batch by batch")
+    _require_table(rows)
     numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered")
     position = F.coalesce("_position", F.lit(0))
     tokens = numbered.select("*", F.posexplode_outer(column).alias("_position", "_token")).select(

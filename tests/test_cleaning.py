@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from flamewatch.functions import kernels, text
+from flamewatch.operators import cleaning
 from flamewatch.operators.cleaning import TextCleaner, hash_terms
 from flamewatch.operators.lexicon import build_lexicon
 from flamewatch.sources.tables import small_table
@@ -72,6 +73,24 @@ def test_counts_are_those_of_hashing_tf(spark, cleaner, num_features):
     assert in_order(cleaner.with_counts(rows, num_features=num_features), "counts") == expected
 
 
+@pytest.mark.parametrize(("max_broadcast_words", "rows_joined"), [(20, []), (2, [3])])
+def test_a_large_lexicon_is_joined_only_to_rows_with_rare_forms(spark, monkeypatch, max_broadcast_words, rows_joined):
+    joined, replace_by_join = [], cleaning._replace_by_join
+
+    def counted(rows, *settings):
+        joined.append(rows.count())
+        return replace_by_join(rows, *settings)
+
+    monkeypatch.setattr(cleaning, "_replace_by_join", counted)
+    lemmas = LEMMAS | {f"unused{n}s": f"unused{n}" for n in range(50)}
+    lexicon = small_table(spark, lemmas.items(), "form string, lemma string")
+    cleaner = TextCleaner(small_table(spark, [("the",)], "word string"), lexicon, max_broadcast_words)
+    texts = ["the Cats, pages and dogs"] * 40 + ["geese chase cats, geese!"] * 2 + ["boxes", "the", None]
+    expected = [brute_force.clean(one, ["the"], lemmas) for one in texts]
+    assert in_order(cleaner.with_terms(comments(spark, texts)), "terms") == expected
+    assert joined == rows_joined
+
+
 def test_known_buckets():
     assert (kernels.murmur3(pa.array(["skipped", "cat", "idiot", "été"])[1:]) % 1000).tolist() == [451, 96, 461]
 
