@@ -2,28 +2,36 @@
 
 The measures are the three areas of Borkan et al. (2019), for every term at once and without forming a pair:
 
-1. Each distinct margin gets its standing among all of a target's comments.
-2. Summed over a term's comments, the standings give their wins against everyone.
-3. The wins within the term's group come from one ordered pass. What is left was won against the background.
+1. Each target's margins are cut into bands of about equal work, and a comment goes whole to its band.
+2. A task settles the pairs within one band, and leaves a row per term.
+3. The pairs across bands follow from those rows' counts. That gives a group's wins against everyone and within
+   itself, and what is left was won against the background.
 
-Wins count two and ties one, in decimals, so the subtraction is exact at any size. Both orderings run within bounded
-bands first and then over the bands' totals, so a word may occur in every comment.
+Wins count two and ties one, in decimals, so the subtraction is exact at any size. No task gathers all comments of a
+word or of a margin, so a word may occur in every comment, and a text may be pasted any number of times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flamewatch.operators.evaluation import band_of
+from flamewatch.functions import bands
+from flamewatch.functions.columns import constant
 from flamewatch.operators.verdicts import per_target
 from flamewatch.sources.storage import materialize
 
+# A band is full with so many margins, or with so many uses of terms.
 _LEVELS_PER_BAND = 1 << 20
+_USES_PER_BAND = 1 << 22
+_DRAWS_PER_BAND = 200
+_TALLIES_PER_TASK = 500_000
+_MAX_COMMON_TERMS = 1 << 16
 _CLASSES = ("n_positive", "n_negative")
-_SUMS = (*_CLASSES, "n_false_flags", "positives_win", "negatives_win", "wins_within")
 
 
 def audit_terms(scored: DataFrame) -> DataFrame:
@@ -37,25 +45,26 @@ def audit_terms(scored: DataFrame) -> DataFrame:
     ``auc_group_negatives``  only the negative is. If low, harmless uses of the word outrank abuse elsewhere.
     ``auc_group_positives``  only the positive is. If low, abuse that uses the word slips through.
     """
-    verdicts = F.arrays_zip(*(F.col(f"verdicts.{field}") for field in ("target", "label", "prediction", "margin")))
-    comments = scored.select(F.array_distinct("terms").alias("terms"), verdicts.alias("verdicts"))
-    rated = per_target(materialize(comments, "scored"), "terms").where(F.isnotnull("label"))
-    # Spark splits a join's hot key, here the margin of a pasted notice, only if neither side is an aggregate.
-    standings = materialize(_standings(rated), "standings")
-
-    positive, negative = F.col("label") == 1, F.col("label") == 0
-    uses = rated.join(standings.drop(*_CLASSES), ["target", "margin"]).withColumn("term", F.explode("terms"))
-    tallies = uses.groupBy("target", "term", "level").agg(
-        F.count_if(positive).alias("n_positive"),
-        F.count_if(negative).alias("n_negative"),
-        F.count_if(negative & (F.col("prediction") == 1)).alias("n_false_flags"),
-        # The positives of a level all have one margin, and so one standing.
-        F.max("beats").alias("beats"),
+    tallies = materialize(lambda: _tallies(scored), "tallies", scored.sparkSession)
+    sizes = tallies.where("is_total").groupBy("target", "band").agg(*(F.sum(name).alias(name) for name in _CLASSES))
+    standings = sizes.select("target", "band", *(_standing(name, "target").alias(f"over_{name}") for name in _CLASSES))
+
+    def wins(count: str, standing: str, lead: str) -> Column:
+        return F.sum(_product(count, standing)) + F.sum(lead)
+
+    n_tasks = max(tallies.count() // _TALLIES_PER_TASK, scored.sparkSession.sparkContext.defaultParallelism)
+    terms = tallies.where("NOT is_total").repartition(n_tasks, "target", "term")
+    terms = terms.withColumn("over_group", _standing("n_negative", "target", "term"))
+    placed = terms.join(F.broadcast(standings), ["target", "band"])
+    groups = placed.groupBy("target", "term").agg(
+        *(F.sum(name).alias(name) for name in (*_CLASSES, "n_false_flags")),
+        wins("n_positive", "over_n_negative", "positives_lead").alias("positives_win"),
+        wins("n_negative", "over_n_positive", "negatives_lead").alias("negatives_win"),
+        wins("n_positive", "over_group", "lead_within").alias("wins_within"),
     )
-    groups = _merged(tallies)
 
     # The totals have a row per model.
-    totals = standings.groupBy("target").agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
+    totals = sizes.groupBy("target").agg(*(F.sum(name).alias(f"all_{name}") for name in _CLASSES))
     positives, negatives, within = F.col("n_positive"), F.col("n_negative"), F.col("wins_within")
     other_positives, other_negatives = (F.col(f"all_{name}") - F.col(name) for name in _CLASSES)
     negatives_lose = _product(2 * negatives, "all_n_positive") - F.col("negatives_win")
@@ -70,45 +79,48 @@ def audit_terms(scored: DataFrame) -> DataFrame:
     )
 
 
-def _standings(rated: DataFrame) -> DataFrame:
-    """Per target and margin: its comments, and the wins of one over all positives, ``level``, and negatives, ``beats``.
+def _tallies(scored: DataFrame) -> DataFrame:
+    """The ``bands.tally`` of every band. The cuts and the common terms decide its cost, and no result."""
+    context = scored.sparkSession.sparkContext
+    verdicts = F.arrays_zip(*(F.col(f"verdicts.{field}") for field in ("target", "label", "prediction", "margin")))
+    comments = scored.select(F.array_distinct("terms").alias("terms"), verdicts.alias("verdicts"))
+    load = 1 / _LEVELS_PER_BAND + F.zeroifnull(F.array_size("terms")) / _USES_PER_BAND
+    comments = materialize(comments.withColumn("load", load), "scored")
+    n_bands = math.ceil(comments.agg(F.sum("load")).first()[0] or 1)
+    cuts, common = context.broadcast(_cuts(comments, n_bands)), context.broadcast(_common_terms(comments, n_bands))
 
-    Levels order positives against negatives just as margins do, but all negatives between two positives share one.
-    Most comments are such negatives, so a task's uses of a common word shrink to few rows before the shuffle.
-    """
-    counts = (F.count_if(F.col("label") == label).alias(name) for name, label in zip(_CLASSES, (1, 0)))
-    tallies = rated.groupBy("target", "margin").agg(*counts).withColumn("band", band_of(F.col("margin")))
-
-    def wins_over(name: str) -> Column:
-        return 2 * (F.col(f"lower_{name}") + _before(name, ["target", "band"], "margin")) + F.col(name)
-
-    bands = tallies.groupBy("target", "band").agg(*(F.sum(name).alias(name) for name in _CLASSES))
-    lower = (_before(name, ["target"], "band").alias(f"lower_{name}") for name in _CLASSES)
-    bands = bands.select("target", "band", *lower)
-    standing = wins_over("n_positive").alias("level"), wins_over("n_negative").alias("beats")
-    return tallies.join(bands, ["target", "band"]).select("target", "margin", *_CLASSES, *standing)
-
-
-def _merged(tallies: DataFrame) -> DataFrame:
-    """Sum the tallies of each group, crediting its positives with a win over each of its negatives ranked lower."""
-    group, band, sums = ["target", "term"], ["target", "term", "band"], [F.sum(name).alias(name) for name in _SUMS]
-    tallies = tallies.withColumn("band", F.floor(F.col("level") / _LEVELS_PER_BAND))
-    # The decimals are wide, so they are formed only after the window's shuffle.
-    tallies = tallies.withColumn("lower", _before("n_negative", band, "level")).withColumns(
-        {
-            "positives_win": _product("n_positive", "beats"),
-            "negatives_win": _product("n_negative", "level"),
-            "wins_within": _product("n_positive", 2 * F.col("lower") + F.col("n_negative")),
-        }
-    )
-    bands = tallies.groupBy(band).agg(*sums)
-    across_bands = _product("n_positive", 2 * _before("n_negative", group, "band"))
-    return bands.withColumn("wins_within", F.col("wins_within") + across_bands).groupBy(group).agg(*sums)
+    def pack(batches):
+        return bands.pack(batches, cuts.value, common.value)
+
+    def tally(parcels):
+        return bands.tally(parcels, common.value)
+
+    piece, n_tasks = ("target", "band", "piece"), max(n_bands * len(cuts.value), context.defaultParallelism)
+    parcels = comments.drop("load").mapInArrow(pack, bands.PARCEL_SCHEMA).repartition(n_tasks, *piece)
+    return parcels.groupBy(*piece).applyInArrow(tally, bands.TALLY_SCHEMA)
+
+
+def _cuts(comments: DataFrame, n_bands: int) -> dict[str, np.ndarray]:
+    """Per target, the margins that divide the comments' ``load`` about evenly."""
+    if n_bands == 1:
+        return {}
+    drawn = per_target(comments.where(F.rand(0) < F.col("load") * _DRAWS_PER_BAND)).where(F.isnotnull("label"))
+    ranks = constant([band / n_bands for band in range(1, n_bands)], "array<double>")
+    found = drawn.groupBy("target").agg(F.percentile_approx("margin", ranks, 20 * n_bands))
+    return {target: np.unique(margins) for target, margins in found.collect()}
+
+
+def _common_terms(comments: DataFrame, n_bands: int) -> pa.Array:
+    """The terms that one band's worth of comments uses most."""
+    uses = comments.sample(1 / n_bands, seed=0).select(F.explode("terms").alias("term")).groupBy("term").count()
+    return uses.orderBy(F.desc("count")).limit(_MAX_COMMON_TERMS).toArrow()["term"].combine_chunks().cast(pa.string())
 
 
-def _before(name: str, keys: Sequence[str], order: str) -> Column:
-    """The sum of a column over the earlier rows with the same keys, among which ``order`` has no ties."""
-    return F.sum(name).over(Window.partitionBy(*keys).orderBy(order)) - F.col(name)
+def _standing(name: str, *keys: str) -> Column:
+    """The wins of one comment over those that a column counts, if it tied with all of its own band."""
+    ordered = Window.partitionBy(*keys).orderBy("band")
+    lower, not_higher = (F.sum(name).over(ordered.rangeBetween(Window.unboundedPreceding, last)) for last in (-1, 0))
+    return F.coalesce(lower, F.lit(0)) + not_higher
 
 
 def _product(*counts: Column | str) -> Column:

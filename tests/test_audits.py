@@ -49,6 +49,22 @@ def test_a_harmless_word_that_the_model_has_learned_stands_out(spark):
     assert found["hello"] == (0, 50, 0, None, 1, None)
 
 
+def test_words_are_shuffled_once_per_band_and_a_pasted_text_is_counted_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(bias, "_LEVELS_PER_BAND", 1000)
+    margins = [n / 7 for n in range(2000)] + [100.0] * 2000
+    comments = [(["a", "b"], [("x", n % 2, 1, margin)]) for n, margin in enumerate(margins)]
+    scored = small_table(spark, comments, SCORED).repartition(4)
+    tallies = bias._tallies(scored).collect()
+    assert len(tallies) < 60
+    assert max(row.n_positive + row.n_negative for row in tallies) < 1500
+
+
+@pytest.mark.parametrize("max_common_terms", [0, 3])
+def test_areas_are_the_same_however_few_terms_are_numbered(spark, monkeypatch, max_common_terms):
+    monkeypatch.setattr(bias, "_MAX_COMMON_TERMS", max_common_terms)
+    test_areas_are_those_of_all_pairs(spark, monkeypatch, levels_per_band=70)
+
+
 def test_alpha_is_that_of_all_pairs_of_votes(spark):
     draw, by_comment = random.Random(9), defaultdict(list)
     votes = [(n, draw.choice([0, n % 150]), draw.choice([n % 150 % 2] * 4 + [0, 1, -1, None])) for n in range(500)]
