@@ -13,6 +13,9 @@ from flamewatch.operators.design import Design
 from flamewatch.operators.features import IdfWeights, bucket_rows, with_tfidf
 from flamewatch.plans.inputs import Inputs
 
+# A line of features is nearly all zeros, which the fastest level already removes.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each comment's cleaned tokens in 1,000 hash buckets."""
@@ -44,11 +47,11 @@ def tfidf_new_comments(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def serialize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the features as text files, each line a comment's id, a tab and its comma-joined vector."""
+    """Export the features as gzipped text files, each line a comment's id, a tab and its comma-joined vector."""
     inputs = Inputs(spark, data_dir)
     files = inputs.output("serialize_features", output) / "files"
     line = F.concat_ws("\t", "comment_id", as_csv("features", NUM_FEATURES))
-    files.write(inputs.features().select(line), "text")
+    files.write(inputs.features().select(line), "text", **_GZIP)
     return spark.read.text(files.path).select(
         F.substring_index("value", "\t", 1).cast("bigint").alias("comment_id"),
         F.substring_index("value", "\t", -1).alias("features_csv"),

@@ -99,7 +99,9 @@ class Folder:
         stored = self.read(rows.schema)
         return stored.select(*rows.columns) if partition_by else stored
 
-    def write(self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> None:
+    def write(
+        self, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = (), **options: str
+    ) -> None:
         """Write ``rows`` here, unless an earlier run did. What a failed write left is set aside."""
         if self.is_complete():
             _log.info("keeping %s from an earlier run", self.path)
@@ -107,7 +109,7 @@ class Folder:
         if self.exists():
             self._set_aside()
         _log.info("writing %s", self.path)
-        rows.write.format(file_format).options(**_ALWAYS_MARK).partitionBy(*partition_by).save(self.path)
+        rows.write.format(file_format).options(**options, **_ALWAYS_MARK).partitionBy(*partition_by).save(self.path)
 
     def claim(self, **settings: object) -> Folder:
         """Record what this folder's tables are made from, and fail if an earlier run recorded otherwise.

@@ -1,5 +1,7 @@
 """IDF weights, labelled sets and the text forms of vectors."""
 
+import gzip
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ from flamewatch.functions.labels import LABELS
 from flamewatch.functions.vectors import as_csv, as_pairs, margins, select_features
 from flamewatch.operators.design import Design
 from flamewatch.operators.features import IdfWeights
+from flamewatch.plans import features
 from flamewatch.plans.inputs import Inputs
 
 VECTORS = [
@@ -71,3 +74,11 @@ def test_a_labelled_set_holds_the_other_labels_but_not_its_own(spark):
         (target, labels[i], labels[:i] + labels[i + 1 :]) for i, target in enumerate(LABELS)
     ]
     assert Design(num_features=4).labelled_sets(rows).count() == 11
+
+
+def test_exported_features_are_small_text_files_with_every_line(spark, odd_dir, tmp_path):
+    rows = features.serialize_features(spark, odd_dir, str(tmp_path)).collect()
+    stored = [file.read_bytes() for file in tmp_path.glob("files/part-*")]
+    content = b"".join(map(gzip.decompress, stored)).decode()
+    assert sorted(content.splitlines()) == sorted(f"{row.comment_id}\t{row.features_csv}" for row in rows)
+    assert sum(map(len, stored)) < len(content) / 5
