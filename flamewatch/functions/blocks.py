@@ -7,6 +7,7 @@ with -1 where that model leaves a row out. Every row starts with a 1 at feature
 from __future__ import annotations
 
 import gc
+import itertools
 import os
 import pickle
 import sys
@@ -16,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from flamewatch.functions.kernels import slices
+
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,8 +28,8 @@ _FROZEN_IN = "FLAMEWATCH_IMPORTS_FROZEN_IN"
 
 
 def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One pickled block for each batch of ``vector(indices, values)`` and ``labels``."""
-    for batch in batches:
+    """One pickled block for each slice of the batches of ``vector(indices, values)`` and ``labels``."""
+    for batch in itertools.chain.from_iterable(map(slices, batches)):
         indices, values = batch["vector"].flatten()
         offsets = indices.offsets.to_numpy()
         features = np.insert(indices.flatten().to_numpy(), offsets[:-1] - offsets[0], -1)

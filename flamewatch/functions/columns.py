@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from flamewatch.functions.kernels import slices
+
 ColumnOrName = Column | str
 
 
@@ -40,10 +42,12 @@ def computed_once(column: ColumnOrName) -> Column:
 
 
 def in_batches(kernel: Callable[..., pa.Array], result_type: DataType, column: ColumnOrName, *settings: Any) -> Column:
-    """Apply ``kernel(batch, *settings)`` to a column, one Arrow batch at a time. Broadcasts are unwrapped."""
+    """Apply ``kernel(batch, *settings)`` to a column, a few MB of rows at a time. Broadcasts are unwrapped."""
 
     def apply(batch):
-        return kernel(batch, *(one.value if isinstance(one, Broadcast) else one for one in settings))
+        values = [one.value if isinstance(one, Broadcast) else one for one in settings]
+        results = [kernel(rows, *values) for rows in slices(batch)]
+        return results[0] if len(results) == 1 else pa.concat_arrays(results)
 
     apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, result_type)(column)

@@ -9,6 +9,7 @@ too large to broadcast. The tests hold both ways to the same results.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal
 
 import numpy as np
@@ -36,6 +37,22 @@ _HASH_SEED = 42
 _UINT32 = 0xFFFFFFFF
 _MIN_WORDS_PER_STEP = 32
 
+_MAX_BYTES_PER_SLICE = 2 << 20
+
+
+def slices(batch: pa.Array | pa.RecordBatch) -> Iterator[pa.Array | pa.RecordBatch]:
+    """The batch in order, in slices of a bounded size or of one row.
+
+    Spark batches long documents by the thousand, and a kernel needs many times the memory of what it is given.
+    """
+    n_slices = min(len(batch), -(-batch.nbytes // _MAX_BYTES_PER_SLICE))
+    if n_slices <= 1:
+        yield batch
+        return
+    step = -(-len(batch) // n_slices)
+    for start in range(0, len(batch), step):
+        yield from slices(batch.slice(start, step))
+
 
 def clean_terms(texts: pa.Array, lists: WordLists) -> pa.ListArray:
     """Each text's cleaned terms, in order."""

@@ -9,8 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from flamewatch.functions import kernels, text
+from flamewatch.functions.columns import in_batches
 from flamewatch.operators import cleaning
 from flamewatch.operators.cleaning import TextCleaner, hash_terms
 from flamewatch.operators.lexicon import build_lexicon
@@ -105,6 +107,18 @@ def test_any_slice_of_a_batch_is_cleaned_as_python_would(texts, start):
         assert [sum(vector["values"]) for vector in vectors] == list(map(len, expected))
 
 
+def test_long_documents_reach_a_kernel_a_few_at_a_time_and_whole(spark):
+    def bytes_at_once(texts):
+        return pa.repeat(texts.nbytes, len(texts))
+
+    lengths = [700_000 if n == 7 else 20_000 + n for n in range(100)]
+    rows = small_table(spark, enumerate(lengths), "id int, n int").selectExpr("id", "repeat('cat ', n) AS text")
+    sizes = in_order(rows.select("id", in_batches(bytes_at_once, LongType(), "text").alias("size")), "size")
+    assert max(sizes) < 3_000_000
+    counts = in_order(TextCleaner.english(spark).with_counts(rows, "text").drop("text"), "counts")
+    assert [vector.values.tolist() for vector in counts] == [[n] for n in lengths]
+
+
 def test_english_cleaner_needs_no_word_lists(spark):
     cleaned = TextCleaner.english(spark).with_terms(comments(spark, ["You are the cats!"]))
     assert cleaned.first().terms == ["cats"]
