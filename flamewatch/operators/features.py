@@ -19,6 +19,10 @@ from flamewatch.sources.storage import Folder, materialize
 # A bucket that is added to every comment, so that the comments are counted in the same pass.
 _EVERY_COMMENT = -1
 
+_ENTRIES_PER_SMALL_TASK = 2_000_000
+# A row takes as much memory as this many entries even if its vector is empty.
+_ENTRIES_PER_ROW = 12
+
 
 @dataclass(frozen=True, eq=False)
 class IdfWeights:
@@ -87,6 +91,16 @@ def with_tfidf(counted: DataFrame, num_features: int = NUM_FEATURES) -> DataFram
     return fit_tfidf(counted, num_features)[1]
 
 
+def in_small_tasks(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out by a unique ``key``, so that a task has a bounded number of the entries of their ``counts``.
+
+    Stored counts are so compact that one split of their table holds millions of comments.
+    """
+    n_entries = rows.agg(F.sum(F.size(Entries.of("counts").values) + _ENTRIES_PER_ROW)).first()[0] or 0
+    n_tasks, cores = n_entries // _ENTRIES_PER_SMALL_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism
+    return rows if n_tasks == 1 else rows.repartition(max(n_tasks, cores), key)
+
+
 def bucket_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The long form of the vectors: ``keys``, ``bucket``, ``tf`` and, given ``features``, ``tfidf``."""
     counts = Entries.of("counts")

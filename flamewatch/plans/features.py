@@ -10,7 +10,7 @@ from flamewatch.functions.vectors import Entries, as_csv, as_pairs
 from flamewatch.operators import ratings, statistics, vocabulary
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.design import Design
-from flamewatch.operators.features import IdfWeights, bucket_rows, with_tfidf
+from flamewatch.operators.features import IdfWeights, bucket_rows, in_small_tasks, with_tfidf
 from flamewatch.plans.inputs import Inputs
 
 # A line of features is nearly all zeros, which the fastest level already removes.
@@ -77,7 +77,9 @@ def assemble_target_features(spark: SparkSession, data_dir: str, output: str | N
     inputs = Inputs(spark, data_dir)
 
     def assemble() -> DataFrame:
-        return Design(co_labels=True).labelled_sets(inputs.features(*LABELS), ["comment_id"])
+        # A task sorts its rows by target before it writes them, and has six for each comment.
+        features = in_small_tasks(inputs.features(*LABELS), "comment_id")
+        return Design(co_labels=True).labelled_sets(features, ["comment_id"])
 
     sets = (inputs.output("assemble_target_features", output) / "sets").store(assemble, partition_by=["target"])
     return sets.select("comment_id", "target", "label", as_pairs("features").alias("features"))

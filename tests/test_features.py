@@ -4,6 +4,7 @@ import gzip
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -17,6 +18,7 @@ from flamewatch.operators.design import Design
 from flamewatch.operators.features import IdfWeights
 from flamewatch.plans import features
 from flamewatch.plans.inputs import Inputs
+from tests import tables
 
 VECTORS = [
     Vectors.sparse(4, {1: 0.6931471, 2: 0.0}),
@@ -82,3 +84,12 @@ def test_exported_features_are_small_text_files_with_every_line(spark, odd_dir,
     content = b"".join(map(gzip.decompress, stored)).decode()
     assert sorted(content.splitlines()) == sorted(f"{row.comment_id}\t{row.features_csv}" for row in rows)
     assert sum(map(len, stored)) < len(content) / 5
+
+
+def test_no_task_sorts_the_labelled_sets_of_many_comments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("flamewatch.operators.features._ENTRIES_PER_SMALL_TASK", 1000)
+    comments = [(n, 1, f"word{n % 9}", 0, 0, 0, "train", 0, 0, 1, 1) for n in range(1000)]
+    data_dir = tables.write(tmp_path / "data", tables.ODD | {"talk_comments": comments})
+    assert features.assemble_target_features(spark, data_dir, str(tmp_path / "out")).count() == 6000
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/sets/target=toxic/part-*")]
+    assert sum(sizes) == 1000 and max(sizes) < 120
