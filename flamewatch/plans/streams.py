@@ -22,8 +22,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None =
     inputs = Inputs(spark, data_dir)
     folder = inputs.output("stream_ingest_files", output)
     files = land_files(inputs.table("comment_lines"), folder / "files")
-    n_files = write_manifests(files, folder / "manifests")
-    arrivals = stream_manifests(folder / "manifests", files_per_batch(n_files))
+    n_manifests = write_manifests(files, folder / "manifests")
+    arrivals = stream_manifests(folder / "manifests", files_per_batch(n_manifests))
     return WholeFileIngest(folder, inputs.cleaner, files).catch_up(arrivals)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from flamewatch.functions import text
 from flamewatch.functions.columns import computed_once
 from flamewatch.functions.labels import LABELS, fully_rated, label_total
+from flamewatch.session import listing_in_few_tasks
 from flamewatch.sources import quoting
 from flamewatch.sources.storage import Folder
 
@@ -121,14 +122,16 @@ def _validate(records: DataFrame, fault: Column) -> DataFrame:
 
 def _read_text(folder: Folder, paths: Sequence[str] | None, **options: str) -> DataFrame:
     reader = folder.spark.read.schema(_line_schema(folder)).options(**options)
-    if paths is None:
-        return reader.text(folder.path)
-    # Spark takes a path for a pattern, so a name such as "export [1].csv" has to be escaped.
-    return reader.option("basePath", folder.path).text([re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths])
+    with listing_in_few_tasks(folder.spark):
+        if paths is None:
+            return reader.text(folder.path)
+        # Spark takes a path for a pattern, so a name such as "export [1].csv" has to be escaped.
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+        return reader.option("basePath", folder.path).text(patterns)
 
 
 def _line_schema(folder: Folder) -> StructType:
-    is_landed = any(name.startswith("file_name=") for name in folder.names())
+    is_landed = folder.has_any("file_name=")
     return StructType([_RAW_LINE, *PART_FIELDS] if is_landed else [_RAW_LINE])
 
 

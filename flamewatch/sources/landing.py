@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flamewatch.session import listing_in_few_tasks
 from flamewatch.sources.comment_files import ANY_AGE
 from flamewatch.sources.storage import Folder
 
 _MIN_LINES_PER_PART, _MAX_LINES_PER_PART = 2_000, 1_000_000
+_MAX_MANIFESTS = 24
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -38,12 +40,16 @@ def land_files(lines: DataFrame, folder: Folder, lines_per_part: int | None = No
 
 
 def write_manifests(files: Folder, folder: Folder) -> int:
-    """Announce each landed file by one small file with the paths of its parts. Gives the number of files."""
-    parts = files.spark.read.format("binaryFile").load(files.path, recursiveFileLookup=True).select("path")
+    """Announce the landed files in a few manifests, each with all parts of its files. Gives the number of manifests.
+
+    A manifest per file would take longer to write, list and read than the files themselves.
+    """
+    with listing_in_few_tasks(files.spark):
+        parts = files.spark.read.format("binaryFile").load(files.path, recursiveFileLookup=True).select("path")
     named = parts.withColumn("file", F.regexp_extract("path", r"/file_name=([^/]*)/part=\d+/[^/]*$", 1))
-    manifests = named.where("file != ''").withColumn("file", F.md5("file")).repartition("file")
-    folder.write(manifests, partition_by=["file"])
-    return sum(name.startswith("file=") for name in folder.names())
+    announced = named.where("file != ''").groupBy("file").agg(F.collect_list("path").alias("paths"))
+    folder.write(announced.repartitionByRange(_MAX_MANIFESTS, "file").select(F.explode("paths").alias("path")))
+    return len(folder.read("path string").inputFiles())
 
 
 def stream_manifests(folder: Folder, files_per_batch: int) -> DataFrame:

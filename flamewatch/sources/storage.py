@@ -81,6 +81,12 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def has_any(self, prefix: str) -> bool:
+        """Whether one of the ``names`` starts with ``prefix``. Each name costs JVM calls, so this stops early."""
+        file_system, path = _locate(self)
+        found = file_system.listStatus(path) if file_system.exists(path) else ()
+        return any(status.getPath().getName().startswith(prefix) for status in found)
+
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet table in this folder, which must be complete."""
         if not self.is_complete():

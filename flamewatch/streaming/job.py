@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from flamewatch.session import unless_set
 from flamewatch.sources.storage import Folder, releasing_scratch
 from flamewatch.streaming.batch_log import BatchLog
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_SETTINGS_LOCK = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -42,7 +39,7 @@ class StreamJob(ABC):
         """Process what has arrived and stop, or keep looking for more at an interval such as ``1 minute``."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._take).trigger(**trigger)
-        with _unless_set(stream.sparkSession, _default_settings(stream.sparkSession)):
+        with unless_set(stream.sparkSession, _default_settings(stream.sparkSession)):
             return writer.start(checkpointLocation=(self.folder / "checkpoint").path)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -69,17 +66,3 @@ def _default_settings(spark: SparkSession) -> dict[str, str]:
     if spark.sparkContext.master.startswith("local"):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return settings
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session lacks, for as long as it takes a query to copy them."""
-    with _SETTINGS_LOCK:
-        missing = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in missing:
-            spark.conf.set(key, settings[key])
-        try:
-            yield
-        finally:
-            for key in missing:
-                spark.conf.unset(key)

@@ -14,7 +14,7 @@ from flamewatch.functions.labels import LABELS
 from flamewatch.operators import ingest
 from flamewatch.plans import files, files_sql, workflow
 from flamewatch.sources.comment_files import read_records, scan_lines
-from flamewatch.sources.landing import land_files
+from flamewatch.sources.landing import land_files, write_manifests
 from flamewatch.sources.storage import Folder
 from flamewatch.sources.tables import SCHEMAS, small_table
 from tests import brute_force, tables
@@ -34,6 +34,24 @@ def test_a_long_file_lands_in_ordered_parts(spark, folder, tmp_path):
     assert "".join(part.read_text() for part in parts) == content + "\n"
 
 
+def test_many_files_are_announced_whole_by_few_manifests_and_tasks(spark, folder):
+    context, n_files = spark.sparkContext, 100
+    landed = land_files(archive(spark, {f"{n}.csv": "a\nb" for n in range(n_files)}), folder / "files", 1)
+    context.setLocalProperty("spark.jobGroup.id", "announcing")
+    try:
+        n_manifests = write_manifests(landed, folder / "manifests")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 3 <= n_manifests <= 24
+    file = F.regexp_extract("path", "file_name=([^/]*)", 1)
+    announced = Counter((folder / "manifests").read().select(file, F.input_file_name()).collect())
+    assert list(announced.values()) == [2] * n_files
+
+    status = context.statusTracker()
+    listing = status.getJobInfo(min(status.getJobIdsForGroup("announcing"))).stageIds[0]
+    assert status.getStageInfo(listing).numTasks <= context.defaultParallelism
+
+
 def test_no_task_reads_most_of_a_file_that_holds_half_of_all_lines(spark, folder):
     lines = spark.range(96_000).selectExpr(
         "if(id < 48000, 'hot', string(id DIV 1000)) AS file_name",
