@@ -2,6 +2,10 @@
 
 A block holds its rows' lengths, the features and values of their entries, and one row of labels per model,
 with -1 where that model leaves a row out. Every row starts with a 1 at feature -1, for the intercept.
+
+The features of texts come from small counts, so the same pairs of feature and value recur in many rows. Such a block
+is tabulated: it holds each pair once, which pairs each row has, and which rows have each pair. That takes half the
+memory, and a pass over it only adds up rows of a table that has a column per model.
 """
 
 from __future__ import annotations
@@ -22,12 +26,16 @@ from flamewatch.functions.kernels import slices
 # Tasks carry these functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+# Lists of numbers by their padded length: where each list went, all their members, and each length with its count.
+Lists = tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]
+# A tabulated block has the pairs by row and the rows by pair in place of the rows' lengths.
+Block = tuple[np.ndarray | tuple[Lists, Lists], np.ndarray, np.ndarray, np.ndarray]
 
+_MIN_ENTRIES_PER_PAIR = 16
 _FROZEN_IN = "FLAMEWATCH_IMPORTS_FROZEN_IN"
 
 
-def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pack(batches: Iterator[pa.RecordBatch], tabulate: bool = True) -> Iterator[pa.RecordBatch]:
     """One pickled block for each slice of the batches of ``vector(indices, values)`` and ``labels``."""
     for batch in itertools.chain.from_iterable(map(slices, batches)):
         indices, values = batch["vector"].flatten()
@@ -39,16 +47,17 @@ def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.insert(values.flatten().to_numpy(), offsets[:-1] - offsets[0], 1),
             batch["labels"].flatten().to_numpy().reshape(len(batch), -1).T.copy(),
         )
-        yield pa.record_batch({"block": [pickle.dumps(block)]})
+        yield pa.record_batch({"block": [pickle.dumps(_tabulated(block) if tabulate else block)]})
 
 
 def moments(block: Block, width: int) -> np.ndarray:
     """Per model, the sums of each feature and of its square. The last column counts its rows and its positives."""
-    lengths, features, values, labels = block
+    layout, features, values, labels = block
     features, sums = features.astype(np.intp) % (width + 1), np.empty((len(labels), 2, width + 1))
     for own_sums, own in zip(sums, labels):
-        used = values * (own >= 0).repeat(lengths)
-        own_sums[:] = np.bincount(features, used, width + 1), np.bincount(features, used * used, width + 1)
+        uses = _add_up(layout[1], own[:, None] >= 0)[:, 0] if isinstance(layout, tuple) else (own >= 0).repeat(layout)
+        used = values * uses
+        own_sums[:] = np.bincount(features, used, width + 1), np.bincount(features, used * values, width + 1)
         own_sums[1, -1] = np.count_nonzero(own == 1)
     return sums
 
@@ -56,21 +65,76 @@ def moments(block: Block, width: int) -> np.ndarray:
 def log_loss(block: Block, models: Sequence[int], weights: np.ndarray) -> np.ndarray:
     """For each of ``models`` and its row of ``weights``: the summed gradient, and then the summed log-loss."""
     _exempt_imports_from_collection()
+    if isinstance(block[0], tuple):
+        return _tabulated_log_loss(block, models, weights)
     lengths, features, values, labels = block
     size, starts = weights.shape[1], lengths.cumsum() - lengths
     features, sums = features.astype(np.intp), np.empty((len(models), size + 1))
     features[starts] = size - 1
     for own_sums, own, own_weights in zip(sums, labels[models], weights):
-        signs = np.where(own == 1, -1.0, 1.0)
-        against = np.add.reduceat(values * own_weights.take(features), starts) * signs
-        against[own < 0] = -np.inf
-        odds = np.exp(-np.abs(against))
-        residuals = signs * np.where(against > 0, 1, odds) / (1 + odds)
+        residuals, own_sums[-1] = _errors(np.add.reduceat(values * own_weights.take(features), starts), own)
         own_sums[:-1] = np.bincount(features, values * residuals.repeat(lengths), size)
-        own_sums[-1] = np.maximum(against, 0).sum() + np.log1p(odds).sum()
     return sums
 
 
+def _tabulated_log_loss(block: Block, models: Sequence[int], weights: np.ndarray) -> np.ndarray:
+    (pairs_by_row, rows_by_pair), features, values, labels = block
+    size = weights.shape[1]
+    features = features.astype(np.intp) % size
+    margins = _add_up(pairs_by_row, weights.T[features] * values[:, None])
+    residuals, losses = zip(*map(_errors, margins.T, labels[models]))
+    slopes = _add_up(rows_by_pair, np.array(residuals).T).T * values
+    return np.column_stack([[np.bincount(features, own, size) for own in slopes], losses])
+
+
+def _errors(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """One model's residual on each row, and its summed log-loss."""
+    signs, used = 1.0 - 2.0 * (labels == 1), labels >= 0
+    against = margins * signs * used
+    odds = np.exp(-np.abs(against)) * used
+    return signs * np.maximum(odds, against > 0) / (1 + odds), np.maximum(against, 0).sum() + np.log1p(odds).sum()
+
+
+def _tabulated(block: Block) -> Block:
+    """The tabulated form of a block, or the block itself if its pairs seldom recur."""
+    lengths, features, values, labels = block
+    by_value = pa.array(values).dictionary_encode()
+    encoded = pa.array(features.astype(np.int64) << 32 | by_value.indices.to_numpy()).dictionary_encode()
+    pairs = encoded.dictionary.to_numpy()
+    if len(features) < _MIN_ENTRIES_PER_PAIR * len(pairs):
+        return block
+    codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(pairs)))
+    rows = np.arange(len(lengths), dtype=np.min_scalar_type(len(lengths))).repeat(lengths)
+    layout = _lists(codes, lengths), _lists(rows[codes.argsort(kind="stable")], np.bincount(codes))
+    return layout, (pairs >> 32).astype(features.dtype), by_value.dictionary.to_numpy()[pairs & 0xFFFFFFFF], labels
+
+
+def _lists(members: np.ndarray, lengths: np.ndarray) -> Lists:
+    """Consecutive lists as the columns of a few matrices. Members count from 1, and 0 pads by a quarter at most."""
+    step = 1 << np.maximum(np.log2(lengths).astype(np.intp) - 2, 0)
+    padded, starts = -(-lengths // step) * step, lengths.cumsum() - lengths
+    order = padded.argsort(kind="stable")
+    heights, counts = np.unique(padded, return_counts=True)
+    matrices = []
+    for height, own in zip(heights, np.split(order, counts.cumsum()[:-1])):
+        depths = np.arange(height)[:, None]
+        matrices.append(((members.take(starts[own] + depths, mode="clip") + 1) * (depths < lengths[own])).ravel())
+    places = order.argsort().astype(np.min_scalar_type(len(order)))
+    return places, np.concatenate(matrices), list(zip(heights.tolist(), counts.tolist()))
+
+
+def _add_up(lists: Lists, table: np.ndarray) -> np.ndarray:
+    """For each list, the sum of the rows of ``table`` that it names."""
+    places, members, shapes = lists
+    padded, sums = np.zeros((len(table) + 1, table.shape[1])), np.empty((len(places), table.shape[1]))
+    padded[1:], rest, ones = table, sums, np.ones(shapes[-1][0])
+    for height, count in shapes:
+        named = padded.take(members[: height * count], axis=0, mode="clip")
+        np.dot(ones[:height], named.reshape(height, -1), out=rest[:count].ravel())
+        members, rest = members[height * count :], rest[count:]
+    return sums.take(places, axis=0)
+
+
 def _exempt_imports_from_collection() -> None:
     """A worker collects garbage after each task, and walking all that it has imported can outlast a whole pass.
 

@@ -14,6 +14,7 @@ import warnings
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from operator import add
 
 import numpy as np
@@ -24,10 +25,13 @@ from pyspark.sql import functions as F
 from flamewatch.functions import blocks
 from flamewatch.functions.columns import record
 from flamewatch.functions.vectors import Entries
+from flamewatch.sources.storage import materialize, releasing_scratch
 
 MAX_PASSES = 2000
 
 _MIN_ENTRIES_PER_TASK, _MAX_ENTRIES_PER_TASK = 100_000, 10_000_000
+# With so many entries a task has several blocks, and whole blocks can be dealt out evenly.
+_MANY_ENTRIES_PER_TASK = 1_000_000
 _RESULTS_PER_MERGE = 64
 _REMEMBERED_STEPS = 50
 # A fit has converged once so many steps together lower its objective by less than the tolerance.
@@ -80,6 +84,7 @@ class LogisticModel:
         return math.isfinite(self.intercept)
 
 
+@releasing_scratch()
 def fit_together(
     rows: DataFrame, entries: Entries, width: int, problems: Sequence[Problem], max_passes: int = MAX_PASSES
 ) -> list[LogisticModel]:
@@ -122,8 +127,16 @@ def count_tasks(n_entries: int, cores: int) -> int:
 def _pack(examples: DataFrame) -> RDD:
     """Blocks of examples. They are an RDD, so that a pass is a bare job with no query to plan."""
     n_entries = examples.agg(F.sum(F.size("vector.values") + 1)).first()[0] or 0
-    n_tasks = count_tasks(n_entries, examples.sparkSession.sparkContext.defaultParallelism)
-    packed = examples.repartition(n_tasks).mapInArrow(blocks.pack, "block binary")
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    n_tasks = count_tasks(n_entries, cores)
+    if n_entries >= n_tasks * _MANY_ENTRIES_PER_TASK:
+        # The blocks are stored first, so that a retry deals out the same ones whatever the order of the rows.
+        stored = materialize(examples.mapInArrow(blocks.pack, "block binary"), "blocks")
+        # Every pass waits for its last task, so the tasks come in full waves.
+        packed = stored.repartition(math.ceil(n_tasks / cores) * cores)
+    else:
+        # A pass over few rows mostly waits for its tasks to start, which tabulating does not shorten.
+        packed = examples.repartition(n_tasks).mapInArrow(partial(blocks.pack, tabulate=False), "block binary")
     return packed.rdd.map(lambda row: pickle.loads(row.block))
 
 

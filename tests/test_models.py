@@ -1,12 +1,15 @@
 """Logistic regressions and trees on small random designs, against exact fits in NumPy."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.linalg import Vectors
 
+from flamewatch.functions import blocks
 from flamewatch.functions.labels import LABELS
 from flamewatch.operators.co_labels import measure_leakage, predict_from_other_labels
 from flamewatch.operators.design import Design
@@ -96,6 +99,30 @@ def test_tasks_follow_the_stored_entries():
     assert [count_tasks(n_entries, cores=8) for n_entries in (0, 300_000, 10**7, 10**10)] == [1, 3, 8, 1001]
 
 
+@pytest.mark.parametrize(("n_rows", "recurring"), [(255, True), (256, True), (5000, True), (300, False)])
+def test_blocks_give_the_exact_sums_and_are_small_if_values_recur(n_rows, recurring):
+    draw = np.random.default_rng(6)
+    x = draw.integers(0, 3, (n_rows, 40)) * draw.uniform(0.5, 3, 40 if recurring else (n_rows, 40))
+    x[::9], labels, weights = 0, draw.integers(-1, 2, (n_rows, 3)), draw.normal(0, 0.2, (2, 41))
+    vectors = [{"indices": row.nonzero()[0], "values": row[row != 0]} for row in x]
+    batch = pa.record_batch({"vector": vectors, "labels": pa.array(labels.tolist(), pa.list_(pa.int8()))})
+    (stored,) = (packed["block"][0].as_py() for packed in blocks.pack([batch]))
+    assert (len(stored) < 6 * np.count_nonzero(x)) == recurring
+
+    block, inputs = pickle.loads(stored), np.column_stack([x, np.ones(n_rows)])
+    for model, own, sums in zip([2, 0], weights, blocks.log_loss(block, [2, 0], weights), strict=True):
+        used, y = inputs[labels[:, model] >= 0], labels[labels[:, model] >= 0, model]
+        np.testing.assert_allclose(sums[:-1], (brute_force.sigmoid(used @ own) - y) @ used)
+        assert sums[-1] == pytest.approx(brute_force.log_loss(used @ own, y) * len(y))
+        expected = used.sum(axis=0), [*(used**2).sum(axis=0)[:-1], y.sum()]
+        np.testing.assert_allclose(blocks.moments(block, 40)[model], expected)
+
+
+def test_a_fit_reaches_the_optimum_when_whole_blocks_are_dealt_out(spark, rows, monkeypatch):
+    monkeypatch.setattr("flamewatch.operators.solver._MANY_ENTRIES_PER_TASK", 1)
+    test_logistic_fits_reach_the_optimum_and_survive_storage(spark, rows, co_labels=True)
+
+
 def test_deployed_models_predict_by_their_margin(spark, rows):
     table = small_table(spark, [("toxic", 1e-17, [0.0] * WIDTH)], SCHEMAS["deployed_logistic"])
     models = LogisticModels.from_deployed(table, Design(column="counts", num_features=WIDTH))
