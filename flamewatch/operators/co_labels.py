@@ -15,6 +15,7 @@ from flamewatch.operators.concurrency import side_by_side
 from flamewatch.operators.design import Design
 from flamewatch.operators.logistic import LogisticModels
 from flamewatch.operators.sampling import TRAIN, on_side
+from flamewatch.sources.storage import materialize
 from flamewatch.sources.tables import small_table
 
 _NEWTON_STEPS = 200
@@ -45,7 +46,8 @@ def predict_from_other_labels(comments: DataFrame, labels: Sequence[str] = LABEL
 
 def measure_leakage(rows: DataFrame, design: Design = Design()) -> DataFrame:
     """Per target: training loss and test AUC with and without the other labels, and the AUC's ``inflation``."""
-    rated = rows.where(fully_rated())
+    # The two fits and their reports read the rows eight times, and would derive the features each time.
+    rated = materialize(rows.where(fully_rated()).select(*LABELS, "split", design.column), "rated")
 
     def measure(co_labels: bool) -> DataFrame:
         models = LogisticModels.fit(rated.where(on_side(TRAIN)), replace(design, co_labels=co_labels))

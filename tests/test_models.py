@@ -7,7 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import functions as F
 
 from flamewatch.functions import blocks
 from flamewatch.functions.labels import LABELS
@@ -229,3 +230,17 @@ def test_one_separable_comment_among_millions_gets_its_limit(spark):
     comments = spark.range(5_000_000).selectExpr(*(f"int({test}) AS {label}" for test, label in zip(labels, LABELS)))
     for row in predict_from_other_labels(comments).where("target IN ('toxic', 'obscene', 'severe_toxic')").collect():
         assert row.score == pytest.approx(row.n_positive / row.n, abs=1e-6)
+
+
+def test_leakage_derives_each_rows_features_once(spark, rows):
+    derived = spark.sparkContext.accumulator(0)
+
+    def derive(vector):
+        derived.add(1)
+        return vector
+
+    split = F.when(F.col("fold") == 0, "test").otherwise("train")
+    lazy = rows.withColumns({"split": split, "features": F.udf(derive, VectorUDT(), useArrow=False)("features")})
+    report = measure_leakage(lazy, Design(num_features=WIDTH)).collect()
+    assert [(row.n_train, row.n_test) for row in report] == [(400, 200)] * 6
+    assert derived.value == len(X)
