assemble_target_features: read back one labelled set, not six

Symptom: After storing the six sets, the job read them all back and formatted each comment's text features six times.
Evidence: Over 1.2 million comments it read 11,499,188 rows, 6,687,324 of them in the last stage, which took 49 task seconds.
Fix: Every set holds the same comments with all their labels, so the result now reads one set, formats the text features once and appends each target's other labels. All six sets are still stored.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1070 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 1.79 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6894 -> 5130 s, shuffle 9.07 -> 9.07 GB, spill 7.14 -> 7.65 GB, read 26.51 -> 10.78 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1518 -> 1177 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 1.79 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -29,6 +29,10 @@ class Entries:
         values = parts["values"]
         return cls(F.coalesce(parts["indices"], F.sequence(F.lit(0), F.size(values) - 1)), values)
 
+    def at(self, index: int) -> Column:
+        """The value at one index; 0 if none is stored."""
+        return F.zeroifnull(F.get(self.values, F.array_position(self.indices, index).cast("int") - 1))
+
     def followed_by(self, first_index: int, values: Sequence[ColumnOrName]) -> Entries:
         """These entries and then ``values``, which are numbered from ``first_index``."""
         indices = F.sequence(F.lit(first_index), F.lit(first_index + len(values) - 1))

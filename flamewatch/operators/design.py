@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flamewatch.functions.columns import record, stack
 from flamewatch.functions.labels import LABELS, fully_rated, other_labels
-from flamewatch.functions.vectors import Entries
+from flamewatch.functions.vectors import Entries, as_pairs, select_features
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.statistics import class_sizes
 
@@ -70,6 +70,32 @@ class Design:
         # The assembler names every feature in the column's metadata, which each stored file would repeat.
         return assembled.select(*keys, "target", "label", F.col("features").alias("features", metadata={}))
 
+    def sets_as_pairs(self, sets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """The rows of ``labelled_sets``, with each vector as ``index:value`` text.
+
+        With ``co_labels``, every set has the same comments with all their labels. One set is then enough to read,
+        and the features that a comment's rows share are formatted once.
+        """
+        if not self.co_labels:
+            return sets.select(*keys, "target", "label", as_pairs("features").alias("features"))
+
+        def labels_by_index(target: str) -> Iterable[tuple[int, str]]:
+            return enumerate(other_labels(target), self.num_features)
+
+        def example(target: str) -> dict:
+            others = (F.when(F.col(label) == 1, f"{index}:1.000000") for index, label in labels_by_index(target))
+            pairs = F.concat_ws(" ", F.nullif("shared", F.lit("")), *others)
+            return {"target": target, "label": F.col(target), "features": pairs}
+
+        first, entries = self.targets[0], Entries.of("features")
+        comments = sets.where(F.col("target") == first).select(
+            *keys,
+            F.col("label").alias(first),
+            *(entries.at(index).cast("int").alias(label) for index, label in labels_by_index(first)),
+            as_pairs(select_features("features", np.arange(self.num_features))).alias("shared"),
+        )
+        return comments.select(*keys, stack(map(example, self.targets)))
+
     def pooled_entries(self) -> Entries:
         """The features of all models together, for work that serves every target in one pass."""
         entries = Entries.of(self.column)

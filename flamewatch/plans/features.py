@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flamewatch.functions.labels import LABELS
-from flamewatch.functions.vectors import Entries, as_csv, as_pairs
+from flamewatch.functions.vectors import Entries, as_csv
 from flamewatch.operators import ratings, statistics, vocabulary
 from flamewatch.operators.cleaning import NUM_FEATURES
 from flamewatch.operators.design import Design
@@ -74,15 +74,15 @@ def join_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assemble_target_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store six labelled sets, each with one label as target and the other five after the text features."""
-    inputs = Inputs(spark, data_dir)
+    inputs, design = Inputs(spark, data_dir), Design(co_labels=True)
 
     def assemble() -> DataFrame:
         # A task sorts its rows by target before it writes them, and has six for each comment.
         features = in_small_tasks(inputs.features(*LABELS), "comment_id")
-        return Design(co_labels=True).labelled_sets(features, ["comment_id"])
+        return design.labelled_sets(features, ["comment_id"])
 
     sets = (inputs.output("assemble_target_features", output) / "sets").store(assemble, partition_by=["target"])
-    return sets.select("comment_id", "target", "label", as_pairs("features").alias("features"))
+    return design.sets_as_pairs(sets, ["comment_id"])
 
 
 def bucket_terms(spark: SparkSession, data_dir: str) -> DataFrame:

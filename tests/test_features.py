@@ -1,6 +1,9 @@
 """IDF weights, labelled sets and the text forms of vectors."""
 
 import gzip
+import itertools
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +81,33 @@ def test_a_labelled_set_holds_the_other_labels_but_not_its_own(spark):
     assert Design(num_features=4).labelled_sets(rows).count() == 11
 
 
+@pytest.mark.parametrize("co_labels", [False, True])
+@pytest.mark.parametrize("targets", [LABELS, ("threat", "insult")])
+def test_sets_as_pairs_are_the_text_of_every_set(spark, targets, co_labels):
+    patterns = [*itertools.product((0, 1), repeat=6), (None, 0, 0, 0, 1, 1), (0, 1, 0, 0, -1, 1)]
+    rows = spark.createDataFrame([(v, *labels) for v in VECTORS for labels in patterns], ["features", *LABELS])
+    design = Design(targets, num_features=4, co_labels=co_labels)
+    sets = design.labelled_sets(rows.coalesce(1))
+    expected = sets.withColumn("features", as_pairs("features"))
+    assert Counter(design.sets_as_pairs(sets).collect()) == Counter(expected.collect())
+
+
+def test_six_sets_are_stored_and_one_is_read_back(spark, tmp_path, capsys):
+    # Made-up comments, with ids that are null or come twice.
+    twins = [tables.comment(key, 1, text, tables.RUDE) for key in (None, 7) for text in ("idiot", "idiot", "cat", None)]
+    data_dir = tables.write(tmp_path / "data", tables.ODD | {"talk_comments": [*tables.ODD["talk_comments"], *twins]})
+    result = features.assemble_target_features(spark, data_dir, str(tmp_path / "out"))
+    result.explain()
+    assert re.search(r"PartitionFilters: \[[^]]*target#\d+ = ", capsys.readouterr().out)
+
+    stored = spark.read.parquet(str(tmp_path / "out" / "sets"))
+    assert {(row.target, row.features.size) for row in stored.collect()} == {(target, 1005) for target in LABELS}
+    expected = Counter(stored.select("comment_id", "target", "label", as_pairs("features")).collect())
+    assert sum(n for row, n in expected.items() if row.comment_id in (None, 7)) == 6 * len(twins)
+    assert Counter(result.collect()) == expected
+    assert Counter(features.assemble_target_features(spark, data_dir, str(tmp_path / "out")).collect()) == expected
+
+
 def test_exported_features_are_small_text_files_with_every_line(spark, odd_dir, tmp_path):
     rows = features.serialize_features(spark, odd_dir, str(tmp_path)).collect()
     stored = [file.read_bytes() for file in tmp_path.glob("files/part-*")]
