assemble_target_features: size its tasks from the IDF totals

Symptom: The stored counts were scanned three times, once only to decide how many tasks write the sets.
Evidence: Over 1.2 million comments that scan read 1,200,000 of the job's 5,926,418 rows, for two totals that the IDF fit had just counted.
Fix: with_tfidf keeps the totals in the metadata of the counts column, and in_small_tasks uses them. Rows without the totals are still counted. The number of tasks is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1544 -> 1070 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 1.79 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6894 -> 5130 s, shuffle 9.07 -> 9.07 GB, spill 7.14 -> 7.65 GB, read 26.51 -> 10.78 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1518 -> 1177 s, shuffle 1.51 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 1.79 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -87,16 +87,23 @@ def fit_tfidf(counted: DataFrame, num_features: int = NUM_FEATURES) -> tuple[Idf
 
 
 def with_tfidf(counted: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
-    """Add ``features`` with weights from these same rows."""
-    return fit_tfidf(counted, num_features)[1]
+    """Add ``features`` with weights from these same rows. The metadata of ``counts`` keeps the totals of the fit."""
+    idf, rows = fit_tfidf(counted, num_features)
+    totals = {"n_rows": idf.n_comments, "n_entries": int(idf.doc_freq.sum())}
+    return rows.withMetadata("counts", rows.schema["counts"].metadata | totals)
 
 
 def in_small_tasks(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out by a unique ``key``, so that a task has a bounded number of the entries of their ``counts``.
 
-    Stored counts are so compact that one split of their table holds millions of comments.
+    Stored counts are so compact that one split of their table holds millions of comments. Rows straight from
+    ``with_tfidf`` have been counted already; others take a pass of their own.
     """
-    n_entries = rows.agg(F.sum(F.size(Entries.of("counts").values) + _ENTRIES_PER_ROW)).first()[0] or 0
+    totals = rows.schema["counts"].metadata
+    if "n_entries" in totals:
+        n_entries = totals["n_entries"] + totals["n_rows"] * _ENTRIES_PER_ROW
+    else:
+        n_entries = rows.agg(F.sum(F.size(Entries.of("counts").values) + _ENTRIES_PER_ROW)).first()[0] or 0
     n_tasks, cores = n_entries // _ENTRIES_PER_SMALL_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism
     return rows if n_tasks == 1 else rows.repartition(max(n_tasks, cores), key)
 

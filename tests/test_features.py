@@ -13,14 +13,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.ml.feature import IDF
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from flamewatch.functions import kernels
 from flamewatch.functions.labels import LABELS
 from flamewatch.functions.vectors import as_csv, as_pairs, margins, select_features
 from flamewatch.operators.design import Design
-from flamewatch.operators.features import IdfWeights
+from flamewatch.operators.features import IdfWeights, in_small_tasks, with_tfidf
 from flamewatch.plans import features
 from flamewatch.plans.inputs import Inputs
+from flamewatch.sources.storage import releasing_scratch
 from tests import tables
 
 VECTORS = [
@@ -123,3 +125,15 @@ def test_no_task_sorts_the_labelled_sets_of_many_comments(spark, tmp_path, monke
     assert features.assemble_target_features(spark, data_dir, str(tmp_path / "out")).count() == 6000
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/sets/target=toxic/part-*")]
     assert sum(sizes) == 1000 and max(sizes) < 120
+
+
+def test_weighted_rows_are_dealt_out_without_being_read_again(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr("flamewatch.operators.features._ENTRIES_PER_SMALL_TASK", 50)
+    counted = Inputs(spark, odd_dir).counts().select("comment_id", "counts")
+    counted = counted.union(counted.withColumn("comment_id", F.nullif("comment_id", F.lit(0))))
+    n_tasks = in_small_tasks(counted, "comment_id").rdd.getNumPartitions()
+    with releasing_scratch():
+        weighted = with_tfidf(counted)
+    # The stored counts are gone by now, so a pass over them would fail.
+    in_small_tasks(weighted, "comment_id").explain()
+    assert re.search(rf"hashpartitioning\(comment_id#\w+, {n_tasks}\)", capsys.readouterr().out)
