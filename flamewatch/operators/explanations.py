explain_flags: shuffle flagged comments once, not their terms twice

Symptom: The job shuffled nearly four times its input: once to count each flagged comment's terms and again to rank them.
Evidence: Over 1.2 million comments (0.08 GB) the two shuffles moved 5,001,696 rows (144 MB) and 5,459,238 rows (155 MB), though both steps work within one comment id.
Fix: Flagged comments are partitioned by id before their terms are exploded, so counting and ranking need no further exchange. There are six tasks per input split, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 983 -> 816 s, shuffle 2.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 570 -> 319 MB; at 6 GB of input CPU 4881 -> 3528 s, shuffle 20.22 -> 3.74 GB, spill 4.64 -> 0.00 GB, read 4.60 -> 4.60 GB, longest task 71 -> 37 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 970 -> 781 s, shuffle 2.97 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 40 -> 26 s, peak JVM execution memory of a task 570 -> 319 MB.

@@ -10,17 +10,24 @@ from flamewatch.functions.vectors import Entries, margins
 from flamewatch.operators.cleaning import hash_terms
 from flamewatch.operators.logistic import LogisticModels
 
+# A task holds each term in two hash tables, and in a sort once per flagging model, so it gets only part of a split.
+_TASKS_PER_SPLIT = 6
 
-def responsible_terms(comments: DataFrame, models: LogisticModels, key: str) -> DataFrame:
+
+def responsible_terms(comments: DataFrame, models: LogisticModels, key: str, n_splits: int | None = None) -> DataFrame:
     """``(key, target, rank, term, n, contribution, margin_left)`` for comments with ``terms`` and a unique key.
 
     Where a model on plain counts gives a positive margin, the terms that raise it are ranked by how much they
-    add, and listed until taking them out clears the flag. Only the terms of flagged comments are shuffled.
+    add, and listed until taking them out clears the flag. Only flagged comments are shuffled, once and whole, to a
+    number of tasks that follows ``n_splits``: the splits of their table, by default the partitions of ``comments``.
     """
+    n_splits = comments.rdd.getNumPartitions() if n_splits is None else n_splits
     width, (weights, intercepts) = models.design.num_features, models.parameters()
     counted = hash_terms(comments.select(key, computed_once("terms").alias("terms")), width)
     scored = counted.withColumn("margins", computed_once(margins("counts", weights, intercepts)))
-    occurrences = scored.where(F.array_max("margins") > 0).select(key, "margins", F.explode("terms").alias("term"))
+    # The grouping and the window below both work within a key, so this one shuffle serves them both.
+    flagged = scored.where(F.array_max("margins") > 0).repartition(_TASKS_PER_SPLIT * max(n_splits, 1), key)
+    occurrences = flagged.select(key, "margins", F.explode("terms").alias("term"))
     terms = occurrences.groupBy(key, "margins", "term").agg(F.count("*").cast("int").alias("n"))
 
     weight = constant(weights.tolist(), "array<array<double>>")[F.col("model")][F.col("bucket")]

@@ -96,7 +96,8 @@ def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each comment that a deployed logistic model flags, name the fewest words whose removal would clear it."""
     inputs = Inputs(spark, data_dir)
-    return responsible_terms(inputs.terms(), inputs.deployed_logistic, "comment_id")
+    n_splits = inputs.table().rdd.getNumPartitions()
+    return responsible_terms(inputs.terms(), inputs.deployed_logistic, "comment_id", n_splits)
 
 
 def page_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
